@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.dataset import DATASET_TYPES
+from tillhouse.model import FACT_TABLE, FEED_COLUMNS
+from tillhouse.sources.dataset import DATASET_TYPES, WAREHOUSE_NAMES, Star
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -41,6 +47,45 @@ def dataset_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Crash(Exception):
+    """Stands for the death of the process."""
+
+
+@contextmanager
+def crash_at(owner: type, method: str, calls_before: int) -> Iterator[None]:
+    """Let a method work so many times, and fail from then on."""
+    real, calls = getattr(owner, method), itertools.count()
+
+    def failing(*args, **kwargs):
+        if next(calls) >= calls_before:
+            raise Crash
+        return real(*args, **kwargs)
+
+    with mock.patch.object(owner, method, failing):
+        yield
+
+
+def csv_text(records: Iterable[Mapping], columns: Sequence[str] = FEED_COLUMNS, **dialect) -> str:
+    """A till export with a header; a column that a record does not mention is empty."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, columns, extrasaction="ignore", **{"lineterminator": "\n", **dialect})
+    writer.writeheader()
+    writer.writerows(records)
+    return text.getvalue()
+
+
 def arrow_table(types: Mapping[str, str], rows: Iterable[Mapping]) -> pa.Table:
     """A table of the given Spark types; a column that a row does not mention is null."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in types.items()])
@@ -52,6 +97,15 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame
     return spark.createDataFrame(arrow_table(DATASET_TYPES[table], rows))
 
 
+def star_of(spark: SparkSession, **tables: Iterable[Mapping]) -> Star:
+    """A star from rows given under names such as ``wh_sales``; other tables are empty."""
+    return Star(lambda name: frame(spark, WAREHOUSE_NAMES[name], tables.get(WAREHOUSE_NAMES[name], [])))
+
+
+def with_sales(star: Star, sales: DataFrame) -> Star:
+    return Star(lambda name: sales if name == FACT_TABLE else star.table(name))
+
+
 def write_dataset(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write a dataset folder; the tables that are not given are empty."""
     for name, types in DATASET_TYPES.items():
@@ -72,6 +126,12 @@ def rows_of(table: DataFrame | pa.Table) -> list[dict]:
     return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
 
 
+def tuples_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """The rows in a fixed order, nulls last."""
+    rows = [tuple(row.values()) for row in rows_of(table.select(*columns or "*"))]
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     def comparable(value):
         if isinstance(value, dt.datetime):

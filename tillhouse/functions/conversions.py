@@ -1,11 +1,13 @@
 """Lenient conversion of feed text: what cannot be converted becomes null, never an error.
 
-The rules are spelled out as patterns instead of left to ``cast``, whose behaviour depends on
-the session's ANSI setting and which accepts text such as ``NaN`` or ``1d``.
+The rules are spelled out as patterns. ``cast`` and ``to_date`` would accept text such as ``NaN``
+or ``1d``, and depend on the session's ANSI mode, parser policy and time zone.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ DATE_PATTERN = "M/d/yyyy"
 _PLAIN_NUMBER = r"\A *([+-]?)(?=\.?\d)(\d*)(?:\.\d*)? *\z"
 _ANY_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _NONZERO_FRACTION = r"\.0*[1-9]"
+_DATE_FIELDS = {
+    "yyyy": r"(?<year>(?!0000)\d{4})",
+    "MM": r"(?<month>\d\d)",
+    "M": r"(?<month>\d\d?)",
+    "dd": r"(?<day>\d\d)",
+    "d": r"(?<day>\d\d?)",
+}
 
 
 def to_whole_number(text: ColumnOrName, kind: str = "bigint") -> Column:
@@ -34,9 +43,14 @@ def to_double(text: ColumnOrName) -> Column:
 
 
 def to_date(text: ColumnOrName, pattern: str = DATE_PATTERN) -> Column:
-    """Read a real date of the years 1 to 9999 that is written exactly as ``pattern``."""
-    day = F.try_to_date(text, pattern)
-    return F.when(F.year(day).between(1, 9999), day)
+    """Read a real date written exactly as ``pattern``, made of yyyy, M or MM, and d or dd."""
+    parts = re.findall(r"y+|M+|d+|.", pattern)
+    if sorted(part[0] for part in parts if part in _DATE_FIELDS) != ["M", "d", "y"]:
+        raise ValueError(f"{pattern!r} must have one year, one month and one day")
+    shape = r"\A" + "".join(_DATE_FIELDS.get(part) or re.escape(part) for part in parts) + r"\z"
+    text = as_column(text)
+    iso = F.regexp_replace(text, shape, "${year}-${month}-${day}")
+    return F.when(text.rlike(shape), iso.try_cast("date"))
 
 
 def convert(text: ColumnOrName, kind: str, date_pattern: str = DATE_PATTERN) -> Column:

@@ -56,12 +56,12 @@ def ratio(exact_amount: ColumnOrName, count: ColumnOrName) -> Column:
 
 
 def times(amount: ColumnOrName, count: ColumnOrName) -> Column:
-    """The exact product of an amount and a whole number below 1e12, as a decimal."""
-    amount, count = as_column(amount), as_column(count).cast("decimal(12,0)")
-    # A decimal has 38 digits: spend them on the fraction unless the amount needs them itself.
-    fine = amount.cast("decimal(25,16)") * count
-    coarse = (amount.cast("decimal(25,6)") * count).cast("decimal(38,16)")
-    return F.when(F.abs(amount) < _ORDINARY_LIMIT, fine).otherwise(coarse)
+    """The exact product of an amount below 1e14 and a whole number below 1e13, as a decimal."""
+    amount, count = as_column(amount), as_column(count).cast("decimal(13,0)")
+    # That leaves the amount 24 digits. A double has 17, so a large one needs fewer decimals.
+    small = (amount.cast("decimal(24,18)") * count).cast(_EXACT)
+    large = (amount.cast("decimal(24,10)") * count).cast(_EXACT)
+    return F.when(F.abs(amount) < 1e6, small).otherwise(large)
 
 
 def excess(paid: ColumnOrName, price: ColumnOrName, quantity: ColumnOrName) -> Column:
@@ -70,5 +70,5 @@ def excess(paid: ColumnOrName, price: ColumnOrName, quantity: ColumnOrName) -> C
     paid_cents, paid_is_whole = _in_cents(paid)
     price_cents, price_is_whole = _in_cents(price)
     from_cents = (paid_cents - price_cents * quantity) / 100
-    from_decimals = money(paid.cast("decimal(37,16)") - times(price, quantity))
+    from_decimals = money(paid.cast(_EXACT) - times(price, quantity))
     return F.when(paid_is_whole & price_is_whole, from_cents).otherwise(from_decimals)

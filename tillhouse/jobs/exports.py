@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.model import STORE, SUPPLIER
 from tillhouse.operators.shaping import stack_labelled
 from tillhouse.plans import reshaping
 from tillhouse.plans.marts import STANDARD_MARTS, build_marts
 from tillhouse.sources.dataset import Star
-from tillhouse.sources.stores import TableStore, publish, side_by_side
+from tillhouse.sources.stores import TableStore, publish
 
 WIDE_TABLE = "sales_wide"
 LOCATION_TABLE = "dim_location"

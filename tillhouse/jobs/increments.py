@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import month_key
 from tillhouse.model import DIMENSION_KEYS, FACT_TABLE, STAR_TABLES, Entity
 from tillhouse.operators.lookups import enrich
@@ -20,7 +21,7 @@ from tillhouse.plans.questions import daily_totals
 from tillhouse.plans.star import fact, sale_dates, star_table
 from tillhouse.sources.dataset import Star
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.stores import ParquetStore, publish, side_by_side
+from tillhouse.sources.stores import ParquetStore, publish
 
 TIME_MART = "report_time_sales"
 MONTH_LEDGER = "month_ledger"

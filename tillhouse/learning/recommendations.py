@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.learning import Evaluated
 from tillhouse.operators.lookups import Lookup, enrich, overall
 from tillhouse.operators.ranking import number_rows, top_k_per_group
@@ -13,7 +14,6 @@ from tillhouse.plans.baskets import basket_items, both_ways, recurring_pairs
 from tillhouse.plans.star import dated_sales
 from tillhouse.sources.dataset import Star
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.stores import side_by_side
 
 # A rule "who buys a also buys b" must hold in this many baskets and this share of a's baskets.
 _MIN_BASKETS = 2

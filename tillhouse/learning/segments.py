@@ -3,33 +3,35 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
+from tillhouse.functions.statistics import varies
 from tillhouse.plans.customers import customer_activity
 from tillhouse.sources.dataset import Star
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.stores import side_by_side
 
 
 def customer_segments(star: Star, segments: int = 5, starts: int = 3, seed: int = 0) -> DataFrame:
     """Each customer's activity and ``segment``, numbered from 0 in order of rising spend.
 
-    The features are logarithms, so that a few heavy buyers do not get segments to themselves.
-    K-means can settle on a poor solution, so the best of several ``starts`` is kept.
+    The features are standardised logarithms, so that a few heavy buyers do not get segments to
+    themselves. K-means can settle on a poor solution, so the best of several ``starts`` is kept.
     """
     customers = customer_activity(star, F.count("*").alias("orders_count"))
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     logs = {
         "log_recency": F.log1p("recency_days"),
         "log_orders": F.log("orders_count"),
         "log_spend": F.log1p(F.greatest("spend", F.lit(0.0))),
     }
-    raw = VectorAssembler(inputCols=list(logs), outputCol="raw").transform(customers.withColumns(logs))
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw)
-    points = materialize(scaler.transform(raw).select(*customers.columns, "features"))
+    raw = customers.withColumns(logs)
+    spreads = raw.agg(*[F.when(varies(name), F.stddev_pop(name)) for name in logs]).first()
+    if not any(spreads):
+        return customers.withColumn("segment", F.lit(0))
+    scaled = F.array(*[F.col(name) / (spread or 1.0) for name, spread in zip(logs, spreads)])
+    points = materialize(raw.select(*customers.columns, array_to_vector(scaled).alias("features")))
 
     def fit(start: int):
         return KMeans(k=segments, seed=seed + start, maxIter=30, tol=0.01).fit(points)

@@ -1,17 +1,34 @@
-"""Graph algorithms as joins and aggregates. No node's neighbours are ever gathered in one task."""
+"""Graph algorithms as joins and aggregates. No node's neighbours are ever gathered in one task.
+
+Both algorithms merge nodes, contract the graph and repeat, so each pass has less to do than the
+one before. At the end the merges are followed back to the original nodes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookups import Lookup, enrich, group_totals
+from tillhouse.operators.lookups import Lookup, enrich, overall
 from tillhouse.sources.scratch import materialize
 
+_ENDS = ("source", "target")
+
 
-def _of(table: DataFrame, end: str, name: str, how: str = "inner") -> Lookup:
-    """Look up a two-column table of nodes for one end of an edge."""
-    return Lookup(table.toDF(end, name), (end,), how)
+def _at_both_ends(edges: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the second column of a table of nodes as ``of_source`` and ``of_target``."""
+    return enrich(edges, *[Lookup(nodes.toDF(end, f"of_{end}"), (end,), how) for end in _ENDS])
+
+
+def _followed_back(merges: Sequence[DataFrame], name: str) -> DataFrame:
+    """Where each node of the first pass ended up, given ``node`` and ``into`` for each pass."""
+    final = merges[-1]
+    for merged in reversed(merges[:-1]):
+        followed = enrich(merged, Lookup(final.toDF("into", "final"), ("into",), "left"))
+        final = followed.select("node", F.coalesce("final", "into").alias("into"))
+    return final.withColumnRenamed("into", name)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,75 +37,65 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. The method is randomised contraction (Bögeholz,
     Brand and Todor, 2020): each node merges into whichever of itself and its neighbours has the
     smallest hash. Every pass removes a constant share of the nodes, so even a chain of n nodes
-    takes about log n passes, each over fewer edges than the last.
+    takes only about log n passes.
     """
     merges: list[DataFrame] = []
-    edges = materialize(edges.select("source", "target"))
+    edges = materialize(edges.select(*_ENDS))
     while not merges or not edges.isEmpty():
-        ends = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in edges.columns]
+        seed = F.lit(len(merges))
+        lower = F.least(*[F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in _ENDS])
         merged = materialize(
-            edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("into"))
+            edges.select(F.explode(F.array(*_ENDS)).alias("node"), lower.alias("offer"))
             .groupBy("node")
-            .agg(F.min("into")["node"].alias("component"))
+            .agg(F.min("offer")["id"].alias("into"))
         )
         merges.append(merged)
-        contracted = enrich(edges, _of(merged, "source", "a"), _of(merged, "target", "b"))
+        ends = ("of_source", "of_target")
         edges = materialize(
-            contracted.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
+            _at_both_ends(edges, merged)
+            .where(F.col("of_source") != F.col("of_target"))
+            .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
             .distinct()
         )
-
-    components = merges.pop()
-    for merged in reversed(merges):
-        followed = enrich(merged, _of(components, "component", "final", how="left"))
-        components = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+    return _followed_back(merges, "component")
 
 
-def communities(links: DataFrame, max_sweeps: int = 8) -> DataFrame:
-    """``node`` and ``community`` for a graph of weighted links that are listed in both directions.
+def communities(links: DataFrame, max_passes: int = 6) -> DataFrame:
+    """``node`` and ``community`` for links with a ``weight``, listed in both directions.
 
-    This is label propagation that maximises modularity (Barber and Clark, 2009): a node joins the
-    neighbouring community to which it is linked more strongly than their sizes alone would
-    explain, so hubs do not swallow the graph. Moves happen all at once; to keep neighbours from
-    trading places for ever, they go only to smaller labels and to larger ones in alternate sweeps.
+    This is greedy modularity maximisation (Clauset, Newman and Moore, 2004) with many merges at
+    once. Each node picks the neighbour to which it is linked most strongly beyond what their sizes
+    would explain, which keeps hubs from swallowing the graph. Two nodes that pick each other
+    merge, and take with them the nodes that picked either. Reads ``links`` several times.
     """
-    links = materialize(links.select("source", "target", "weight"))
-    strengths = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
-    nodes = materialize(strengths.withColumns({"community": F.col("node"), "moved": F.lit(True)}))
-    total_weight = nodes.agg(F.sum("strength")).first()[0] or 1
-    quiet_sweeps = 0
-    for sweep in range(max_sweeps):
-        nodes = materialize(_sweep(links, nodes, total_weight, downwards=sweep % 2 == 0))
-        quiet_sweeps = quiet_sweeps + 1 if nodes.where("moved").isEmpty() else 0
-        if quiet_sweeps == 2:
-            break
-    return nodes.select("node", "community")
-
-
-def _sweep(links: DataFrame, nodes: DataFrame, total_weight: int, downwards: bool) -> DataFrame:
-    offers = enrich(links, _of(nodes.select("node", "community"), "target", "choice"))
-    staying = nodes.select(F.col("node").alias("source"), F.col("community").alias("choice"))
-    ties = (
-        offers.drop("target")
-        .unionByName(staying.withColumn("weight", F.lit(0)))
-        .groupBy(F.col("source").alias("node"), "choice")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    as_choices = nodes.withColumnRenamed("community", "choice")
-    options = enrich(
-        ties,
-        Lookup(nodes.drop("moved"), ("node",)),
-        group_totals(as_choices, ["choice"], volume=F.sum("strength")),
+    merges: list[DataFrame] = []
+    while True:
+        merged = materialize(_best_merges(links))
+        merges.append(merged)
+        if len(merges) == max_passes or merged.where(F.col("node") != F.col("into")).isEmpty():
+            return _followed_back(merges, "community")
+        links = materialize(
+            _at_both_ends(links, merged)
+            .groupBy(F.col("of_source").alias("source"), F.col("of_target").alias("target"))
+            .agg(F.sum("weight").alias("weight"))
+        )
+
+
+def _best_merges(links: DataFrame) -> DataFrame:
+    strengths = links.groupBy("source").agg(F.sum("weight").cast("double"))
+    by_chance = F.col("of_source") * F.col("of_target") / overall(links, F.sum("weight"))
+    # Both ends of a link rank it alike, so the best link of all is always picked from both sides.
+    tie_break = F.xxhash64(F.least(*_ENDS), F.greatest(*_ENDS))
+    is_worthwhile = (F.col("gain") > 0) & (F.col("source") != F.col("target"))
+    best = F.max(F.when(is_worthwhile, F.struct("gain", tie_break, "target")))["target"]
+    picks = materialize(
+        _at_both_ends(links, strengths)
+        .withColumn("gain", F.col("weight") - by_chance)
+        .groupBy("source")
+        .agg(best.alias("target"))
     )
-    choice, current = F.col("choice"), F.col("community")
-    others = F.col("volume") - F.when(choice == current, F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") / total_weight * others
-    best = F.min(F.struct(-gain, choice != current, choice))["choice"]
-    return (
-        options.where(choice <= current if downwards else choice >= current)
-        .groupBy("node", "strength", "community")
-        .agg(best.alias("choice"))
-        .select("node", "strength", choice.alias("community"), (choice != current).alias("moved"))
+    mutual = picks.join(picks.toDF("target", "source"), list(_ENDS))
+    cores = Lookup(mutual.select("target", F.least(*_ENDS).alias("core")), ("target",), "left")
+    return enrich(picks, cores).select(
+        F.col("source").alias("node"), F.coalesce("core", "source").alias("into")
     )

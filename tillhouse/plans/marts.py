@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.money import exact_sum, mean, money, ratio, times, total
 from tillhouse.functions.statistics import correlation
 from tillhouse.operators.lookups import columns_of, enrich, group_totals, overall
@@ -21,7 +22,6 @@ from tillhouse.operators.ranking import ranks
 from tillhouse.operators.shaping import with_previous
 from tillhouse.sources.dataset import Star
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.stores import side_by_side
 
 PAID = "sale_total_price"
 

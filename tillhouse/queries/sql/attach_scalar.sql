@@ -1,5 +1,5 @@
 SELECT
     source_sale_id,
     sale_total_price,
-    coalesce(round(sum(amount) OVER () * 100 / count(amount) OVER ()) / 100, 0) AS chain_avg_check
-FROM {priced_sales}
+    (SELECT coalesce({mean_amount}, 0) FROM {priced_sales}) AS chain_avg_check
+FROM wh_sales

@@ -4,7 +4,7 @@ SELECT
     sum(sale_quantity)::BIGINT AS total_quantity,
     round(sum(amount), 2)::DOUBLE AS total_revenue,
     count(*) AS orders_count,
-    round(sum(amount) * 100 / count(amount)) / 100 AS avg_check,
+    {mean_amount} AS avg_check,
     max(sale_quantity) AS largest_quantity,
     count(DISTINCT product_key) AS products_count
 FROM {priced_sales}

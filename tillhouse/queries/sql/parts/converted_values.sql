@@ -19,7 +19,7 @@ parsed AS (
         CASE WHEN regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
             THEN TRY_CAST(text AS DOUBLE)
         END AS number,
-        CASE WHEN regexp_full_match(text, '\d+/\d+/\d{4}') AND NOT ends_with(text, '/0000')
+        CASE WHEN regexp_full_match(text, '\d\d?/\d\d?/\d{4}') AND NOT ends_with(text, '/0000')
             THEN try_strptime(text, '%m/%d/%Y')::DATE
         END AS day
     FROM texts JOIN kinds USING (column_name)

@@ -3,7 +3,7 @@ SELECT
     month,
     round(sum(amount), 2)::DOUBLE AS total_revenue,
     count(*) AS orders_count,
-    round(sum(amount) * 100 / count(amount)) / 100 AS avg_order_amount,
+    {mean_amount} AS avg_order_amount,
     coalesce(lag(total_revenue) OVER (ORDER BY year, month), 0) AS previous_month_revenue,
     round(total_revenue - previous_month_revenue, 2) AS revenue_delta,
     count(*) FILTER (is_staged) AS staged_orders

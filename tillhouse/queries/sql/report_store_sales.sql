@@ -2,7 +2,7 @@ SELECT
     store_key, store_name, store_city, store_country,
     round(sum(amount), 2)::DOUBLE AS total_revenue,
     count(*) AS orders_count,
-    round(sum(amount) * 100 / count(amount)) / 100 AS avg_check,
+    {mean_amount} AS avg_check,
     rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS store_revenue_rank,
     (sum(round(sum(amount), 2)) OVER (PARTITION BY store_city, store_country))::DOUBLE
         AS city_country_revenue

@@ -4,7 +4,7 @@ SELECT
     month,
     round(sum(amount), 2)::DOUBLE AS total_revenue,
     count(*) AS orders_count,
-    round(sum(amount) * 100 / count(amount)) / 100 AS avg_order_amount
+    {mean_amount} AS avg_order_amount
 FROM (SELECT amount, year(sale_date) AS year, month(sale_date) AS month FROM {dated_sales})
 GROUP BY ROLLUP (year, month)
 HAVING count(*) > 0

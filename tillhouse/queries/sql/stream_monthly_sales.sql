@@ -3,7 +3,7 @@ SELECT
     month(sale_date) AS month,
     round(sum(amount), 2)::DOUBLE AS total_revenue,
     count(*) AS orders_count,
-    round(sum(amount) * 100 / count(amount)) / 100 AS avg_order_amount
+    {mean_amount} AS avg_order_amount
 FROM {keyed_sales}
 WHERE sale_date IS NOT NULL
 GROUP BY ALL

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import Protocol, TypeVar
+from collections.abc import Mapping, Sequence
+from typing import Protocol
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.sources.folders import SharedPath
 from tillhouse.sources.scratch import scratch_folder
 
@@ -19,9 +18,6 @@ log = logging.getLogger(__name__)
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
-T = TypeVar("T")
-R = TypeVar("R")
-
 
 class TableStore(Protocol):
     """What the jobs need of a place that keeps tables."""
@@ -147,13 +143,6 @@ def _save(
     writer.partitionBy(*partition_by).parquet(str(folder))
 
 
-def side_by_side(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run independent Spark jobs at once, so that one's last tasks do not idle the cluster."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    return [run.result() for run in runs]
-
-
 def publish(store: TableStore, tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """Replace each named table, and return and log how many rows the store then holds."""
 

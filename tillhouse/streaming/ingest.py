@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import month_key, utc_date
 from tillhouse.functions.keys import fingerprint
 from tillhouse.functions.money import total
@@ -16,7 +17,7 @@ from tillhouse.plans.marts import PAID
 from tillhouse.plans.star import typed_sales
 from tillhouse.sources.exports import checked_exports, scan_lines
 from tillhouse.sources.scratch import temporarily
-from tillhouse.sources.stores import ParquetStore, side_by_side
+from tillhouse.sources.stores import ParquetStore
 from tillhouse.streaming.sinks import start
 
 DISTINCT_SALES = "distinct_sales"
