@@ -45,7 +45,10 @@ class _Dice(random.Random):
 
 def _stored_star(dice: _Dice) -> dict[str, list[dict]]:
     def dimension(entity, count: int) -> list[dict]:
-        rows = [{name: dice.value(kind) for name, kind in entity.column_types.items()} for _ in range(count)]
+        rows = [
+            {name: dice.value(kind) for name, kind in entity.column_types.items()}
+            for _ in range(count)
+        ]
         for number, row in enumerate(rows):
             row[entity.key] = f"{entity.name}{number}"
             if entity.parents:
@@ -88,7 +91,9 @@ def _stored_star(dice: _Dice) -> dict[str, list[dict]]:
         return [sale(product_key=f"product{number}", **shopper) for number in products]
 
     sales = [sale() for _ in range(900)]
-    sales += basket(1, range(0, 140)) + basket(2, range(70, 150)) + basket(3, [*range(64), 75, 76, 77])
+    sales += basket(1, range(0, 140)) + basket(2, range(70, 150)) + basket(
+        3, [*range(64), 75, 76, 77]
+    )
     for day in range(4, 8):
         sales += basket(day, [70, 71, 72, 145][: day - 3]) + basket(day + 10, [5, 100, 149])
     tables["wh_sales"] = sales + sales[:40] + sales[:1] * 250
@@ -100,9 +105,18 @@ def _staged_sales(dice: _Dice) -> list[dict]:
         entity: [{name: dice.value("string") for name in entity.natural_key} for _ in range(12)]
         for entity in ENTITIES
     }
-    colliding = [("a", None, "b"), ("a", "b", None), (f"a{KEY_SEPARATOR}b", None, None), (None,) * 3]
-    variants[CUSTOMER] += [dict.fromkeys(CUSTOMER.natural_key) | dict(zip(CUSTOMER.natural_key, parts)) for parts in colliding]
-    loads = [dt.datetime(2021, 11, day, hour, tzinfo=dt.timezone.utc) for day in (20, 27, 28) for hour in (0, 23)]
+    colliding = [
+        ("a", None, "b"), ("a", "b", None), (f"a{KEY_SEPARATOR}b", None, None), (None,) * 3
+    ]
+    variants[CUSTOMER] += [
+        dict.fromkeys(CUSTOMER.natural_key) | dict(zip(CUSTOMER.natural_key, parts))
+        for parts in colliding
+    ]
+    loads = [
+        dt.datetime(2021, 11, day, hour, tzinfo=dt.timezone.utc)
+        for day in (20, 27, 28)
+        for hour in (0, 23)
+    ]
     sales = []
     for _ in range(400):
         sale = {name: dice.value(kind) for name, kind in FEED_TYPES.items()}

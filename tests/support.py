@@ -80,7 +80,9 @@ def crash_at(owner: type, method: str, calls_before: int) -> Iterator[None]:
 def csv_text(records: Iterable[Mapping], columns: Sequence[str] = FEED_COLUMNS, **dialect) -> str:
     """A till export with a header; a column that a record does not mention is empty."""
     text = io.StringIO()
-    writer = csv.DictWriter(text, columns, extrasaction="ignore", **{"lineterminator": "\n", **dialect})
+    writer = csv.DictWriter(
+        text, columns, extrasaction="ignore", **{"lineterminator": "\n", **dialect}
+    )
     writer.writeheader()
     writer.writerows(records)
     return text.getvalue()
@@ -99,7 +101,9 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame
 
 def star_of(spark: SparkSession, **tables: Iterable[Mapping]) -> Star:
     """A star from rows given under names such as ``wh_sales``; other tables are empty."""
-    return Star(lambda name: frame(spark, WAREHOUSE_NAMES[name], tables.get(WAREHOUSE_NAMES[name], [])))
+    return Star(
+        lambda name: frame(spark, WAREHOUSE_NAMES[name], tables.get(WAREHOUSE_NAMES[name], []))
+    )
 
 
 def with_sales(star: Star, sales: DataFrame) -> Star:

@@ -16,7 +16,9 @@ SALES = [
 @pytest.fixture
 def environment(tmp_path) -> dict[str, str]:
     (tmp_path / "export.csv").write_text(csv_text(SALES))
-    return {"TILLHOUSE_FEED": f"{tmp_path}/*.csv", "TILLHOUSE_WAREHOUSE_URL": str(tmp_path / "store")}
+    return {
+        "TILLHOUSE_FEED": f"{tmp_path}/*.csv", "TILLHOUSE_WAREHOUSE_URL": str(tmp_path / "store")
+    }
 
 
 @pytest.fixture

@@ -30,7 +30,9 @@ def sales() -> pd.DataFrame:
         {
             "source_sale_id": dice.integers(0, 100, SIZE),
             "customer_key": np.where(is_hot, 0, dice.integers(0, 90_000, SIZE)).astype(str),
-            "product_key": np.minimum(dice.zipf(1.15, SIZE), dice.integers(1, 40_000, SIZE)).astype(str),
+            "product_key": np.minimum(
+                dice.zipf(1.15, SIZE), dice.integers(1, 40_000, SIZE)
+            ).astype(str),
             "store_key": dice.choice(list("01234"), SIZE, p=[0.6, 0.3, 0.001, 0.089, 0.01]),
             "date_key": dice.integers(0, 5, SIZE),
             "sale_total_price": pd.Series(amounts.round(2)).mask(dice.random(SIZE) < 0.01),
@@ -61,7 +63,9 @@ def in_country(sales: pd.DataFrame, country: str | None) -> pd.DataFrame:
 
 
 def dated(sales: pd.DataFrame, year: int | None, month: int | None = None) -> pd.DataFrame:
-    keys = [k for k in range(4) if year in (None, day_of(k).year) and month in (None, day_of(k).month)]
+    keys = [
+        k for k in range(4) if year in (None, day_of(k).year) and month in (None, day_of(k).month)
+    ]
     return sales[sales.date_key.isin(keys)]
 
 
@@ -144,4 +148,6 @@ def test_sample_by_country(spark, folder, sales):
     stored = sales[sales.store_key != "4"]
     for key in range(5):
         share = sample.weight[sample.date_key <= key].sum() / sample.weight.sum()
-        assert share == pytest.approx((stored.date_key <= key).mean(), abs=3 / math.sqrt(len(sample)))
+        assert share == pytest.approx(
+            (stored.date_key <= key).mean(), abs=3 / math.sqrt(len(sample))
+        )

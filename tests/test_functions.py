@@ -41,7 +41,9 @@ CONVERSIONS = {
     },
     "date": {
         **dict.fromkeys(["1/2/2021", "01/02/2021"], dt.date(2021, 1, 2)),
-        **dict.fromkeys(["2/30/2021", "13/1/2021", "2021-01-02", "1/2/21", " 1/2/2021", "1/2/2021 x"]),
+        **dict.fromkeys(
+            ["2/30/2021", "13/1/2021", "2021-01-02", "1/2/21", " 1/2/2021", "1/2/2021 x"]
+        ),
         **dict.fromkeys(["1/2/0000", "1/2/+12345"]),
         "12/31/1994": dt.date(1994, 12, 31),
     },
@@ -80,7 +82,9 @@ amounts = st.one_of(
 def test_sums_and_means_are_exact(spark, values):
     exact = [Decimal(repr(value)) for value in values if value is not None]
     expected = [cents(sum(exact)), cents(sum(exact) / len(exact))] if exact else [None, None]
-    assert evaluate(spark, F.array(money.total("x"), money.mean("x")), "double", values) == [expected]
+    assert evaluate(
+        spark, F.array(money.total("x"), money.mean("x")), "double", values
+    ) == [expected]
 
 
 def test_a_sum_is_rounded_once(spark):

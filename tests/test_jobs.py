@@ -1,4 +1,4 @@
-"""Reruns, crashes and side effects of the batch jobs. Their results are checked against SQL elsewhere."""
+"""Reruns, crashes and side effects of the batch jobs."""
 
 from __future__ import annotations
 
@@ -48,7 +48,9 @@ def test_reconciling_fails_on_a_lost_cent(data, store):
     warehouse.build_star(data.staged_sales, store, [model.FACT_TABLE])
     paid = F.col("sale_total_price")
     with pytest.raises(warehouse.UnbalancedError):
-        changed = data.staged_sales.withColumn("sale_total_price", F.when(paid == 10.01, 10.0).otherwise(paid))
+        changed = data.staged_sales.withColumn(
+            "sale_total_price", F.when(paid == 10.01, 10.0).otherwise(paid)
+        )
         warehouse.reconcile(changed, store)
 
 
@@ -95,9 +97,13 @@ def test_a_crashed_merge_is_finished_without_doubling_or_changing_rows(data, sto
 def test_upserting_again_changes_nothing(data, store):
     table = model.CUSTOMER.table
     stale = latest_details(data.staged_sales, model.CUSTOMER).drop("last_sale_date")
-    store.write(table, stale.withColumn("customer_age", F.lit(-5)).limit(3).union(data.star.customers))
+    store.write(
+        table, stale.withColumn("customer_age", F.lit(-5)).limit(3).union(data.star.customers)
+    )
     first = increments.upsert_dimension(data.staged_sales, store, model.CUSTOMER)
-    assert dict(tuples_of(first.groupBy("change").count())).keys() == {"inserted", "updated", "unchanged"}
+    assert dict(
+        tuples_of(first.groupBy("change").count())
+    ).keys() == {"inserted", "updated", "unchanged"}
     second = increments.upsert_dimension(data.staged_sales, store, model.CUSTOMER)
     assert tuples_of(second.select("change").distinct()) == [("unchanged",)]
     assert_same_table(store.read(table), first.drop("change"))
@@ -121,7 +127,9 @@ def test_monthly_folders_are_added_to_and_read_on_their_own(data, store):
     assert {file.split("/")[0] for file in after - before} == {"sale_month=202112"}
     assert store.count(increments.MONTHLY_FACT) == data.star.sales.count() + december.count()
     for month, folder in ((202112, "sale_month=202112"), (None, "__HIVE_DEFAULT_PARTITION__")):
-        files = tuples_of(increments.read_month(store, month).select(F.input_file_name()).distinct())
+        files = tuples_of(
+            increments.read_month(store, month).select(F.input_file_name()).distinct()
+        )
         assert files and all(folder in file for (file,) in files)
 
 
@@ -148,7 +156,9 @@ def test_documents_parse_back_to_the_marts_and_replace_an_earlier_export(spark,
     def document_id(mart: str, row: dict) -> str:
         if mart != "report_time_sales":
             return row[MARTS[mart].key[0]]
-        return "-".join("null" if row[part] is None else f"{row[part]:02d}" for part in MARTS[mart].key)
+        return "-".join(
+            "null" if row[part] is None else f"{row[part]:02d}" for part in MARTS[mart].key
+        )
 
     expected = {
         (mart, document_id(mart, row)): rounded(row)
@@ -156,7 +166,10 @@ def test_documents_parse_back_to_the_marts_and_replace_an_earlier_export(spark,
         for row in rows_of(run_sql(statement(mart), data.folder))
     }
     assert len(exported) == len(expected)
-    assert {(row["collection"], row["document_id"]): rounded(json.loads(row["document"])) for row in exported} == expected
+    assert {
+        (row["collection"], row["document_id"]): rounded(json.loads(row["document"]))
+        for row in exported
+    } == expected
     assert not (earlier / "old.json").exists()
 
 

@@ -9,7 +9,15 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from support import assert_same_table, dataset_folder, frame, run_sql, star_of, tuples_of, with_sales
+from support import (
+    assert_same_table,
+    dataset_folder,
+    frame,
+    run_sql,
+    star_of,
+    tuples_of,
+    with_sales,
+)
 
 from tillhouse.learning.categories import HELD_OUT_KEYS, predict_categories
 from tillhouse.learning.demand import demand_regression
@@ -48,7 +56,9 @@ def small_star(spark, purchases: list[tuple]) -> Star:
 
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    return (
+        scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    ) / (positives * negatives)
 
 
 def test_segments_are_tight_and_all_used(star, sales):
@@ -56,7 +66,9 @@ def test_segments_are_tight_and_all_used(star, sales):
     per_customer = sales.groupby("customer_key")
     assert found.recency_days.to_dict() == per_customer.days_ago.min().to_dict()
     assert found.orders_count.to_dict() == per_customer.size().to_dict()
-    features = np.log1p(np.c_[found.recency_days, found.orders_count - 1, found.spend.clip(lower=0)])
+    features = np.log1p(
+        np.c_[found.recency_days, found.orders_count - 1, found.spend.clip(lower=0)]
+    )
     features = (features - features.mean(0)) / features.std(0)
     centres = np.array([features[found.segment == number].mean(0) for number in range(5)])
     distances = ((features[:, None] - centres) ** 2).sum(2)
@@ -75,7 +87,9 @@ def test_repeat_purchases_are_ranked_and_calibrated(star, sales):
     found = result.rows.toPandas().set_index("customer_key")
     silence = sales[sales.days_ago >= 180].groupby("customer_key").days_ago.min()
     assert set(found.index) == set(silence.index)
-    assert set(found.index[found.bought_again]) == set(sales.customer_key[sales.days_ago < 180]) & set(found.index)
+    assert set(found.index[found.bought_again]) == set(
+        sales.customer_key[sales.days_ago < 180]
+    ) & set(found.index)
     area = area_under_roc(found.probability, found.bought_again)
     assert result.metrics["area_under_roc"] == pytest.approx(area, abs=0.005)
     assert area > area_under_roc(-silence[found.index], found.bought_again)
@@ -83,7 +97,9 @@ def test_repeat_purchases_are_ranked_and_calibrated(star, sales):
 
 
 def test_repeat_purchases_from_too_short_a_history(spark):
-    purchases = [("a", "p", 180, 1.0), ("b", "p", 300, 1.0), ("b", "p", 0, 1.0), ("c", "p", 179, 1.0)]
+    purchases = [
+        ("a", "p", 180, 1.0), ("b", "p", 300, 1.0), ("b", "p", 0, 1.0), ("c", "p", 179, 1.0)
+    ]
     (_, recent, returned), (_, older, came_back) = tuples_of(
         predict_repeat_purchases(small_star(spark, purchases)).rows
     )
@@ -97,14 +113,22 @@ def test_forecast_beats_last_year(star, sales):
     months = sales.groupby(["store_key", sales.sale_date.map(lambda day: day.replace(day=1))])
     revenue = months.sale_total_price.sum().round(2).to_dict()
     assert list(found.actual_revenue) == [revenue.get(key, 0) for key in found.index]
-    baseline = [revenue.get((shop, month.replace(year=month.year - 1)), 0) for shop, month in found.index]
-    error, baseline_error = ((found.actual_revenue - guess).abs().sum() for guess in (found.forecast_revenue, baseline))
-    assert result.metrics == pytest.approx({"forecast_error": error, "baseline_error": baseline_error})
+    baseline = [
+        revenue.get((shop, month.replace(year=month.year - 1)), 0) for shop, month in found.index
+    ]
+    error, baseline_error = (
+        (found.actual_revenue - guess).abs().sum() for guess in (found.forecast_revenue, baseline)
+    )
+    assert result.metrics == pytest.approx(
+        {"forecast_error": error, "baseline_error": baseline_error}
+    )
     assert error < 0.85 * baseline_error
 
 
 def test_forecast_of_a_store_with_only_returns_is_zero(spark):
-    rows = forecast_store_revenue(small_star(spark, [("a", "p", 100, -5.0), ("a", "p", 0, 7.0)])).rows
+    rows = forecast_store_revenue(
+        small_star(spark, [("a", "p", 100, -5.0), ("a", "p", 0, 7.0)])
+    ).rows
     assert tuples_of(rows, "forecast_revenue", "actual_revenue") == [(0, 0), (0, 0), (0, 7)]
 
 
@@ -120,22 +144,38 @@ def test_recommendations_beat_best_sellers(star, sales):
 
     buyers = Counter(product for products in owned for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    new = {who: later[who] - owned[who] for who in later.index if who in owned and later[who] - owned[who]}
+    new = {
+        who: later[who] - owned[who]
+        for who in later.index
+        if who in owned and later[who] - owned[who]
+    }
     hits = sum(bool(products & set(listed[who])) for who, products in new.items())
     baseline = sum(
-        bool(products & set([p for p in best_sellers[: 10 + len(owned[who])] if p not in owned[who]][:10]))
+        bool(
+            products & set(
+                [p for p in best_sellers[: 10 + len(owned[who])] if p not in owned[who]][:10]
+            )
+        )
         for who, products in new.items()
     )
     assert result.metrics == pytest.approx(
-        {"test_customers": len(new), "hit_rate": hits / len(new), "baseline_hit_rate": baseline / len(new)}
+        {
+            "test_customers": len(new),
+            "hit_rate": hits / len(new),
+            "baseline_hit_rate": baseline / len(new),
+        }
     )
     assert hits > 1.2 * baseline
 
 
 def test_lists_are_short_only_when_the_range_is_exhausted(spark):
     history = [("all", product, 90, 1.0) for product in "pqr"] + [("one", "q", 200, 1.0)]
-    rows = recommend(small_star(spark, [*history, ("one", "new", 0, 1.0), ("late", "p", 5, 1.0)])).rows
-    assert tuples_of(rows, "customer_key", "position", "product_key") == [("one", 1, "p"), ("one", 2, "r")]
+    rows = recommend(
+        small_star(spark, [*history, ("one", "new", 0, 1.0), ("late", "p", 5, 1.0)])
+    ).rows
+    assert tuples_of(
+        rows, "customer_key", "position", "product_key"
+    ) == [("one", 1, "p"), ("one", 2, "r")]
 
 
 @pytest.mark.parametrize(
@@ -153,7 +193,9 @@ def test_held_out_sales_do_not_shape_predictions(spark, model, held_out_from, ou
 
     def predictions(star: Star):
         rows = model(star).rows.drop(outcome or "")
-        return rows.withColumns({name: F.round(name, 6) for name, kind in rows.dtypes if kind == "double"})
+        return rows.withColumns(
+            {name: F.round(name, 6) for name, kind in rows.dtypes if kind == "double"}
+        )
 
     assert_same_table(predictions(with_sales(whole, thinned)), predictions(whole))
 
@@ -176,7 +218,10 @@ def test_categories_are_learned_without_the_held_out_labels(star):
 
 
 def test_categories_with_one_or_no_training_label(spark):
-    products = [{"product_key": "0", "product_category": " Toy"}, {"product_key": "a", "product_category": " "}]
+    products = [
+        {"product_key": "0", "product_category": " Toy"},
+        {"product_key": "a", "product_category": " "},
+    ]
     untrained = predict_categories(frame(spark, "wh_products", products)).rows
     assert tuples_of(untrained) == [("0", "toy", None), ("a", None, None)]
     products.append({"product_key": "b", "product_category": "FOOD"})
@@ -200,7 +245,9 @@ def test_demand_regression_equals_least_squares(spark):
         {
             "product_key": f"{category}{number}",
             "product_category": category,
-            **dict(zip(("product_rating", "product_reviews", "product_price", "sale_quantity"), row)),
+            **dict(
+                zip(("product_rating", "product_reviews", "product_price", "sale_quantity"), row)
+            ),
         }
         for category, columns in categories.items()
         for number, row in enumerate(zip(*(column.tolist() for column in columns)))
@@ -218,7 +265,9 @@ def test_demand_regression_equals_least_squares(spark):
 
 def test_communities_follow_the_baskets(spark):
     baskets = [*["abc"] * 3, *["xyz"] * 3, "cx", "cx", "q", "aq"]
-    purchases = [(str(n), product, 0, 1.0) for n, basket in enumerate(baskets) for product in basket]
+    purchases = [
+        (str(n), product, 0, 1.0) for n, basket in enumerate(baskets) for product in basket
+    ]
     assert tuples_of(product_communities(small_star(spark, purchases).sales)) == [
         *[("a", "a", 3, 1.0), ("b", "a", 3, 1.0), ("c", "a", 3, 0.75), ("q", "q", 1, None)],
         *[("x", "x", 3, 0.75), ("y", "x", 3, 1.0), ("z", "x", 3, 1.0)],

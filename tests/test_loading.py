@@ -42,7 +42,9 @@ def test_text_survives_any_quoting_and_line_ending(land, store):
 
 
 def test_short_records_are_padded_and_long_ones_cut(land, store):
-    load.load_feed(land(ragged=csv_text([]) + "1,1/2/2021\r\n\n" + "2" + ",x" * 70 + '\n"",'), store)
+    load.load_feed(
+        land(ragged=csv_text([]) + "1,1/2/2021\r\n\n" + "2" + ",x" * 70 + '\n"",'), store
+    )
     assert tuples_of(store.read(STAGING_TABLE), "id", "sale_date", "supplier_country") == [
         ("1", dt.date(2021, 1, 2), None),
         ("2", None, "x"),
@@ -74,7 +76,10 @@ def test_a_load_replaces_the_table_but_a_mistyped_pattern_does_not(land, store):
 
 def test_loading_by_header_reports_unknown_and_missing_columns(land, store):
     sale = [{"id": "1", "sale_quantity": "2", "note": "x"}]
-    pattern = land(reordered=csv_text(sale, FEED_COLUMNS[::-1]), changed=csv_text(sale, ["note", *FEED_COLUMNS[:-1]]))
+    pattern = land(
+        reordered=csv_text(sale, FEED_COLUMNS[::-1]),
+        changed=csv_text(sale, ["note", *FEED_COLUMNS[:-1]]),
+    )
     load.load_by_header(pattern, store)
     assert tuples_of(store.read(STAGING_TABLE), "id", "sale_quantity") == [("1", 2)] * 2
     layouts = tuples_of(store.read(load.LAYOUTS_TABLE), "unknown_columns", "missing_columns")
@@ -82,9 +87,13 @@ def test_loading_by_header_reports_unknown_and_missing_columns(land, store):
 
 
 def test_uniform_files_may_have_any_order_and_extra_columns(land, store):
-    text = csv_text([{"id": "1", "sale_quantity": "12.7", "Note": "x"}], ["Note", *FEED_COLUMNS[::-1]])
+    text = csv_text(
+        [{"id": "1", "sale_quantity": "12.7", "Note": "x"}], ["Note", *FEED_COLUMNS[::-1]]
+    )
     load.load_uniform_feed(land(one=text, two=text), store)
-    assert tuples_of(store.read(STAGING_TABLE), "note", "id", "sale_quantity") == [("x", "1", 12)] * 2
+    assert tuples_of(
+        store.read(STAGING_TABLE), "note", "id", "sale_quantity"
+    ) == [("x", "1", 12)] * 2
 
 
 def test_plain_reader_refuses_a_reordered_header_unless_positional(spark, land):

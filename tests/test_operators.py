@@ -59,7 +59,9 @@ def test_numbering_breaks_ties_by_key(spark):
 
 
 def test_top_k_cuts_by_key_or_keeps_ties(spark):
-    rows = table(spark, [("d", 9), ("c", 5), ("b", 5), ("a", None), ("e", 1)], key="string", x="int")
+    rows = table(
+        spark, [("d", 9), ("c", 5), ("b", 5), ("a", None), ("e", 1)], key="string", x="int"
+    )
     cut = ranking.top_k(rows, "x", 2, key="key", rank="rank")
     assert tuples_of(cut, "key", "rank") == [("b", 2), ("d", 1)]
     whole = ranking.top_k_with_ties(rows, "x", 2, rank="rank")
@@ -81,7 +83,9 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_lookup_equals_plain_join(as_if_large, skewed, how):
-    dimension = as_if_large.range(1500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("v"))
+    dimension = as_if_large.range(1500).select(
+        F.col("id").alias("key"), (F.col("id") * 2).alias("v")
+    )
     joined = enrich(skewed, Lookup(dimension, ("key",), how))
     assert_same_table(joined, skewed.join(dimension, "key", how).select(joined.columns))
 
@@ -92,13 +96,17 @@ def test_hot_group_is_spread_over_tasks(as_if_large, skewed):
         hot = joined.where("size >= 10000").groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in hot) >= 10_000
     assert max(row["count"] for row in hot) < 5_000
-    assert_same_table(joined, skewed.withColumn("size", F.count("*").over(Window.partitionBy("key"))))
+    assert_same_table(
+        joined, skewed.withColumn("size", F.count("*").over(Window.partitionBy("key")))
+    )
 
 
 def test_one_whole_row_survives(spark):
     rows = [("k", 10.0, 5.0), ("k", 20.0, 1.0), ("n", 1.0, 1.0), ("n", None, 9.0)]
     for order in (rows, rows[::-1]):
-        kept = smallest_per_key(table(spark, order, key="string", price="double", rating="double"), "key")
+        kept = smallest_per_key(
+            table(spark, order, key="string", price="double", rating="double"), "key"
+        )
         assert tuples_of(kept) == [("k", 10.0, 5.0), ("n", None, 9.0)]
 
 
@@ -143,7 +151,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     chain = list(zip(names[:2000], names[1:2000]))
     star = [(names[2000], leaf) for leaf in names[2001:]]
     edges = table(spark, [*chain, *star, *star[:5], (-1, -1)], source="int", target="int")
-    groups = connected_components(edges).groupBy("component").agg(F.sort_array(F.collect_list("node")))
+    groups = connected_components(edges).groupBy("component").agg(
+        F.sort_array(F.collect_list("node"))
+    )
     found = sorted(members for _, members in groups.collect())
     assert found == sorted([[-1], sorted(names[:2000]), sorted(names[2000:])])
 
@@ -157,7 +167,11 @@ def test_communities_find_planted_groups_despite_a_hub(spark):
         if dice.random() < (0.5 if a // 20 == b // 20 else 0.02)
     ] + [(999, node, 2) for node in range(120)]
     links = [*pairs, *[(b, a, weight) for a, b, weight in pairs]]
-    found = dict(tuples_of(communities(table(spark, links, source="int", target="int", weight="int"))))
-    labels = [Counter(found[node] for node in range(start, start + 20)) for start in range(0, 120, 20)]
+    found = dict(
+        tuples_of(communities(table(spark, links, source="int", target="int", weight="int")))
+    )
+    labels = [
+        Counter(found[node] for node in range(start, start + 20)) for start in range(0, 120, 20)
+    ]
     assert all(max(label.values()) >= 18 for label in labels)
     assert len({label.most_common(1)[0][0] for label in labels}) == 6

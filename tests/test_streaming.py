@@ -118,7 +118,9 @@ def test_a_return_lets_another_store_back_onto_the_leaderboard(store, arrivals):
 
     def leader_after(**takings: float) -> list[tuple]:
         day = dt.date(2024, 1, 3)
-        deliver([{"sale_date": day, "store_name": s, "sale_total_price": t} for s, t in takings.items()])
+        deliver(
+            [{"sale_date": day, "store_name": s, "sale_total_price": t} for s, t in takings.items()]
+        )
         live_tables.store_leaderboard(stream, store, k=1).awaitTermination()
         return tuples_of(live_tables.leaderboard_table(store).read(), "total_revenue")
 
@@ -130,7 +132,9 @@ def test_keyed_table_reads_from_its_last_snapshot_and_skips_torn_batches(spark,
     table = sinks.KeyedTable(store, "t", ["key"], snapshot_every=2)
 
     def rows(batch: int, *keys):
-        return spark.range(1).select(F.explode(F.lit(list(keys)).cast("array<int>")).alias("key"), F.lit(batch))
+        return spark.range(1).select(
+            F.explode(F.lit(list(keys)).cast("array<int>")).alias("key"), F.lit(batch)
+        )
 
     for batch, keys in enumerate([(1, 2, None), (2, 3), (3,), (None,)]):
         table.replace(batch, rows(batch, *keys).toDF("key", "batch"))

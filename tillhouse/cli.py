@@ -45,7 +45,9 @@ class Commands:
     def _folder_store(self) -> ParquetStore:
         store = self._store()
         if not isinstance(store, ParquetStore):
-            raise settings.MissingSetting(f"this command needs a folder in {settings.WAREHOUSE}_URL")
+            raise settings.MissingSetting(
+                f"this command needs a folder in {settings.WAREHOUSE}_URL"
+            )
         return store
 
     def run(self, stages: Sequence[str] = warehouse.STAGES, headers: str = "exact") -> None:
@@ -144,7 +146,9 @@ def _parser() -> argparse.ArgumentParser:
             help="exact: set aside files without the feed's header; per-file: match fields by "
             "each file's own header; uniform: all files share one header, in any order",
         )
-    sub["run"].add_argument("--stages", nargs="+", choices=warehouse.STAGES, default=warehouse.STAGES)
+    sub["run"].add_argument(
+        "--stages", nargs="+", choices=warehouse.STAGES, default=warehouse.STAGES
+    )
     sub["reports"].add_argument("--marts", nargs="+", choices=MARTS, default=STANDARD_MARTS)
     sub["rebuild"].add_argument("--stop-after", type=int, metavar="TABLES")
     sub["merge"].add_argument("batch_id")

@@ -16,7 +16,7 @@ from tillhouse.functions import ColumnOrName, as_column
 # Tills write the month first, with or without leading zeros.
 DATE_PATTERN = "M/d/yyyy"
 
-_PLAIN_NUMBER = r"\A *([+-]?)(?=\.?\d)(\d*)(?:\.\d*)? *\z"
+_PLAIN_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+) *\z"
 _ANY_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _NONZERO_FRACTION = r"\.0*[1-9]"
 _DATE_FIELDS = {
@@ -31,8 +31,9 @@ _DATE_FIELDS = {
 def to_whole_number(text: ColumnOrName, kind: str = "bigint") -> Column:
     """Read a plain decimal and drop its fraction: ``12.7`` is 12, ``.5`` is 0, ``1e3`` is null."""
     text = as_column(text)
-    sign_and_digits = F.regexp_replace(text, _PLAIN_NUMBER, "$10$2")
-    return F.when(text.rlike(_PLAIN_NUMBER), sign_and_digits.try_cast(kind))
+    whole_part = F.substring_index(F.ltrim(text), ".", 1)
+    number = F.when(whole_part.isin("", "+", "-"), 0).otherwise(whole_part.try_cast(kind))
+    return F.when(text.rlike(_PLAIN_NUMBER), number)
 
 
 def to_double(text: ColumnOrName) -> Column:

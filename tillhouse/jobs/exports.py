@@ -23,7 +23,7 @@ def export_wide_table(star: Star, store: TableStore) -> dict[str, int]:
 
 
 def export_snowflake(star: Star, store: TableStore) -> dict[str, int]:
-    """Write ``dim_location``, and ``snowflake_store`` and ``snowflake_supplier`` that point to it."""
+    """Write ``dim_location``, and ``snowflake_store`` and ``snowflake_supplier`` with its keys."""
     tables = {
         f"snowflake_{entity.name}": reshaping.with_location_key(star.table(entity.table), entity)
         for entity in (STORE, SUPPLIER)

@@ -32,7 +32,9 @@ KEY_MAP = "key_map"
 _OPENING_BATCH = "opening"
 
 
-def copy_star(star: Star, store: ParquetStore, tables: Sequence[str] = STAR_TABLES) -> dict[str, int]:
+def copy_star(
+    star: Star, store: ParquetStore, tables: Sequence[str] = STAR_TABLES
+) -> dict[str, int]:
     """Copy a star that must not be changed into a store, and return the row counts."""
     return publish(store, {name: star.table(name) for name in tables})
 
@@ -48,7 +50,7 @@ def merge_batch(staging: DataFrame, store: ParquetStore, batch_id: str) -> None:
         if store.has_batch(name, batch_id):
             return
         rows = star_table(staging, name)
-        if store.has_rows(name):
+        if store.has_files(name):
             stored = store.read(name)
             if name in DIMENSION_KEYS:
                 rows = changes.unseen_rows(rows, stored, DIMENSION_KEYS[name])
@@ -91,12 +93,16 @@ def refresh_time_mart(staging: DataFrame, store: ParquetStore, batch_id: str) ->
 
     Returns the mart with ``staged_orders``, the number of each month's orders in this batch.
     """
-    days = staging.dropna(subset=["sale_date"]).groupBy("sale_date").agg(*marts.mergeable_measures())
+    days = staging.dropna(subset=["sale_date"]).groupBy("sale_date").agg(
+        *marts.mergeable_measures()
+    )
     store.append_once(MONTH_LEDGER, batch_id, _ledger_entries(days, batch_id))
     _publish_time_mart(store)
     booked = store.read(MONTH_LEDGER).where(F.col("batch_id") == batch_id)
     staged = booked.select("year", "month", F.col("orders_count").alias("staged_orders"))
-    return store.read(TIME_MART).join(staged, ["year", "month"], "left").fillna({"staged_orders": 0})
+    return store.read(TIME_MART).join(
+        staged, ["year", "month"], "left"
+    ).fillna({"staged_orders": 0})
 
 
 def start_monthly_fact(star: Star, store: ParquetStore) -> None:

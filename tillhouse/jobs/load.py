@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import STAGING_TABLE
 from tillhouse.operators.shaping import normalize_headers
-from tillhouse.plans.feed_checks import with_failed_values, with_failures
+from tillhouse.plans.feed_checks import converts_cleanly, with_reasons
 from tillhouse.plans.star import typed_sales
 from tillhouse.sources.exports import checked_exports, exports_by_header, read_csv, read_lines
 from tillhouse.sources.stores import TableStore, publish
@@ -40,7 +40,9 @@ def load_feed(pattern: str, store: TableStore, *, required: bool = True) -> dict
     with checked_exports(read_lines(store.spark, pattern, required=required)) as exports:
         set_aside = exports.files.where(~F.col("accepted")).select("file")
         log_files(set_aside, "set aside for its header", SET_ASIDE_TABLE)
-        return publish(store, {STAGING_TABLE: typed_sales(exports.records), SET_ASIDE_TABLE: set_aside})
+        return publish(
+            store, {STAGING_TABLE: typed_sales(exports.records), SET_ASIDE_TABLE: set_aside}
+        )
 
 
 def load_by_header(
@@ -72,12 +74,8 @@ def load_uniform_feed(pattern: str, store: TableStore, **csv_options: bool) -> d
 
 def load_with_quarantine(records: DataFrame, store: TableStore) -> dict[str, int]:
     """Stage the records that convert without loss; hold back the rest, untouched, with reasons."""
-    judged = with_failures(records)
-    is_clean = F.size("failed_columns") == 0
-    return publish(
-        store,
-        {
-            STAGING_TABLE: typed_sales(judged.where(is_clean).drop("failed_columns")),
-            QUARANTINE_TABLE: with_failed_values(judged.where(~is_clean)),
-        },
+    is_clean = converts_cleanly()
+    accepted, held_back = typed_sales(records.where(is_clean)), with_reasons(
+        records.where(~is_clean)
     )
+    return publish(store, {STAGING_TABLE: accepted, QUARANTINE_TABLE: held_back})

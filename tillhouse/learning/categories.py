@@ -41,7 +41,10 @@ def predict_categories(products: DataFrame) -> Evaluated:
     else:
         indexer = StringIndexer(inputCol="label", outputCol="class").fit(training)
         classifier = Pipeline(
-            stages=[CountVectorizer(inputCol="words", outputCol="features"), NaiveBayes(labelCol="class")]
+            stages=[
+                CountVectorizer(inputCol="words", outputCol="features"),
+                NaiveBayes(labelCol="class"),
+            ]
         ).fit(indexer.transform(training))
         category = F.lit(indexer.labels)[F.col("prediction").cast("int")]
         predicted = classifier.transform(unseen).withColumn("predicted_category", category)

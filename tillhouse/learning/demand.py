@@ -54,7 +54,10 @@ def demand_regression(star: Star, min_products: int = 10) -> DataFrame:
         F.count("*").alias("products"),
         *[F.avg(name).alias(f"mean_{name}") for name in variables],
         *[varies(name).alias(f"{name}_varies") for name in variables],
-        *[F.covar_pop(x, y).alias(f"{x}_{y}") for x, y in combinations_with_replacement(variables, 2)],
+        *[
+            F.covar_pop(x, y).alias(f"{x}_{y}")
+            for x, y in combinations_with_replacement(variables, 2)
+        ],
     )
 
     def normal_matrix(replacing: str | None = None) -> list[list[Column]]:

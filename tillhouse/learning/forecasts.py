@@ -57,7 +57,8 @@ def forecast_store_revenue(star: Star, months_ahead: int = 3) -> Evaluated:
 
     weighted = F.when(offset < 0, F.greatest(revenue, F.lit(0.0)) * F.pow(_MEMORY, -offset))
     chain = months.where(offset < 0).groupBy("offset").agg(
-        F.sum(F.greatest(revenue, F.lit(0.0))).alias("chain_revenue"), F.sum(weighted).alias("weighted")
+        F.sum(F.greatest(revenue, F.lit(0.0))).alias("chain_revenue"),
+        F.sum(weighted).alias("weighted"),
     )
     # A young store is compared with the chain only over the months since it opened.
     since_opening = chain.select(

@@ -1,4 +1,8 @@
-"""Product recommendations from association rules, with best sellers where rules are silent."""
+"""Product recommendations from association rules, with best sellers where rules are silent.
+
+Between the first step and the last, a customer is a number and a product is its ``place`` among
+the best sellers, so the large table of candidates holds no keys.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.learning import Evaluated
-from tillhouse.operators.lookups import Lookup, enrich, overall
+from tillhouse.operators.lookups import Lookup, enrich
 from tillhouse.operators.ranking import number_rows, top_k_per_group
-from tillhouse.operators.shaping import repeat_rows
-from tillhouse.plans.baskets import basket_items, both_ways, recurring_pairs
+from tillhouse.operators.shaping import numbered, repeat_rows
+from tillhouse.plans.baskets import Baskets, recurring_pairs
 from tillhouse.plans.star import dated_sales
 from tillhouse.sources.dataset import Star
 from tillhouse.sources.scratch import materialize
@@ -21,51 +25,72 @@ _MIN_CONFIDENCE = 0.01
 # Baskets added to a rule's denominator, so that rules about rare products weigh less.
 _DOUBT = 5
 
-_PURCHASE = ["customer_key", "product_key"]
-
 
 def _rules(history: DataFrame) -> DataFrame:
-    items = basket_items(history)
-    supports = items.groupBy(F.col("product_key").alias("source")).agg(F.count("*").alias("support"))
-    links = enrich(materialize(both_ways(recurring_pairs(items, _MIN_BASKETS))), Lookup(supports, ("source",)))
-    confidence = F.col("weight") / (F.col("support") + _DOUBT)
-    return materialize(
-        links.select(F.col("source").alias("product_key"), "target", confidence.alias("confidence")).where(
-            F.col("confidence") >= _MIN_CONFIDENCE
+    def rule(given: str, then: str):
+        confidence = F.col("baskets") / (F.col(f"support_{given}") + _DOUBT)
+        return F.struct(
+            F.col(f"product_{given}").alias("given"),
+            F.col(f"product_{then}").alias("then"),
+            confidence.alias("confidence"),
         )
-    )
+
+    pairs = recurring_pairs(Baskets.of(history), _MIN_BASKETS)
+    rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+    return materialize(rules.where(F.col("confidence") >= _MIN_CONFIDENCE))
 
 
 def _best_sellers(bought: DataFrame) -> DataFrame:
     buyers = materialize(bought.groupBy("product_key").agg(F.count("*").alias("buyers")))
-    share = F.col("buyers") / F.col("amount_overall")
+    popularity = (F.col("buyers") / F.col("amount_overall")).alias("popularity")
     ordered = number_rows(buyers, "buyers", "product_key")
-    return materialize(ordered.select("product_key", F.col("position").alias("place"), share.alias("popularity")))
+    return materialize(ordered.select("product_key", F.col("position").alias("place"), popularity))
+
+
+def _customers(purchases: DataFrame) -> DataFrame:
+    customers = purchases.groupBy("customer_key").agg(
+        F.count_if("known").alias("products"), F.bool_or(~F.col("known")).alias("is_tested")
+    )
+    return numbered(customers.where(F.col("products") > 0), "customer")
 
 
-def _candidates(bought: DataFrame, rules: DataFrame, best_sellers: DataFrame, k: int) -> DataFrame:
-    """Every product that can be among a customer's best ``k``, with its ``score``.
+def _candidates(
+    purchases: DataFrame, customers: DataFrame, rules: DataFrame, best_sellers: DataFrame, k: int
+) -> DataFrame:
+    """Every product that can be among a customer's best ``k``, and whether it would be a hit.
 
     Those that no rule points to are scored by popularity alone. At most h of them are ruled out
     for a customer who bought h products, so the first k + h best sellers are enough.
     """
-    customers = bought.groupBy("customer_key").agg(F.count("*").alias("products"))
-    places = repeat_rows(customers, F.col("products") + k, "place")
-    popular = enrich(places, Lookup(best_sellers.drop("popularity"), ("place",))).drop("place")
-    suggested = bought.join(rules, "product_key").select(
-        "customer_key", F.col("target").alias("product_key"), "confidence"
+    places = best_sellers.select("product_key", "place")
+    owned = materialize(
+        enrich(
+            purchases, Lookup(customers, ("customer_key",)), Lookup(places, ("product_key",))
+        ).select("customer", "place", "known", "products")
     )
-    evidence = (
-        suggested.unionByName(popular.drop("products"), allowMissingColumns=True)
-        .groupBy(*_PURCHASE)
-        .agg(F.coalesce(F.sum("confidence"), F.lit(0.0)).alias("evidence"))
-        .join(bought, _PURCHASE, "anti")
+    rules = enrich(
+        rules,
+        Lookup(places.toDF("given", "place"), ("given",)),
+        Lookup(places.toDF("then", "target"), ("then",)),
     )
-    scored = enrich(
-        materialize(evidence), Lookup(customers, ("customer_key",)), Lookup(best_sellers, ("product_key",))
+    suggested = (
+        owned.where("known")
+        .join(rules, "place")
+        .select("customer", "target", F.col("confidence") / F.col("products"))
+        .toDF("customer", "place", "evidence")
     )
-    score = F.col("evidence") / F.col("products") + F.col("popularity")
-    return scored.select(*_PURCHASE, "popularity", F.round(score, 12).alias("score"))
+    popular = repeat_rows(customers.select("customer", "products"), F.col("products") + k, "place")
+    candidates = (
+        suggested.unionByName(popular.select("customer", "place", F.lit(0.0).alias("evidence")))
+        .unionByName(owned.drop("products"), allowMissingColumns=True)
+        .groupBy("customer", "place")
+        .agg(F.sum("evidence").alias("evidence"), F.max("known").alias("known"))
+        .where(F.col("evidence").isNotNull() & ~F.col("known").eqNullSafe(True))
+        .select("customer", "place", "evidence", F.col("known").isNotNull().alias("is_hit"))
+    )
+    popularity = Lookup(best_sellers.select("place", "popularity"), ("place",))
+    score = F.round(F.col("evidence") + F.col("popularity"), 12)
+    return enrich(materialize(candidates), popularity).withColumn("score", score)
 
 
 def recommend(star: Star, k: int = 10, held_out_days: int = 90) -> Evaluated:
@@ -75,30 +100,38 @@ def recommend(star: Star, k: int = 10, held_out_days: int = 90) -> Evaluated:
     purchases. A list hits if it has a product that the customer first bought in the held-out
     days; the baseline lists the best sellers that they had not bought.
     """
-    sales = dated_sales(star)
+    sales, spark = dated_sales(star), star.sales.sparkSession
     latest = sales.agg(F.max("sale_date")).first()[0]
     is_history = F.col("sale_date") <= F.date_sub(F.lit(latest).cast("date"), held_out_days)
-    purchases = materialize(sales.groupBy(*_PURCHASE).agg(F.bool_or(is_history).alias("known")))
-    bought = purchases.where("known").drop("known")
-
-    rules, best_sellers = side_by_side(
-        sales.sparkSession, lambda step: step(), [lambda: _rules(sales.where(is_history)), lambda: _best_sellers(bought)]
+    purchases = materialize(
+        sales.groupBy("customer_key", "product_key").agg(F.bool_or(is_history).alias("known"))
     )
-    candidates = _candidates(bought, rules, best_sellers, k)
-
-    def lists(measure: str) -> DataFrame:
-        return top_k_per_group(candidates, ["customer_key"], measure, k, key="product_key")
-
-    recommended = materialize(lists("score").select("customer_key", "position", "product_key", "score"))
-    new_purchases = purchases.where(~F.col("known"))
-
-    def hits(listed: DataFrame):
-        return overall(listed.join(new_purchases, _PURCHASE, "semi"), F.count_distinct("customer_key"))
-
-    tested = new_purchases.join(bought.select("customer_key").distinct(), "customer_key", "semi")
-    figures = tested.agg(F.count_distinct("customer_key").alias("test_customers")).select(
-        "test_customers",
-        F.try_divide(hits(recommended), "test_customers").alias("hit_rate"),
-        F.try_divide(hits(lists("popularity")), "test_customers").alias("baseline_hit_rate"),
+    steps = [
+        lambda: _rules(sales.where(is_history)),
+        lambda: _best_sellers(purchases.where("known")),
+        lambda: _customers(purchases),
+    ]
+    rules, best_sellers, customers = side_by_side(spark, lambda step: step(), steps)
+    candidates = _candidates(purchases, customers, rules, best_sellers, k)
+
+    def listed_by(measure: str) -> DataFrame:
+        return top_k_per_group(candidates, ["customer"], measure, k, key="place")
+
+    lists = materialize(listed_by("score"))
+    counted = [
+        customers.where("is_tested"), lists.where("is_hit"), listed_by("popularity").where("is_hit")
+    ]
+    tested, hits, baseline_hits = side_by_side(
+        spark, lambda rows: rows.select("customer").distinct().count(), counted
+    )
+    metrics = {
+        "test_customers": tested,
+        "hit_rate": hits / tested if tested else None,
+        "baseline_hit_rate": baseline_hits / tested if tested else None,
+    }
+    named = enrich(
+        lists,
+        Lookup(customers.select("customer", "customer_key"), ("customer",)),
+        Lookup(best_sellers.select("place", "product_key"), ("place",)),
     )
-    return Evaluated(recommended, figures.first().asDict())
+    return Evaluated(named.select("customer_key", "position", "product_key", "score"), metrics)

@@ -17,6 +17,15 @@ from tillhouse.sources.scratch import materialize
 _ENDS = ("source", "target")
 
 
+def both_ways(pairs: DataFrame, a: str, b: str, weight: str) -> DataFrame:
+    """Pairs as links from ``source`` to ``target`` with a ``weight``, in each direction."""
+    directions = [
+        F.struct(F.col(source).alias("source"), F.col(target).alias("target"))
+        for source, target in ((a, b), (b, a))
+    ]
+    return pairs.select(F.inline(F.array(*directions)), F.col(weight).alias("weight"))
+
+
 def _at_both_ends(edges: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
     """Add the second column of a table of nodes as ``of_source`` and ``of_target``."""
     return enrich(edges, *[Lookup(nodes.toDF(end, f"of_{end}"), (end,), how) for end in _ENDS])
@@ -44,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not merges or not edges.isEmpty():
         seed = F.lit(len(merges))
         lower = F.least(*[F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in _ENDS])
-        merged = materialize(
+        merged = (
             edges.select(F.explode(F.array(*_ENDS)).alias("node"), lower.alias("offer"))
             .groupBy("node")
             .agg(F.min("offer")["id"].alias("into"))
@@ -70,31 +79,35 @@ def communities(links: DataFrame, max_passes: int = 6) -> DataFrame:
     """
     merges: list[DataFrame] = []
     while True:
-        merged = materialize(_best_merges(links))
-        merges.append(merged)
-        if len(merges) == max_passes or merged.where(F.col("node") != F.col("into")).isEmpty():
+        picks = materialize(_best_neighbours(links))
+        merges.append(_around_mutual_picks(picks))
+        if len(merges) == max_passes or picks.dropna().isEmpty():
             return _followed_back(merges, "community")
         links = materialize(
-            _at_both_ends(links, merged)
+            _at_both_ends(links, merges[-1])
             .groupBy(F.col("of_source").alias("source"), F.col("of_target").alias("target"))
             .agg(F.sum("weight").alias("weight"))
         )
 
 
-def _best_merges(links: DataFrame) -> DataFrame:
+def _best_neighbours(links: DataFrame) -> DataFrame:
+    """Each ``source`` with the ``target`` that is best to merge with, or null if none helps."""
     strengths = links.groupBy("source").agg(F.sum("weight").cast("double"))
     by_chance = F.col("of_source") * F.col("of_target") / overall(links, F.sum("weight"))
     # Both ends of a link rank it alike, so the best link of all is always picked from both sides.
     tie_break = F.xxhash64(F.least(*_ENDS), F.greatest(*_ENDS))
     is_worthwhile = (F.col("gain") > 0) & (F.col("source") != F.col("target"))
     best = F.max(F.when(is_worthwhile, F.struct("gain", tie_break, "target")))["target"]
-    picks = materialize(
+    return (
         _at_both_ends(links, strengths)
         .withColumn("gain", F.col("weight") - by_chance)
         .groupBy("source")
         .agg(best.alias("target"))
     )
-    mutual = picks.join(picks.toDF("target", "source"), list(_ENDS))
+
+
+def _around_mutual_picks(picks: DataFrame) -> DataFrame:
+    mutual = picks.join(picks.toDF("target", "source"), list(_ENDS), "semi")
     cores = Lookup(mutual.select("target", F.least(*_ENDS).alias("core")), ("target",), "left")
     return enrich(picks, cores).select(
         F.col("source").alias("node"), F.coalesce("core", "source").alias("into")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,32 +48,59 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
-def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+class HotKeys:
+    """The hot keys of a table. Each is searched for once, and only when a join needs to know."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._hashes: dict[tuple[str, ...], list[int]] = {}
+
+    def search(self, keys: Iterable[tuple[str, ...]]) -> None:
+        """Look at all these keys in one pass, with a fixed-size sketch for each."""
+        unknown = [key for key in dict.fromkeys(keys) if key not in self._hashes]
+        if not unknown:
+            return
+        limits = F.lit(MOST_HOT_KEYS), F.lit(8 * MOST_HOT_KEYS)
+        sketches = [F.call_function("approx_top_k", self._hash(key), *limits) for key in unknown]
+        size, *frequent = self._rows.agg(F.count("*"), *sketches).first()
+        for key, found in zip(unknown, frequent):
+            self._hashes[key] = [item for item, n in found if n > max(1, size / MOST_HOT_KEYS)]
+
+    def condition(self, key: tuple[str, ...]) -> Column | None:
+        """Whether a row's key is hot; None if no value of this key is."""
+        return self._hash(key).isin(self._hashes[key]) if self._hashes[key] else None
+
+    def _hash(self, key: tuple[str, ...]) -> Column:
+        """The same on both sides of a join, even if one holds the key in a wider type."""
+        return F.xxhash64(*[F.col(name).try_cast(self._rows.schema[name].dataType) for name in key])
+
+
+def enrich(rows: DataFrame, *lookups: Lookup, hot_keys: HotKeys | None = None) -> DataFrame:
     """Join each lookup to ``rows``, which must have all their key columns from the start.
 
     No broadcast is forced. Where Spark's own estimate puts a side under its broadcast threshold,
     the join is left to Spark. For all other lookups, one pass over ``rows`` finds the hot keys.
     Their rows are spread over all shuffle partitions, and only their lookup rows are repeated.
+    If ``rows`` are costly to compute, pass the ``hot_keys`` of the table they were reduced from.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     threshold, salts = settings.autoBroadcastJoinThreshold(), settings.numShufflePartitions()
-    shuffled = {}
-    if _estimated_bytes(rows) > threshold:
-        shuffled = {
-            index: _key_hash(rows, lookup.on)
-            for index, lookup in enumerate(lookups)
-            if _estimated_bytes(lookup.table) > threshold
-        }
-    hot = _hot_values(rows, shuffled) if shuffled else {}
-    if any(hot.values()):
-        # Neither input depends on row order, so a retried task salts its rows the same way.
-        keys = [name for lookup in lookups for name in lookup.on]
-        rows = rows.withColumn("_spread", F.pmod(F.xxhash64(F.spark_partition_id(), *keys), salts))
-    for index, lookup in enumerate(lookups):
-        if hot.get(index):
-            rows = _salted_join(rows, lookup, shuffled[index].isin(hot[index]), salts)
-        else:
-            rows = _join(rows, lookup)
+    many_rows = _estimated_bytes(rows) > threshold
+    shuffled = [many_rows and _estimated_bytes(lookup.table) > threshold for lookup in lookups]
+    hot_keys = hot_keys or HotKeys(rows)
+    hot_keys.search(lookup.on for lookup in compress(lookups, shuffled))
+    conditions = [
+        hot_keys.condition(lookup.on) if is_shuffled else None
+        for lookup, is_shuffled in zip(lookups, shuffled)
+    ]
+    if all(is_hot is None for is_hot in conditions):
+        return reduce(_join, lookups, rows)
+
+    # Neither input depends on row order, so a retried task salts its rows the same way.
+    keys = [name for lookup in lookups for name in lookup.on]
+    rows = rows.withColumn("_spread", F.pmod(F.xxhash64(F.spark_partition_id(), *keys), salts))
+    for lookup, is_hot in zip(lookups, conditions):
+        rows = _join(rows, lookup) if is_hot is None else _salted_join(rows, lookup, is_hot, salts)
     return rows.drop("_spread")
 
 
@@ -80,24 +108,6 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
-    """A hash of the key that is the same on both sides, even if one holds it in a wider type."""
-    return F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-
-
-def _hot_values(rows: DataFrame, columns: dict[int, Column]) -> dict[int, list[int]]:
-    """Find the frequent values of each column with fixed-size sketches."""
-    sketches = [
-        F.call_function("approx_top_k", column, F.lit(MOST_HOT_KEYS), F.lit(8 * MOST_HOT_KEYS))
-        for column in columns.values()
-    ]
-    size, *frequent = rows.agg(F.count("*"), *sketches).first()
-    return {
-        index: [value for value, count in found if count > max(1, size / MOST_HOT_KEYS)]
-        for index, found in zip(columns, frequent)
-    }
-
-
 def _salted_join(rows: DataFrame, lookup: Lookup, is_hot: Column, salts: int) -> DataFrame:
     last_salt = F.when(is_hot, salts - 1).otherwise(0).cast("bigint")
     table = lookup.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conversions import DATE_PATTERN, convert
 from tillhouse.functions.money import money
+from tillhouse.sources.scratch import materialize
 
 _REPEATS_PER_ROW = 10_000
 
@@ -23,7 +24,9 @@ def convert_columns(
     rows: DataFrame, types: Mapping[str, str], date_pattern: str = DATE_PATTERN
 ) -> DataFrame:
     """Convert text columns to numbers and dates in place; what does not convert becomes null."""
-    return rows.withColumns({name: convert(name, kind, date_pattern) for name, kind in types.items()})
+    return rows.withColumns(
+        {name: convert(name, kind, date_pattern) for name, kind in types.items()}
+    )
 
 
 def conform(rows: DataFrame, like: DataFrame) -> DataFrame:
@@ -49,6 +52,11 @@ def with_every_label(rows: DataFrame, label: str, labels: Sequence[str]) -> Data
     return rows.unionByName(blanks, allowMissingColumns=True)
 
 
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a number of its own, 0 or more, and store them so that the numbers hold."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def repeat_rows(rows: DataFrame, times: Column, counter: str) -> DataFrame:
     """Repeat each row, counting the copies from 1. Very many copies are made by many tasks."""
     firsts = F.sequence(F.lit(1), F.col("_times"), F.lit(_REPEATS_PER_ROW))

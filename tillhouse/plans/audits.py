@@ -27,7 +27,9 @@ _LONG_TEXT = 64
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows and columns of each table."""
     sizes = {
-        name: table.agg(F.count("*").alias("row_count"), F.lit(len(table.columns)).alias("column_count"))
+        name: table.agg(
+            F.count("*").alias("row_count"), F.lit(len(table.columns)).alias("column_count")
+        )
         for name, table in tables.items()
     }
     return stack_labelled(sizes, "table_name")
@@ -53,7 +55,9 @@ def reconcile(staging: DataFrame, fact: DataFrame) -> DataFrame:
     sides = stack_labelled(
         {
             "staging": staging.select(month_key("sale_date").alias("sale_month"), PAID),
-            "fact": fact.select(F.floor(F.col("date_key") / 100).cast("int").alias("sale_month"), PAID),
+            "fact": fact.select(
+                F.floor(F.col("date_key") / 100).cast("int").alias("sale_month"), PAID
+            ),
         },
         "side",
     )
@@ -73,7 +77,9 @@ def star_integrity(star: Star) -> DataFrame:
     """Per dimension, the sales that an inner join would drop and the rows that no sale uses."""
 
     def check(table: str, key: str) -> DataFrame:
-        used = star.sales.groupBy(key).agg(F.count("*").alias("sales"), exact_sum(PAID).alias("paid"))
+        used = star.sales.groupBy(key).agg(
+            F.count("*").alias("sales"), exact_sum(PAID).alias("paid")
+        )
         stored = star.table(table).select(key, F.lit(True).alias("stored")).dropna()
         is_lost = F.col("stored").isNull()
         is_orphan = is_lost & F.col(key).isNotNull()
@@ -185,7 +191,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
     names = rows.columns
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     values = rows.select(
-        F.posexplode(F.array(*[comparable_text(rows, name) for name in names])).alias("place", "text")
+        F.posexplode(
+            F.array(*[comparable_text(rows, name) for name in names])
+        ).alias("place", "text")
     )
     text = F.col("text")
     counts = values.groupBy(

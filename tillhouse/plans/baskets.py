@@ -7,148 +7,188 @@ pairs of a large basket merely to count them.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookups import Lookup, enrich, group_totals, overall
+from tillhouse.concurrency import side_by_side
+from tillhouse.operators.lookups import Lookup, enrich, overall
 from tillhouse.operators.ranking import top_k_per_group
-from tillhouse.operators.shaping import stack
+from tillhouse.operators.shaping import numbered, stack
 from tillhouse.sources.scratch import materialize
 
 # Up to this many products, pairing a basket's products costs a bounded amount per product.
 ORDINARY_BASKET = 64
 
 
-def basket_items(sales: DataFrame) -> DataFrame:
-    """One row per ``basket`` and ``product_key``, with the ``basket_size``, materialized."""
-    shopper = F.concat_ws(":", "date_key", F.length("store_key"), "store_key", "customer_key")
-    items = (
-        sales.where(F.col("date_key").isNotNull())
-        .select(F.unhex(F.sha2(shopper, 256)).alias("basket"), "product_key")
-        .distinct()
-    )
-    items = materialize(items)
-    return materialize(enrich(items, group_totals(items, ["basket"], basket_size=F.count("*"))))
+@dataclass(frozen=True)
+class Baskets:
+    """Baskets and products under numbers, which are far cheaper to shuffle than their keys."""
+
+    # basket, basket_size, product, support; only for baskets of two or more products
+    items: DataFrame
+    # product, product_key, and support: the number of all baskets that hold it
+    products: DataFrame
+    # basket, basket_size; one row for every basket
+    sizes: DataFrame
+
+    @classmethod
+    def of(cls, sales: DataFrame) -> Baskets:
+        shopper = F.concat_ws(":", "date_key", F.length("store_key"), "store_key", "customer_key")
+        lines = materialize(
+            sales.where(F.col("date_key").isNotNull())
+            .select(F.unhex(F.sha2(shopper, 256)).alias("visit"), "product_key")
+            .distinct()
+        )
+
+        def counted(names: tuple[str, str, str]) -> DataFrame:
+            key, count, number = names
+            return numbered(lines.groupBy(key).agg(F.count("*").alias(count)), number)
+
+        sizes, products = side_by_side(
+            sales.sparkSession,
+            counted,
+            [("visit", "basket_size", "basket"), ("product_key", "support", "product")],
+        )
+        items = enrich(
+            lines,
+            Lookup(sizes.where(F.col("basket_size") > 1), ("visit",)),
+            Lookup(products, ("product_key",)),
+        )
+        return cls(materialize(items.drop("visit", "product_key")), products, sizes)
+
+    def details(self, column: str, key: str, support: str) -> Lookup:
+        """Looks up the key and support of the product that a column holds, under these names."""
+        return Lookup(
+            self.products.select("product", "product_key", "support").toDF(column, key, support),
+            (column,),
+        )
 
 
 def pairs_in_baskets(items: DataFrame) -> DataFrame:
-    """``basket``, ``product_a`` < ``product_b`` for the given items of each basket.
+    """``basket`` and products ``a`` < ``b`` for the given items of each basket.
 
     A large basket is cut into blocks of ordinary size, and each task pairs one block with one
     other, so that its work is spread over the cluster.
     """
     blocks = F.ceil(F.col("basket_size") / ORDINARY_BASKET)
-    placed = items.where(F.col("basket_size") > 1).select(
+    placed = items.select(
         "basket",
-        "product_key",
-        F.pmod(F.xxhash64("product_key"), blocks).alias("own"),
+        "product",
+        F.pmod(F.xxhash64("product"), blocks).alias("own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     )
-    firsts = placed.toDF("basket", "product_a", "block_a", "block_b")
-    seconds = placed.toDF("basket", "product_b", "block_b", "block_a")
-    return (
-        firsts.join(seconds, ["basket", "block_a", "block_b"])
-        .where(F.col("product_a") < F.col("product_b"))
-        .select("basket", "product_a", "product_b")
-    )
+    firsts = placed.toDF("basket", "a", "block_a", "block_b")
+    seconds = placed.toDF("basket", "b", "block_b", "block_a")
+    pairs = firsts.join(seconds, ["basket", "block_a", "block_b"])
+    return pairs.where(F.col("a") < F.col("b")).select("basket", "a", "b")
 
 
-def recurring_occurrences(items: DataFrame, min_baskets: int) -> DataFrame:
+def recurring_occurrences(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Rows of ``pairs_in_baskets`` that include all of every pair in ``min_baskets`` or more.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Such a pair shares at least one
     basket that is not among the ``min_baskets - 1`` largest of either product. So each product's
     largest oversized baskets are set aside unpaired, and only probed for the pairs found in others.
     """
-    oversized = items.where(F.col("basket_size") > ORDINARY_BASKET)
+    items = baskets.items.where(F.col("support") >= min_baskets)
+    is_oversized = F.col("basket_size") > ORDINARY_BASKET
+    oversized = items.where(is_oversized)
     if oversized.isEmpty():
         return pairs_in_baskets(items)
-    set_aside = materialize(
-        top_k_per_group(oversized, ["product_key"], "basket_size", min_baskets - 1, key="basket")
-    ).select("basket", "product_key")
-    found = materialize(pairs_in_baskets(items.join(set_aside, ["basket", "product_key"], "anti")))
-    candidates = found.select("product_a", "product_b").distinct()
+    largest = top_k_per_group(oversized, ["product"], "basket_size", min_baskets - 1, key="basket")
+    set_aside = materialize(largest.select("basket", "product"))
+    kept = items.where(~is_oversized).unionByName(
+        oversized.join(set_aside, ["basket", "product"], "anti")
+    )
+    found = materialize(pairs_in_baskets(kept))
+    candidates = found.select("a", "b").distinct()
 
     def probe(own: str, partner: str) -> DataFrame:
         places = candidates.join(set_aside.toDF("basket", own), own)
-        partners = oversized.select("basket", F.col("product_key").alias(partner))
+        partners = oversized.select("basket", F.col("product").alias(partner))
         return places.join(partners, ["basket", partner], "semi")
 
-    probed = probe("product_a", "product_b").unionByName(probe("product_b", "product_a"))
-    return found.unionByName(probed.distinct())
+    return found.unionByName(probe("a", "b").unionByName(probe("b", "a")).distinct())
 
 
-def recurring_pairs(items: DataFrame, min_baskets: int) -> DataFrame:
-    """The pairs of products that are together in ``min_baskets`` or more, with their count."""
-    return (
-        recurring_occurrences(items, min_baskets)
-        .groupBy("product_a", "product_b")
+def recurring_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """The pairs that are together in ``min_baskets`` or more, with each product's own support.
+
+    The columns are ``product_a`` < ``product_b``, ``baskets``, ``support_a`` and ``support_b``.
+    """
+    counts = materialize(
+        recurring_occurrences(baskets, min_baskets)
+        .groupBy("a", "b")
         .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
     )
-
-
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Counted pairs as links from ``source`` to ``target`` with a ``weight``, in each direction."""
-    forward = F.struct(F.col("product_a").alias("source"), F.col("product_b").alias("target"))
-    backward = F.struct(F.col("product_b").alias("source"), F.col("product_a").alias("target"))
-    return pairs.select(F.inline(F.array(forward, backward)), F.col("baskets").alias("weight"))
+    pairs = enrich(counts, *[baskets.details(end, f"key_{end}", f"n_{end}") for end in "ab"])
+    ends = [F.struct(F.col(f"key_{e}").alias("key"), F.col(f"n_{e}").alias("n")) for e in "ab"]
+    first, second = F.least(*ends), F.greatest(*ends)
+    return pairs.select(
+        first["key"].alias("product_a"),
+        second["key"].alias("product_b"),
+        "baskets",
+        first["n"].alias("support_a"),
+        second["n"].alias("support_b"),
+    )
 
 
 def association_strengths(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Recurring pairs with their confidence in each direction and their lift."""
-    items = basket_items(sales)
-    supports = items.groupBy("product_key").agg(F.count("*").alias("support"))
-    pairs = enrich(
-        materialize(recurring_pairs(items, min_baskets)),
-        Lookup(supports.toDF("product_a", "support_a"), ("product_a",)),
-        Lookup(supports.toDF("product_b", "support_b"), ("product_b",)),
-    )
-    all_baskets = overall(items, F.count_distinct("basket"))
+    baskets = Baskets.of(sales)
     confidence_ab = F.col("baskets") / F.col("support_a")
-    return pairs.select(
+    return recurring_pairs(baskets, min_baskets).select(
         "product_a",
         "product_b",
         "baskets",
         confidence_ab.alias("confidence_ab"),
         (F.col("baskets") / F.col("support_b")).alias("confidence_ba"),
-        (confidence_ab * all_baskets / F.col("support_b")).alias("lift"),
+        (confidence_ab * overall(baskets.sizes, F.count("*")) / F.col("support_b")).alias("lift"),
     )
 
 
 def frequent_sets(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     """All sets of two or more products in ``min_baskets`` or more, and whether each is maximal.
 
-    Sets grow by one product per pass, and only along frequent pairs inside the same basket, so
-    no basket is ever gathered into one row and no list of products into one process.
+    Sets grow by one product per pass: two frequent sets that differ only in their last product
+    and lie in the same basket make a candidate there. No basket is ever gathered into one row,
+    nor the frequent products into one process.
     """
+    baskets = Baskets.of(sales)
 
-    def frequent(occurrences: DataFrame) -> Lookup:
-        counts = occurrences.groupBy("products").agg(F.count("*").alias("baskets"))
-        return Lookup(counts.where(F.col("baskets") >= min_baskets), ("products",))
+    def frequent(occurrences: DataFrame) -> DataFrame:
+        counts = occurrences.groupBy("members").agg(F.count("*").alias("baskets"))
+        return counts.where(F.col("baskets") >= min_baskets)
 
-    pairs = recurring_occurrences(basket_items(sales), min_baskets)
-    candidates = pairs.select("basket", F.array("product_a", "product_b").alias("products"))
-    levels = [materialize(enrich(candidates, frequent(candidates)))]
-    steps = levels[0].select(
-        "basket", F.col("products")[0].alias("last"), F.col("products")[1].alias("next")
-    )
+    pairs = recurring_occurrences(baskets, min_baskets)
+    levels = [materialize(pairs.select("basket", F.array("a", "b").alias("members")))]
     while not levels[-1].isEmpty():
-        candidates = (
-            levels[-1]
-            .select("basket", "products", F.element_at("products", -1).alias("last"))
-            .join(steps, ["basket", "last"])
-            .select("basket", F.array_append("products", F.col("next")).alias("products"))
+        held = enrich(levels[-1], Lookup(frequent(levels[-1]), ("members",))).select(
+            "basket",
+            F.slice("members", 1, F.size("members") - 1).alias("stem"),
+            F.element_at("members", -1).alias("last"),
         )
-        levels.append(materialize(enrich(candidates, frequent(candidates))))
+        grown = held.join(held.toDF("basket", "stem", "next"), ["basket", "stem"])
+        members = F.concat("stem", F.array("last", "next")).alias("members")
+        levels.append(materialize(grown.where("last < next").select("basket", members)))
 
-    sets = stack(levels).select("products", "baskets").distinct()
+    sets = materialize(frequent(stack(levels)))
     # Every subset of a frequent set is frequent, so it is enough to look one product larger.
-    smaller = F.transform("products", lambda product: F.array_remove("products", product))
-    contained = sets.select(F.explode(smaller).alias("products"), F.lit(False).alias("maximal"))
-    return sets.join(contained.distinct(), "products", "left").select(
-        "products",
-        F.size("products").alias("set_size"),
-        "baskets",
-        F.coalesce("maximal", F.lit(True)).alias("maximal"),
+    smaller = F.transform("members", lambda product: F.array_remove("members", product))
+    contained = sets.select(F.explode(smaller).alias("members"), F.lit(True).alias("contained"))
+    memberships = sets.select("*", F.explode("members").alias("product"))
+    return (
+        enrich(memberships, Lookup(baskets.products, ("product",)))
+        .groupBy("members", "baskets")
+        .agg(F.sort_array(F.collect_list("product_key")).alias("products"))
+        .join(contained.distinct(), "members", "left")
+        .select(
+            "products",
+            F.size("products").alias("set_size"),
+            "baskets",
+            F.col("contained").isNull().alias("maximal"),
+        )
     )

@@ -17,7 +17,7 @@ from tillhouse.sources.scratch import materialize
 
 
 def unseen_rows(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The candidate dimension rows whose key is not stored yet; a null key matches a stored null."""
+    """The dimension rows whose key is not stored yet; a null key matches a stored null."""
     known = stored.select(F.col(key).alias("_stored_key"))
     return candidates.join(known, F.col(key).eqNullSafe(F.col("_stored_key")), "anti")
 

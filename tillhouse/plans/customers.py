@@ -113,7 +113,9 @@ def pet_owner_spending(star: Star) -> DataFrame:
         )
     )
     peers = Window.partitionBy("customer_pet_type", "age_group")
-    return groups.withColumn("order_share", F.col("orders") / F.sum("orders").over(peers)).drop("orders")
+    return groups.withColumn(
+        "order_share", F.col("orders") / F.sum("orders").over(peers)
+    ).drop("orders")
 
 
 def day_spells(sales: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def customer_sketches(star: Star) -> DataFrame:
     """Per store country and month: the exact number of orders and a sketch of who placed them."""
     return (
         dated_sales(star, columns_of(star.stores, "store_key", "store_country"))
-        .groupBy("store_country", F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
+        .groupBy(
+            "store_country", F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
+        )
         .agg(
             F.count("*").alias("orders_count"),
             F.theta_sketch_agg(F.xxhash64("customer_key"), _SKETCH_BITS).alias("sketch"),
@@ -74,6 +76,7 @@ def category_overlap(star: Star) -> DataFrame:
         F.col("product_category").alias("category_b"),
         F.collect_list("product_category").over(earlier).alias("earlier"),
     ).select(F.explode("earlier").alias("category_a"), "category_b")
+    pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, *pairs.columns)
     for side in "ab":
         pairs = pairs.join(sketches.toDF(f"category_{side}", f"sketch_{side}"), f"category_{side}")
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS))
@@ -93,7 +96,11 @@ def check_quantiles(star: Star, percents: Sequence[int] = (25, 50, 75, 95, 99))
         _with_store_country(star, PAID)
         .where(F.col(PAID).isNotNull())
         .rollup("store_country")
-        .agg(rollup_level("country", "all"), F.count("*").alias("priced_sales"), amounts.alias("amounts"))
+        .agg(
+            rollup_level("country", "all"),
+            F.count("*").alias("priced_sales"),
+            amounts.alias("amounts"),
+        )
     )
     return groups.select("*", F.posexplode("amounts").alias("place", "amount")).select(
         "level",
@@ -125,14 +132,18 @@ def customer_percentiles(star: Star) -> DataFrame:
     One sketch gives 400 cut points, and each customer is placed by counting those below their
     total: first the blocks of twenty, then within a block. That needs neither a sort nor a join.
     """
-    customers = materialize(customer_totals(star).select("customer_key", "total_purchases").dropna())
+    customers = materialize(
+        customer_totals(star).select("customer_key", "total_purchases").dropna()
+    )
     steps = _CUTS_PER_BLOCK**2
     shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps + 1))})")
     cuts = overall(customers, F.percentile_approx("total_purchases", shares, _QUANTILE_ACCURACY))
 
     def cuts_below(start: Column, stride: int) -> Column:
         places = F.sequence(F.lit(stride - 1), F.lit(stride * _CUTS_PER_BLOCK - 1), F.lit(stride))
-        return F.size(F.filter(places, lambda i: F.get("cuts", start + i) < F.col("total_purchases")))
+        return F.size(
+            F.filter(places, lambda i: F.get("cuts", start + i) < F.col("total_purchases"))
+        )
 
     passed = F.col("passed")
     return (
@@ -145,6 +156,14 @@ def customer_percentiles(star: Star) -> DataFrame:
 
 def sample_by_country(star: Star, one_in: int = 100, seed: int = 0) -> DataFrame:
     """A weighted sample of sales that covers every store country."""
-    shown = ["source_sale_id", "customer_key", "product_key", "store_key", "date_key", "sale_quantity", PAID]
+    shown = [
+        "source_sale_id",
+        "customer_key",
+        "product_key",
+        "store_key",
+        "date_key",
+        "sale_quantity",
+        PAID,
+    ]
     sales = _with_store_country(star, *[name for name in shown if name != "store_key"])
     return stratified_sample(sales.select("store_country", *shown), ["store_country"], one_in, seed)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,11 @@ from tillhouse.sources.scratch import materialize
 # A quoted span that holds a comma or a line break. Spans without one are matched and kept by the
 # first alternative, so that the search never starts at a closing quote.
 _QUOTED_SPAN = r'("[^",\n]*")|"[^"]*"'
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def _commas(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
 
 
 def file_check(feed_files: DataFrame) -> DataFrame:
@@ -23,17 +31,18 @@ def file_check(feed_files: DataFrame) -> DataFrame:
     ``different``. A ragged record has more or fewer fields than its header. Spark's CSV reader
     pads and cuts such records, so fields are counted here as commas outside quotes.
     """
-    masked = F.regexp_replace(F.regexp_replace("content", r"\A\uFEFF", ""), _QUOTED_SPAN, '$1""')
+    text = F.replace(F.ltrim("content", F.lit(_BYTE_ORDER_MARK)), F.lit("\r\n"), F.lit("\n"))
+    masked = F.regexp_replace(text, _QUOTED_SPAN, '$1""')
     files = feed_files.select(
         "file_id",
         F.col("file_name").endswith(".csv").alias("is_csv"),
         F.sha2("content", 256).alias("digest"),
-        F.array_remove(F.split(masked, r"\r?\n"), "").alias("lines"),
+        F.array_remove(F.split(masked, "\n"), "").alias("lines"),
     )
     files = files.select(
         "*",
         header_names(F.split(F.translate(F.get("lines", 0), '"', ""), ",")).alias("names"),
-        F.transform("lines", lambda line: F.regexp_count(line, F.lit(",")) + 1).alias("widths"),
+        F.transform("lines", _commas).alias("widths"),
     )
     status = (
         F.when(~F.col("is_csv"), "ignored")
@@ -70,16 +79,22 @@ def _fails(name: str) -> Column:
     return _is_given(name) & convert(name, CONVERTED_TYPES[name]).isNull()
 
 
-def with_failures(records: DataFrame) -> DataFrame:
-    """Add ``failed_columns``: the columns, alphabetically, whose text would silently turn null."""
-    failing = [F.when(_fails(name), name) for name in sorted(CONVERTED_TYPES)]
-    return records.withColumn("failed_columns", F.array_compact(F.array(*failing)))
+def converts_cleanly() -> Column:
+    """Whether a record can be typed without any of its values silently turning null."""
+    return ~reduce(operator.or_, [_fails(name) for name in CONVERTED_TYPES])
 
 
-def with_failed_values(judged: DataFrame) -> DataFrame:
-    """Add ``failed_values``: the untouched text of each of ``failed_columns``."""
-    texts = F.create_map(*[part for name in CONVERTED_TYPES for part in (F.lit(name), name)])
-    return judged.withColumn("failed_values", F.transform("failed_columns", lambda name: texts[name]))
+def with_reasons(records: DataFrame) -> DataFrame:
+    """Add ``failed_columns``, in alphabetical order, and their untouched ``failed_values``."""
+    failures = [
+        F.when(_fails(name), F.struct(F.lit(name).alias("column"), F.col(name).alias("text")))
+        for name in sorted(CONVERTED_TYPES)
+    ]
+    reasons = {
+        "failed_columns": F.col("_failures.column"), "failed_values": F.col("_failures.text")
+    }
+    found = records.withColumn("_failures", F.array_compact(F.array(*failures)))
+    return found.withColumns(reasons).drop("_failures")
 
 
 def conversion_losses(records: DataFrame) -> DataFrame:

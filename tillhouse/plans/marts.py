@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import side_by_side
 from tillhouse.functions.money import exact_sum, mean, money, ratio, times, total
 from tillhouse.functions.statistics import correlation
-from tillhouse.operators.lookups import columns_of, enrich, group_totals, overall
+from tillhouse.operators.lookups import HotKeys, columns_of, enrich, group_totals, overall
 from tillhouse.operators.ranking import ranks
 from tillhouse.operators.shaping import with_previous
 from tillhouse.sources.dataset import Star
@@ -40,7 +40,9 @@ SELLER_LABELS = ("seller_key", "seller_first_name", "seller_last_name", "seller_
 
 def order_measures(revenue: str = "total_revenue", average: str = "avg_check") -> list[Column]:
     """Revenue, number of sales and mean sale. A sale without a total counts only as a sale."""
-    return [total(PAID).alias(revenue), F.count("*").alias("orders_count"), mean(PAID).alias(average)]
+    return [
+        total(PAID).alias(revenue), F.count("*").alias("orders_count"), mean(PAID).alias(average)
+    ]
 
 
 def mergeable_measures() -> list[Column]:
@@ -148,7 +150,8 @@ def store_sales(totals: DataFrame) -> DataFrame:
 def supplier_totals(star: Star) -> DataFrame:
     """The supplier is the sale's own. Its mean list price weighs products by number of sales."""
     per_product = star.sales.groupBy("supplier_key", "product_key").agg(*mergeable_measures())
-    priced = enrich(per_product, columns_of(star.products, "product_key", "product_price"))
+    prices = columns_of(star.products, "product_key", "product_price")
+    priced = enrich(per_product, prices, hot_keys=HotKeys(star.sales))
     sales_with_price = F.when(F.col("product_price").isNotNull(), F.col("orders_count"))
     list_prices = F.sum(times("product_price", "orders_count"))
     supplied = priced.groupBy("supplier_key").agg(

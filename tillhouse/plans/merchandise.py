@@ -19,8 +19,9 @@ from tillhouse.sources.scratch import materialize
 def sales_cube(star: Star) -> DataFrame:
     """Revenue, orders and distinct customers for each subset of category, country and year.
 
-    ``rolled_up`` adds 4, 2 and 1 for a category, country and year that is left out. Sales are
-    reduced to one row per cell and customer before the cube multiplies them by eight.
+    ``rolled_up`` adds 4, 2 and 1 for a category, country and year that is left out. Counting
+    distinct customers in a cube would shuffle the sales eight times over. Instead each customer is
+    marked once in every group they bought in. Marks add up, so only the totals of cells are cubed.
     """
     cell = ("product_category", "store_country", "year")
     buyers = (
@@ -32,12 +33,32 @@ def sales_cube(star: Star) -> DataFrame:
         )
         .groupBy(*cell, "customer_key")
         .agg(exact_sum(PAID).alias("revenue"), F.count("*").alias("orders"))
+        # No customer has more rows now than there are cells.
+        .repartition("customer_key")
     )
-    cube = buyers.cube(*cell).agg(
+    # Every subset starts one of the three rotations of the columns, so three sorts serve all.
+    marks = {0: F.lit(True)}
+    for turn in range(len(cell)):
+        order = cell[turn:] + cell[:turn]
+        in_order = Window.partitionBy("customer_key").orderBy(*order)
+        for kept in range(len(cell)):
+            left_out = sum(4 >> cell.index(name) for name in order[kept:])
+            group = F.struct(F.lit(left_out), *order[:kept])
+            marks.setdefault(left_out, ~F.lag(group).over(in_order).eqNullSafe(group))
+    cells = (
+        buyers.withColumns({f"mark_{left_out}": mark for left_out, mark in marks.items()})
+        .groupBy(*cell)
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum("orders").alias("orders"),
+            F.array(*[F.count_if(f"mark_{left_out}") for left_out in range(8)]).alias("marks"),
+        )
+    )
+    cube = cells.cube(*cell).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         money(F.sum("revenue")).alias("total_revenue"),
         F.sum("orders").alias("orders_count"),
-        F.count_distinct("customer_key").alias("customers"),
+        F.sum(F.col("marks")[F.grouping_id().cast("int")]).alias("customers"),
     )
     return cube.select("rolled_up", *cell, "total_revenue", "orders_count", "customers")
 
@@ -51,7 +72,9 @@ def top_products_by_market(star: Star, k: int = 3) -> DataFrame:
         )
         .groupBy("customer_country", "product_key")
         .agg(F.sum("sale_quantity").alias("total_quantity"))
-        .join(star.products.select("product_key", "product_name", "product_category"), "product_key")
+        .join(
+            star.products.select("product_key", "product_name", "product_category"), "product_key"
+        )
     )
     market = ["customer_country", "product_category"]
     return top_k_per_group(sold, market, "total_quantity", k, key="product_key").select(
@@ -86,7 +109,9 @@ def category_seasonality(star: Star) -> DataFrame:
     )
     category = Window.partitionBy("product_category")
     # Dividing by the years leaves a remainder in the last decimal, which must not hide a zero.
-    level = F.round(F.sum("average").over(category), 14).cast("double") / F.count("*").over(category)
+    level = F.round(
+        F.sum("average").over(category), 14
+    ).cast("double") / F.count("*").over(category)
     average = F.col("average").cast("double")
     return averages.select(
         "product_category",
@@ -129,10 +154,10 @@ def price_outliers(sales: DataFrame, factor: float = 5.0, min_sales: int = 5) ->
     )
     medians = exact_quantiles(priced, "unit_price", ["product_key"], {"usual_price": "0.5"})
     usual = materialize(medians.where(F.col("size") >= min_sales).drop("size"))
-    unit_price, usual_price = F.col("unit_price"), F.col("usual_price")
-    return enrich(priced, Lookup(usual, ("product_key",))).where(
-        (unit_price > usual_price * factor) | (unit_price < usual_price / factor)
-    )
+    prices = ("unit_price", "usual_price")
+    # The margin keeps a price of exactly the factor from being flagged by a double's last digit.
+    is_far_off = F.greatest(*prices) > F.least(*prices) * (factor * (1 + 1e-14))
+    return enrich(priced, Lookup(usual, ("product_key",))).where(is_far_off)
 
 
 def supplier_price_comparison(products: DataFrame) -> DataFrame:

@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded
-from tillhouse.operators.graphs import communities, connected_components
-from tillhouse.operators.lookups import Lookup, enrich, group_totals
-from tillhouse.plans.baskets import (
-    ORDINARY_BASKET,
-    basket_items,
-    both_ways,
-    pairs_in_baskets,
-    recurring_pairs,
-)
+from tillhouse.operators.graphs import both_ways, communities, connected_components
+from tillhouse.operators.lookups import HotKeys, Lookup, enrich, group_totals
+from tillhouse.plans.baskets import ORDINARY_BASKET, Baskets, pairs_in_baskets, recurring_pairs
 from tillhouse.sources.scratch import materialize
 
+_ENDS = ("source", "target")
 _STEPS_PER_TABLE = 5
 
 
@@ -29,7 +24,9 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     email = folded("customer_email")
     address = [folded(f"customer_{part}") for part in ("first_name", "last_name", "postal_code")]
     is_complete = (address[0] != "") & (address[1] != "") & (address[2] != "")
-    details = F.array(F.when(email.contains("@"), F.array(email)), F.when(is_complete, F.array(*address)))
+    details = F.array(
+        F.when(email.contains("@"), F.array(email)), F.when(is_complete, F.array(*address))
+    )
     mentions = customers.select(
         F.col("customer_key").alias("source"), F.explode(F.array_compact(details)).alias("detail")
     )
@@ -53,71 +50,72 @@ def product_pagerank(sales: DataFrame, iterations: int = 20, damping: float = 0.
     shares in, and each takes out the sum less its own share. That gives the same scores in time
     that grows with the basket's size rather than with its square.
     """
-    items = basket_items(sales).where(F.col("basket_size") > 1)
+    baskets = Baskets.of(sales)
     is_hub = F.col("basket_size") > ORDINARY_BASKET
-    pairs = pairs_in_baskets(items.where(~is_hub)).groupBy("product_a", "product_b").count()
-    links = materialize(both_ways(pairs.withColumnRenamed("count", "baskets")))
-    members = items.where(is_hub).select("basket", F.col("product_key").alias("source"))
+    pairs = pairs_in_baskets(baskets.items.where(~is_hub)).groupBy("a", "b").count()
+    links = materialize(both_ways(pairs, "a", "b", "count"))
+    # Hubs get negative numbers, so that they can stand where products do.
+    members = baskets.items.where(is_hub).select(
+        F.col("product").alias("source"), (-1 - F.col("basket")).alias("target")
+    )
     has_hubs = not members.isEmpty()
-
     nodes = materialize(
-        items.groupBy(F.col("product_key").alias("source")).agg(
-            F.sum(F.col("basket_size") - 1).alias("strength"), F.count_if(is_hub).alias("hubs")
+        baskets.items.groupBy(F.col("product").alias("source")).agg(
+            F.sum(F.col("basket_size") - 1).alias("strength")
         )
     )
     size = max(nodes.count(), 1)
-    routes = materialize(
-        enrich(links, Lookup(nodes, ("source",))).select(
-            "source", "target", (F.col("weight") / F.col("strength")).alias("share")
-        )
-    )
+
+    paid_in = members.withColumn("weight", F.lit(1))
+    own_shares = members.groupBy("source").agg(F.col("source").alias("target"), -F.count("*"))
+    weights = links.union(paid_in).union(own_shares) if has_hubs else links
+    share = (F.col("weight") / F.col("strength")).alias("share")
+    hops = [materialize(enrich(weights, Lookup(nodes, ("source",))).select(*_ENDS, share))]
+    if has_hubs:
+        paid_out = members.select("target", "source").union(nodes.select("source", "source"))
+        hops.append(materialize(paid_out.toDF(*_ENDS).withColumn("share", F.lit(1.0))))
+
+    hot_keys = [HotKeys(hop) for hop in hops]
     scores = nodes.select("source", F.lit(1 / size).alias("score"))
     for step in range(1, iterations + 1):
-        flows = routes.join(scores, "source").select(
-            F.col("target").alias("source"), (F.col("score") * F.col("share")).alias("flow")
-        )
-        if has_hubs:
-            flows = flows.unionByName(_through_hubs(members, scores.join(nodes, "source")))
-        scores = flows.groupBy("source").agg(
-            ((1 - damping) / size + damping * F.sum("flow")).alias("score")
-        )
-        if has_hubs or step % _STEPS_PER_TABLE == 0:
+        for hop, hot in zip(hops, hot_keys):
+            scores = (
+                enrich(hop, Lookup(scores, ("source",)), hot_keys=hot)
+                .groupBy(F.col("target").alias("source"))
+                .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+            )
+        scores = scores.withColumn("score", (1 - damping) / size + damping * F.col("score"))
+        if step % _STEPS_PER_TABLE == 0:
             scores = materialize(scores)
 
     if has_hubs:
-        neighbours = _neighbours_with_hubs(links, members)
+        neighbours = _neighbours_with_hubs(links, members.toDF("source", "hub"))
     else:
         neighbours = links.groupBy("source").agg(F.count("*").alias("neighbours"))
-    return neighbours.join(scores, "source").withColumnRenamed("source", "product_key")
-
-
-def _through_hubs(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    shares = nodes.where(F.col("hubs") > 0).select(
-        "source", "hubs", (F.col("score") / F.col("strength")).alias("share")
-    )
-    pools = members.join(shares, "source").groupBy("basket").agg(F.sum("share").alias("flow"))
-    taken = enrich(members, Lookup(pools, ("basket",))).select("source", "flow")
-    own = shares.select("source", (-F.col("hubs") * F.col("share")).alias("flow"))
-    return taken.unionByName(own)
+    keys = baskets.products.withColumnRenamed("product", "source")
+    ranked = neighbours.join(scores, "source").join(keys, "source")
+    return ranked.select("product_key", "neighbours", "score")
 
 
 def _neighbours_with_hubs(links: DataFrame, members: DataFrame) -> DataFrame:
     """Count distinct neighbours, listing the reach of each combination of hubs only once."""
-    # Baskets are SHA-256 values, so sums of two slices of them identify a set of baskets.
-    slices = [F.conv(F.hex(F.substring("basket", start, 8)), 16, 10) for start in (1, 9)]
-    circle = F.struct(*[F.sum(part.cast("decimal(20,0)")) for part in slices])
-    circles = materialize(members.groupBy("source").agg(circle.alias("circle")))
-    delegates = circles.groupBy("circle").agg(F.min("source").alias("source"))
+    # Two sums of hashes identify a product's set of hubs without collecting it.
+    sums = [F.sum(F.xxhash64(F.lit(seed), "hub").cast("decimal(19,0)")) for seed in (1, 2)]
+    hub_sets = materialize(members.groupBy("source").agg(F.struct(*sums).alias("hubs")))
+    # The products with one set of hubs form a circle, named after the first of them.
+    first = group_totals(hub_sets, ["hubs"], circle=F.min("source"))
+    circles = materialize(enrich(hub_sets, first).drop("hubs"))
     reach = materialize(
-        members.join(delegates, "source")
-        .select("circle", "basket")
-        .join(members.toDF("basket", "target"), "basket")
+        members.join(circles.where("source = circle"), "source")
+        .select("circle", "hub")
+        .join(members.toDF("target", "hub"), "hub")
         .select("circle", "target")
         .distinct()
     )
     via_hubs = enrich(circles, group_totals(reach, ["circle"], neighbours=F.count("*") - 1))
     only_direct = (
         enrich(links, Lookup(circles, ("source",), "left"))
+        .withColumn("circle", F.coalesce("circle", "source"))
         .join(reach, ["circle", "target"], "anti")
         .select("source", F.lit(1).alias("neighbours"))
     )
@@ -135,21 +133,22 @@ def product_communities(sales: DataFrame, min_baskets: int = 2) -> DataFrame:
     mostly chance. A product without such a link is a group of its own. ``cohesion`` is the share
     of a product's link weight that stays inside its group, null if it has no links.
     """
-    items = basket_items(sales)
-    links = materialize(both_ways(recurring_pairs(items, min_baskets)))
-    grouped = communities(links)
+    baskets = Baskets.of(sales)
+    pairs = recurring_pairs(baskets, min_baskets)
+    links = materialize(both_ways(pairs, "product_a", "product_b", "baskets"))
+    grouped = materialize(communities(links))
     sides = enrich(
         links,
         Lookup(grouped.toDF("source", "community"), ("source",)),
         Lookup(grouped.toDF("target", "other"), ("target",)),
     )
     inside = F.when(F.col("community") == F.col("other"), F.col("weight")).otherwise(0)
-    members = sides.groupBy(F.col("source").alias("product_key"), "community").agg(
+    cohesion = sides.groupBy(F.col("source").alias("node")).agg(
         (F.sum(inside) / F.sum("weight")).alias("cohesion")
     )
     names = group_totals(grouped, ["community"], first=F.min("node"), size=F.count("*"))
-    products = items.select("product_key").distinct()
-    return products.join(enrich(members, names), "product_key", "left").select(
+    members = enrich(grouped, names).join(cohesion, "node")
+    return baskets.products.join(members, F.col("product_key") == F.col("node"), "left").select(
         "product_key",
         F.coalesce("first", "product_key").alias("community_key"),
         F.coalesce("size", F.lit(1)).alias("community_size"),

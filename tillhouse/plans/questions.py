@@ -60,7 +60,9 @@ def top_customers(customers: DataFrame, k: int = 10) -> DataFrame:
 def customers_by_country(customers: DataFrame) -> DataFrame:
     """How many buyers each country has, and their share of all buyers."""
     countries = customers.groupBy("customer_country").agg(F.count("*").alias("customers"))
-    return countries.withColumn("share", F.col("customers") / overall(countries, F.sum("customers")))
+    return countries.withColumn(
+        "share", F.col("customers") / overall(countries, F.sum("customers"))
+    )
 
 
 def customer_avg_check(customers: DataFrame) -> DataFrame:
@@ -100,7 +102,9 @@ def period_comparison(
     compared = with_previous(
         revenue, "total_revenue", ["period_start"], "previous_revenue", "revenue_delta", ["grain"]
     )
-    year_ago = Window.partitionBy("grain").orderBy(month_number("period_start")).rangeBetween(-12, -12)
+    year_ago = Window.partitionBy("grain").orderBy(
+        month_number("period_start")
+    ).rangeBetween(-12, -12)
     return compared.withColumn("year_ago_revenue", F.max("total_revenue").over(year_ago))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import fingerprint
 from tillhouse.functions.money import total
 from tillhouse.model import CUSTOMER, PRODUCT, STORE, SUPPLIER, Entity
-from tillhouse.operators.lookups import columns_of, enrich
+from tillhouse.operators.lookups import HotKeys, columns_of, enrich
 from tillhouse.operators.shaping import stack_labelled
 from tillhouse.plans.marts import MARTS, PAID
 from tillhouse.sources.dataset import Star
@@ -71,7 +71,9 @@ def _document_id(mart_name: str) -> Column:
 
 def documents(mart: DataFrame, mart_name: str) -> DataFrame:
     """A mart as ``document_id`` and ``document``, a struct of its whole row."""
-    return mart.select(_document_id(mart_name).alias("document_id"), F.struct("*").alias("document"))
+    return mart.select(
+        _document_id(mart_name).alias("document_id"), F.struct("*").alias("document")
+    )
 
 
 def edges(star: Star, source: Entity) -> DataFrame:
@@ -82,4 +84,5 @@ def edges(star: Star, source: Entity) -> DataFrame:
         total(PAID).alias("total_revenue"),
     )
     ends = [columns_of(star.table(end.table), end.key, how="semi") for end in (source, PRODUCT)]
-    return enrich(pairs, *ends).withColumnsRenamed({source.key: "from_key", PRODUCT.key: "to_key"})
+    known = enrich(pairs, *ends, hot_keys=HotKeys(star.sales))
+    return known.withColumnsRenamed({source.key: "from_key", PRODUCT.key: "to_key"})

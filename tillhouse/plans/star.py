@@ -74,7 +74,9 @@ def star_table(staging: DataFrame, name: str) -> DataFrame:
 def sale_dates(star: Star, how: str = "inner") -> Lookup:
     """Looks up ``sale_date``. As an inner join, it drops the sales that have no known date."""
     known = star.dates.where(F.col("full_date").isNotNull())
-    return Lookup(known.select("date_key", F.col("full_date").alias("sale_date")), ("date_key",), how)
+    return Lookup(
+        known.select("date_key", F.col("full_date").alias("sale_date")), ("date_key",), how
+    )
 
 
 def dated_sales(star: Star, *lookups: Lookup) -> DataFrame:

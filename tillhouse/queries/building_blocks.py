@@ -1,4 +1,4 @@
-"""The general operators, each applied on its own. Ranks and subtotals run over single sales here."""
+"""The general operators, each on its own. Ranks and subtotals run over single sales here."""
 
 from __future__ import annotations
 
@@ -128,7 +128,9 @@ def lag_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading day's revenue against that of the trading day before."""
     days = daily_totals(Dataset(spark, data_dir).star).groupBy("sale_date")
     revenue = days.agg(money(F.sum("exact_revenue")).alias("total_revenue"))
-    return with_previous(revenue, "total_revenue", ["sale_date"], "previous_revenue", "revenue_delta")
+    return with_previous(
+        revenue, "total_revenue", ["sale_date"], "previous_revenue", "revenue_delta"
+    )
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,9 @@ def fact_by_month_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     touched = data.staged_sales.select(month_key("sale_date").alias("month")).distinct()
     return folders.join(
-        touched.withColumn("touched", F.lit(True)), F.col("sale_month").eqNullSafe(F.col("month")), "left"
+        touched.withColumn("touched", F.lit(True)),
+        F.col("sale_month").eqNullSafe(F.col("month")),
+        "left",
     ).drop("month").fillna({"touched": False})
 
 

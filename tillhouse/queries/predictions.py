@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.learning import categories, demand, forecasts, recommendations, repeat_purchases, segments
+from tillhouse.learning import (
+    categories,
+    demand,
+    forecasts,
+    recommendations,
+    repeat_purchases,
+    segments,
+)
 from tillhouse.sources.dataset import Dataset
 
 
@@ -26,7 +33,9 @@ def repeat_purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's monthly revenue three months ahead, tested on the last three."""
-    return forecasts.forecast_store_revenue(Dataset(spark, data_dir).star).reported("store forecast")
+    return forecasts.forecast_store_revenue(
+        Dataset(spark, data_dir).star
+    ).reported("store forecast")
 
 
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT 'fact_sales' AS table_name, count(*) AS row_count, round(sum(amount), 2)::DOUBLE AS total_revenue
+SELECT 'fact_sales' AS table_name, count(*) AS row_count,
+    round(sum(amount), 2)::DOUBLE AS total_revenue
 FROM {keyed_sales}
 UNION ALL
 SELECT 'dim_customer', count(*), NULL FROM {star_dim_customer}

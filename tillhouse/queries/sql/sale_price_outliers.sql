@@ -12,4 +12,4 @@ usual AS (
 )
 SELECT *
 FROM sales JOIN usual USING (product_key)
-WHERE unit_price > 5 * usual_price OR unit_price < usual_price / 5
+WHERE round(unit_price / usual_price, 13) > 5 OR round(usual_price / unit_price, 13) > 5

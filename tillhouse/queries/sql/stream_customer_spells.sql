@@ -5,7 +5,8 @@ WITH gaps AS (
     WHERE sale_date IS NOT NULL
 ),
 spells AS (
-    SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY customer_key ORDER BY sale_date) AS spell
+    SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY customer_key ORDER BY sale_date)
+        AS spell
     FROM gaps
 )
 SELECT

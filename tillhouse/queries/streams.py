@@ -50,7 +50,9 @@ def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, kept current without letting late rows undo newer values."""
     store = ParquetStore.scratch(spark)
-    live_tables.upsert_dimension(_arriving_sales(spark, data_dir), store, PRODUCT).awaitTermination()
+    live_tables.upsert_dimension(
+        _arriving_sales(spark, data_dir), store, PRODUCT
+    ).awaitTermination()
     return live_tables.dimension_table(store, PRODUCT).read()
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Steps over all 50 feed columns compile to methods too long for the JVM to optimise.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Keep streaming state off the heap: it holds one entry per product or per store and week.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -59,8 +59,8 @@ def scan_lines(
     # A detected line ending would hold for the whole file and be rewritten inside quotes. With a
     # fixed one, CRLF leaves a CR on the last field of a row, which is dropped here.
     cleaned = [
-        f"if(endswith({name}, '\r') and {following} is null,"
-        f" nullif(left({name}, length({name}) - 1), ''), {name}) as {name}"
+        f"case when {following} is not null then {name}"
+        f" when {name} != '\r' then trim(trailing '\r' from {name}) end as {name}"
         for name, following in zip(fields, (*fields[1:], "null"))
     ]
     is_empty_line = (F.col(fields[0]) == "\r") & ~F.col("_text").contains(",")
@@ -122,11 +122,15 @@ def exports_by_header(spark: SparkSession, pattern: str, *, required: bool = Tru
     while True:
         slots = [f"field_{index}" for index in range(width)]
         lines = read_lines(spark, pattern, slots, required=required)
-        lines = materialize(lines.drop("ragged").withColumn("line", F.monotonically_increasing_id()))
+        lines = materialize(
+            lines.drop("ragged").withColumn("line", F.monotonically_increasing_id())
+        )
         first_lines = materialize(lines.groupBy("file").agg(F.min("line").alias("line")))
         headers = materialize(
             lines.join(first_lines.select("line"), "line", "semi").select(
-                "file", F.col("line").alias("header_line"), header_names(F.array(*slots)).alias("names")
+                "file",
+                F.col("line").alias("header_line"),
+                header_names(F.array(*slots)).alias("names"),
             )
         )
         if headers.where(F.element_at("names", -1) != "").isEmpty():

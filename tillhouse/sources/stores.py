@@ -58,11 +58,12 @@ class ParquetStore:
         return [name for name in self.root.names() if _PLAIN_NAME.fullmatch(name)]
 
     def declare(self, name: str, schema: StructType) -> None:
-        """Make a table readable before anything is appended to it."""
-        self.path(name).make_folder()
-        self._schemas[name] = schema
+        """Make a table readable before anything is appended to it; a stored one stays as it is."""
+        if not self.has_files(name):
+            self.path(name).make_folder()
+            self._schemas[name] = schema
 
-    def has_rows(self, name: str) -> bool:
+    def has_files(self, name: str) -> bool:
         """Whether anything was ever stored under this name."""
         return next(self.path(name).data_files(), None) is not None
 

@@ -12,9 +12,9 @@ from tillhouse.functions.keys import fingerprint
 from tillhouse.functions.money import total
 from tillhouse.jobs.increments import merge_batch
 from tillhouse.jobs.load import SET_ASIDE_TABLE, log_files
-from tillhouse.model import FEED_COLUMNS
+from tillhouse.model import FACT_TABLE, FEED_COLUMNS
 from tillhouse.plans.marts import PAID
-from tillhouse.plans.star import typed_sales
+from tillhouse.plans.star import fact, typed_sales
 from tillhouse.sources.exports import checked_exports, scan_lines
 from tillhouse.sources.scratch import temporarily
 from tillhouse.sources.stores import ParquetStore
@@ -43,7 +43,9 @@ def feed_to_star(
             merge_batch(sales, store, batch)
 
     reader = store.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return start(scan_lines(reader, pattern), store, "feed_to_star", write_batch, every=every)
+    stream = scan_lines(reader, pattern)
+    store.declare(FACT_TABLE, fact(typed_sales(stream)).schema)
+    return start(stream, store, "feed_to_star", write_batch, every=every)
 
 
 def drop_resent_sales(
@@ -63,7 +65,7 @@ def drop_resent_sales(
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         with temporarily(rows.distinct()) as arrivals:
-            if store.has_rows(DISTINCT_SALES):
+            if store.has_files(DISTINCT_SALES):
                 months = arrivals.agg(F.collect_set("sale_month")).first()[0]
                 stored = store.read(DISTINCT_SALES).where(F.col("sale_month").isin(months))
                 arrivals = arrivals.join(stored.select("fingerprint"), "fingerprint", "anti")
@@ -95,9 +97,8 @@ def route_late_sales(
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         tables = routes(rows)
-        side_by_side(
-            store.spark, lambda name: store.append_once(name, f"stream-{batch_id}", tables[name]), tables
-        )
+        batch = f"stream-{batch_id}"
+        side_by_side(store.spark, lambda name: store.append_once(name, batch, tables[name]), tables)
 
     for name, rows in routes(sales).items():
         store.declare(name, rows.schema)

@@ -1,4 +1,4 @@
-"""Streams that keep totals, rankings and dimensions current. Each has a function to read it back."""
+"""Streams that keep totals, rankings and dimensions current, and how to read their tables."""
 
 from __future__ import annotations
 
@@ -36,7 +36,9 @@ def monthly_sales_table(store: ParquetStore) -> KeyedTable:
     return KeyedTable(store, "live_monthly_sales", ["year", "month"])
 
 
-def monthly_sales(sales: DataFrame, store: ParquetStore, every: str | None = None) -> StreamingQuery:
+def monthly_sales(
+    sales: DataFrame, store: ParquetStore, every: str | None = None
+) -> StreamingQuery:
     """Keep each month's revenue, orders and mean order current. State is one row per month."""
     months = (
         sales.where(F.col("sale_date").isNotNull())
@@ -54,7 +56,9 @@ def upsert_dimension(
     sales: DataFrame, store: ParquetStore, entity: Entity, every: str | None = None
 ) -> StreamingQuery:
     """Keep a dimension at the details of each key's latest sale. State is that one row per key."""
-    return _start_upserts(latest_details(sales, entity), store, dimension_table(store, entity), every)
+    return _start_upserts(
+        latest_details(sales, entity), store, dimension_table(store, entity), every
+    )
 
 
 def leaderboard_table(store: ParquetStore) -> KeyedTable:
@@ -107,7 +111,9 @@ def new_customer_revenue(
             F.count("*").alias("orders"), exact_sum(PAID).alias("revenue")
         )
         with temporarily(per_buyer) as buyers:
-            known = customers.join(buyers, "customer_key", "semi").select("customer_key", F.lit(True).alias("known"))
+            known = customers.join(buyers, "customer_key", "semi").select(
+                "customer_key", F.lit(True).alias("known")
+            )
             is_known = F.col("known").isNotNull()
             split = buyers.join(known, "customer_key", "left").select(
                 *_DAY_AND_COUNTRY,
