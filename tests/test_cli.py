@@ -37,6 +37,7 @@ def test_each_stage_runs_alone_and_a_merge_unbalances_staging(run, tmp_path):
     assert "report_time_sales: 1 rows" in run("reports --marts report_time_sales")
     assert "2 months are balanced" in run("reconcile")
     assert "sales_wide: 2 rows" in run(f"export wide --to {tmp_path}/out")
+    assert "unchanged: 2 rows" in run("upsert product")
     assert "fact_sales: 4 rows" in run("merge monday")
     assert "differ" in run("reconcile", status=1)
 

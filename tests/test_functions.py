@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from hypothesis import given, settings
@@ -77,11 +77,13 @@ amounts = st.one_of(
 )
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(st.lists(amounts, min_size=1, max_size=12))
 def test_sums_and_means_are_exact(spark, values):
     exact = [Decimal(repr(value)) for value in values if value is not None]
-    expected = [cents(sum(exact)), cents(sum(exact) / len(exact))] if exact else [None, None]
+    with localcontext() as context:
+        context.prec = 80
+        expected = [cents(sum(exact)), cents(sum(exact) / len(exact))] if exact else [None, None]
     assert evaluate(
         spark, F.array(money.total("x"), money.mean("x")), "double", values
     ) == [expected]

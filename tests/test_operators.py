@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 from collections import Counter
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from support import arrow_table, assert_same_table, settings_of, tuples_of
 
 from tillhouse.operators import ranking, shaping
 from tillhouse.operators.graphs import communities, connected_components
-from tillhouse.operators.lookups import Lookup, enrich, group_totals
+from tillhouse.operators.lookups import Lookup, enrich, group_totals, unseen
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.operators.survivors import latest_per_key, smallest_per_key
 
@@ -27,7 +28,8 @@ def table(spark, rows, **types):
 measures = st.one_of(st.none(), st.sampled_from([0.0, -0.0, 1.0, 1e-9]), st.floats())
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=6, deadline=None, database=None, derandomize=True)
+@example([(None, x) for x in (None, -math.inf, -1e308, -0.0, 0.0, 5.0, 1e308, math.inf, math.nan)])
 @given(st.lists(st.tuples(st.sampled_from(["a", None]), measures), max_size=40))
 def test_ranks_equal_window_ranks(spark, values):
     rows = table(spark, values, group="string", x="double")
@@ -101,6 +103,14 @@ def test_hot_group_is_spread_over_tasks(as_if_large, skewed):
     )
 
 
+def test_a_small_batch_is_checked_without_shuffling_the_stored_table(spark):
+    key = F.when(F.col("id") > 0, F.col("id")).alias("key")
+    stored = spark.range(3_000_000).select(key)
+    fresh = unseen(spark.range(0, 4_000_000, 1_500_000).select(key), stored, "key")
+    assert tuples_of(fresh) == [(3_000_000,)]
+    assert "BroadcastHashJoin" in fresh._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_one_whole_row_survives(spark):
     rows = [("k", 10.0, 5.0), ("k", 20.0, 1.0), ("n", 1.0, 1.0), ("n", None, 9.0)]
     for order in (rows, rows[::-1]):

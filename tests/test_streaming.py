@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -157,6 +158,7 @@ def test_landing_files_reach_the_star_once_despite_a_crash(store, tmp_path):
     land("upload.csv.tmp", "x")
     catch_up()
     land("second.csv", "bc")
+    os.utime(tmp_path / "second.csv", (1e9, 1e9))
     land("reordered.csv", "y", model.FEED_COLUMNS[::-1])
     with crash_at(SharedPath, "move_to", 6), pytest.raises(StreamingQueryException):
         catch_up()

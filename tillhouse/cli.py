@@ -25,6 +25,7 @@ LOADERS = {
     "per-file": load.load_by_header,
     "uniform": load.load_uniform_feed,
 }
+ENTITIES = {entity.name: entity for entity in model.ENTITIES}
 TABLE_EXPORTS = {
     "wide": exports.export_wide_table,
     "snowflake": exports.export_snowflake,
@@ -85,6 +86,13 @@ class Commands:
         increments.merge_batch(store.read(model.STAGING_TABLE), store, batch_id)
         _print_counts({name: store.count(name) for name in model.STAR_TABLES})
 
+    def upsert(self, entity: str) -> None:
+        """Give the rows of a dimension their latest details from the staging table."""
+        store = self._folder_store()
+        staging = store.read(model.STAGING_TABLE)
+        merged = increments.upsert_dimension(staging, store, ENTITIES[entity])
+        _print_counts(dict(merged.groupBy("change").count().collect()))
+
     def watch(self, every: str | None) -> None:
         """Stream CSV exports into the star as they land."""
         pattern = settings.feed_pattern(self._environment)
@@ -152,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     sub["reports"].add_argument("--marts", nargs="+", choices=MARTS, default=STANDARD_MARTS)
     sub["rebuild"].add_argument("--stop-after", type=int, metavar="TABLES")
     sub["merge"].add_argument("batch_id")
+    sub["upsert"].add_argument("entity", choices=ENTITIES)
     sub["watch"].add_argument("--every", help="such as '1 minute'; without it, catch up and end")
     sub["export"].add_argument("shape", choices=[*TABLE_EXPORTS, "documents"])
     sub["export"].add_argument("--to", required=True, metavar="FOLDER")

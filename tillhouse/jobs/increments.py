@@ -6,15 +6,13 @@ again after a crash finishes it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import month_key
 from tillhouse.model import DIMENSION_KEYS, FACT_TABLE, STAR_TABLES, Entity
-from tillhouse.operators.lookups import enrich
+from tillhouse.operators.lookups import enrich, unseen
 from tillhouse.operators.shaping import conform
 from tillhouse.plans import changes, marts
 from tillhouse.plans.questions import daily_totals
@@ -32,11 +30,9 @@ KEY_MAP = "key_map"
 _OPENING_BATCH = "opening"
 
 
-def copy_star(
-    star: Star, store: ParquetStore, tables: Sequence[str] = STAR_TABLES
-) -> dict[str, int]:
+def copy_star(star: Star, store: ParquetStore) -> dict[str, int]:
     """Copy a star that must not be changed into a store, and return the row counts."""
-    return publish(store, {name: star.table(name) for name in tables})
+    return publish(store, {name: star.table(name) for name in STAR_TABLES})
 
 
 def merge_batch(staging: DataFrame, store: ParquetStore, batch_id: str) -> None:
@@ -53,7 +49,7 @@ def merge_batch(staging: DataFrame, store: ParquetStore, batch_id: str) -> None:
         if store.has_files(name):
             stored = store.read(name)
             if name in DIMENSION_KEYS:
-                rows = changes.unseen_rows(rows, stored, DIMENSION_KEYS[name])
+                rows = unseen(rows, stored, DIMENSION_KEYS[name])
             rows = conform(rows, like=stored)
         store.append_once(name, batch_id, rows)
 
@@ -93,16 +89,14 @@ def refresh_time_mart(staging: DataFrame, store: ParquetStore, batch_id: str) ->
 
     Returns the mart with ``staged_orders``, the number of each month's orders in this batch.
     """
-    days = staging.dropna(subset=["sale_date"]).groupBy("sale_date").agg(
-        *marts.mergeable_measures()
-    )
+    dated = staging.dropna(subset=["sale_date"])
+    days = dated.groupBy("sale_date").agg(*marts.mergeable_measures())
     store.append_once(MONTH_LEDGER, batch_id, _ledger_entries(days, batch_id))
     _publish_time_mart(store)
     booked = store.read(MONTH_LEDGER).where(F.col("batch_id") == batch_id)
     staged = booked.select("year", "month", F.col("orders_count").alias("staged_orders"))
-    return store.read(TIME_MART).join(
-        staged, ["year", "month"], "left"
-    ).fillna({"staged_orders": 0})
+    months = store.read(TIME_MART).join(staged, ["year", "month"], "left")
+    return months.fillna({"staged_orders": 0})
 
 
 def start_monthly_fact(star: Star, store: ParquetStore) -> None:
@@ -125,8 +119,10 @@ def read_month(store: ParquetStore, sale_month: int | None) -> DataFrame:
 
 
 def store_price_history(staging: DataFrame, store: ParquetStore) -> dict[str, int]:
+    """Keep the price changes that the product dimension forgets."""
     return publish(store, {PRICE_HISTORY: changes.price_history(staging)})
 
 
 def store_key_map(staging: DataFrame, store: ParquetStore) -> dict[str, int]:
+    """Write the map that a move to canonical keys needs."""
     return publish(store, {KEY_MAP: changes.key_map(staging)})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_number, month_start
 from tillhouse.functions.money import total
 from tillhouse.learning import Evaluated
-from tillhouse.operators.lookups import Lookup, enrich
+from tillhouse.operators.lookups import Lookup, enrich, overall
 from tillhouse.plans.marts import PAID
 from tillhouse.plans.star import dated_sales
 from tillhouse.sources.dataset import Star
@@ -23,77 +23,83 @@ _MEMORY = 0.9
 _YEAR = 12
 
 
-def _chain_forecast(chain: DataFrame, months_ahead: int) -> DataFrame:
-    """``forecast`` per coming ``offset``: that month a year ago, times the year's growth.
+def _chain_forecast(chain: DataFrame, months_ahead: int) -> Column:
+    """An array with each coming month's revenue a year ago, times the last year's growth.
 
     Without a month a year ago it is the mean of the last year. ``chain`` has one row per month.
     """
-    offset, revenue = F.col("offset"), F.col("chain_revenue")
-    year_ago = F.max(revenue).over(Window.orderBy(offset).rangeBetween(-_YEAR, -_YEAR))
+    offset, takings = F.col("offset"), F.col("takings")
+    year_ago = F.max(takings).over(Window.orderBy(offset).rangeBetween(-_YEAR, -_YEAR))
     last_year = chain.withColumn("year_ago", year_ago).where(offset >= -_YEAR)
-    comparable = F.when(F.col("year_ago").isNotNull(), revenue)
+    comparable = F.when(F.col("year_ago").isNotNull(), takings)
     growth = F.coalesce(F.try_divide(F.sum(comparable), F.sum("year_ago")), F.lit(1.0))
 
     def ahead(step: int) -> Column:
-        seasonal = F.max(F.when(offset == step - _YEAR, revenue)) * growth
-        return F.coalesce(seasonal, F.avg(revenue), F.lit(0.0))
+        seasonal = F.max(F.when(offset == step - _YEAR, takings)) * growth
+        return F.coalesce(seasonal, F.avg(takings), F.lit(0.0))
 
-    return last_year.agg(F.array(*[ahead(step) for step in range(months_ahead)]))
+    return overall(last_year, F.array(*[ahead(step) for step in range(months_ahead)]))
 
 
-def forecast_store_revenue(star: Star, months_ahead: int = 3) -> Evaluated:
-    """Forecast the last ``months_ahead`` months from those before, beside what really happened.
+def _revenues_from(first_offset: int, months: int) -> Column:
+    """Aggregate: an array of the revenues of consecutive months, 0 where there is none."""
+    offsets = range(first_offset, first_offset + months)
+    picked = [F.max(F.when(F.col("offset") == offset, F.col("revenue"))) for offset in offsets]
+    return F.array(*[F.coalesce(revenue, F.lit(0.0)) for revenue in picked])
 
-    The baseline repeats each store's revenue of the same month a year earlier.
-    """
-    months = materialize(
-        dated_sales(star)
-        .groupBy("store_key", month_number("sale_date").alias("month"))
-        .agg(F.coalesce(total(PAID), F.lit(0.0)).alias("revenue"))
-    )
-    first_test_month = (months.agg(F.max("month")).first()[0] or 0) - months_ahead + 1
-    offset, revenue = F.col("offset"), F.col("revenue")
-    months = months.withColumn("offset", F.col("month") - first_test_month)
 
-    weighted = F.when(offset < 0, F.greatest(revenue, F.lit(0.0)) * F.pow(_MEMORY, -offset))
-    chain = months.where(offset < 0).groupBy("offset").agg(
-        F.sum(F.greatest(revenue, F.lit(0.0))).alias("chain_revenue"),
-        F.sum(weighted).alias("weighted"),
-    )
+def _forecast(months: DataFrame, months_ahead: int) -> DataFrame:
+    """From each store's ``revenue`` per month ``offset``. Negative offsets are the history."""
+    is_history = F.col("offset") < 0
+    takings = F.when(is_history, F.greatest("revenue", F.lit(0.0)))
+    weighted = F.sum(takings * F.pow(_MEMORY, -F.col("offset"))).alias("weighted")
+    history = months.where(is_history)
+    chain = history.groupBy("offset").agg(F.sum(takings).alias("takings"), weighted)
     # A young store is compared with the chain only over the months since it opened.
     since_opening = chain.select(
         F.col("offset").alias("opened"),
         F.sum("weighted").over(Window.orderBy(F.desc("offset"))).alias("chain_weighted"),
     )
-
-    def revenues_at(shift: int) -> Column:
-        picked = [F.max(F.when(offset == step + shift, revenue)) for step in range(months_ahead)]
-        return F.array(*[F.coalesce(amount, F.lit(0.0)) for amount in picked])
-
     stores = months.groupBy("store_key").agg(
         F.min("offset").alias("opened"),
-        F.sum(weighted).alias("weighted"),
-        revenues_at(0).alias("actual"),
-        revenues_at(-_YEAR).alias("baseline"),
+        weighted,
+        _revenues_from(0, months_ahead).alias("actual"),
+        _revenues_from(-_YEAR, months_ahead).alias("baseline"),
     )
     share = F.coalesce(F.try_divide("weighted", "chain_weighted"), F.lit(0.0))
-    step = F.col("step")
-    rows = materialize(
+    offset = F.col("offset")
+    return (
         enrich(stores, Lookup(since_opening, ("opened",)))
-        .withColumn("chain", _chain_forecast(chain, months_ahead).scalar())
-        .withColumn("step", F.explode(F.lit(list(range(months_ahead)))))
+        .withColumn("chain", _chain_forecast(chain, months_ahead))
+        .withColumn("offset", F.explode(F.lit(list(range(months_ahead)))))
         .select(
             "store_key",
-            month_start(step + first_test_month).alias("month_start"),
-            F.round(share * F.col("chain")[step], 2).alias("forecast_revenue"),
-            F.col("actual")[step].alias("actual_revenue"),
-            F.col("baseline")[step].alias("baseline_revenue"),
+            offset,
+            F.round(share * F.col("chain")[offset], 2).alias("forecast_revenue"),
+            F.col("actual")[offset].alias("actual_revenue"),
+            F.col("baseline")[offset].alias("baseline_revenue"),
         )
     )
-    errors = rows.agg(
-        *[
-            F.sum(F.abs(F.col(f"{kind}_revenue") - F.col("actual_revenue"))).alias(f"{kind}_error")
-            for kind in ("forecast", "baseline")
-        ]
+
+
+def forecast_store_revenue(star: Star, months_ahead: int = 3) -> Evaluated:
+    """Forecast the last ``months_ahead`` months from those before, beside what really happened.
+
+    The baseline repeats each store's revenue of the same month a year earlier.
+    """
+    months = materialize(
+        dated_sales(star)
+        .groupBy("store_key", month_number("sale_date").alias("month"))
+        .agg(F.coalesce(total(PAID), F.lit(0.0)).alias("revenue"))
     )
-    return Evaluated(rows.drop("baseline_revenue"), errors.first().asDict())
+    first_test_month = (months.agg(F.max("month")).first()[0] or 0) - months_ahead + 1
+    months = months.withColumn("offset", F.col("month") - first_test_month)
+    rows = materialize(_forecast(months, months_ahead))
+
+    def summed_error(kind: str) -> Column:
+        error = F.col(f"{kind}_revenue") - F.col("actual_revenue")
+        return F.sum(F.abs(error)).alias(f"{kind}_error")
+
+    errors = rows.agg(summed_error("forecast"), summed_error("baseline")).first().asDict()
+    month = month_start(F.col("offset") + first_test_month).alias("month_start")
+    return Evaluated(rows.select("store_key", month, "forecast_revenue", "actual_revenue"), errors)

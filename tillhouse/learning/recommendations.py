@@ -6,7 +6,7 @@ the best sellers, so the large table of candidates holds no keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
@@ -27,7 +27,7 @@ _DOUBT = 5
 
 
 def _rules(history: DataFrame) -> DataFrame:
-    def rule(given: str, then: str):
+    def rule(given: str, then: str) -> Column:
         confidence = F.col("baskets") / (F.col(f"support_{given}") + _DOUBT)
         return F.struct(
             F.col(f"product_{given}").alias("given"),

@@ -59,14 +59,12 @@ def predict_repeat_purchases(star: Star, horizon: int = 180) -> Evaluated:
     size, returned = training.agg(F.count("*"), F.count_if("bought_again")).first()
     if 0 < returned < size:
         model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(training)
-        scored = model.transform(held_out).withColumn(
-            "probability", vector_to_array("probability")[1]
-        )
+        of_returning = vector_to_array("probability")[1]
+        scored = model.transform(held_out).withColumn("probability", of_returning)
     else:
         # Too short a history to learn from: assume that the odds halve with each silent horizon.
-        odds = (returned + 1) / (size - returned + 1) * F.pow(
-            0.5, F.col("silence") * _DAYS_PER_YEAR / horizon
-        )
+        silent_horizons = F.col("silence") * _DAYS_PER_YEAR / horizon
+        odds = (returned + 1) / (size - returned + 1) * F.pow(0.5, silent_horizons)
         scored = held_out.withColumn("probability", odds / (1 + odds))
 
     scored = materialize(scored.select("customer_key", "probability", "bought_again", "label"))

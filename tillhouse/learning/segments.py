@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def customer_segments(star: Star, segments: int = 5, starts: int = 3, seed: int
     scaled = F.array(*[F.col(name) / (spread or 1.0) for name, spread in zip(logs, spreads)])
     points = materialize(raw.select(*customers.columns, array_to_vector(scaled).alias("features")))
 
-    def fit(start: int):
+    def fit(start: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed + start, maxIter=30, tol=0.01).fit(points)
 
     models = side_by_side(points.sparkSession, fit, range(starts))

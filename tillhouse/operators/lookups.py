@@ -83,10 +83,8 @@ def enrich(rows: DataFrame, *lookups: Lookup, hot_keys: HotKeys | None = None) -
     Their rows are spread over all shuffle partitions, and only their lookup rows are repeated.
     If ``rows`` are costly to compute, pass the ``hot_keys`` of the table they were reduced from.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    threshold, salts = settings.autoBroadcastJoinThreshold(), settings.numShufflePartitions()
-    many_rows = _estimated_bytes(rows) > threshold
-    shuffled = [many_rows and _estimated_bytes(lookup.table) > threshold for lookup in lookups]
+    many_rows = not fits_broadcast(rows)
+    shuffled = [many_rows and not fits_broadcast(lookup.table) for lookup in lookups]
     hot_keys = hot_keys or HotKeys(rows)
     hot_keys.search(lookup.on for lookup in compress(lookups, shuffled))
     conditions = [
@@ -96,6 +94,7 @@ def enrich(rows: DataFrame, *lookups: Lookup, hot_keys: HotKeys | None = None) -
     if all(is_hot is None for is_hot in conditions):
         return reduce(_join, lookups, rows)
 
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Neither input depends on row order, so a retried task salts its rows the same way.
     keys = [name for lookup in lookups for name in lookup.on]
     rows = rows.withColumn("_spread", F.pmod(F.xxhash64(F.spark_partition_id(), *keys), salts))
@@ -104,8 +103,23 @@ def enrich(rows: DataFrame, *lookups: Lookup, hot_keys: HotKeys | None = None) -
     return rows.drop("_spread")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in ``stored``; both have each key once, and null matches null.
+
+    An anti join can broadcast only its right side, so it would shuffle a large stored table for
+    the sake of a small batch. Such a batch is carried to the stored keys first.
+    """
+    known = stored.select(F.col(key).alias("_known"))
+    matches = F.col(key).eqNullSafe(F.col("_known"))
+    if not fits_broadcast(known) and fits_broadcast(rows.select(key)):
+        known = known.join(rows.select(key), matches, "semi")
+    return rows.join(known, matches, "anti")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark estimates these rows to be under the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, is_hot: Column, salts: int) -> DataFrame:

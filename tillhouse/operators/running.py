@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import ColumnOrName, as_column
 
 _BANDS_PER_LOG_UNIT = 64
+_BEYOND_LOG_OF_DOUBLES = 711.0
 
 
 def magnitude_band(value: ColumnOrName) -> Column:
@@ -19,7 +20,10 @@ def magnitude_band(value: ColumnOrName) -> Column:
     doubles together have fewer than 100,000 bands, and ordinary amounts about a thousand.
     """
     number = as_column(value).cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
+    # Infinity and NaN, which Spark sorts last, go just beyond the largest double.
+    sign = F.nanvl(F.signum(number), F.lit(1.0))
+    magnitude = F.least(F.log1p(F.abs(number)), F.lit(_BEYOND_LOG_OF_DOUBLES))
+    return F.floor(sign * magnitude * _BANDS_PER_LOG_UNIT)
 
 
 def running_totals(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import model
@@ -190,11 +190,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """
     names = rows.columns
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    values = rows.select(
-        F.posexplode(
-            F.array(*[comparable_text(rows, name) for name in names])
-        ).alias("place", "text")
-    )
+    cells = F.array(*[comparable_text(rows, name) for name in names])
+    values = rows.select(F.posexplode(cells).alias("place", "text"))
     text = F.col("text")
     counts = values.groupBy(
         "place",
@@ -206,7 +203,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     named = counts.withColumn("column_name", F.lit(names)[F.col("place")])
     is_null, is_text = F.col("value").isNull(), F.col("column_name").isin(texts)
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
 
     return (

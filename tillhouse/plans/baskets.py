@@ -20,6 +20,8 @@ from tillhouse.sources.scratch import materialize
 
 # Up to this many products, pairing a basket's products costs a bounded amount per product.
 ORDINARY_BASKET = 64
+# Row numbers stay below this bit as long as a table has fewer than eight million partitions.
+_TIER_SHIFT = 56
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,10 @@ class Baskets:
             counted,
             [("visit", "basket_size", "basket"), ("product_key", "support", "product")],
         )
+        # Popular products get the high numbers. Sets only grow towards higher ones, so a best
+        # seller ends many sets but starts few, and its many partners are not paired up.
+        tier = F.shiftleft(F.floor(F.log2("support")), _TIER_SHIFT)
+        products = products.withColumn("product", tier + F.col("product"))
         items = enrich(
             lines,
             Lookup(sizes.where(F.col("basket_size") > 1), ("visit",)),

@@ -16,18 +16,14 @@ from tillhouse.plans.star import dimension_rows, entity_key
 from tillhouse.sources.scratch import materialize
 
 
-def unseen_rows(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The dimension rows whose key is not stored yet; a null key matches a stored null."""
-    known = stored.select(F.col(key).alias("_stored_key"))
-    return candidates.join(known, F.col(key).eqNullSafe(F.col("_stored_key")), "anti")
-
-
 def latest_details(staging: DataFrame, entity: Entity) -> DataFrame:
     """Each entity as its most recent sale describes it, with that sale's ``last_sale_date``.
 
     The latest ``sale_date`` wins over the latest ``loaded_at``, so a sale that arrives late cannot
-    undo newer details. Works on streams too.
+    undo newer details. Sales without that column count as loaded together. Works on streams too.
     """
+    if "loaded_at" not in staging.columns:
+        staging = staging.withColumn("loaded_at", F.lit(None).cast("timestamp"))
     rows = dimension_rows(staging, entity, extra=["sale_date", "loaded_at"])
     latest = latest_per_key(rows, entity.key, "sale_date", "loaded_at")
     return latest.drop("loaded_at").withColumnRenamed("sale_date", "last_sale_date")

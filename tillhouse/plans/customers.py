@@ -1,4 +1,4 @@
-"""How customers behave over time. All of these leave out undated sales.
+"""How customers behave. The analyses over time leave out undated sales.
 
 Whatever is kept per customer has at most one entry per day, so the calendar bounds it even for
 the tills' shared walk-in customer.
@@ -92,10 +92,7 @@ def repurchase_gaps(star: Star) -> DataFrame:
 
 
 def pet_owner_spending(star: Star) -> DataFrame:
-    """What owners of each kind of pet buy, by decade of age and the animal the goods are for.
-
-    Unlike the other functions here, this one counts undated sales too.
-    """
+    """What owners of each kind of pet buy, by decade of age and the animal the goods are for."""
     age = F.col("customer_age")
     age_group = F.when(age.between(0, _OLDEST_PLAUSIBLE_AGE), age - age % 10)
     owners = star.customers.withColumn("age_group", age_group)
@@ -113,9 +110,8 @@ def pet_owner_spending(star: Star) -> DataFrame:
         )
     )
     peers = Window.partitionBy("customer_pet_type", "age_group")
-    return groups.withColumn(
-        "order_share", F.col("orders") / F.sum("orders").over(peers)
-    ).drop("orders")
+    share = F.col("orders") / F.sum("orders").over(peers)
+    return groups.withColumn("order_share", share).drop("orders")
 
 
 def day_spells(sales: DataFrame) -> DataFrame:

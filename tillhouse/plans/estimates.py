@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookups import columns_of, enrich, overall
+from tillhouse.operators.lookups import Lookup, columns_of, enrich, overall
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.plans.marts import PAID, customer_totals
 from tillhouse.plans.questions import rollup_level
@@ -20,20 +20,19 @@ from tillhouse.sources.scratch import materialize
 _SKETCH_BITS = 14
 # Quantile sketches misplace a value by at most one in this many positions.
 _QUANTILE_ACCURACY = 10_000
-# The frequent-items sketch misses a count by at most 3.5 / this share of all rows.
+# The frequent-items sketch misses a count by at most 3.5 in this many rows.
 _TRACKED_ITEMS = 8192
 _CUTS_PER_BLOCK = 20
 
 
-def _with_store_country(star: Star, *columns: str) -> DataFrame:
-    sales = star.sales.select("store_key", *columns)
-    return enrich(sales, columns_of(star.stores, "store_key", "store_country"))
+def _store_countries(star: Star) -> Lookup:
+    return columns_of(star.stores, "store_key", "store_country")
 
 
 def customer_sketches(star: Star) -> DataFrame:
     """Per store country and month: the exact number of orders and a sketch of who placed them."""
     return (
-        dated_sales(star, columns_of(star.stores, "store_key", "store_country"))
+        dated_sales(star, _store_countries(star))
         .groupBy(
             "store_country", F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
         )
@@ -69,6 +68,7 @@ def category_overlap(star: Star) -> DataFrame:
     sketches = materialize(
         buyers.groupBy("product_category")
         .agg(F.theta_sketch_agg("buyer", _SKETCH_BITS).alias("sketch"))
+        # A union trims a sketch to its nominal size, after which row order has left no trace.
         .withColumn("sketch", F.theta_union("sketch", "sketch", _SKETCH_BITS))
     )
     earlier = Window.orderBy("product_category").rowsBetween(Window.unboundedPreceding, -1)
@@ -93,7 +93,7 @@ def check_quantiles(star: Star, percents: Sequence[int] = (25, 50, 75, 95, 99))
     """Approximate quantiles of the amount paid, per store country and overall."""
     amounts = F.percentile_approx(PAID, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     groups = (
-        _with_store_country(star, PAID)
+        enrich(star.sales.select("store_key", PAID), _store_countries(star))
         .where(F.col(PAID).isNotNull())
         .rollup("store_country")
         .agg(
@@ -136,7 +136,7 @@ def customer_percentiles(star: Star) -> DataFrame:
         customer_totals(star).select("customer_key", "total_purchases").dropna()
     )
     steps = _CUTS_PER_BLOCK**2
-    shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps + 1))})")
+    shares = [step / steps for step in range(1, steps + 1)]
     cuts = overall(customers, F.percentile_approx("total_purchases", shares, _QUANTILE_ACCURACY))
 
     def cuts_below(start: Column, stride: int) -> Column:
@@ -156,14 +156,7 @@ def customer_percentiles(star: Star) -> DataFrame:
 
 def sample_by_country(star: Star, one_in: int = 100, seed: int = 0) -> DataFrame:
     """A weighted sample of sales that covers every store country."""
-    shown = [
-        "source_sale_id",
-        "customer_key",
-        "product_key",
-        "store_key",
-        "date_key",
-        "sale_quantity",
-        PAID,
-    ]
-    sales = _with_store_country(star, *[name for name in shown if name != "store_key"])
-    return stratified_sample(sales.select("store_country", *shown), ["store_country"], one_in, seed)
+    keys = ("customer_key", "product_key", "store_key", "date_key")
+    shown = ("store_country", "source_sale_id", *keys, "sale_quantity", PAID)
+    sales = enrich(star.sales.select(*shown[1:]), _store_countries(star))
+    return stratified_sample(sales.select(*shown), ["store_country"], one_in, seed)

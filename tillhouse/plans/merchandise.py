@@ -109,9 +109,8 @@ def category_seasonality(star: Star) -> DataFrame:
     )
     category = Window.partitionBy("product_category")
     # Dividing by the years leaves a remainder in the last decimal, which must not hide a zero.
-    level = F.round(
-        F.sum("average").over(category), 14
-    ).cast("double") / F.count("*").over(category)
+    summed = F.round(F.sum("average").over(category), 14).cast("double")
+    level = summed / F.count("*").over(category)
     average = F.col("average").cast("double")
     return averages.select(
         "product_category",

@@ -102,9 +102,8 @@ def period_comparison(
     compared = with_previous(
         revenue, "total_revenue", ["period_start"], "previous_revenue", "revenue_delta", ["grain"]
     )
-    year_ago = Window.partitionBy("grain").orderBy(
-        month_number("period_start")
-    ).rangeBetween(-12, -12)
+    by_month = Window.partitionBy("grain").orderBy(month_number("period_start"))
+    year_ago = by_month.rangeBetween(-12, -12)
     return compared.withColumn("year_ago_revenue", F.max("total_revenue").over(year_ago))
 
 

@@ -67,15 +67,14 @@ def fact_by_month_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     data, store = Dataset(spark, data_dir), ParquetStore.scratch(spark)
     increments.start_monthly_fact(data.star, store)
     increments.add_to_monthly_fact(data.staged_sales, store, _BATCH)
-    folders = store.read(increments.MONTHLY_FACT).groupBy("sale_month").agg(
-        F.count("*").alias("row_count"), total(PAID).alias("total_revenue")
+    folders = (
+        store.read(increments.MONTHLY_FACT)
+        .groupBy("sale_month")
+        .agg(F.count("*").alias("row_count"), total(PAID).alias("total_revenue"))
     )
     touched = data.staged_sales.select(month_key("sale_date").alias("month")).distinct()
-    return folders.join(
-        touched.withColumn("touched", F.lit(True)),
-        F.col("sale_month").eqNullSafe(F.col("month")),
-        "left",
-    ).drop("month").fillna({"touched": False})
+    is_touched = F.col("month").eqNullSafe(F.col("sale_month").outer())
+    return folders.withColumn("touched", touched.where(is_touched).exists())
 
 
 def rekey_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,8 @@ def repeat_purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's monthly revenue three months ahead, tested on the last three."""
-    return forecasts.forecast_store_revenue(
-        Dataset(spark, data_dir).star
-    ).reported("store forecast")
+    star = Dataset(spark, data_dir).star
+    return forecasts.forecast_store_revenue(star).reported("store forecast")
 
 
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import FACT_TABLE, FEED_COLUMNS, PRODUCT
+from tillhouse.model import CUSTOMER, FACT_TABLE, FEED_COLUMNS, PRODUCT, STORE
+from tillhouse.plans.marts import PAID
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.replay import as_stream, land_archive
 from tillhouse.sources.stores import ParquetStore
@@ -18,6 +19,13 @@ def _arriving_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_stream(data.staged_sales, data.path("staged_sales"))
 
 
+def _arriving_amounts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Only the date and amount of each sale, and the given columns."""
+    data = Dataset(spark, data_dir)
+    amounts = data.staged_sales.select("sale_date", PAID, *columns)
+    return as_stream(amounts, data.path("staged_sales"))
+
+
 def stream_feed_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV exports as they land straight into the star, and return its fact table."""
     files, store = Dataset(spark, data_dir).feed_files, ParquetStore.scratch(spark)
@@ -43,30 +51,29 @@ def stream_route_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, orders and average order, kept current as sales arrive."""
     store = ParquetStore.scratch(spark)
-    live_tables.monthly_sales(_arriving_sales(spark, data_dir), store).awaitTermination()
+    live_tables.monthly_sales(_arriving_amounts(spark, data_dir), store).awaitTermination()
     return live_tables.monthly_sales_table(store).read()
 
 
 def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, kept current without letting late rows undo newer values."""
-    store = ParquetStore.scratch(spark)
-    live_tables.upsert_dimension(
-        _arriving_sales(spark, data_dir), store, PRODUCT
-    ).awaitTermination()
+    sales, store = _arriving_sales(spark, data_dir), ParquetStore.scratch(spark)
+    live_tables.upsert_dimension(sales, store, PRODUCT).awaitTermination()
     return live_tables.dimension_table(store, PRODUCT).read()
 
 
 def stream_store_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live top five of stores by revenue for every week."""
     store = ParquetStore.scratch(spark)
-    live_tables.store_leaderboard(_arriving_sales(spark, data_dir), store).awaitTermination()
+    sales = _arriving_amounts(spark, data_dir, *STORE.natural_key)
+    live_tables.store_leaderboard(sales, store).awaitTermination()
     return live_tables.leaderboard_table(store).read()
 
 
 def stream_new_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per store country, split between known and new customers as it arrives."""
     customers, store = Dataset(spark, data_dir).star.customers, ParquetStore.scratch(spark)
-    sales = _arriving_sales(spark, data_dir)
+    sales = _arriving_amounts(spark, data_dir, "store_country", *CUSTOMER.natural_key)
     live_tables.new_customer_revenue(sales, customers, store).awaitTermination()
     return live_tables.read_new_customer_revenue(store)
 
@@ -74,5 +81,6 @@ def stream_new_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_customer_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spells of activity, joined as late sales bridge them."""
     store = ParquetStore.scratch(spark)
-    live_tables.customer_spells(_arriving_sales(spark, data_dir), store).awaitTermination()
+    sales = _arriving_amounts(spark, data_dir, *CUSTOMER.natural_key)
+    live_tables.customer_spells(sales, store).awaitTermination()
     return live_tables.read_customer_spells(store)

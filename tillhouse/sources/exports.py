@@ -19,10 +19,13 @@ from pyspark.sql.streaming import DataStreamReader
 from tillhouse.functions.text import folded
 from tillhouse.model import FEED_COLUMNS
 from tillhouse.operators.lookups import Lookup, enrich
+from tillhouse.operators.shaping import numbered
 from tillhouse.sources.scratch import materialize, temporarily
 
 # Quotes are doubled inside quotes, and a backslash is an ordinary character.
 _DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Room for the feed's columns and a few unknown ones.
+_USUAL_WIDTH = 64
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ def scan_lines(
         f" when {name} != '\r' then trim(trailing '\r' from {name}) end as {name}"
         for name, following in zip(fields, (*fields[1:], "null"))
     ]
-    is_empty_line = (F.col(fields[0]) == "\r") & ~F.col("_text").contains(",")
+    is_empty_line = (F.col(fields[0]) == "\r") & F.col(fields[1]).isNull()
     return rows.where(~is_empty_line.eqNullSafe(True)).selectExpr(
         "_metadata.file_path as file", "_text is not null as ragged", *cleaned
     )
@@ -99,10 +102,10 @@ def checked_exports(lines: DataFrame) -> Iterator[Exports]:
         & ~F.col("ragged")
         & (header_names(F.array(*FEED_COLUMNS)) == F.lit(list(FEED_COLUMNS)))
     )
-    numbered = lines.withColumns(
+    marked = lines.withColumns(
         {"line": F.monotonically_increasing_id(), "accepted": is_feed_header.eqNullSafe(True)}
     )
-    with temporarily(numbered) as stored:
+    with temporarily(marked) as stored:
         first_lines = stored.groupBy("file").agg(
             F.min("line").alias("header_line"), F.min_by("accepted", "line").alias("accepted")
         )
@@ -112,38 +115,40 @@ def checked_exports(lines: DataFrame) -> Iterator[Exports]:
             yield Exports(records.select(*FEED_COLUMNS), files.select(_readable_path(), "accepted"))
 
 
+def _lines_and_headers(
+    spark: SparkSession, pattern: str, width: int, required: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Numbered lines with an array of ``fields``, and each file's header line and ``names``.
+
+    The reader needs a number of columns, so if a header fills the last one it reads again, wider.
+    """
+    slots = [f"field_{index}" for index in range(width)]
+    lines = numbered(read_lines(spark, pattern, slots, required=required).drop("ragged"), "line")
+    lines = lines.select("file", "line", F.array(*slots).alias("fields"))
+    first_lines = materialize(lines.groupBy("file").agg(F.min("line").alias("line")))
+    headers = materialize(
+        lines.join(first_lines.select("line"), "line", "semi").select(
+            "file", F.col("line").alias("header_line"), header_names(F.col("fields")).alias("names")
+        )
+    )
+    if headers.where(F.element_at("names", -1) != "").isEmpty():
+        return lines, headers
+    return _lines_and_headers(spark, pattern, 4 * width, required)
+
+
 def exports_by_header(spark: SparkSession, pattern: str, *, required: bool = True) -> Exports:
     """The records of all matching files, with fields matched to feed columns by their header.
 
     ``records`` has ``file`` and the feed columns. ``files`` lists each file's
     ``unknown_columns``, which are dropped, and ``missing_columns``, which are null.
     """
-    width = len(FEED_COLUMNS) + 14
-    while True:
-        slots = [f"field_{index}" for index in range(width)]
-        lines = read_lines(spark, pattern, slots, required=required)
-        lines = materialize(
-            lines.drop("ragged").withColumn("line", F.monotonically_increasing_id())
-        )
-        first_lines = materialize(lines.groupBy("file").agg(F.min("line").alias("line")))
-        headers = materialize(
-            lines.join(first_lines.select("line"), "line", "semi").select(
-                "file",
-                F.col("line").alias("header_line"),
-                header_names(F.array(*slots)).alias("names"),
-            )
-        )
-        if headers.where(F.element_at("names", -1) != "").isEmpty():
-            break
-        width *= 4
-
+    lines, headers = _lines_and_headers(spark, pattern, _USUAL_WIDTH, required)
     expected = F.lit(list(FEED_COLUMNS))
     places = F.transform(expected, lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = Lookup(headers.select("file", "header_line", places.alias("places")), ("file",))
     records = (
         enrich(lines, layouts)
         .where(F.col("line") > F.col("header_line"))
-        .select("file", "places", F.array(*slots).alias("fields"))
         .selectExpr(
             "file", *[f"get(fields, places[{i}]) as {name}" for i, name in enumerate(FEED_COLUMNS)]
         )

@@ -29,12 +29,13 @@ class SharedPath:
         system, path = self.hadoop()
         return system.exists(path)
 
-    def names(self) -> list[str]:
-        """The names of this folder's entries, sorted; none if it does not exist."""
+    def names(self) -> Iterator[str]:
+        """The names of this folder's entries, in no order; none if it does not exist."""
         system, path = self.hadoop()
-        if not system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        if system.exists(path):
+            entries = system.listStatusIterator(path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def data_files(self) -> Iterator[str]:
         """The relative names of the files that Spark would read from this folder."""

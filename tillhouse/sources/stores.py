@@ -55,7 +55,7 @@ class ParquetStore:
         return self.root / checked_name(name)
 
     def names(self) -> list[str]:
-        return [name for name in self.root.names() if _PLAIN_NAME.fullmatch(name)]
+        return sorted(name for name in self.root.names() if _PLAIN_NAME.fullmatch(name))
 
     def declare(self, name: str, schema: StructType) -> None:
         """Make a table readable before anything is appended to it; a stored one stays as it is."""

@@ -13,6 +13,7 @@ from tillhouse.functions.money import total
 from tillhouse.jobs.increments import merge_batch
 from tillhouse.jobs.load import SET_ASIDE_TABLE, log_files
 from tillhouse.model import FACT_TABLE, FEED_COLUMNS
+from tillhouse.operators.lookups import unseen
 from tillhouse.plans.marts import PAID
 from tillhouse.plans.star import fact, typed_sales
 from tillhouse.sources.exports import checked_exports, scan_lines
@@ -42,7 +43,8 @@ def feed_to_star(
             store.append_once(SET_ASIDE_TABLE, batch, set_aside)
             merge_batch(sales, store, batch)
 
-    reader = store.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would ignore an export that lands with a modification time over a week old.
+    reader = store.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     stream = scan_lines(reader, pattern)
     store.declare(FACT_TABLE, fact(typed_sales(stream)).schema)
     return start(stream, store, "feed_to_star", write_batch, every=every)
@@ -68,7 +70,7 @@ def drop_resent_sales(
             if store.has_files(DISTINCT_SALES):
                 months = arrivals.agg(F.collect_set("sale_month")).first()[0]
                 stored = store.read(DISTINCT_SALES).where(F.col("sale_month").isin(months))
-                arrivals = arrivals.join(stored.select("fingerprint"), "fingerprint", "anti")
+                arrivals = unseen(arrivals, stored, "fingerprint")
             store.append_once(DISTINCT_SALES, f"stream-{batch_id}", arrivals, ["sale_month"])
 
     store.declare(DISTINCT_SALES, marked.schema)

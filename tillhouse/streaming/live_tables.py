@@ -56,9 +56,8 @@ def upsert_dimension(
     sales: DataFrame, store: ParquetStore, entity: Entity, every: str | None = None
 ) -> StreamingQuery:
     """Keep a dimension at the details of each key's latest sale. State is that one row per key."""
-    return _start_upserts(
-        latest_details(sales, entity), store, dimension_table(store, entity), every
-    )
+    table = dimension_table(store, entity)
+    return _start_upserts(latest_details(sales, entity), store, table, every)
 
 
 def leaderboard_table(store: ParquetStore) -> KeyedTable:
@@ -81,8 +80,8 @@ def store_leaderboard(
     totals = KeyedTable(store, "live_store_weeks", ["week_start", "store_key"])
     board = leaderboard_table(store)
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        with temporarily(changed) as changed:
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        with temporarily(rows) as changed:
             totals.replace(batch_id, changed)
             weeks = totals.read(matching=changed.select("week_start"))
             leaders = top_k_per_group(weeks, ["week_start"], "total_revenue", k, key="store_key")
@@ -95,6 +94,18 @@ def _split_revenue_table(store: ParquetStore) -> KeyedTable:
     return KeyedTable(store, "live_new_customer_revenue", _DAY_AND_COUNTRY)
 
 
+def _split_by_known(buyers: DataFrame, customers: DataFrame) -> DataFrame:
+    known = customers.select("customer_key").join(buyers, "customer_key", "semi")
+    is_known = F.col("known").isNotNull()
+    return buyers.join(known.withColumn("known", F.lit(True)), "customer_key", "left").select(
+        *_DAY_AND_COUNTRY,
+        F.when(is_known, F.col("orders")).otherwise(0).alias("known_orders"),
+        F.when(~is_known, F.col("orders")).otherwise(0).alias("new_orders"),
+        F.when(is_known, F.col("revenue")).alias("known_revenue"),
+        F.when(~is_known, F.col("revenue")).alias("new_revenue"),
+    )
+
+
 def new_customer_revenue(
     sales: DataFrame, customers: DataFrame, store: ParquetStore, every: str | None = None
 ) -> StreamingQuery:
@@ -111,18 +122,8 @@ def new_customer_revenue(
             F.count("*").alias("orders"), exact_sum(PAID).alias("revenue")
         )
         with temporarily(per_buyer) as buyers:
-            known = customers.join(buyers, "customer_key", "semi").select(
-                "customer_key", F.lit(True).alias("known")
-            )
-            is_known = F.col("known").isNotNull()
-            split = buyers.join(known, "customer_key", "left").select(
-                *_DAY_AND_COUNTRY,
-                F.when(is_known, F.col("orders")).otherwise(0).alias("known_orders"),
-                F.when(~is_known, F.col("orders")).otherwise(0).alias("new_orders"),
-                F.when(is_known, F.col("revenue")).alias("known_revenue"),
-                F.when(~is_known, F.col("revenue")).alias("new_revenue"),
-            )
-            measures = [F.sum(name).alias(name) for name in split.columns[len(_DAY_AND_COUNTRY) :]]
+            split = _split_by_known(buyers, customers)
+            measures = [F.sum(name).alias(name) for name in split.drop(*_DAY_AND_COUNTRY).columns]
             so_far = table.with_stored(split, buyers.select(*_DAY_AND_COUNTRY), batch_id)
             table.replace(batch_id, so_far.groupBy(*_DAY_AND_COUNTRY).agg(*measures))
 

@@ -81,7 +81,7 @@ class KeyedTable:
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The newest complete snapshot and the changes since."""
         live = []
-        for name in reversed(self._folder.names()):
+        for name in sorted(self._folder.names(), reverse=True):
             number, _, kind = name.partition("-")
             is_wanted = number.isdigit() and (before is None or int(number) < before)
             if is_wanted and (self._folder / name / "_COMPLETE").exists():
@@ -99,7 +99,8 @@ class KeyedTable:
         if matching is not None:
             # Structs compare equal where their nulls are, so a null key matches too.
             key = F.struct(*matching.columns)
-            rows = rows.join(matching.select(key.alias("_key")), key == F.col("_key"), "semi")
+            wanted = matching.select(key.alias("_key")).distinct()
+            rows = rows.join(wanted, key == F.col("_key"), "semi")
         return (rows if len(folders) == 1 else self._newest(rows)).drop("_batch")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
