@@ -157,7 +157,7 @@ def _feed_files(dice: _Dice) -> list[dict]:
         "\r\n\r\n" + export(lineterminator="\r\n") + "\r\n7,1/2/2021\r\n8,\r\n9,1/2/2021\n",
         "﻿\n" + export().rstrip("\n"),
         export() + f"\n \n{header}\n,\n" + "1," * 60 + "surplus\n",
-        with_header(",".join(f" {name.upper()} " for name in FEED_COLUMNS), export()),
+        with_header(",".join(f" {name.upper()}\t" for name in FEED_COLUMNS), export()),
         export(FEED_COLUMNS[::-1], lineterminator="\r\n"),
         export(FEED_COLUMNS[:-1]),
         export([*FEED_COLUMNS, "note"]),

@@ -19,6 +19,7 @@ LOCATION_TABLE = "dim_location"
 
 
 def export_wide_table(star: Star, store: TableStore) -> dict[str, int]:
+    """Write ``sales_wide``, one flat row per sale, for tools that cannot join."""
     return publish(store, {WIDE_TABLE: reshaping.wide_sales(star)})
 
 
@@ -42,6 +43,7 @@ def export_graph(star: Star, store: TableStore) -> dict[str, int]:
 
 
 def read_edges(store: TableStore) -> DataFrame:
+    """All exported edges, each under the name of its ``relation``."""
     edges = {relation: store.read(f"edges_{relation}") for relation in reshaping.RELATIONS}
     return stack_labelled(edges, "relation")
 

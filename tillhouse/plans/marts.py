@@ -69,6 +69,7 @@ def _labelled(totals: DataFrame, dimension: DataFrame, labels: Sequence[str]) ->
 
 
 def product_totals(star: Star) -> DataFrame:
+    """Units, revenue and sales per product, with the rating and reviews of its dimension row."""
     sold = star.sales.groupBy("product_key").agg(
         F.sum("sale_quantity").alias("total_quantity"),
         total(PAID).alias("total_revenue"),
@@ -107,6 +108,7 @@ def product_quality(totals: DataFrame) -> DataFrame:
 
 
 def customer_totals(star: Star) -> DataFrame:
+    """Spend, orders and mean check per customer."""
     spent = star.sales.groupBy("customer_key").agg(*order_measures("total_purchases"))
     return _labelled(spent, star.customers, CUSTOMER_LABELS)
 
@@ -121,6 +123,7 @@ def customer_sales(totals: DataFrame) -> DataFrame:
 
 
 def month_totals(star: Star) -> DataFrame:
+    """Revenue, orders and mean order per year and month; undated sales are left out."""
     days = star.sales.groupBy("date_key").agg(*mergeable_measures())
     return days.join(star.dates, "date_key").groupBy("year", "month").agg(*merged_measures())
 
@@ -133,6 +136,7 @@ def time_sales(totals: DataFrame) -> DataFrame:
 
 
 def store_totals(star: Star) -> DataFrame:
+    """Revenue, orders and mean check per store."""
     taken = star.sales.groupBy("store_key").agg(*order_measures())
     return _labelled(taken, star.stores, STORE_LABELS)
 
@@ -173,6 +177,7 @@ def supplier_sales(totals: DataFrame) -> DataFrame:
 
 
 def seller_totals(star: Star) -> DataFrame:
+    """Revenue, orders, mean check and distinct customers per seller."""
     sold = star.sales.groupBy("seller_key").agg(
         *order_measures(), F.count_distinct("customer_key").alias("customers")
     )
@@ -186,6 +191,8 @@ def seller_sales(totals: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mart:
+    """How a mart is built, the columns that identify its rows, and its revenue column."""
+
     totals: Callable[[Star], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...]

@@ -39,6 +39,7 @@ def top_products(products: DataFrame, k: int = 10) -> DataFrame:
 
 
 def revenue_by_category(products: DataFrame) -> DataFrame:
+    """Adds up the products' rounded revenues, so that it agrees with the product mart."""
     return products.groupBy("product_category").agg(
         F.count("*").alias("products"),
         F.sum("total_quantity").alias("total_quantity"),
@@ -47,6 +48,7 @@ def revenue_by_category(products: DataFrame) -> DataFrame:
 
 
 def product_ratings(products: DataFrame) -> DataFrame:
+    """Each sold product's rating and number of reviews."""
     return products.select(*PRODUCT_LABELS, "avg_rating", "reviews_count")
 
 
@@ -66,6 +68,7 @@ def customers_by_country(customers: DataFrame) -> DataFrame:
 
 
 def customer_avg_check(customers: DataFrame) -> DataFrame:
+    """What each customer pays for a sale on average."""
     return customers.select(
         "customer_key", "customer_first_name", "customer_last_name", "orders_count", "avg_check"
     )
@@ -108,6 +111,7 @@ def period_comparison(
 
 
 def monthly_avg_order(months: DataFrame) -> DataFrame:
+    """The average order of each month."""
     return months.select("year", "month", "orders_count", "avg_order_amount")
 
 
@@ -129,6 +133,7 @@ def sales_by_location(stores: DataFrame) -> DataFrame:
 
 
 def store_avg_check(stores: DataFrame) -> DataFrame:
+    """What a sale brings each store on average."""
     return stores.select(*STORE_LABELS, "orders_count", "avg_check")
 
 
@@ -141,11 +146,12 @@ def top_suppliers(suppliers: DataFrame, k: int = 5) -> DataFrame:
 
 
 def supplier_avg_price(suppliers: DataFrame) -> DataFrame:
+    """The average list price of what each supplier sells."""
     return suppliers.select("supplier_key", "supplier_name", "products_count", "avg_product_price")
 
 
 def sales_by_supplier_country(supplier_totals: DataFrame) -> DataFrame:
-    """Needs the totals: the stored mart does not keep the number of orders."""
+    """Suppliers, orders and revenue per country. The stored mart lacks the orders for this."""
     return supplier_totals.groupBy("supplier_country").agg(
         F.count("*").alias("suppliers"),
         F.sum("orders_count").alias("orders_count"),

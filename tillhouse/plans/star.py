@@ -24,6 +24,7 @@ def typed_sales(records: DataFrame) -> DataFrame:
 
 
 def entity_key(entity: Entity) -> Column:
+    """An entity's hashed key, from the feed columns of a sale."""
     return surrogate_key(*entity.natural_key).alias(entity.key)
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.functions.text import folded
 from tillhouse.model import FEED_COLUMNS
 from tillhouse.operators.lookups import Lookup, enrich
 from tillhouse.operators.shaping import numbered
@@ -85,9 +84,13 @@ def read_lines(
     return spark.range(0).selectExpr(*blank)
 
 
+def _header_name(field: Column) -> Column:
+    return F.lower(F.btrim(F.coalesce(field, F.lit("")), F.lit(" \t")))
+
+
 def header_names(fields: Column) -> Column:
     """An array of header fields as column names: trimmed and lower-cased."""
-    return F.transform(fields, lambda name: folded(F.coalesce(name, F.lit(""))))
+    return F.transform(fields, _header_name)
 
 
 @contextmanager
@@ -97,8 +100,9 @@ def checked_exports(lines: DataFrame) -> Iterator[Exports]:
     ``files`` has the columns ``file`` and ``accepted``. The files are parsed once, into a scratch
     table, and the check reads only three narrow columns of it.
     """
+    # The first test is only there to dismiss ordinary records cheaply.
     is_feed_header = (
-        (folded(FEED_COLUMNS[0]) == FEED_COLUMNS[0])
+        (_header_name(F.col(FEED_COLUMNS[0])) == FEED_COLUMNS[0])
         & ~F.col("ragged")
         & (header_names(F.array(*FEED_COLUMNS)) == F.lit(list(FEED_COLUMNS)))
     )

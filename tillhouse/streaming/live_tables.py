@@ -131,6 +131,7 @@ def new_customer_revenue(
 
 
 def read_new_customer_revenue(store: ParquetStore) -> DataFrame:
+    """The stored totals, which are kept unrounded, as money."""
     amounts = {name: money(name) for name in ("known_revenue", "new_revenue")}
     return _split_revenue_table(store).read().withColumns(amounts)
 
@@ -159,5 +160,6 @@ def customer_spells(
 
 
 def read_customer_spells(store: ParquetStore) -> DataFrame:
+    """The stored spells, whose revenue is kept unrounded, as money."""
     spells = _spells_table(store).read()
     return spells.withColumn("total_revenue", money("exact_revenue")).drop("exact_revenue")
