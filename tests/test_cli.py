@@ -50,6 +50,11 @@ def test_the_whole_run_works_through_databases(spark, environment, run):
     assert "needs a folder" in run("rebuild", status=1)
 
 
+@pytest.mark.parametrize("headers", ["per-file", "uniform", "uniform-lines"])
+def test_other_ways_to_read_headers(run, headers):
+    assert "staging: 2 rows" in run(f"load --headers {headers}")
+
+
 def test_a_missing_setting_is_explained(environment, run):
     del environment["TILLHOUSE_FEED"]
     assert "set TILLHOUSE_FEED" in run("load", status=1)

@@ -82,6 +82,14 @@ def test_identical_customers_share_a_segment(spark):
     assert tuples_of(customer_segments(alike)) == [("a", 0, 1, 0.0, 0), ("b", 0, 1, -5.0, 0)]
 
 
+def test_fewer_kinds_of_customer_than_segments(spark):
+    purchases = [
+        (f"{amount}-{copy}", "p", 0, amount) for amount in (1.0, 9.0) for copy in range(20)
+    ]
+    segments = customer_segments(small_star(spark, purchases)).select("spend", "segment")
+    assert tuples_of(segments.distinct()) == [(1.0, 0), (9.0, 1)]
+
+
 def test_repeat_purchases_are_ranked_and_calibrated(star, sales):
     result = predict_repeat_purchases(star)
     found = result.rows.toPandas().set_index("customer_key")

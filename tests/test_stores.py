@@ -92,6 +92,13 @@ def test_a_split_read_returns_null_negative_and_repeated_numbers_once(spark, dat
     assert ids(database, "split") == [*numbers[2:], None, None]
 
 
+def test_a_table_without_numbers_is_split_by_its_key(spark, database):
+    keys = ["", " ", "0", "2", "9z", "Z", "a", "e", "f" * 64, "é", "😀", None]
+    database.write("texts", spark.range(1).select(F.explode(F.lit(keys)).alias("id")))
+    assert database.read("texts").rdd.getNumPartitions() == database.connections
+    assert ids(database, "texts") == keys
+
+
 def test_a_load_that_doubled_rows_starts_over(spark, database, monkeypatch):
     counts = iter([4, 2])
     monkeypatch.setattr(JdbcStore, "count", lambda *_: next(counts))

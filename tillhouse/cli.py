@@ -7,6 +7,7 @@ import logging
 import os
 import sys
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,7 @@ LOADERS = {
     "exact": load.load_feed,
     "per-file": load.load_by_header,
     "uniform": load.load_uniform_feed,
+    "uniform-lines": partial(load.load_uniform_feed, multi_line=False),
 }
 ENTITIES = {entity.name: entity for entity in model.ENTITIES}
 TABLE_EXPORTS = {
@@ -152,7 +154,8 @@ def _parser() -> argparse.ArgumentParser:
             choices=LOADERS,
             default="exact",
             help="exact: set aside files without the feed's header; per-file: match fields by "
-            "each file's own header; uniform: all files share one header, in any order",
+            "each file's own header; uniform: all files share one header, in any order; "
+            "uniform-lines: likewise, and no field spans lines, so large files can be split",
         )
     sub["run"].add_argument(
         "--stages", nargs="+", choices=warehouse.STAGES, default=warehouse.STAGES

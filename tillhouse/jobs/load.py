@@ -33,9 +33,9 @@ def log_files(files: DataFrame, finding: str, table: str) -> None:
 def load_feed(pattern: str, store: TableStore, *, required: bool = True) -> dict[str, int]:
     """Replace the staging table with the typed records of the CSV files that match a pattern.
 
-    A file whose header is not the feed's is set aside and named in ``files_set_aside``. Unless
-    told that files are not ``required``, a pattern that matches nothing is an error, so that a
-    mistyped path cannot empty the table. Returns the stored row counts.
+    A file whose header is not the feed's is set aside and named in ``files_set_aside``; one with
+    no text at all is passed over. If files are ``required``, a pattern that matches nothing is an
+    error, so that a mistyped path cannot empty the table. Returns the stored row counts.
     """
     with checked_exports(read_lines(store.spark, pattern, required=required)) as exports:
         set_aside = exports.files.where(~F.col("accepted")).select("file")

@@ -14,6 +14,10 @@ from tillhouse.sources.scratch import materialize
 
 # Keys are hashes, so their first character picks a fixed, random three sixteenths of the products.
 HELD_OUT_KEYS = ("0", "1", "2")
+# The model has a weight per word and category and is sent to every executor, so it learns from
+# the commonest words only. That keeps it under 64 MB however many products there are.
+_MOST_WORDS = 2**16
+_MOST_WEIGHTS = 2**23
 
 
 def predict_categories(products: DataFrame) -> Evaluated:
@@ -40,12 +44,10 @@ def predict_categories(products: DataFrame) -> Evaluated:
         commonest = None
     else:
         indexer = StringIndexer(inputCol="label", outputCol="class").fit(training)
-        classifier = Pipeline(
-            stages=[
-                CountVectorizer(inputCol="words", outputCol="features"),
-                NaiveBayes(labelCol="class"),
-            ]
-        ).fit(indexer.transform(training))
+        vocabulary = max(1, min(_MOST_WORDS, _MOST_WEIGHTS // len(indexer.labels)))
+        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary)
+        steps = Pipeline(stages=[counter, NaiveBayes(labelCol="class")])
+        classifier = steps.fit(indexer.transform(training))
         category = F.lit(indexer.labels)[F.col("prediction").cast("int")]
         predicted = classifier.transform(unseen).withColumn("predicted_category", category)
         commonest = indexer.labels[0]

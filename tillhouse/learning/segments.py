@@ -14,31 +14,42 @@ from tillhouse.sources.dataset import Star
 from tillhouse.sources.scratch import materialize
 
 
+def _with_features(customers: DataFrame) -> DataFrame:
+    """Standardised logarithms, so that a few heavy buyers do not get segments to themselves."""
+    logs = [
+        F.log1p("recency_days"),
+        F.log("orders_count"),
+        F.log1p(F.greatest("spend", F.lit(0.0))),
+    ]
+    spreads = customers.agg(*[F.when(varies(log), F.stddev_pop(log)) for log in logs]).first()
+    scaled = [log / (spread or 1.0) for log, spread in zip(logs, spreads)]
+    return customers.withColumn("point", F.array(*scaled))
+
+
 def customer_segments(star: Star, segments: int = 5, starts: int = 3, seed: int = 0) -> DataFrame:
     """Each customer's activity and ``segment``, numbered from 0 in order of rising spend.
 
-    The features are standardised logarithms, so that a few heavy buyers do not get segments to
-    themselves. K-means can settle on a poor solution, so the best of several ``starts`` is kept.
+    Customers who are alike in all three features are learned from as one weighted point. K-means
+    can settle on a poor solution, so the best of several ``starts`` is kept.
     """
-    customers = customer_activity(star, F.count("*").alias("orders_count"))
-    logs = {
-        "log_recency": F.log1p("recency_days"),
-        "log_orders": F.log("orders_count"),
-        "log_spend": F.log1p(F.greatest("spend", F.lit(0.0))),
-    }
-    raw = customers.withColumns(logs)
-    spreads = raw.agg(*[F.when(varies(name), F.stddev_pop(name)) for name in logs]).first()
-    if not any(spreads):
-        return customers.withColumn("segment", F.lit(0))
-    scaled = F.array(*[F.col(name) / (spread or 1.0) for name, spread in zip(logs, spreads)])
-    points = materialize(raw.select(*customers.columns, array_to_vector(scaled).alias("features")))
+    activity = customer_activity(star, F.count("*").alias("orders_count"))
+    customers = _with_features(activity)
+    features = array_to_vector(F.col("point")).alias("features")
+    distinct = customers.groupBy("point").count().sortWithinPartitions("point")
+    points = materialize(distinct.select(features, "count"))
+    # Spark's k-means fails unless it finds k different starting points; each step finds a new one.
+    k = points.limit(segments).count()
+    if k < 2:
+        return activity.withColumn("segment", F.lit(0))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + start, maxIter=30, tol=0.01).fit(points)
+        options = {"weightCol": "count", "initSteps": k, "maxIter": 30, "tol": 0.01}
+        return KMeans(k=k, seed=seed + start, **options).fit(points)
 
     models = side_by_side(points.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     spends = [centre[-1] for centre in best.clusterCenters()]
-    by_spend = sorted(range(len(spends)), key=spends.__getitem__)
+    by_spend = sorted(range(k), key=spends.__getitem__)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")) - 1
-    return best.transform(points).select(*customers.columns, segment.cast("int").alias("segment"))
+    placed = best.transform(customers.select("*", features))
+    return placed.select(*activity.columns, segment.cast("int").alias("segment"))

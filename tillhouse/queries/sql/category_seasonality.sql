@@ -3,15 +3,18 @@ WITH sales AS (
     FROM {dated_sales} AS sales JOIN wh_products USING (product_key)
 ),
 trading AS (SELECT month, count(DISTINCT year) AS years FROM sales GROUP BY month),
+grid AS (
+    SELECT product_category, unnest(range(1, 13)) AS month
+    FROM (SELECT DISTINCT product_category FROM sales)
+),
 averages AS (
-    SELECT categories.product_category, trading.month, years,
-        coalesce(sum(amount), 0) / years AS avg_revenue
-    FROM (SELECT DISTINCT product_category FROM sales) AS categories
-    CROSS JOIN trading
+    SELECT grid.product_category, grid.month, years, coalesce(sum(amount), 0) / years AS avg_revenue
+    FROM grid
+    JOIN trading USING (month)
     LEFT JOIN sales
-        ON sales.month = trading.month
-        AND sales.product_category IS NOT DISTINCT FROM categories.product_category
-    GROUP BY categories.product_category, trading.month, years
+        ON sales.month = grid.month
+        AND sales.product_category IS NOT DISTINCT FROM grid.product_category
+    GROUP BY grid.product_category, grid.month, years
 ),
 levels AS (
     SELECT *, avg(avg_revenue) OVER (PARTITION BY product_category) AS level FROM averages
