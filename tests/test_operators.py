@@ -35,8 +35,8 @@ def test_ranks_equal_window_ranks(spark, values):
     rows = table(spark, values, group="string", x="double")
     ranked = enrich(
         rows,
-        ranking.ranks(rows, "x", "down"),
-        ranking.ranks(rows, "x", "up", descending=False, within=["group"]),
+        ranking.ranks(rows, "x", from_top="down"),
+        ranking.ranks(rows, "x", from_bottom="up", within=["group"]),
     )
     expected = rows.withColumns(
         {

@@ -21,18 +21,22 @@ _KEY_PREFIX_LENGTH = 3
 def ranks(
     rows: DataFrame,
     measure: str,
-    name: str,
     *,
-    descending: bool = True,
+    from_top: str | None = None,
+    from_bottom: str | None = None,
     within: Sequence[str] = (),
     kind: str = "int",
 ) -> Lookup:
     """SQL's ``rank()`` of a numeric measure, for ``enrich``: ties share a rank and leave gaps.
 
-    Pass ``kind="bigint"`` to rank more than two billion rows.
+    Name a column for either direction or for both, which costs no more. Pass ``kind="bigint"`` to
+    rank more than two billion rows.
     """
-    ranked = value_counts_in_order(rows, measure, within, descending).select(
-        *within, measure, (F.col("rows_before") + 1).cast(kind).alias(name)
+    smaller = F.col("rows_before")
+    greater = F.col("rows_overall") - smaller - F.col("rows")
+    ahead = {from_top: greater, from_bottom: smaller}
+    ranked = value_counts_in_order(rows, measure, within).select(
+        *within, measure, *[(n + 1).cast(kind).alias(name) for name, n in ahead.items() if name]
     )
     return Lookup(ranked, (*within, measure), match_nulls=True)
 

@@ -73,20 +73,12 @@ def running_totals(
     )
 
 
-def value_counts_in_order(
-    rows: DataFrame, value: str, within: Sequence[str] = (), descending: bool = False
-) -> DataFrame:
-    """One row per distinct value with ``rows``, ``rows_before`` and ``rows_overall``.
+def value_counts_in_order(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct value with ``rows``, ``rows_before`` it and ``rows_overall``.
 
-    Null is the smallest value. Counting first means that a value held by a third of the table
-    still takes up a single row.
+    The order is ascending, with null first. Counting first means that a value held by a third of
+    the table still takes up a single row.
     """
     counts = rows.groupBy(*within, value).agg(F.count("*").alias("rows"))
-    band = F.coalesce(magnitude_band(value), F.lit(-(2**62)))
-    return running_totals(
-        counts,
-        ["rows"],
-        band=-band if descending else band,
-        order=[F.desc(value) if descending else F.asc(value)],
-        within=within,
-    )
+    band = magnitude_band(value)
+    return running_totals(counts, ["rows"], band=band, order=[value], within=within)

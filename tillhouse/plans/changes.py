@@ -97,8 +97,8 @@ def rank_changes(fact: DataFrame, staging: DataFrame) -> DataFrame:
     # New products have a null quantity before, which ranks last and so moves no other product.
     ranked = enrich(
         products,
-        ranks(products, "quantity_before", "rank_before"),
-        ranks(products, "quantity_after", "rank_after"),
+        ranks(products, "quantity_before", from_top="rank_before"),
+        ranks(products, "quantity_after", from_top="rank_after"),
     )
     return (
         ranked.withColumn("rank_before", F.when(F.col("known"), F.col("rank_before")))

@@ -87,7 +87,7 @@ def product_sales(totals: DataFrame) -> DataFrame:
     """Products ranked by units sold, each with the revenue of its whole category."""
     return enrich(
         totals,
-        ranks(totals, "total_quantity", "product_sales_rank"),
+        ranks(totals, "total_quantity", from_top="product_sales_rank"),
         group_totals(totals, ["product_category"], category_revenue=total("total_revenue")),
     )
 
@@ -98,9 +98,10 @@ def product_quality(totals: DataFrame) -> DataFrame:
         totals.select(
             *PRODUCT_LABELS, "avg_rating", "reviews_count", "total_quantity", "total_revenue"
         ),
-        ranks(totals, "avg_rating", "highest_rating_rank"),
-        ranks(totals, "avg_rating", "lowest_rating_rank", descending=False),
-        ranks(totals, "reviews_count", "reviews_rank"),
+        ranks(
+            totals, "avg_rating", from_top="highest_rating_rank", from_bottom="lowest_rating_rank"
+        ),
+        ranks(totals, "reviews_count", from_top="reviews_rank"),
     )
     return ranked.withColumn(
         "rating_sales_correlation", overall(totals, correlation("avg_rating", "total_quantity"))
@@ -117,7 +118,7 @@ def customer_sales(totals: DataFrame) -> DataFrame:
     """Customers ranked by spend, each with the number of buyers in their country."""
     return enrich(
         totals,
-        ranks(totals, "total_purchases", "customer_revenue_rank"),
+        ranks(totals, "total_purchases", from_top="customer_revenue_rank"),
         group_totals(totals, ["customer_country"], customers_in_country=F.count("*")),
     )
 
@@ -146,7 +147,7 @@ def store_sales(totals: DataFrame) -> DataFrame:
     city = ["store_city", "store_country"]
     return enrich(
         totals,
-        ranks(totals, "total_revenue", "store_revenue_rank"),
+        ranks(totals, "total_revenue", from_top="store_revenue_rank"),
         group_totals(totals, city, city_country_revenue=total("total_revenue")),
     )
 
@@ -171,7 +172,7 @@ def supplier_sales(totals: DataFrame) -> DataFrame:
     """Suppliers ranked by revenue, each with the revenue of its country."""
     return enrich(
         totals.drop("orders_count"),
-        ranks(totals, "total_revenue", "supplier_revenue_rank"),
+        ranks(totals, "total_revenue", from_top="supplier_revenue_rank"),
         group_totals(totals, ["supplier_country"], supplier_country_revenue=total("total_revenue")),
     )
 
@@ -186,7 +187,8 @@ def seller_totals(star: Star) -> DataFrame:
 
 def seller_sales(totals: DataFrame) -> DataFrame:
     """Sellers ranked by revenue within their country."""
-    return enrich(totals, ranks(totals, "total_revenue", "country_rank", within=["seller_country"]))
+    ranked = ranks(totals, "total_revenue", from_top="country_rank", within=["seller_country"])
+    return enrich(totals, ranked)
 
 
 @dataclass(frozen=True)

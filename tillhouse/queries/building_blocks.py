@@ -100,16 +100,14 @@ def group_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale ranked by the amount paid, highest first and unpriced last."""
     sales = _sales(spark, data_dir)
-    return enrich(sales, ranking.ranks(sales, PAID, "rank_from_top", kind="bigint"))
+    return enrich(sales, ranking.ranks(sales, PAID, from_top="rank_from_top", kind="bigint"))
 
 
 def rank_asc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale ranked by quantity, lowest first after those without one. Most of them tie."""
     sales = _sales(spark, data_dir, "sale_quantity")
-    from_bottom = ranking.ranks(
-        sales, "sale_quantity", "rank_from_bottom", descending=False, kind="bigint"
-    )
-    return enrich(sales, from_bottom)
+    ranked = ranking.ranks(sales, "sale_quantity", from_bottom="rank_from_bottom", kind="bigint")
+    return enrich(sales, ranked)
 
 
 def partition_sum(spark: SparkSession, data_dir: str) -> DataFrame:
