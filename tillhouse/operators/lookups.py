@@ -94,7 +94,7 @@ def enrich(rows: DataFrame, *lookups: Lookup, hot_keys: HotKeys | None = None) -
     if all(is_hot is None for is_hot in conditions):
         return reduce(_join, lookups, rows)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _settings(rows).numShufflePartitions()
     # Neither input depends on row order, so a retried task salts its rows the same way.
     keys = [name for lookup in lookups for name in lookup.on]
     rows = rows.withColumn("_spread", F.pmod(F.xxhash64(F.spark_partition_id(), *keys), salts))
@@ -118,8 +118,13 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark estimates these rows to be under the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def _settings(rows: DataFrame):
+    """The session's SQL settings as Spark resolves them, with units and overrides applied."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, is_hot: Column, salts: int) -> DataFrame:
