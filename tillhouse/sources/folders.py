@@ -59,18 +59,29 @@ class SharedPath:
         if not system.rename(path, destination):
             raise OSError(f"could not move {self} to {target}")
 
-    def write_text(self, text: str = "") -> None:
+    def write_bytes(self, content: bytes) -> None:
         system, path = self.hadoop()
         stream = system.create(path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         system, path = self.hadoop()
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
+
+    def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode())
+
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def uri(self) -> str:
+        """The location with its scheme, as it is named from any process of the cluster."""
+        system, path = self.hadoop()
+        return system.makeQualified(path).toString()
