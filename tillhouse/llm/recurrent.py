@@ -25,6 +25,8 @@ def initial_weights(features: int, hidden: int, random: np.random.Generator) ->
     }
     weights = {name: random.normal(0, shape[-1] ** -0.5, shape) for name, shape in shapes.items()}
     weights |= {"gate_bias": np.zeros((2, 3 * hidden, 1)), "bias": np.zeros(1)}
+    # Update gates start open, so that a word shows in the state at once and not steps later.
+    weights["gate_bias"][:, hidden : 2 * hidden] = 2
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 

@@ -47,6 +47,8 @@ _SLOT_BITS, _EMBEDDED_SLOTS, _EMBEDDING = 22, 1 << 14, 4
 _SMOOTHING = (2.0, 16.0)
 _EVIDENCE_STEPS = 16
 _EVIDENCE = 3 * len(_SMOOTHING)
+# Which of a word's features come from its characters.
+_OF_CHARACTERS = np.float32([0, 1, 1] * len(_SMOOTHING) + [0] * _EMBEDDING + [1] * _EMBEDDING)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1024
 
@@ -282,16 +284,27 @@ def fit(
             inputs = np.hstack(
                 [some.features(embeddings).reshape(WINDOW_WORDS, batch, -1) for some in words]
             )
-            run = Pass(network, inputs.mT, np.hstack([mask for _, mask in drawn]), learn=True)
+            # Half of the windows are read by their characters alone, as if every word were new.
+            visible = np.where(random.random((2 * batch, 1)) < 0.5, _OF_CHARACTERS, np.float32(1))
+            mask = _cropped(np.hstack([mask for _, mask in drawn]), inputs, random)
+            run = Pass(network, (inputs * visible).mT, mask, learn=True)
             of_logits = importance * (sigmoid(run.logits) - labels)
             gradients, of_inputs = run.gradients(of_logits.astype(np.float32))
             optimizer.step(gradients, rate)
             # Plain small steps: an embedding moves only where many documents pull the same way.
-            for some, of_kind in zip(words, np.split(of_inputs.mT, 2, axis=1)):
+            for some, of_kind in zip(words, np.split(of_inputs.mT * visible, 2, axis=1)):
                 some.descend(embeddings, of_kind.reshape(WINDOW_WORDS * batch, -1), rate)
     return ToxicityModel(base_rate, network, embeddings, _evidence_table(holders, share))
 
 
+def _cropped(mask: np.ndarray, inputs: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Let some windows begin or end with their most suspect word, as a text may."""
+    suspect = np.where(mask, inputs[..., :_EVIDENCE].sum(-1), -np.inf).argmax(0)
+    begins, ends = random.random((2, len(suspect))) < 0.2
+    steps = np.arange(len(mask))[:, None]
+    return mask & ~(begins & (steps < suspect)) & ~(ends & (steps > suspect))
+
+
 def _holders(texts: _Texts) -> np.ndarray:
     """For each slot, how many of the texts have a word or n-gram in it."""
     counts = np.zeros(1 << _SLOT_BITS, np.int32)
