@@ -82,7 +82,7 @@ def batch_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, field.type) for c, field in zip(columns, schema)], schema)
 
 
-def list_column(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def list_column(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as one list per row."""
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), values)
 
@@ -100,8 +100,8 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def split_words(texts: pa.Array, translation: bytes) -> Words:
-    """Map ASCII bytes through a ``bytes.maketrans`` table, then split at ASCII white space."""
+def split_words(texts: pa.Array, translation: bytes | None) -> Words:
+    """Map ASCII bytes through a ``bytes.maketrans`` table, if any, then split at ASCII white space."""
     mapped = [text.translate(translation) for text in texts.cast(pa.large_binary()).to_pylist()]
     split = pc.ascii_split_whitespace(pa.array(mapped, pa.large_binary()).view(pa.large_string()))
     is_word = pc.greater(pc.binary_length(split.values), 0)

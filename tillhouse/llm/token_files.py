@@ -25,10 +25,11 @@ from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import lru_cache, partial
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -44,9 +45,10 @@ from tillhouse.llm.tasks import (
     long_id,
     map_batches,
     rows_of,
+    split_words,
     whole_text,
 )
-from tillhouse.llm.vocabularies import encode_all, family, load_tokenizer
+from tillhouse.llm.vocabularies import encode_all, encode_words, family, load_tokenizer
 from tillhouse.operators.lookups import Lookup, enrich
 from tillhouse.sources.folders import SharedPath
 
@@ -57,7 +59,7 @@ _INDEX_BATCH = pa.schema(
 )
 _FILES = "file string, first_doc_id long, last_doc_id long, file_start long"
 _SAMPLE_CHARACTERS = 2048
-_MOST_REMEMBERED_WORDS = 800_000
+_MOST_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_WORD = 32
 _READ_TOKENS = 1 << 21
 
@@ -110,7 +112,9 @@ def write_token_files(
         level=level,
         id_bytes=id_bytes,
     )
-    in_order = texts.orderBy("doc_id", "text")
+    # The bounds of the ranges are sampled into this process, so they must not hold whole texts.
+    ranges = texts.repartitionByRange("doc_id", F.left("text", F.lit(16)))
+    in_order = ranges.sortWithinPartitions("doc_id", "text")
     with freeing_shuffles(spark):
         map_batches(in_order, write, _INDEX).write.parquet(str(target / "index"))
     index = spark.read.schema(_INDEX).parquet(str(target / "index"))
@@ -155,26 +159,20 @@ def read_token_files(
     )
 
 
-class _WordIds(dict):
-    """The serialized ids of the words that a worker has met, for tokenizers that drop spaces."""
-
-    def learn(self, words: Sequence[bytes], tokenizer: str, id_bytes: int) -> None:
-        ids = encode_all(load_tokenizer(tokenizer), [word.decode() for word in words])
-        self.update(zip(words, (_pack(of_word, id_bytes) for of_word in ids)))
-
-    def trim(self, newest: Sequence[bytes]) -> None:
-        """Bound the memory. Frequent words tend to come early, so the latest are the first to go."""
-        for word in newest:
-            if len(word) > _LONGEST_REMEMBERED_WORD:
-                del self[word]
-        if len(self) > _MOST_REMEMBERED_WORDS:
-            for word in list(islice(reversed(self), len(self) - _MOST_REMEMBERED_WORDS * 7 // 8)):
-                del self[word]
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer: str, id_bytes: int) -> dict[bytes, bytes]:
+    """The serialized ids of the words that this worker has met."""
+    return {}
 
 
-@lru_cache(maxsize=1)
-def _word_ids(tokenizer: str, id_bytes: int) -> _WordIds:
-    return _WordIds()
+def _forget(known: dict[bytes, bytes], newest: Sequence[bytes]) -> None:
+    """Bound the memory. Frequent words tend to come early, so the latest are the first to go."""
+    for word in newest:
+        if len(word) > _LONGEST_REMEMBERED_WORD:
+            del known[word]
+    if len(known) > _MOST_REMEMBERED_WORDS:
+        for _ in range(len(known) - _MOST_REMEMBERED_WORDS * 7 // 8):
+            known.popitem()
 
 
 def _pack(ids: list[int], id_bytes: int) -> bytes:
@@ -188,12 +186,17 @@ def _serialized(texts: pa.Array, tokenizer: str, id_bytes: int, end_id: int) ->
         encoded = encode_all(load_tokenizer(tokenizer), texts.to_pylist())
         return [_pack(ids, id_bytes) + end for ids in encoded]
     known = _word_ids(tokenizer, id_bytes)
-    split = [text.split() for text in texts.cast(pa.large_binary()).to_pylist()]
-    new = list(set(chain.from_iterable(split)).difference(known))
-    known.learn(new, tokenizer, id_bytes)
-    serialized = [b"".join(map(known.__getitem__, words)) + end for words in split]
-    known.trim(new)
-    return serialized
+    split = split_words(texts, None)
+    words = split.vocabulary.cast(pa.large_binary()).to_pylist()
+    of_words = list(map(known.get, words))
+    unknown = [place for place, ids in enumerate(of_words) if ids is None]
+    new = [words[place] for place in unknown]
+    for place, ids in zip(unknown, encode_words(load_tokenizer(tokenizer), new)):
+        of_words[place] = known[words[place]] = _pack(ids, id_bytes)
+    _forget(known, new)
+    in_order = pa.array(of_words, pa.binary()).take(split.codes)
+    joined = pc.binary_join(list_column(in_order, split.counts), b"")
+    return [ids + end for ids in joined.to_pylist()]
 
 
 def _train_dictionary(texts: DataFrame, encode, size: int, sample_docs: int) -> bytes:
@@ -226,7 +229,7 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 def _write_file(
     batches: Batches, folder: str, encode, dictionary: bytes, level: int, id_bytes: int
 ) -> Batches:
-    slices = in_slices(batches, 1 << 20)
+    slices = in_slices(batches)
     if (first := next(slices, None)) is None:
         return
     compressor = zstandard.ZstdCompressor(

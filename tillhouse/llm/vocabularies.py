@@ -10,9 +10,11 @@ import json
 import os
 import re
 import unicodedata
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 from sentencepiece import SentencePieceProcessor
@@ -60,6 +62,21 @@ def encode_all(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:
     return ids
 
 
+def encode_words(tokenizer: Tokenizer, words: Sequence[bytes]) -> Iterator[list[int]]:
+    """The ids of each word, for a tokenizer that drops white space.
+
+    Most of the cost of a short text is that of the call, so many words go in as one text, and the
+    offsets of the tokens tell them apart again.
+    """
+    for start in range(0, len(words), 256):
+        some = [word.decode() for word in words[start : start + 256]]
+        encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
+        ids, token_starts = encoding.ids, [begin for begin, _ in encoding.offsets]
+        word_starts = accumulate((len(word) + 1 for word in some), initial=0)
+        cuts = [bisect_left(token_starts, begin) for begin in word_starts]
+        yield from (ids[first:last] for first, last in pairwise(cuts))
+
+
 def _stages(description: dict | None, key: str) -> list[dict]:
     return description.get(key, [description]) if description else []
 
