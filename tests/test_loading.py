@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
-from support import csv_text, frame, tuples_of
+from support import csv_text, frame, frame, tuples_of
 
 from tillhouse.jobs import load
 from tillhouse.model import FEED_COLUMNS, STAGING_TABLE
+from tillhouse.sources.replay import land_archive, with_archived_names
 from tillhouse.sources.exports import read_csv
 
 
@@ -30,6 +32,7 @@ def land(tmp_path):
 
 def test_text_survives_any_quoting_and_line_ending(land, store):
     texts = ['a "b", c', "two\nlines", "two\r\nlines", "back\\slash\\", " padded ", "#é😀"]
+    texts += ["ends in\r", "\r", "\r\r\n"]
     records = [{"product_description": text, "supplier_country": text} for text in texts]
     pattern = land(
         unix=csv_text(records),
@@ -41,6 +44,17 @@ def test_text_survives_any_quoting_and_line_ending(land, store):
     assert stored == sorted([(text, text) for text in texts] * 3)
 
 
+def test_a_quoted_carriage_return_before_empty_fields_stays(land, store):
+    rows = '"x\r",,7{0}"y\r",,{0}"z\r"{0}w{0}'
+    pattern = land(
+        unix=csv_text([]) + rows.format("\n"),
+        windows="\r\n" + csv_text([], lineterminator="\r\n") + rows.format("\r\n"),
+    )
+    load.load_feed(pattern, store)
+    stored = tuples_of(store.read(STAGING_TABLE), "id")
+    assert stored == sorted([("x\r",), ("y\r",), ("z\r",), ("w",)] * 2)
+
+
 def test_short_records_are_padded_and_long_ones_cut(land, store):
     load.load_feed(
         land(ragged=csv_text([]) + "1,1/2/2021\r\n\n" + "2" + ",x" * 70 + '\n"",'), store
@@ -65,6 +79,13 @@ def test_files_with_other_headers_are_set_aside_and_named(land, store, caplog):
     assert "reordered export.csv" in caplog.text
 
 
+def test_archived_files_are_set_aside_under_their_true_names(spark, store):
+    name = "выгрузка/" + "x" * 300 + ".csv"
+    archive = frame(spark, "feed_files", [{"file_id": 7, "file_name": name, "content": "a,b\n"}])
+    load.load_feed(land_archive(archive), store, named=partial(with_archived_names, archive))
+    assert tuples_of(store.read(load.SET_ASIDE_TABLE)) == [(7, name)]
+
+
 def test_a_load_replaces_the_table_but_a_mistyped_pattern_does_not(land, store):
     load.load_feed(land(day=csv_text([{"id": "1"}] * 100)), store)
     pattern = land(day=csv_text([{"id": "2"}] * 7))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tillhouse.model import STAGING_TABLE
 from tillhouse.operators.shaping import normalize_headers
 from tillhouse.plans.feed_checks import converts_cleanly, with_reasons
 from tillhouse.plans.star import typed_sales
-from tillhouse.sources.exports import checked_exports, exports_by_header, read_csv, read_lines
+from tillhouse.sources.exports import accepted_exports, exports_by_header, read_csv
 from tillhouse.sources.stores import TableStore, publish
 
 log = logging.getLogger(__name__)
@@ -26,27 +27,37 @@ _FILES_LOGGED = 50
 
 def log_files(files: DataFrame, finding: str, table: str) -> None:
     """Name the first few files in the log; the table has them all."""
-    for row in files.orderBy("file").take(_FILES_LOGGED):
+    for row in files.orderBy(files.columns[0]).take(_FILES_LOGGED):
         log.warning("%s (see %s): %s", finding, table, ", ".join(map(str, row)))
 
 
-def load_feed(pattern: str, store: TableStore, *, required: bool = True) -> dict[str, int]:
+def load_feed(
+    pattern: str,
+    store: TableStore,
+    *,
+    required: bool = True,
+    named: Callable[[DataFrame], DataFrame] = lambda files: files,
+) -> dict[str, int]:
     """Replace the staging table with the typed records of the CSV files that match a pattern.
 
     A file whose header is not the feed's is set aside and named in ``files_set_aside``; one with
     no text at all is passed over. If files are ``required``, a pattern that matches nothing is an
-    error, so that a mistyped path cannot empty the table. Returns the stored row counts.
+    error, so that a mistyped path cannot empty the table. ``named`` can give files a better name
+    than their path. Returns the stored row counts.
     """
-    with checked_exports(read_lines(store.spark, pattern, required=required)) as exports:
-        set_aside = exports.files.where(~F.col("accepted")).select("file")
-        log_files(set_aside, "set aside for its header", SET_ASIDE_TABLE)
-        return publish(
-            store, {STAGING_TABLE: typed_sales(exports.records), SET_ASIDE_TABLE: set_aside}
-        )
+    exports = accepted_exports(store.spark, pattern, required=required)
+    set_aside = named(exports.files.where(~F.col("accepted")).select("file"))
+    log_files(set_aside, "set aside for its header", SET_ASIDE_TABLE)
+    return publish(store, {STAGING_TABLE: typed_sales(exports.records), SET_ASIDE_TABLE: set_aside})
 
 
 def load_by_header(
-    pattern: str, store: TableStore, *, typed: bool = True, required: bool = True
+    pattern: str,
+    store: TableStore,
+    *,
+    typed: bool = True,
+    required: bool = True,
+    named: Callable[[DataFrame], DataFrame] = lambda files: files,
 ) -> dict[str, int]:
     """Load files of any layout by their own headers, which recovers those that were set aside.
 
@@ -54,13 +65,14 @@ def load_by_header(
     with their file. ``file_layouts`` gets each file's unknown and missing columns.
     """
     exports = exports_by_header(store.spark, pattern, required=required)
-    unusual = exports.files.where(F.size("unknown_columns") + F.size("missing_columns") > 0)
+    files = named(exports.files)
+    unusual = files.where(F.size("unknown_columns") + F.size("missing_columns") > 0)
     log_files(unusual, "unknown and missing columns", LAYOUTS_TABLE)
     if typed:
         records = {STAGING_TABLE: typed_sales(exports.records.drop("file"))}
     else:
         records = {RECORDS_TABLE: exports.records}
-    return publish(store, {**records, LAYOUTS_TABLE: exports.files})
+    return publish(store, {**records, LAYOUTS_TABLE: files})
 
 
 def load_uniform_feed(pattern: str, store: TableStore, **csv_options: bool) -> dict[str, int]:

@@ -15,9 +15,8 @@ from tillhouse.plans import star
 from tillhouse.plans.marts import PAID
 from tillhouse.plans.questions import daily_totals
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.exports import checked_exports, read_lines
+from tillhouse.sources.exports import accepted_exports
 from tillhouse.sources.replay import land_archive
-from tillhouse.sources.scratch import materialize
 
 
 def _sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -32,8 +31,7 @@ def _converted(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the exports that have the feed's header, as untouched text."""
     pattern = land_archive(Dataset(spark, data_dir).feed_files)
-    with checked_exports(read_lines(spark, pattern, required=False)) as exports:
-        return materialize(exports.records)
+    return accepted_exports(spark, pattern, required=False).records
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +50,13 @@ def attach_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One whole sale per customer, the same on every run: the first by date, store and number."""
-    sales = Dataset(spark, data_dir).star.sales.where(F.col("date_key").isNotNull())
+    """One whole sale per customer, the same on every run: the first by date, store and number.
+
+    An undated sale stands for a customer only if they have no other.
+    """
+    sales = Dataset(spark, data_dir).star.sales
     shown = sales.select("customer_key", "date_key", "store_key", "source_sale_id", PAID)
-    return smallest_per_key(shown, "customer_key")
+    return smallest_per_key(shown, "customer_key", prefer=[F.col("date_key").isNull()])
 
 
 def fact_dim_join(spark: SparkSession, data_dir: str) -> DataFrame:

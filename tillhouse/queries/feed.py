@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import load
 from tillhouse.model import FEED_COLUMNS, STAGING_TABLE
 from tillhouse.plans import feed_checks
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.replay import archived_file_id, land_archive
+from tillhouse.sources.replay import archived_file_id, land_archive, with_archived_names
 from tillhouse.sources.stores import ParquetStore
 
 
 def load_feed_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the folder of CSV exports into the typed staging table."""
-    store = ParquetStore.scratch(spark)
-    load.load_feed(land_archive(Dataset(spark, data_dir).feed_files), store, required=False)
+    store, archive = ParquetStore.scratch(spark), Dataset(spark, data_dir).feed_files
+    named = partial(with_archived_names, archive)
+    load.load_feed(land_archive(archive), store, required=False, named=named)
     return store.read(STAGING_TABLE)
 
 
 def feed_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load exports with reordered, added or dropped columns, as text, by each file's own header."""
-    store = ParquetStore.scratch(spark)
-    pattern = land_archive(Dataset(spark, data_dir).feed_files)
-    load.load_by_header(pattern, store, typed=False, required=False)
+    store, archive = ParquetStore.scratch(spark), Dataset(spark, data_dir).feed_files
+    named = partial(with_archived_names, archive)
+    load.load_by_header(land_archive(archive), store, typed=False, required=False, named=named)
     records = store.read(load.RECORDS_TABLE)
     return records.select(archived_file_id("file").alias("file_id"), *FEED_COLUMNS)
 

@@ -52,36 +52,51 @@ def scan_lines(
 ) -> DataFrame:
     """Every CSV row of the matching files, headers included, for a batch or a stream.
 
-    The columns are ``file``, ``fields`` by position, and ``ragged``: whether the row had more or
-    fewer fields than that. Empty lines are skipped.
+    The columns are ``file``, ``fields`` by position, and ``text``, the row as it was written, which
+    may be null if the row has more fields than that. Empty lines are skipped.
     """
+    # Spark keeps the text only of rows that do not fit the schema, so this has a column too many.
+    slots = (*fields, "_beyond")
     rows = reader.options(
         **_DIALECT, multiLine=True, lineSep="\n", columnNameOfCorruptRecord="_text"
-    ).csv(pattern, schema=", ".join(f"{name} string" for name in (*fields, "_text")))
+    ).csv(pattern, schema=", ".join(f"{name} string" for name in (*slots, "_text")))
     # A detected line ending would hold for the whole file and be rewritten inside quotes. With a
-    # fixed one, CRLF leaves a CR on the last field of a row, which is dropped here.
+    # fixed one, CRLF leaves a CR on an unquoted last field. That one CR is dropped, and no other.
+    last_place = " ".join(f"when {slots[n]} is not null then {n}" for n in range(len(slots))[::-1])
+    rows = rows.selectExpr(
+        "_metadata.file_path as file",
+        "*",
+        f"coalesce({', '.join(reversed(slots))}) as _last",
+        f"case {last_place} end as _last_place",
+    ).withColumn("_bare", F.expr("left(_last, length(_last) - 1)"))
+    ends_in_cr = (
+        "endswith(_last, '\r') and not endswith(_text, '\r\"')"
+        " and (endswith(_text, _bare) or endswith(_text, _last))"
+    )
+    rows = rows.withColumn("_cr_place", F.expr(f"if({ends_in_cr}, _last_place, -1)"))
     cleaned = [
-        f"case when {following} is not null then {name}"
-        f" when {name} != '\r' then trim(trailing '\r' from {name}) end as {name}"
-        for name, following in zip(fields, (*fields[1:], "null"))
+        f"if(_cr_place = {place}, nullif(_bare, ''), {name}) as {name}"
+        for place, name in enumerate(fields)
     ]
-    is_empty_line = (F.col(fields[0]) == "\r") & F.col(fields[1]).isNull()
-    return rows.where(~is_empty_line.eqNullSafe(True)).selectExpr(
-        "_metadata.file_path as file", "_text is not null as ragged", *cleaned
-    )
+    is_empty_line = (F.col(fields[0]) == "\r") & ~F.col("_text").rlike('[",]')
+    return rows.where(~is_empty_line.eqNullSafe(True)).selectExpr("file", "_text as text", *cleaned)
 
 
 def read_lines(
-    spark: SparkSession, pattern: str, fields: Sequence[str] = FEED_COLUMNS, *, required: bool
+    spark: SparkSession,
+    pattern: str,
+    fields: Sequence[str] = FEED_COLUMNS,
+    *,
+    required: bool,
+    skip_first: bool = False,
 ) -> DataFrame:
     """``scan_lines`` for a batch. Unless files are ``required``, no match gives no rows."""
     try:
-        return scan_lines(spark.read, pattern, fields)
+        return scan_lines(spark.read.option("header", skip_first), pattern, fields)
     except AnalysisException as error:
         if required or error.getCondition() != "PATH_NOT_FOUND":
             raise
-    blank = ["'' as file", "false as ragged", *[f"'' as {name}" for name in fields]]
-    return spark.range(0).selectExpr(*blank)
+    return spark.range(0).selectExpr(*[f"'' as {name}" for name in ("file", "text", *fields)])
 
 
 def _header_name(field: Column) -> Column:
@@ -93,22 +108,53 @@ def header_names(fields: Column) -> Column:
     return F.transform(fields, _header_name)
 
 
+def _is_feed_header(text: Column) -> Column:
+    """Whether a line names the feed's columns in order, in any case, quoted or padded."""
+    names = [rf'(?:[ \t]*{name}[ \t]*|"[ \t]*{name}[ \t]*"[ \t]*)' for name in FEED_COLUMNS]
+    return text.rlike(rf"(?i)\A[\r\n\uFEFF]*{','.join(names)}\r?\z").eqNullSafe(True)
+
+
+def accepted_exports(spark: SparkSession, pattern: str, *, required: bool = True) -> Exports:
+    """The records of the matching files whose header is exactly the feed's.
+
+    ``files`` has the columns ``file`` and ``accepted``. The check reads just the first split of
+    each file, as plain lines, so the records are parsed only once and never copied.
+    """
+    rows = read_lines(spark, pattern, required=required, skip_first=True)
+    try:
+        lines = spark.read.text(pattern, lineSep="\n").where("_metadata.file_block_start = 0")
+        lines = lines.selectExpr("_metadata.file_path as file", "value as text")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        lines = rows.select("file", "text")
+    line, text = F.col("line"), F.col("text")
+    header_line = F.when(text != "\r", line)
+    files = materialize(
+        lines.where(text != "")
+        .withColumn("line", F.monotonically_increasing_id())
+        .groupBy("file")
+        .agg(F.min_by(text, header_line).alias("text"), F.min_by(text, line).alias("skipped"))
+        .where(text.isNotNull())
+        .select("file", _is_feed_header(text).alias("accepted"), F.col("skipped") != text)
+        .toDF("file", "accepted", "starts_blank")
+    )
+    # Where the line that was skipped is a blank one with CRLF, the header is still among the rows.
+    records = rows.join(files.where("accepted"), "file").where(
+        ~(F.col("starts_blank") & _is_feed_header(text))
+    )
+    return Exports(records.select(*FEED_COLUMNS), files.select(_readable_path(), "accepted"))
+
+
 @contextmanager
 def checked_exports(lines: DataFrame) -> Iterator[Exports]:
-    """The records of the files whose header is exactly the feed's, valid inside the block.
+    """``accepted_exports`` for the lines of a micro-batch, valid inside the block.
 
-    ``files`` has the columns ``file`` and ``accepted``. The files are parsed once, into a scratch
-    table, and the check reads only three narrow columns of it.
+    They can be read only once, so they go to a scratch table, of which the check reads little.
     """
-    # The first test is only there to dismiss ordinary records cheaply.
-    is_feed_header = (
-        (_header_name(F.col(FEED_COLUMNS[0])) == FEED_COLUMNS[0])
-        & ~F.col("ragged")
-        & (header_names(F.array(*FEED_COLUMNS)) == F.lit(list(FEED_COLUMNS)))
-    )
     marked = lines.withColumns(
-        {"line": F.monotonically_increasing_id(), "accepted": is_feed_header.eqNullSafe(True)}
-    )
+        {"line": F.monotonically_increasing_id(), "accepted": _is_feed_header(F.col("text"))}
+    ).drop("text")
     with temporarily(marked) as stored:
         first_lines = stored.groupBy("file").agg(
             F.min("line").alias("header_line"), F.min_by("accepted", "line").alias("accepted")
@@ -127,7 +173,7 @@ def _lines_and_headers(
     The reader needs a number of columns, so if a header fills the last one it reads again, wider.
     """
     slots = [f"field_{index}" for index in range(width)]
-    lines = numbered(read_lines(spark, pattern, slots, required=required).drop("ragged"), "line")
+    lines = numbered(read_lines(spark, pattern, slots, required=required).drop("text"), "line")
     lines = lines.select("file", "line", F.array(*slots).alias("fields"))
     first_lines = materialize(lines.groupBy("file").agg(F.min("line").alias("line")))
     headers = materialize(

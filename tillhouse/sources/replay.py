@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import scratch_folder
 
-_KEPT_OF_NAME = 150
-
 
 def land_archive(feed_files: DataFrame) -> str:
     """Unpack archived exports into a new shared folder, and return the pattern of its CSV files.
 
     Executors do the writing. Spark cannot name a file, so each export becomes a folder called
-    ``export=<file_id>-<file_name>``, which a path pattern matches just as it would a file.
+    ``export=<file_id>``, with ``.csv`` if its name ends so, which a path pattern matches just as
+    it would a file. ``with_archived_names`` gives the names back.
     """
     spark = feed_files.sparkSession
     folder = scratch_folder(spark)
-    name = F.regexp_replace(F.right("file_name", F.lit(_KEPT_OF_NAME)), r"[^\w .()-]", "_")
-    exports = feed_files.select(F.concat_ws("-", "file_id", name).alias("export"), "content")
+    kind = F.when(F.col("file_name").endswith(".csv"), "csv")
+    exports = feed_files.select(F.concat_ws(".", "file_id", kind).alias("export"), "content")
     spread = exports.repartition(spark.sparkContext.defaultParallelism, "export")
     spread.write.mode("append").partitionBy("export").text(str(folder))
     return f"{folder}/*.csv"
@@ -29,7 +28,13 @@ def land_archive(feed_files: DataFrame) -> str:
 
 def archived_file_id(path: str) -> Column:
     """The ``file_id`` in the path of an export that ``land_archive`` unpacked."""
-    return F.regexp_extract(path, r"/export=(-?\d+)-[^/]*/[^/]*$", 1).cast("bigint")
+    return F.regexp_extract(path, r"/export=(-?\d+)[^/]*/[^/]*$", 1).try_cast("bigint")
+
+
+def with_archived_names(feed_files: DataFrame, files: DataFrame) -> DataFrame:
+    """Replace ``file``, the passing path of an unpacked export, by its id and name in the archive."""
+    numbered = files.select(archived_file_id("file").alias("file_id"), *files.drop("file").columns)
+    return feed_files.select("file_id", "file_name").join(numbered, "file_id")
 
 
 def as_stream(table: DataFrame, path: str, batches: int = 3) -> DataFrame:
