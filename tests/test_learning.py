@@ -19,6 +19,7 @@ from support import (
     with_sales,
 )
 
+from tillhouse.learning import Evaluated
 from tillhouse.learning.categories import HELD_OUT_KEYS, predict_categories
 from tillhouse.learning.demand import demand_regression
 from tillhouse.learning.forecasts import forecast_store_revenue
@@ -115,6 +116,22 @@ def test_repeat_purchases_from_too_short_a_history(spark):
     assert (returned, came_back) == (False, True)
 
 
+@pytest.mark.parametrize("days_between_visits", [500, 60])
+def test_repeat_purchases_are_calibrated_on_a_short_history(spark, days_between_visits):
+    dice = np.random.default_rng(days_between_visits)
+    visits = dice.poisson(dice.gamma(1.5, 300 / days_between_visits / 1.5, 5000))
+    purchases = [
+        (str(who), "p", int(day), 1.0) for who, n in enumerate(visits) for day in dice.choice(300, n)
+    ]
+    metrics = predict_repeat_purchases(small_star(spark, purchases)).metrics
+    assert metrics["mean_probability"] == pytest.approx(metrics["share_returned"], abs=0.1)
+
+
+def test_test_figures_are_stored(spark, store):
+    Evaluated(spark.range(1), {"accuracy": 0.5, "untested": None}).reported("model", store)
+    assert tuples_of(store.read("model_metrics")) == [(0.5, None)]
+
+
 def test_forecast_beats_last_year(star, sales):
     result = forecast_store_revenue(star)
     found = result.rows.toPandas().set_index(["store_key", "month_start"])
@@ -237,6 +254,18 @@ def test_categories_with_one_or_no_training_label(spark):
     assert tuples_of(trained) == [("0", "toy", "food"), ("a", None, "food")]
 
 
+def test_one_rare_word_among_very_many_decides(spark):
+    def product(key: str, category: str | None, description: str) -> dict:
+        return {"product_key": key, "product_category": category, "product_description": description}
+
+    common = " ".join(f"w{n}" for n in range(70_000))
+    products = [product(f"{key}{n}", key, common) for key in ("cage", "food") for n in range(2)]
+    products += [product("a", "cage", "bars"), product("b", "food", "kibble")]
+    products += [product("x", None, "w1 kibble"), product("y", None, "w1 bars")]
+    predicted = predict_categories(frame(spark, "wh_products", products)).rows
+    assert tuples_of(predicted) == [("x", None, "food"), ("y", None, "cage")]
+
+
 def test_demand_regression_equals_least_squares(spark):
     dice = np.random.default_rng(0)
     ratings, reviews = dice.uniform(1, 5, 30), dice.integers(0, 900, 30)
@@ -272,11 +301,28 @@ def test_demand_regression_equals_least_squares(spark):
 
 
 def test_communities_follow_the_baskets(spark):
-    baskets = [*["abc"] * 3, *["xyz"] * 3, "cx", "cx", "q", "aq"]
+    baskets = [*["abc"] * 3, *["xyz"] * 3, "cx", "cx", "q", "aq", "r"]
     purchases = [
         (str(n), product, 0, 1.0) for n, basket in enumerate(baskets) for product in basket
     ]
     assert tuples_of(product_communities(small_star(spark, purchases).sales)) == [
-        *[("a", "a", 3, 1.0), ("b", "a", 3, 1.0), ("c", "a", 3, 0.75), ("q", "q", 1, None)],
-        *[("x", "x", 3, 0.75), ("y", "x", 3, 1.0), ("z", "x", 3, 1.0)],
+        *[("a", "a", 4, 1.0), ("b", "a", 4, 1.0), ("c", "a", 4, 0.75), ("q", "a", 4, 1.0)],
+        *[("r", "r", 1, None), ("x", "x", 3, 0.75), ("y", "x", 3, 1.0), ("z", "x", 3, 1.0)],
     ]
+
+
+def test_the_products_of_an_oversized_basket_stay_together(spark):
+    purchases = [(who, f"{who}{n:03}", 0, 1.0) for who in "ab" for n in range(100)]
+    found = product_communities(small_star(spark, purchases).sales).drop("product_key")
+    assert tuples_of(found.distinct()) == [("a000", 100, 1.0), ("b000", 100, 1.0)]
+
+
+def test_communities_of_typical_sales_have_a_high_modularity(spark):
+    sales = Dataset(spark, dataset_folder("sf0.01")).star.sales
+    group = product_communities(sales).toPandas().set_index("product_key").community_key
+    items = sales.dropna(subset="date_key").toPandas()
+    items = items[["customer_key", "store_key", "date_key", "product_key"]].drop_duplicates()
+    links = items.merge(items, on=["customer_key", "store_key", "date_key"])
+    links = links[links.product_key_x != links.product_key_y]
+    ours, theirs = links.product_key_x.map(group), links.product_key_y.map(group)
+    assert (ours == theirs).mean() - (ours.value_counts(normalize=True) ** 2).sum() > 0.3

@@ -6,8 +6,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.sources.stores import ParquetStore, TableStore
 
 log = logging.getLogger(__name__)
+# Test figures are a result, not a trace, so they pass whatever level the application logs at.
+log.setLevel(logging.INFO)
 
 
 @dataclass(frozen=True)
@@ -17,7 +22,14 @@ class Evaluated:
     rows: DataFrame
     metrics: dict[str, float | None]
 
-    def reported(self, subject: str) -> DataFrame:
-        """Log the figures and return the rows."""
-        log.info("%s: %s", subject, self.metrics)
+    def reported(self, subject: str, store: TableStore | None = None) -> DataFrame:
+        """Log the figures, store them as ``<subject>_metrics``, and return the rows.
+
+        Without a ``store``, the table goes to a scratch folder that the log names.
+        """
+        spark = self.rows.sparkSession
+        store = store or ParquetStore.scratch(spark)
+        figures = [F.lit(value).cast("double").alias(name) for name, value in self.metrics.items()]
+        store.write(f"{subject}_metrics", spark.range(1, numPartitions=1).select(*figures))
+        log.info("%s: %s, stored in %s", subject, self.metrics, getattr(store, "root", "the store"))
         return self.rows

@@ -1,34 +1,37 @@
-"""Product categories, learned from names and descriptions by naive Bayes."""
+"""Product categories, learned from names and descriptions by naive Bayes.
+
+The model is a table of word counts per category, and products are scored by joining it. So every
+word and every category counts, however many there are.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded, words
 from tillhouse.learning import Evaluated
+from tillhouse.operators.lookups import Lookup, enrich, overall
 from tillhouse.sources.scratch import materialize
 
 # Keys are hashes, so their first character picks a fixed, random three sixteenths of the products.
 HELD_OUT_KEYS = ("0", "1", "2")
-# The model has a weight per word and category and is sent to every executor, so it learns from
-# the commonest words only. That keeps it under 64 MB however many products there are.
-_MOST_WORDS = 2**16
-_MOST_WEIGHTS = 2**23
+# Every product has this word, so that every category is a candidate for it.
+_COMMON_WORD = "name:"
+# A word's categories are spread over rows of about this many, so that none grows too long.
+_LABELS_PER_ROW = 256
+# Log likelihoods are added as whole multiples of this, which makes sums independent of row order.
+_STEP = 1e-9
 
 
 def predict_categories(products: DataFrame) -> Evaluated:
     """Predict the category of the products that have none, and of a held-out share of the rest.
 
     Categories are compared without case and padding. A word counts once per product, and apart
-    for name and description, since a word in the name says far more.
+    for name and description, since a word in the name says far more. Ties go to the first category.
     """
     name_words = F.transform(words("product_name"), lambda word: F.concat(F.lit("name:"), word))
-    # The constant word keeps the vocabulary from being empty.
-    all_words = F.array_union(F.array_append(name_words, "name:"), words("product_description"))
+    all_words = F.array_union(F.array_append(name_words, _COMMON_WORD), words("product_description"))
     examples = materialize(
         products.select(
             "product_key",
@@ -38,23 +41,49 @@ def predict_categories(products: DataFrame) -> Evaluated:
     )
     is_unseen = F.col("label").isNull() | F.substring("product_key", 1, 1).isin(*HELD_OUT_KEYS)
     training, unseen = examples.where(~is_unseen), examples.where(is_unseen)
-
-    if training.isEmpty():
-        predicted = unseen.withColumn("predicted_category", F.lit(None).cast("string"))
-        commonest = None
-    else:
-        indexer = StringIndexer(inputCol="label", outputCol="class").fit(training)
-        vocabulary = max(1, min(_MOST_WORDS, _MOST_WEIGHTS // len(indexer.labels)))
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary)
-        steps = Pipeline(stages=[counter, NaiveBayes(labelCol="class")])
-        classifier = steps.fit(indexer.transform(training))
-        category = F.lit(indexer.labels)[F.col("prediction").cast("int")]
-        predicted = classifier.transform(unseen).withColumn("predicted_category", category)
-        commonest = indexer.labels[0]
-
-    rows = materialize(predicted.select("product_key", "label", "predicted_category"))
-    accuracy = rows.agg(
+    counts = materialize(
+        training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
+    )
+    rows = materialize(
+        unseen.select("product_key", "label").join(_likeliest(unseen, counts), "product_key", "left")
+    )
+    sizes = counts.where(F.col("word") == _COMMON_WORD)
+    commonest = overall(sizes, F.min(F.struct(-F.col("count"), "label"))["label"])
+    accuracy = rows.withColumn("commonest", commonest).agg(
         F.avg((F.col("label") == F.col("predicted_category")).cast("int")).alias("accuracy"),
-        F.avg((F.col("label") == F.lit(commonest)).cast("int")).alias("baseline_accuracy"),
+        F.avg((F.col("label") == F.col("commonest")).cast("int")).alias("baseline_accuracy"),
     )
     return Evaluated(rows, accuracy.first().asDict())
+
+
+def _likeliest(products: DataFrame, counts: DataFrame) -> DataFrame:
+    """``product_key`` and ``predicted_category``, with add-one smoothing.
+
+    A category's log likelihood is the sum of log(1 + count) over the product's words that it has
+    seen, less log(its words + the vocabulary) for each word that any category has seen.
+    """
+    n_words, n_labels = counts.agg(F.count_distinct("word"), F.count_distinct("label")).first()
+    shares = n_labels // _LABELS_PER_ROW + 1
+    labels = counts.groupBy("label").agg(
+        F.log(F.max("count")).alias("prior"), F.log(F.sum("count") + n_words).alias("per_word")
+    )
+    gain = F.round(F.log1p("count") / _STEP).cast("bigint").alias("gain")
+    model = counts.groupBy("word", F.pmod(F.xxhash64("label"), shares).alias("share")).agg(
+        F.collect_list(F.struct("label", gain)).alias("gains")
+    )
+    mentions = products.select("product_key", F.explode("words").alias("word"))
+    known = materialize(enrich(mentions, Lookup(counts.select("word").distinct(), ("word",))))
+    each_share = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shares - 1)))
+    gains = (
+        enrich(known.withColumn("share", each_share), Lookup(model, ("word", "share")))
+        .select("product_key", F.inline("gains"))
+        .groupBy("product_key", "label")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    lengths = Lookup(known.groupBy("product_key").count(), ("product_key",))
+    score = F.col("prior") + F.col("gain") * _STEP - F.col("count") * F.col("per_word")
+    return (
+        enrich(materialize(gains), lengths, Lookup(labels, ("label",)))
+        .groupBy("product_key")
+        .agg(F.min(F.struct(-score, "label"))["label"].alias("predicted_category"))
+    )

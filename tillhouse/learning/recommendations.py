@@ -6,6 +6,8 @@ the best sellers, so the large table of candidates holds no keys.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,30 +16,41 @@ from tillhouse.learning import Evaluated
 from tillhouse.operators.lookups import Lookup, enrich
 from tillhouse.operators.ranking import number_rows, top_k_per_group
 from tillhouse.operators.shaping import numbered, repeat_rows
-from tillhouse.plans.baskets import Baskets, recurring_pairs
+from tillhouse.plans.baskets import ORDINARY_BASKET, Baskets, recurring_pairs
 from tillhouse.plans.star import dated_sales
 from tillhouse.sources.dataset import Star
 from tillhouse.sources.scratch import materialize
 
-# A rule "who buys a also buys b" must hold in this many baskets and this share of a's baskets.
-_MIN_BASKETS = 2
-_MIN_CONFIDENCE = 0.01
-# Baskets added to a rule's denominator, so that rules about rare products weigh less.
-_DOUBT = 5
+
+@dataclass(frozen=True)
+class RuleSettings:
+    """When "who buys a also buys b" counts as a rule.
+
+    It must hold in ``min_baskets`` baskets and in the share ``min_confidence`` of those of a.
+    ``doubt`` baskets are added to that share's denominator, so that rules about rare products weigh
+    less. A basket of more than ``largest_basket`` products is a till's day under the shared walk-in
+    customer, not one person's choice, and makes no rule. Together these bound a product's rules at
+    ``largest_basket / min_confidence``.
+    """
+
+    min_baskets: int = 2
+    min_confidence: float = 0.01
+    doubt: float = 5
+    largest_basket: int = ORDINARY_BASKET
 
 
-def _rules(history: DataFrame) -> DataFrame:
+def _rules(history: DataFrame, settings: RuleSettings) -> DataFrame:
     def rule(given: str, then: str) -> Column:
-        confidence = F.col("baskets") / (F.col(f"support_{given}") + _DOUBT)
+        confidence = F.col("baskets") / (F.col(f"support_{given}") + settings.doubt)
         return F.struct(
             F.col(f"product_{given}").alias("given"),
             F.col(f"product_{then}").alias("then"),
             confidence.alias("confidence"),
         )
 
-    pairs = recurring_pairs(Baskets.of(history), _MIN_BASKETS)
+    pairs = recurring_pairs(Baskets.of(history), settings.min_baskets, settings.largest_basket)
     rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-    return materialize(rules.where(F.col("confidence") >= _MIN_CONFIDENCE))
+    return materialize(rules.where(F.col("confidence") >= settings.min_confidence))
 
 
 def _best_sellers(bought: DataFrame) -> DataFrame:
@@ -73,9 +86,11 @@ def _candidates(
         Lookup(places.toDF("given", "place"), ("given",)),
         Lookup(places.toDF("then", "target"), ("then",)),
     )
+    # With one row of rules per product, the many owners of a best seller can be salted.
+    rules = rules.groupBy("place").agg(F.collect_list(F.struct("target", "confidence")).alias("its"))
     suggested = (
-        owned.where("known")
-        .join(rules, "place")
+        enrich(owned.where("known"), Lookup(rules, ("place",)))
+        .select("customer", "products", F.inline("its"))
         .select("customer", "target", F.col("confidence") / F.col("products"))
         .toDF("customer", "place", "evidence")
     )
@@ -93,7 +108,9 @@ def _candidates(
     return enrich(materialize(candidates), popularity).withColumn("score", score)
 
 
-def recommend(star: Star, k: int = 10, held_out_days: int = 90) -> Evaluated:
+def recommend(
+    star: Star, k: int = 10, held_out_days: int = 90, settings: RuleSettings = RuleSettings()
+) -> Evaluated:
     """List ``k`` products that each customer has not bought, learning nothing from the last days.
 
     A product's score is its mean confidence over the customer's products plus its share of all
@@ -107,7 +124,7 @@ def recommend(star: Star, k: int = 10, held_out_days: int = 90) -> Evaluated:
         sales.groupBy("customer_key", "product_key").agg(F.bool_or(is_history).alias("known"))
     )
     steps = [
-        lambda: _rules(sales.where(is_history)),
+        lambda: _rules(sales.where(is_history), settings),
         lambda: _best_sellers(purchases.where("known")),
         lambda: _customers(purchases),
     ]

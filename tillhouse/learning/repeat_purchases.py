@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -10,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.learning import Evaluated
-from tillhouse.operators.lookups import overall
 from tillhouse.plans.star import dated_sales
 from tillhouse.sources.dataset import Star
 from tillhouse.sources.scratch import materialize
@@ -19,10 +22,14 @@ _FEATURES = ("silence", "log_silence", "log_tenure", "log_visits", "log_recent_v
 _DAYS_PER_YEAR = 365
 
 
-def _snapshots(visits: DataFrame, days_back: list[int], horizon: int) -> DataFrame:
-    """Each customer as known so many days before the latest sale, and whether they came back."""
+def _snapshots(visits: DataFrame, days_back: list[int], window: int, horizon: int) -> DataFrame:
+    """Each customer as known so many days before the latest sale, and whether they came back.
+
+    That is within ``window`` days, except for the held-out moment, which has its whole ``horizon``.
+    """
     age = F.col("days_ago") - F.col("days_back")
     past = F.when(age >= 0, age)
+    ahead = F.when(F.col("days_back") == horizon, horizon).otherwise(window)
     return (
         visits.withColumn("days_back", F.explode(F.lit(days_back)))
         .groupBy("customer_key", "days_back")
@@ -31,43 +38,88 @@ def _snapshots(visits: DataFrame, days_back: list[int], horizon: int) -> DataFra
             F.log1p(F.min(past)).alias("log_silence"),
             F.log1p(F.max(past)).alias("log_tenure"),
             F.log1p(F.count(past)).alias("log_visits"),
-            F.log1p(F.count_if(past < horizon)).alias("log_recent_visits"),
-            F.bool_or(age.between(-horizon, -1)).alias("bought_again"),
+            F.log1p(F.count_if(past < window)).alias("log_recent_visits"),
+            F.bool_or(age.between(-ahead, -1)).alias("bought_again"),
+            F.bool_or(age.between(-(window // 2), -1)).alias("bought_soon"),
         )
         .where(F.col("silence").isNotNull())
     )
 
 
+def _where_zero(rising: Callable[[float], float], low: float, high: float) -> float:
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if rising(middle) < 0 else (low, middle)
+    return low
+
+
+def _share_within(windows: float, in_half: float, in_one: float) -> float:
+    """The share who return within so many windows, given those within half a window and one.
+
+    If customers buy at steady, gamma-distributed rates (Ehrenberg, 1959), the log of the share who
+    stay away for a time t is proportional to log(1 + spread * t). Two shares give the spread.
+    """
+
+    def growth(log_spread: float, time: float) -> float:
+        return math.log1p(math.exp(log_spread) * time) / math.log1p(math.exp(log_spread))
+
+    observed = math.log1p(-in_half) / math.log1p(-in_one)
+    log_spread = _where_zero(lambda guess: growth(guess, 0.5) - observed, -20, 20)
+    return 1 - (1 - in_one) ** growth(log_spread, windows)
+
+
+def _with_mean(scored: DataFrame, wanted: float) -> DataFrame:
+    """Multiply all odds by the one factor that gives the probabilities this mean."""
+    chance = F.col("probability")
+    bins = scored.groupBy(F.floor(chance * 1000)).agg(F.avg(chance), F.count("*")).collect()
+    _, chances, counts = np.array(sorted(bins) or [(0, 0.5, 1)]).T
+
+    def raised(chance, log_factor: float):
+        return chance / (chance + (1 - chance) * math.exp(-log_factor))
+
+    log_factor = _where_zero(
+        lambda guess: np.average(raised(chances, guess), weights=counts) - wanted, -20, 20
+    )
+    return scored.withColumn("probability", raised(chance, log_factor))
+
+
 def predict_repeat_purchases(star: Star, horizon: int = 180) -> Evaluated:
     """The ``probability`` that each customer buys within ``horizon`` days, and whether they did.
 
     The last ``horizon`` days are held out. The model learns from two earlier moments whose
-    outcomes were known by then: the latest possible one, and the same season a year before.
+    outcomes were known by then: the latest possible one, and the same season a year before. If the
+    history is shorter than two horizons, it learns who returns within half of it instead, and
+    raises those odds to what the slowing of returns over that time lets expect for a whole horizon.
     """
     days = materialize(dated_sales(star).select("customer_key", "sale_date").distinct())
-    visits = days.select(
-        "customer_key", F.datediff(overall(days, F.max("sale_date")), "sale_date").alias("days_ago")
-    )
-    lessons = sorted({2 * horizon, horizon + max(horizon, _DAYS_PER_YEAR)})
-    snapshots = materialize(_snapshots(visits, [horizon, *lessons], horizon))
+    first, last = days.agg(F.min("sale_date"), F.max("sale_date")).first()
+    days_ago = F.datediff(F.lit(last).cast("date"), "sale_date").alias("days_ago")
+    visits = days.select("customer_key", days_ago)
+    window = max(1, min(horizon, ((last - first).days - horizon) // 2)) if last else horizon
+    lessons = sorted({horizon + window, horizon + max(horizon, _DAYS_PER_YEAR)})
+    snapshots = materialize(_snapshots(visits, [horizon, *lessons], window, horizon))
     examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
         snapshots.withColumn("label", F.col("bought_again").cast("double"))
     )
     training = examples.where(F.col("days_back") > horizon)
     held_out = examples.where(F.col("days_back") == horizon)
 
-    size, returned = training.agg(F.count("*"), F.count_if("bought_again")).first()
+    outcomes = map(F.count_if, ("bought_again", "bought_soon"))
+    size, returned, soon = training.agg(F.count("*"), *outcomes).first()
     if 0 < returned < size:
         model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(training)
         of_returning = vector_to_array("probability")[1]
         scored = model.transform(held_out).withColumn("probability", of_returning)
     else:
-        # Too short a history to learn from: assume that the odds halve with each silent horizon.
+        # All behaved alike, so only this is assumed: the odds halve with each silent horizon.
         silent_horizons = F.col("silence") * _DAYS_PER_YEAR / horizon
         odds = (returned + 1) / (size - returned + 1) * F.pow(0.5, silent_horizons)
         scored = held_out.withColumn("probability", odds / (1 + odds))
 
     scored = materialize(scored.select("customer_key", "probability", "bought_again", "label"))
+    if window < horizon:
+        shares = ((count + 0.5) / (size + 1) for count in (soon, returned))
+        scored = _with_mean(scored, _share_within(horizon / window, *shares))
     expected, actual = scored.agg(F.avg("probability"), F.avg("label")).first()
     area = None
     if actual not in (None, 0, 1):

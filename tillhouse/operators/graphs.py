@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookups import Lookup, enrich, overall
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Latest, materialize
 
 _ENDS = ("source", "target")
 
@@ -49,18 +49,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes only about log n passes.
     """
     merges: list[DataFrame] = []
-    edges = materialize(edges.select(*_ENDS))
+    latest = Latest()
+    edges = latest.keep(edges.select(*_ENDS))
     while not merges or not edges.isEmpty():
         seed = F.lit(len(merges))
         lower = F.least(*[F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in _ENDS])
-        merged = (
+        merged = materialize(
             edges.select(F.explode(F.array(*_ENDS)).alias("node"), lower.alias("offer"))
             .groupBy("node")
             .agg(F.min("offer")["id"].alias("into"))
         )
         merges.append(merged)
         ends = ("of_source", "of_target")
-        edges = materialize(
+        edges = latest.keep(
             _at_both_ends(edges, merged)
             .where(F.col("of_source") != F.col("of_target"))
             .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
@@ -69,21 +70,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _followed_back(merges, "component")
 
 
-def communities(links: DataFrame, max_passes: int = 6) -> DataFrame:
+def communities(links: DataFrame) -> DataFrame:
     """``node`` and ``community`` for links with a ``weight``, listed in both directions.
 
     This is greedy modularity maximisation (Clauset, Newman and Moore, 2004) with many merges at
     once. Each node picks the neighbour to which it is linked most strongly beyond what their sizes
     would explain, which keeps hubs from swallowing the graph. Two nodes that pick each other
-    merge, and take with them the nodes that picked either. Reads ``links`` several times.
+    merge, and take with them the nodes that picked either. It ends when no merge would gain.
+    Reads ``links`` several times.
     """
     merges: list[DataFrame] = []
+    latest_picks, latest_links = Latest(), Latest()
     while True:
-        picks = materialize(_best_neighbours(links))
-        merges.append(_around_mutual_picks(picks))
-        if len(merges) == max_passes or picks.dropna().isEmpty():
+        picks = latest_picks.keep(_best_neighbours(links))
+        merges.append(materialize(_around_mutual_picks(picks)))
+        if picks.dropna().isEmpty():
             return _followed_back(merges, "community")
-        links = materialize(
+        links = latest_links.keep(
             _at_both_ends(links, merges[-1])
             .groupBy(F.col("of_source").alias("source"), F.col("of_target").alias("target"))
             .agg(F.sum("weight").alias("weight"))

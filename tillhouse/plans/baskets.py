@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.operators.lookups import Lookup, enrich, overall
+from tillhouse.operators.lookups import Lookup, enrich, fits_broadcast, group_totals, overall
+from tillhouse.operators.pairs import pairs_by_blocks
 from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.operators.shaping import numbered, stack
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Latest, materialize
 
 # Up to this many products, pairing a basket's products costs a bounded amount per product.
 ORDINARY_BASKET = 64
@@ -79,57 +80,69 @@ def pairs_in_baskets(items: DataFrame) -> DataFrame:
     other, so that its work is spread over the cluster.
     """
     blocks = F.ceil(F.col("basket_size") / ORDINARY_BASKET)
-    placed = items.select(
-        "basket",
-        "product",
-        F.pmod(F.xxhash64("product"), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-    )
-    firsts = placed.toDF("basket", "a", "block_a", "block_b")
-    seconds = placed.toDF("basket", "b", "block_b", "block_a")
-    pairs = firsts.join(seconds, ["basket", "block_a", "block_b"])
-    return pairs.where(F.col("a") < F.col("b")).select("basket", "a", "b")
+    return pairs_by_blocks(items, ["basket"], "product", blocks)
 
 
-def recurring_occurrences(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """Rows of ``pairs_in_baskets`` that include all of every pair in ``min_baskets`` or more.
+class _PrefixFilter:
+    """Finds the pairs that are in ``min_baskets`` or more without pairing every large basket.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Such a pair shares at least one
     basket that is not among the ``min_baskets - 1`` largest of either product. So each product's
     largest oversized baskets are set aside unpaired, and only probed for the pairs found in others.
     """
-    items = baskets.items.where(F.col("support") >= min_baskets)
-    is_oversized = F.col("basket_size") > ORDINARY_BASKET
-    oversized = items.where(is_oversized)
-    if oversized.isEmpty():
-        return pairs_in_baskets(items)
-    largest = top_k_per_group(oversized, ["product"], "basket_size", min_baskets - 1, key="basket")
-    set_aside = materialize(largest.select("basket", "product"))
-    kept = items.where(~is_oversized).unionByName(
-        oversized.join(set_aside, ["basket", "product"], "anti")
-    )
-    found = materialize(pairs_in_baskets(kept))
-    candidates = found.select("a", "b").distinct()
 
-    def probe(own: str, partner: str) -> DataFrame:
-        places = candidates.join(set_aside.toDF("basket", own), own)
-        partners = oversized.select("basket", F.col("product").alias(partner))
-        return places.join(partners, ["basket", partner], "semi")
-
-    return found.unionByName(probe("a", "b").unionByName(probe("b", "a")).distinct())
+    def __init__(self, items: DataFrame, min_baskets: int):
+        items = items.where(F.col("support") >= min_baskets)
+        is_oversized = F.col("basket_size") > ORDINARY_BASKET
+        self._oversized, self._set_aside = items.where(is_oversized), None
+        if not self._oversized.isEmpty():
+            largest = top_k_per_group(
+                self._oversized, ["product"], "basket_size", min_baskets - 1, key="basket"
+            )
+            self._set_aside = materialize(largest.select("basket", "product"))
+            others = self._oversized.join(self._set_aside, ["basket", "product"], "anti")
+            items = items.where(~is_oversized).unionByName(others)
+        self._paired = pairs_in_baskets(items)
+
+    def counts(self) -> DataFrame:
+        """``a``, ``b`` and ``baskets``. Pairs are counted as they are formed, and never stored."""
+        counts = self._paired.groupBy("a", "b").agg(F.count("*").alias("baskets"))
+        if self._set_aside is None:
+            return counts
+        counts = materialize(counts)
+        more = self._probe(counts).select("a", "b", F.lit(1).alias("baskets"))
+        return counts.union(more).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
+
+    def occurrences(self, pairs: DataFrame) -> DataFrame:
+        """``basket``, ``a`` and ``b`` for every basket that holds one of these recurring pairs."""
+        found = enrich(self._paired, Lookup(pairs.select("a", "b"), ("a", "b"), "semi"))
+        return found if self._set_aside is None else found.unionByName(self._probe(pairs))
+
+    def _probe(self, pairs: DataFrame) -> DataFrame:
+        # One row per product, with fewer than min_baskets baskets, so that hot ones can be salted.
+        aside = self._set_aside.groupBy("product").agg(F.collect_list("basket").alias("aside"))
+        ends = [Lookup(aside.toDF(end, f"aside_{end}"), (end,), "left") for end in "ab"]
+        either = F.array_union(*[F.coalesce(f"aside_{end}", F.array()) for end in "ab"])
+        places = enrich(pairs.select("a", "b"), *ends).select(
+            F.explode(either).alias("basket"), "a", "b"
+        )
+        members = self._oversized.select("basket", "product")
+        return enrich(places, *[Lookup(members.toDF("basket", e), ("basket", e)) for e in "ab"])
 
 
-def recurring_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+def recurring_pairs(
+    baskets: Baskets, min_baskets: int, largest_basket: int | None = None
+) -> DataFrame:
     """The pairs that are together in ``min_baskets`` or more, with each product's own support.
 
     The columns are ``product_a`` < ``product_b``, ``baskets``, ``support_a`` and ``support_b``.
+    Baskets of more than ``largest_basket`` products, if that is given, bring no pair together.
     """
-    counts = materialize(
-        recurring_occurrences(baskets, min_baskets)
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-    )
+    items = baskets.items
+    if largest_basket is not None:
+        items = items.where(F.col("basket_size") <= largest_basket)
+    counts = _PrefixFilter(items, min_baskets).counts()
+    counts = materialize(counts.where(F.col("baskets") >= min_baskets))
     pairs = enrich(counts, *[baskets.details(end, f"key_{end}", f"n_{end}") for end in "ab"])
     ends = [F.struct(F.col(f"key_{e}").alias("key"), F.col(f"n_{e}").alias("n")) for e in "ab"]
     first, second = F.least(*ends), F.greatest(*ends)
@@ -160,28 +173,34 @@ def frequent_sets(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     """All sets of two or more products in ``min_baskets`` or more, and whether each is maximal.
 
     Sets grow by one product per pass: two frequent sets that differ only in their last product
-    and lie in the same basket make a candidate there. No basket is ever gathered into one row,
-    nor the frequent products into one process.
+    and lie in the same basket make a candidate there. Large baskets are paired by blocks, and
+    candidates are counted before anything is stored. No basket is ever gathered into one row, nor
+    the frequent products into one process.
     """
     baskets = Baskets.of(sales)
-
-    def frequent(occurrences: DataFrame) -> DataFrame:
-        counts = occurrences.groupBy("members").agg(F.count("*").alias("baskets"))
-        return counts.where(F.col("baskets") >= min_baskets)
-
-    pairs = recurring_occurrences(baskets, min_baskets)
-    levels = [materialize(pairs.select("basket", F.array("a", "b").alias("members")))]
+    is_frequent = F.col("baskets") >= min_baskets
+    search, members = _PrefixFilter(baskets.items, min_baskets), F.array("a", "b").alias("members")
+    pairs = materialize(search.counts().where(is_frequent))
+    levels, latest = [pairs.select(members, "baskets")], Latest()
+    occurrences = search.occurrences(pairs).select("basket", members)
     while not levels[-1].isEmpty():
-        held = enrich(levels[-1], Lookup(frequent(levels[-1]), ("members",))).select(
+        held = latest.keep(occurrences).select(
             "basket",
             F.slice("members", 1, F.size("members") - 1).alias("stem"),
             F.element_at("members", -1).alias("last"),
         )
-        grown = held.join(held.toDF("basket", "stem", "next"), ["basket", "stem"])
-        members = F.concat("stem", F.array("last", "next")).alias("members")
-        levels.append(materialize(grown.where("last < next").select("basket", members)))
-
-    sets = materialize(frequent(stack(levels)))
+        sized = enrich(held, group_totals(held, ["basket", "stem"], size=F.count("*")))
+        blocks = F.ceil(F.col("size") / ORDINARY_BASKET)
+        grown = pairs_by_blocks(sized.where("size > 1"), ["basket", "stem"], "last", blocks)
+        if fits_broadcast(pairs):
+            # Both last products must recur together. Checking that pays if it needs no shuffle.
+            grown = grown.join(pairs, ["a", "b"], "semi")
+        grown = grown.select("basket", F.concat("stem", F.array("a", "b")).alias("members"))
+        counts = grown.groupBy("members").agg(F.count("*").alias("baskets"))
+        levels.append(materialize(counts.where(is_frequent)))
+        occurrences = enrich(grown, Lookup(levels[-1], ("members",), "semi"))
+
+    sets = stack(levels)
     # Every subset of a frequent set is frequent, so it is enough to look one product larger.
     smaller = F.transform("members", lambda product: F.array_remove("members", product))
     contained = sets.select(F.explode(smaller).alias("members"), F.lit(True).alias("contained"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookups import Lookup, columns_of, enrich, overall
+from tillhouse.operators.pairs import pairs_by_blocks
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.plans.marts import PAID, customer_totals
 from tillhouse.plans.questions import rollup_level
@@ -23,6 +24,7 @@ _QUANTILE_ACCURACY = 10_000
 # The frequent-items sketch misses a count by at most 3.5 in this many rows.
 _TRACKED_ITEMS = 8192
 _CUTS_PER_BLOCK = 20
+_SKETCHES_PER_BLOCK = 128
 
 
 def _store_countries(star: Star) -> Lookup:
@@ -58,7 +60,7 @@ def category_overlap(star: Star) -> DataFrame:
     """For any two categories, about how many customers bought from either and from both.
 
     The answer has a row per pair of categories, so pairs are formed, but only of one sketch per
-    category and never of sales or customers.
+    category and never of sales or customers, and block by block.
     """
     categories = star.products.dropna(subset=["product_category"])
     buyers = enrich(
@@ -71,19 +73,13 @@ def category_overlap(star: Star) -> DataFrame:
         # A union trims a sketch to its nominal size, after which row order has left no trace.
         .withColumn("sketch", F.theta_union("sketch", "sketch", _SKETCH_BITS))
     )
-    earlier = Window.orderBy("product_category").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = sketches.select(
-        F.col("product_category").alias("category_b"),
-        F.collect_list("product_category").over(earlier).alias("earlier"),
-    ).select(F.explode("earlier").alias("category_a"), "category_b")
-    pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, *pairs.columns)
-    for side in "ab":
-        pairs = pairs.join(sketches.toDF(f"category_{side}", f"sketch_{side}"), f"category_{side}")
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    return pairs.select(
-        "category_a",
-        "category_b",
+    blocks = F.lit(sketches.count() // _SKETCHES_PER_BLOCK + 1)
+    named = sketches.select(F.struct("product_category", "sketch").alias("category"))
+    either = F.theta_sketch_estimate(F.theta_union("a.sketch", "b.sketch", _SKETCH_BITS))
+    both = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
+    return pairs_by_blocks(named, [], "category", blocks).select(
+        F.col("a.product_category").alias("category_a"),
+        F.col("b.product_category").alias("category_b"),
         either.alias("either_customers"),
         F.least(both, either).alias("both_customers"),
     )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import folded
 from tillhouse.operators.graphs import both_ways, communities, connected_components
 from tillhouse.operators.lookups import HotKeys, Lookup, enrich, group_totals
-from tillhouse.plans.baskets import ORDINARY_BASKET, Baskets, pairs_in_baskets, recurring_pairs
-from tillhouse.sources.scratch import materialize
+from tillhouse.plans.baskets import ORDINARY_BASKET, Baskets, pairs_in_baskets
+from tillhouse.sources.scratch import Latest, materialize
 
 _ENDS = ("source", "target")
 _STEPS_PER_TABLE = 5
+_HUB = "\x00basket "
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
@@ -43,6 +44,15 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_and_hubs(baskets: Baskets) -> tuple[DataFrame, DataFrame]:
+    """How often products ``a`` and ``b`` share an ordinary basket, and who is in which other one."""
+    is_hub = F.col("basket_size") > ORDINARY_BASKET
+    pairs = pairs_in_baskets(baskets.items.where(~is_hub)).groupBy("a", "b").count()
+    # Hubs get negative numbers, so that they can stand where products do.
+    hub = (-1 - F.col("basket")).alias("hub")
+    return pairs, baskets.items.where(is_hub).select("product", hub, "basket_size")
+
+
 def product_pagerank(sales: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of products, linked by the number of baskets that hold both.
 
@@ -51,13 +61,9 @@ def product_pagerank(sales: DataFrame, iterations: int = 20, damping: float = 0.
     that grows with the basket's size rather than with its square.
     """
     baskets = Baskets.of(sales)
-    is_hub = F.col("basket_size") > ORDINARY_BASKET
-    pairs = pairs_in_baskets(baskets.items.where(~is_hub)).groupBy("a", "b").count()
+    pairs, memberships = _pairs_and_hubs(baskets)
     links = materialize(both_ways(pairs, "a", "b", "count"))
-    # Hubs get negative numbers, so that they can stand where products do.
-    members = baskets.items.where(is_hub).select(
-        F.col("product").alias("source"), (-1 - F.col("basket")).alias("target")
-    )
+    members = memberships.select(F.col("product").alias("source"), F.col("hub").alias("target"))
     has_hubs = not members.isEmpty()
     nodes = materialize(
         baskets.items.groupBy(F.col("product").alias("source")).agg(
@@ -76,7 +82,7 @@ def product_pagerank(sales: DataFrame, iterations: int = 20, damping: float = 0.
         hops.append(materialize(paid_out.toDF(*_ENDS).withColumn("share", F.lit(1.0))))
 
     hot_keys = [HotKeys(hop) for hop in hops]
-    scores = nodes.select("source", F.lit(1 / size).alias("score"))
+    scores, latest = nodes.select("source", F.lit(1 / size).alias("score")), Latest()
     for step in range(1, iterations + 1):
         for hop, hot in zip(hops, hot_keys):
             scores = (
@@ -86,10 +92,10 @@ def product_pagerank(sales: DataFrame, iterations: int = 20, damping: float = 0.
             )
         scores = scores.withColumn("score", (1 - damping) / size + damping * F.col("score"))
         if step % _STEPS_PER_TABLE == 0:
-            scores = materialize(scores)
+            scores = latest.keep(scores)
 
     if has_hubs:
-        neighbours = _neighbours_with_hubs(links, members.toDF("source", "hub"))
+        neighbours = _neighbours_with_hubs(links, memberships.toDF("source", "hub", "basket_size"))
     else:
         neighbours = links.groupBy("source").agg(F.count("*").alias("neighbours"))
     keys = baskets.products.withColumnRenamed("product", "source")
@@ -105,10 +111,13 @@ def _neighbours_with_hubs(links: DataFrame, members: DataFrame) -> DataFrame:
     # The products with one set of hubs form a circle, named after the first of them.
     first = group_totals(hub_sets, ["hubs"], circle=F.min("source"))
     circles = materialize(enrich(hub_sets, first).drop("hubs"))
+    # A hub's products are cut into blocks, so that no task lists all that one hub reaches.
+    blocks = F.ceil(F.col("basket_size") / ORDINARY_BASKET)
+    own_block = F.pmod(F.xxhash64("source"), blocks).alias("block")
     reach = materialize(
         members.join(circles.where("source = circle"), "source")
-        .select("circle", "hub")
-        .join(members.toDF("target", "hub"), "hub")
+        .select("circle", "hub", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+        .join(members.select(F.col("source").alias("target"), "hub", own_block), ["hub", "block"])
         .select("circle", "target")
         .distinct()
     )
@@ -126,16 +135,31 @@ def _neighbours_with_hubs(links: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def product_communities(sales: DataFrame, min_baskets: int = 2) -> DataFrame:
+def purchase_network(baskets: Baskets) -> DataFrame:
+    """All joint purchases as links in both directions, between product keys and hubs.
+
+    Two products are linked by the number of ordinary baskets that hold both. An oversized basket is
+    a node of its own, linked to each of its products as strongly as all its other products would be.
+    """
+    pairs, memberships = _pairs_and_hubs(baskets)
+    named = enrich(materialize(pairs), *[baskets.details(e, f"key_{e}", f"n_{e}") for e in "ab"])
+    hubs = enrich(memberships, baskets.details("product", "key", "support"))
+    # A hub is named after its products, which unlike its number are the same on every run.
+    contents = F.sum(F.xxhash64("key").cast("decimal(19,0)")).cast("string")
+    hubs = enrich(hubs, group_totals(hubs, ["hub"], name=F.concat(F.lit(_HUB), contents)))
+    spokes = hubs.groupBy("key", "name").agg(F.sum(F.col("basket_size") - 1))
+    return both_ways(named.select("key_a", "key_b", "count").union(spokes), "key_a", "key_b", "count")
+
+
+def product_communities(sales: DataFrame) -> DataFrame:
     """Groups of products that sell together, each named by its smallest ``product_key``.
 
-    Products are linked once they share ``min_baskets`` baskets, as a single joint purchase is
-    mostly chance. A product without such a link is a group of its own. ``cohesion`` is the share
-    of a product's link weight that stays inside its group, null if it has no links.
+    Every joint purchase counts; see ``purchase_network``. A product without any is a group of its
+    own. ``cohesion`` is the share of a product's link weight that stays inside its group, null if
+    it has no links.
     """
     baskets = Baskets.of(sales)
-    pairs = recurring_pairs(baskets, min_baskets)
-    links = materialize(both_ways(pairs, "product_a", "product_b", "baskets"))
+    links = materialize(purchase_network(baskets))
     grouped = materialize(communities(links))
     sides = enrich(
         links,
@@ -146,8 +170,9 @@ def product_communities(sales: DataFrame, min_baskets: int = 2) -> DataFrame:
     cohesion = sides.groupBy(F.col("source").alias("node")).agg(
         (F.sum(inside) / F.sum("weight")).alias("cohesion")
     )
-    names = group_totals(grouped, ["community"], first=F.min("node"), size=F.count("*"))
-    members = enrich(grouped, names).join(cohesion, "node")
+    products = grouped.where(~F.col("node").startswith(_HUB))
+    names = group_totals(products, ["community"], first=F.min("node"), size=F.count("*"))
+    members = enrich(products, names).join(cohesion, "node")
     return baskets.products.join(members, F.col("product_key") == F.col("node"), "left").select(
         "product_key",
         F.coalesce("first", "product_key").alias("community_key"),

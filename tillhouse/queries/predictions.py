@@ -1,4 +1,4 @@
-"""Models learned from the stored warehouse. Their test figures go to the log."""
+"""Models learned from the stored warehouse. Their test figures are logged and stored."""
 
 from __future__ import annotations
 
@@ -28,19 +28,19 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each customer buys again within 180 days, tested on the last 180."""
     star = Dataset(spark, data_dir).star
-    return repeat_purchases.predict_repeat_purchases(star).reported("repeat purchases")
+    return repeat_purchases.predict_repeat_purchases(star).reported("repeat_purchases")
 
 
 def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's monthly revenue three months ahead, tested on the last three."""
     star = Dataset(spark, data_dir).star
-    return forecasts.forecast_store_revenue(star).reported("store forecast")
+    return forecasts.forecast_store_revenue(star).reported("store_forecast")
 
 
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories for the products that lack one, tested on held-out products."""
     products = Dataset(spark, data_dir).star.products
-    return categories.predict_categories(products).reported("category prediction")
+    return categories.predict_categories(products).reported("category_prediction")
 
 
 def demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,25 @@ def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _write_and_reopen(rows, own_folder)
     finally:
-        system, path = own_folder.hadoop()
-        system.cancelDeleteOnExit(path)
-        system.delete(path, True)
+        remove_own(own_folder)
+
+
+class Latest:
+    """The table that a loop carries from pass to pass. Storing one frees the one before."""
+
+    def __init__(self):
+        self._own_folder: SharedPath | None = None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        superseded, self._own_folder = self._own_folder, scratch_folder(rows.sparkSession)
+        stored = _write_and_reopen(rows, self._own_folder)
+        if superseded:
+            remove_own(superseded)
+        return stored
+
+
+def remove_own(folder: SharedPath) -> None:
+    """Remove a folder that the caller itself has made during this run."""
+    system, path = folder.hadoop()
+    system.cancelDeleteOnExit(path)
+    system.delete(path, True)
