@@ -146,6 +146,20 @@ def test_keyed_table_reads_from_its_last_snapshot_and_skips_torn_batches(spark,
     assert tuples_of(table.read(matching=rows(0, 2, None).select("key"))) == [(2, 1), (None, 3)]
 
 
+def test_keyed_table_opens_only_the_parts_of_a_batch_and_expires_old_folders(spark, store):
+    table = sinks.KeyedTable(store, "t", ["id"], part=F.col("id") % 4, snapshot_every=2)
+    table.replace(0, spark.range(8).withColumn("batch", F.lit(0)))
+    for batch in range(1, 7):
+        table.replace(batch, spark.range(1, 2).withColumn("batch", F.lit(batch)))
+    some = table.read(matching=spark.range(2, 3))
+    assert tuples_of(some) == [(2, 0)]
+    assert {file.split("/")[-2] for file in some.inputFiles()} == {"part=p2"}
+    assert tuples_of(table.read()) == [(key, 6 if key == 1 else 0) for key in range(8)]
+    assert sorted(name.lstrip("0") for name in store.path("t").names()) == [
+        "2-snapshot", "4-snapshot", "5-changes", "6-changes", "6-snapshot"
+    ]
+
+
 def test_landing_files_reach_the_star_once_despite_a_crash(store, tmp_path):
     def land(name: str, customers: str, columns=model.FEED_COLUMNS) -> None:
         sales = [{"customer_first_name": who, "sale_date": "1/2/2025"} for who in customers]

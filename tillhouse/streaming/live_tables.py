@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import week_start
+from tillhouse.functions.dates import month_key, week_start
 from tillhouse.functions.money import exact_sum, money, total
 from tillhouse.model import CUSTOMER, STORE, Entity
 from tillhouse.operators.ranking import top_k_per_group
@@ -21,6 +21,11 @@ from tillhouse.streaming.sinks import KeyedTable, start
 _DAY_AND_COUNTRY = ("sale_date", "store_country")
 
 
+def _key_range(key: str) -> Column:
+    """One of sixteen even parts of a table with hashed keys."""
+    return F.substring(key, 1, 1)
+
+
 def _start_upserts(
     updates: DataFrame, store: ParquetStore, table: KeyedTable, every: str | None
 ) -> StreamingQuery:
@@ -49,7 +54,7 @@ def monthly_sales(
 
 
 def dimension_table(store: ParquetStore, entity: Entity) -> KeyedTable:
-    return KeyedTable(store, f"live_{entity.table}", [entity.key])
+    return KeyedTable(store, f"live_{entity.table}", [entity.key], _key_range(entity.key))
 
 
 def upsert_dimension(
@@ -61,7 +66,7 @@ def upsert_dimension(
 
 
 def leaderboard_table(store: ParquetStore) -> KeyedTable:
-    return KeyedTable(store, "live_store_leaderboard", ["week_start"])
+    return KeyedTable(store, "live_store_leaderboard", ["week_start"], F.year("week_start"))
 
 
 def store_leaderboard(
@@ -77,7 +82,7 @@ def store_leaderboard(
         .groupBy(week_start("sale_date").alias("week_start"), entity_key(STORE))
         .agg(total(PAID).alias("total_revenue"), F.count("*").alias("orders_count"))
     )
-    totals = KeyedTable(store, "live_store_weeks", ["week_start", "store_key"])
+    totals = KeyedTable(store, "live_store_weeks", ["week_start", "store_key"], month_key("week_start"))
     board = leaderboard_table(store)
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
@@ -91,7 +96,7 @@ def store_leaderboard(
 
 
 def _split_revenue_table(store: ParquetStore) -> KeyedTable:
-    return KeyedTable(store, "live_new_customer_revenue", _DAY_AND_COUNTRY)
+    return KeyedTable(store, "live_new_customer_revenue", _DAY_AND_COUNTRY, month_key("sale_date"))
 
 
 def _split_by_known(buyers: DataFrame, customers: DataFrame) -> DataFrame:
@@ -137,7 +142,7 @@ def read_new_customer_revenue(store: ParquetStore) -> DataFrame:
 
 
 def _spells_table(store: ParquetStore) -> KeyedTable:
-    return KeyedTable(store, "live_customer_spells", ["customer_key"])
+    return KeyedTable(store, "live_customer_spells", ["customer_key"], _key_range("customer_key"))
 
 
 def customer_spells(

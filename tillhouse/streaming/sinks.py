@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.scratch import remove_own
 from tillhouse.sources.stores import ParquetStore, checked_name
 
 
@@ -37,71 +39,98 @@ class KeyedTable:
 
     Rewriting the whole table for every batch would cost more as the table grows, so a batch is
     stored as a folder of changes, and a reader takes each key from the newest folder that has it.
-    Every ``snapshot_every``-th batch stores the whole table, after which older folders are no
-    longer read and may be expired. A folder counts only once it is marked complete.
+
+    ``part`` is an expression over the key with a bounded number of plain values, such as a month.
+    Every folder is divided by it, and a batch opens only the parts that its own keys lie in. Every
+    ``snapshot_every``-th batch stores in full the parts that changed since the last snapshot. The
+    folders that this supersedes stay for running readers until the next snapshot, which removes
+    those that this object wrote. A folder counts only once it is marked complete.
     """
 
     def __init__(
-        self, store: ParquetStore, name: str, key: Sequence[str], snapshot_every: int = 20
+        self,
+        store: ParquetStore,
+        name: str,
+        key: Sequence[str],
+        part: Column | None = None,
+        snapshot_every: int = 20,
     ):
         self.name = name
         self._spark = store.spark
         self._folder = store.path(name)
         self._key = list(key)
+        self._part = F.concat_ws("", F.lit("p"), *[] if part is None else [part.cast("string")])
         self._snapshot_every = snapshot_every
-        self._schema: StructType | None = None
+        self._own_folders: set[str] = set()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key columns match a row of ``matching``."""
-        folders = self._live_folders()
-        if not folders:
+        if not (live := self._live_parts()):
             raise FileNotFoundError(f"{self._folder} has no complete batch yet")
-        return self._current(folders, matching)
+        return self._current(live, matching)
 
     def with_stored(self, rows: DataFrame, keys: DataFrame, batch_id: int) -> DataFrame:
         """``rows`` and what was stored under ``keys`` before a batch, even if that is repeated."""
-        folders = self._live_folders(before=batch_id)
-        return rows.unionByName(self._current(folders, keys)) if folders else rows
+        live = self._live_parts(before=batch_id)
+        return rows.unionByName(self._current(live, keys)) if live else rows
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows in place of the stored rows with the same keys."""
         rows = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        self._schema = rows.schema
-        is_snapshot = batch_id % self._snapshot_every == 0
-        folder = self._folder / f"{batch_id:012d}-{'snapshot' if is_snapshot else 'changes'}"
-        if (folder / "_COMPLETE").exists():
+        if (self._folder / f"{batch_id:012d}-changes" / "_COMPLETE").exists():
             # Spark still needs a repeated batch to be computed, or its state would not advance.
             rows.write.format("noop").mode("overwrite").save()
             return
-        if is_snapshot and (earlier := self._live_folders(before=batch_id)):
-            rows = self._newest(self._open(earlier).unionByName(rows))
-        rows.write.mode("overwrite").parquet(str(folder))
+        self._store(f"{batch_id:012d}-changes", rows)
+        if batch_id and batch_id % self._snapshot_every == 0:
+            live = self._live_parts()
+            changed = {part for name in live if name.endswith("changes") for part in live[name]}
+            self._store(f"{batch_id:012d}-snapshot", self._open(live, changed))
+            for name in self._own_folders - {*live, f"{batch_id:012d}-snapshot"}:
+                remove_own(self._folder / name)
+                self._own_folders.remove(name)
+
+    def _store(self, name: str, rows: DataFrame) -> None:
+        folder = self._folder / name
+        divided = rows.withColumn("part", self._part).hint("rebalance", "part")
+        divided.write.mode("overwrite").partitionBy("part").parquet(str(folder))
+        (folder / "_schema.json").write_text(rows.schema.json())
         (folder / "_COMPLETE").write_text()
+        self._own_folders.add(name)
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The newest complete snapshot and the changes since."""
-        live = []
+    def _live_parts(self, before: int | None = None) -> dict[str, set[str]]:
+        """Per folder, the parts that no later snapshot has superseded. The newest is always listed."""
+        live: dict[str, set[str]] = {}
+        in_snapshots: set[str] | None = None
         for name in sorted(self._folder.names(), reverse=True):
             number, _, kind = name.partition("-")
             is_wanted = number.isdigit() and (before is None or int(number) < before)
+            is_wanted &= kind == "snapshot" or in_snapshots is None
             if is_wanted and (self._folder / name / "_COMPLETE").exists():
-                live.append(str(self._folder / name))
+                parts = {part for part in (self._folder / name).names() if part.startswith("part=")}
+                parts -= in_snapshots or set()
+                if parts or not live:
+                    live[name] = parts
                 if kind == "snapshot":
-                    break
+                    in_snapshots = parts | (in_snapshots or set())
         return live
 
-    def _open(self, folders: Sequence[str]) -> DataFrame:
-        reader = self._spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*folders)
-
-    def _current(self, folders: Sequence[str], matching: DataFrame | None) -> DataFrame:
-        rows = self._open(folders)
-        if matching is not None:
-            # Structs compare equal where their nulls are, so a null key matches too.
-            key = F.struct(*matching.columns)
-            wanted = matching.select(key.alias("_key")).distinct()
-            rows = rows.join(wanted, key == F.col("_key"), "semi")
-        return (rows if len(folders) == 1 else self._newest(rows)).drop("_batch")
+    def _open(self, live: dict[str, set[str]], wanted: Collection[str] | None) -> DataFrame:
+        """The newest rows of the ``wanted`` parts, or of all."""
+        described = (self._folder / max(live) / "_schema.json").read_text()
+        reader = self._spark.read.schema(StructType.fromJson(json.loads(described)))
+        found = [(n, part) for n in live for part in live[n] if wanted is None or part in wanted]
+        rows = reader.parquet(*[str(self._folder / name / part) for name, part in found])
+        return self._newest(rows) if len({name for name, _ in found}) > 1 else rows
+
+    def _current(self, live: dict[str, set[str]], matching: DataFrame | None) -> DataFrame:
+        if matching is None:
+            return self._open(live, None).drop("_batch")
+        parts = {f"part={part}" for (part,) in matching.select(self._part).distinct().collect()}
+        # Structs compare equal where their nulls are, so a null key matches too.
+        key = F.struct(*matching.columns)
+        wanted = matching.select(key.alias("_key")).distinct()
+        return self._open(live, parts).join(wanted, key == F.col("_key"), "semi").drop("_batch")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max("_batch").over(Window.partitionBy(*self._key))
