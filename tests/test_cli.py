@@ -47,7 +47,9 @@ def test_the_whole_run_works_through_databases(spark, environment, run):
     environment |= {"TILLHOUSE_WAREHOUSE_URL": url, "TILLHOUSE_REPORTS_URL": url}
     assert "report_product_quality: 2 rows" in run("run")
     assert "|report_time_sales     |1 " in run("tables")
-    assert "needs a folder" in run("rebuild", status=1)
+    assert "stopped" in run("rebuild --stop-after 12")
+    assert "all tables are rebuilt" in run("rebuild --stop-after 1")
+    assert "needs a folder" in run("merge monday", status=1)
 
 
 @pytest.mark.parametrize("headers", ["per-file", "uniform", "uniform-lines"])

@@ -123,3 +123,17 @@ def test_connections_come_from_the_environment(spark):
     assert reports.items() >= expected.items()
     with pytest.raises(settings.MissingSetting):
         settings.open_store(spark, settings.REPORTS, {})
+
+
+def test_clickhouse_columns_are_declared_nullable(spark):
+    schema = spark.sql("SELECT 1 AS rank, 'a' AS name, 1D AS revenue").schema
+    reports = JdbcStore(spark, Database("jdbc:clickhouse://host/db"), recreate=True)
+    assert reports.own_statements("mart", schema, "overwrite") == [
+        "DROP TABLE IF EXISTS mart",
+        'CREATE TABLE IF NOT EXISTS mart ("rank" Nullable(Int32), "name" Nullable(String), '
+        '"revenue" Nullable(Float64)) ENGINE = MergeTree() ORDER BY tuple()',
+    ]
+    in_process = JdbcStore(spark, Database.in_process(spark))
+    assert in_process.own_statements("mart", schema, "overwrite") == []
+    in_process.execute(["CREATE TABLE made_by_hand (n INT)", "INSERT INTO made_by_hand VALUES 1"])
+    assert in_process.count("made_by_hand") == 1

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tillhouse import model, settings
-from tillhouse.jobs import exports, increments, load, rebuild, warehouse
+from tillhouse.jobs import corrections, exports, increments, load, rebuild, warehouse
 from tillhouse.plans import audits
 from tillhouse.plans.marts import MARTS, STANDARD_MARTS
 from tillhouse.queries import all_queries
@@ -78,8 +78,8 @@ class Commands:
 
     def rebuild(self, stop_after: int | None) -> None:
         """Replace star and marts from the staging table, resuming a rebuild that stopped."""
-        store = self._folder_store()
-        done = rebuild.rebuild(store.read(model.STAGING_TABLE), store, stop_after)
+        store, reports = self._store(), self._store(settings.REPORTS)
+        done = rebuild.rebuild(store.read(model.STAGING_TABLE), store, stop_after, reports)
         print("all tables are rebuilt" if done else "stopped; run again to finish")
 
     def merge(self, batch_id: str) -> None:
@@ -95,6 +95,15 @@ class Commands:
         merged = increments.upsert_dimension(staging, store, ENTITIES[entity])
         _print_counts(dict(merged.groupBy("change").count().collect()))
 
+    def erase(self, retention_days: int) -> None:
+        """Erase the customers who have been silent for the retention period."""
+        erased = corrections.erase_inactive_customers(self._folder_store(), retention_days)
+        print(", ".join(f"{name}: {number}" for name, number in erased.items()))
+
+    def repair(self) -> None:
+        """Give the keys that lack a dimension row a placeholder, and rebuild the marts."""
+        _print_counts(corrections.repair_orphans(self._folder_store()))
+
     def watch(self, every: str | None) -> None:
         """Stream CSV exports into the star as they land."""
         pattern = settings.feed_pattern(self._environment)
@@ -161,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
         "--stages", nargs="+", choices=warehouse.STAGES, default=warehouse.STAGES
     )
     sub["reports"].add_argument("--marts", nargs="+", choices=MARTS, default=STANDARD_MARTS)
+    sub["erase"].add_argument("--retention-days", type=int, default=730)
     sub["rebuild"].add_argument("--stop-after", type=int, metavar="TABLES")
     sub["merge"].add_argument("batch_id")
     sub["upsert"].add_argument("entity", choices=ENTITIES)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName
+from tillhouse.functions import ColumnOrName, as_column
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
@@ -20,6 +20,13 @@ def date_key(day: ColumnOrName) -> Column:
     return month_key(day) * 100 + F.dayofmonth(day)
 
 
+def key_date(key: ColumnOrName) -> Column:
+    """The date that an eight-digit number yyyyMMdd stands for, or null if there is no such date."""
+    digits = as_column(key).cast("string")
+    spelled = F.regexp_replace(digits, "^(....)(..)(..)$", "$1-$2-$3")
+    return F.when(digits.rlike("^[0-9]{8}$"), spelled.try_cast("date"))
+
+
 def calendar_parts(day: ColumnOrName) -> dict[str, Column]:
     """The year, quarter, month and day of the month, by name."""
     return {

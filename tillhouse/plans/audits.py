@@ -35,6 +35,15 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled(sizes, "table_name")
 
 
+def null_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of null cells in each table."""
+    cells = {
+        name: table.agg(sum(F.count("*") - F.count(c) for c in table.columns).alias("null_values"))
+        for name, table in tables.items()
+    }
+    return stack_labelled(cells, "table_name")
+
+
 def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's rows and, for staging, the fact and the marts, its revenue."""
 

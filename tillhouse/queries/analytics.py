@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import baskets, customers, merchandise, networks, shops
+from tillhouse.plans import baskets, bridges, customers, merchandise, networks, shops
 from tillhouse.sources.dataset import Dataset
 
 
@@ -91,3 +91,8 @@ def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of products that sell together, for shelf and range planning."""
     return networks.product_communities(Dataset(spark, data_dir).star.sales)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, by products gained and lost, units and prices."""
+    return bridges.revenue_bridge(Dataset(spark, data_dir).star)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 from collections.abc import Mapping, Sequence
@@ -30,6 +31,12 @@ class TableStore(Protocol):
 
     def count(self, name: str) -> int: ...
 
+    def version(self, name: str) -> str: ...
+
+    def read_note(self, name: str) -> str: ...
+
+    def write_note(self, name: str, text: str) -> None: ...
+
 
 def checked_name(name: str) -> str:
     """Refuse a table or batch name that could reach outside its folder or statement."""
@@ -81,6 +88,30 @@ class ParquetStore:
     def count(self, name: str) -> int:
         return self.read(name).count()
 
+    def version(self, name: str) -> str:
+        """Changes whenever the table is written, as Spark gives the files of every write new names."""
+        return hashlib.sha256(" ".join(sorted(self.path(name).data_files())).encode()).hexdigest()
+
+    def read_note(self, name: str) -> str:
+        """A short text that a job keeps beside the tables; empty if there is none."""
+        note = self.root / f"_{checked_name(name)}.json"
+        return note.read_text() if note.exists() else ""
+
+    def write_note(self, name: str, text: str) -> None:
+        (self.root / f"_{checked_name(name)}.json").write_text(text)
+
+    def read_batch(self, name: str, batch_id: str) -> DataFrame:
+        """The rows that ``append_once`` added as one batch, even if they were withdrawn since."""
+        table = self.path(name)
+        withdrawn = table / "_withdrawn" / batch_id
+        moved = set(withdrawn.data_files())
+        files = [(withdrawn if f in moved else table) / f for f in self._files_of(name, batch_id)]
+        return self.spark.read.parquet(*map(str, files))
+
+    def _files_of(self, name: str, batch_id: str) -> list[str]:
+        listing = self.path(name) / "_applied" / checked_name(batch_id) / "_WRITTEN"
+        return listing.read_text().splitlines()
+
     def write(
         self, name: str, rows: DataFrame, mode: str = "overwrite", partition_by: Sequence[str] = ()
     ) -> None:
@@ -90,17 +121,20 @@ class ParquetStore:
         if mode == "overwrite":
             self._schemas[name] = rows.schema
 
-    def swap_in(self, name: str, rows: DataFrame) -> None:
+    def swap_in(self, name: str, rows: DataFrame, keep_previous: bool = True) -> None:
         """Replace a table that could not be rebuilt if the write failed half-way.
 
         The rows, which may be derived from the table itself, are written beside it and take its
-        place by renaming. The version before stays in ``_previous`` until the next swap.
+        place by renaming. The version before stays in ``_previous`` until the next swap, or
+        without ``keep_previous`` is overwritten at once with an empty table.
         """
         self._finish_swap(name)
         _save(rows, self.root / "_previous" / name)
         self.path(name).move_to(self.root / "_swapping" / name)
         self._finish_swap(name)
         self._schemas[name] = rows.schema
+        if not keep_previous:
+            _save(self.read(name).limit(0), self.root / "_previous" / name)
 
     def _finish_swap(self, name: str) -> None:
         table = self.path(name)
@@ -111,13 +145,19 @@ class ParquetStore:
             outgoing.move_to(spare)
 
     def append_once(
-        self, name: str, batch_id: str, rows: DataFrame, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        batch_id: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        instead_of: str | None = None,
     ) -> None:
         """Add a batch of rows to a table, unless it has that batch already.
 
         The batch is written to a hidden folder first and its files are then moved into the table.
         A run that stopped before the write was complete starts over; one that stopped after it
-        moves the remaining files. No stored file is rewritten.
+        moves the remaining files. No stored file is rewritten. The files of the batch ``instead_of``,
+        if one is named, move out to ``_withdrawn`` just before the new ones move in.
         """
         if self.has_batch(name, batch_id):
             return
@@ -128,9 +168,14 @@ class ParquetStore:
                 raise RuntimeError(f"batch {other} of {name} is unfinished; submit it again first")
         if not (incoming / "_WRITTEN").exists():
             _save(rows, incoming, partition_by=partition_by)
-            (incoming / "_WRITTEN").write_text()
-        for file in list(incoming.data_files()):
-            (incoming / file).move_to(table / file)
+            (incoming / "_LISTING").write_text("\n".join(incoming.data_files()))
+            (incoming / "_LISTING").move_to(incoming / "_WRITTEN")
+        if instead_of is not None:
+            withdrawn = table / "_withdrawn" / instead_of
+            staying = set(self._files_of(name, instead_of)) - set(withdrawn.data_files())
+            side_by_side(self.spark, lambda file: (table / file).move_to(withdrawn / file), staying)
+        arriving = list(incoming.data_files())
+        side_by_side(self.spark, lambda file: (incoming / file).move_to(table / file), arriving)
         incoming.move_to(table / "_applied" / batch_id)
 
 
