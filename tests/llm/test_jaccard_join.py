@@ -62,6 +62,12 @@ def test_components_and_link_counts(spark, join):
     assert tuples_of(join.components(documents(spark, enumerate(texts)))) == expected
 
 
+def test_groups_alone_are_the_same_without_comparing_the_cores(spark):
+    texts, join = corpus(), JaccardJoin(words=5, percent=80, block_sets=6)
+    groups = join.components(documents(spark, enumerate(texts)), count_links=False)
+    assert tuples_of(groups) == [row[:3] for row in brute_force(texts, join)[0]]
+
+
 def test_pairs_list_each_link_between_classes_once(as_if_large):
     texts, join = corpus(), JaccardJoin(words=3, percent=80, boundary=0, block_sets=16)
     links, members = join.pairs(documents(as_if_large, enumerate(texts)))

@@ -12,7 +12,8 @@ call that its slack.
    gives way to the other is the one with the least estimated cost.
 4. Sets that share a subset or a list meet at its smallest member, their pivot. There the lists are
    scanned to count overlaps exactly, in tiles of bounded size. A pair counts only at the smallest
-   pivot that both have.
+   pivot that both have. If only the groups are wanted, the sets of a crowd that link with its pivot
+   are known to belong together, and are not compared with each other.
 
 Shingles are compared by 64-bit hashes and sets by 128-bit hashes.
 """
@@ -82,14 +83,19 @@ class JaccardJoin:
         if not 0 < self.percent <= 100 or min(self.words, self.subset_size, self.block_sets) < 1:
             raise ValueError("percent must be from 1 to 100, and sizes at least 1")
 
-    def components(self, docs: DataFrame) -> DataFrame:
+    def components(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
         ``component_id`` is the smallest id that links lead to, and ``n_links`` the number of other
         documents that this one links with. Tiles report a spanning forest and counts, never pairs.
+        Without ``count_links`` there is no ``n_links``, and a crowd of near copies costs far less.
         """
         loners, members, sets = self._prepare(docs)
-        forest = settle(self._in_tiles(sets, _forest, "set_id long, root long, links long"))
+        visits = self._visits(sets)
+        if not count_links:
+            visits = self._with_cores(visits, sets)
+        found = self._in_tiles(visits, sets, _forest, "set_id long, root long, links long")
+        forest = settle(found.union(visits.where("in_core").selectExpr("set_id", "pivot", "0L")))
         edges = forest.where("set_id != root").selectExpr("set_id AS source", "root AS target")
         with freeing_shuffles(docs.sparkSession):
             joined = settle(connected_components(edges).toDF("set_id", "component"))
@@ -103,7 +109,8 @@ class JaccardJoin:
             F.coalesce("smallest", "set_id").alias("component_id"),
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
-        return others.union(loners.selectExpr("doc_id", "n_shingles", "doc_id", "0L"))
+        rows = others.union(loners.selectExpr("doc_id", "n_shingles", "doc_id", "0L"))
+        return rows if count_links else rows.drop("n_links")
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between classes of equal sets, and the class of each document.
@@ -112,12 +119,14 @@ class JaccardJoin:
         The second has ``doc_id`` and ``set_id``, the smallest id with the same set.
         """
         loners, members, sets = self._prepare(docs)
-        links = self._in_tiles(sets, _pairs, "left_id long, right_id long, similarity double")
+        schema = "left_id long, right_id long, similarity double"
+        links = self._in_tiles(self._visits(sets), sets, _pairs, schema)
         return links, members.select("doc_id", "set_id").union(loners.select("doc_id", "doc_id"))
 
     def keep_one_per_group(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that have the smallest id of their component, or no id."""
-        return without(docs, self.components(docs).where("doc_id != component_id"))
+        groups = self.components(docs, count_links=False)
+        return without(docs, groups.where("doc_id != component_id"))
 
     def _slack(self, size: Column) -> Column:
         return F.floor(size * (100 - self.percent) / 100).cast("int")
@@ -194,17 +203,17 @@ class JaccardJoin:
         kinds = (
             sets.where(F.col("n_shingles") <= _LARGEST_SMALL_SET)
             .groupBy("n_shingles")
-            .agg(F.count("*").alias("sets"), F.avg("reach").alias("reach"), F.sum(scan).alias("scan"))
+            .agg(F.count("*"), F.avg("reach"), F.sum(scan))
             .collect()
         )
         enumerating, scanning = np.zeros((2, _LARGEST_SMALL_SET + 1))
-        for kind in kinds:
-            prefix = round(kind.reach) + self.subset_size - 1
-            enumerating[kind.n_shingles] = kind.sets * comb(prefix, self.subset_size)
-            scanning[kind.n_shingles] = kind.scan
+        for size, count, reach, scan_cost in kinds:
+            enumerating[size] = count * comb(round(reach) + self.subset_size - 1, self.subset_size)
+            scanning[size] = scan_cost
 
         def cost(boundary: int) -> float:
-            return enumerating[: boundary + 1].sum() + scanning[self._least_listed(boundary) :].sum()
+            listed = scanning[self._least_listed(boundary) :]
+            return enumerating[: boundary + 1].sum() + listed.sum()
 
         return min(range(_LARGEST_SMALL_SET + 1), key=cost)
 
@@ -233,7 +242,8 @@ class JaccardJoin:
             )
         return lists.union(subsets.drop("rest"))
 
-    def _in_tiles(self, sets: DataFrame, report: Callable, schema: str) -> DataFrame:
+    def _visits(self, sets: DataFrame) -> DataFrame:
+        """A row for each ``pivot`` of each set, with its ``earlier`` ones and its ``weight``."""
         signatures = settle(self._signatures(sets))
         meetings = (
             signatures.groupBy("signature")
@@ -241,24 +251,57 @@ class JaccardJoin:
             .where("pivot < last")
         )
         weight = F.greatest(F.col("n_shingles") / 1024, F.lit(1.0))
-        visits = settle(
+        return settle(
             enrich(signatures, Lookup(meetings, ("signature",)))
             .groupBy("set_id")
             .agg(F.sort_array(F.collect_set("pivot")).alias("pivots"))
             .join(sets.select("set_id", F.ceil(weight).alias("weight")), "set_id")
             .select("*", F.posexplode("pivots").alias("place", "pivot"))
             .select("set_id", "weight", "pivot", F.slice("pivots", 1, "place").alias("earlier"))
+            .withColumn("in_core", F.lit(False))
         )
-        blocks = F.ceil(F.sum("weight") / self.block_sets).alias("blocks")
-        crowded = visits.groupBy("pivot").agg(blocks).where("blocks > 1")
+
+    def _with_cores(self, visits: DataFrame, sets: DataFrame) -> DataFrame:
+        """Where a pivot's sets exceed one block, mark as ``in_core`` those that link with it."""
+        crowds = settle(
+            visits.groupBy("pivot")
+            .agg(F.sum("weight").alias("total"))
+            .where(F.col("total") > self.block_sets)
+        )
+        if crowds.isEmpty():
+            return visits
+        ours = sets.select("set_id", "n_shingles", "shared")
+        theirs = ours.toDF("pivot", "pivot_size", "pivot_shared").join(crowds, "pivot", "semi")
+        common = F.size(F.array_intersect("shared", "pivot_shared")).cast("long")
+        links = 100 * common >= self.percent * (F.col("n_shingles") + F.col("pivot_size") - common)
+        compared = enrich(visits.join(ours, "set_id"), Lookup(theirs, ("pivot",), "left"))
+        in_core = F.col("pivot_size").isNotNull() & links
+        return settle(compared.withColumn("in_core", in_core).select(*visits.columns))
+
+    def _in_tiles(self, visits: DataFrame, sets: DataFrame, report: Callable, schema: str):
+        """Report on each pair of a pivot's blocks, unless both lie in its core."""
+        in_core, outer, inner = F.col("in_core"), F.col("outer_blocks"), F.col("core_blocks")
+        blocks = [
+            F.ceil(F.sum(F.when(is_kind, F.col("weight")).otherwise(0)) / self.block_sets)
+            for is_kind in (~in_core, in_core)
+        ]
+        crowds = (
+            visits.groupBy("pivot")
+            .agg(blocks[0].alias("outer_blocks"), blocks[1].alias("core_blocks"))
+            .where((outer > 1) | (inner > 0))
+        )
+        lot = F.xxhash64("set_id")
+        block = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+        partners = F.when(in_core, outer).otherwise(outer + inner)
         tiled = (
-            enrich(visits, Lookup(crowded, ("pivot",), "left"))
-            .fillna({"blocks": 1})
+            enrich(visits, Lookup(crowds, ("pivot",), "left"))
+            .fillna({"outer_blocks": 1, "core_blocks": 0})
+            .where(outer > 0)
             .join(sets.select("set_id", "n_shingles", "copies", "shared"), "set_id")
-            .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .drop("weight", "blocks", "other")
+            .drop("weight", "in_core", "outer_blocks", "core_blocks", "other")
         )
         percent = self.percent
 
@@ -299,7 +342,8 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         hashes *= _ODD_MULTIPLIER
         hashes ^= hashes >> np.uint64(32)
     for begin, count in zip(begins.tolist(), split.counts.tolist()):
-        found = np.sort(hashes[begin : begin + max(count - words + 1, min(count, 1))].view(np.int64))
+        end = begin + max(count - words + 1, min(count, 1))
+        found = np.sort(hashes[begin:end].view(np.int64))
         yield np.concatenate((found[:1], found[1:][found[1:] != found[:-1]]))
 
 
