@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SYLLABLES = ("ba", "ke", "li", "mo", "nu", "pa", "re", "si", "to", "vu")
 DOCUMENT_TYPES = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}
 
 # Names that the operators use for columns of their own.
@@ -35,7 +36,7 @@ ODD_TEXTS = (
 )
 
 
-def table(spark: SparkSession, types: dict[str, pa.DataType], rows: Iterable[Sequence]) -> DataFrame:
+def table(spark: SparkSession, types: dict, rows: Iterable[Sequence]) -> DataFrame:
     """A table of these columns over three partitions; a short row ends in nulls."""
     records = [dict(zip(types, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(types))).repartition(3)
@@ -53,7 +54,7 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 def prose(dice: random.Random, words: int, vocabulary: int = 3000) -> str:
     """Invented words, a few of them frequent."""
     ranks = (int(vocabulary ** dice.random()) for _ in range(words))
-    return " ".join("".join("ba ke li mo nu pa re si to vu".split()[int(d)] for d in str(r)) for r in ranks)
+    return " ".join("".join(_SYLLABLES[int(digit)] for digit in str(rank)) for rank in ranks)
 
 
 def edited(dice: random.Random, text: str, edits: int) -> str:

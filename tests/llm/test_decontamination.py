@@ -94,7 +94,7 @@ def test_odd_items_and_repeated_rows(spark):
     dice = random.Random(9)
     long, usual = prose(dice, 5000), prose(dice, 20)
     items = [(1, long), (2, usual), (2, usual), (3, usual), (4, "odd pair"), (5, None), (6, "?!")]
-    rows = [(1, long[9000:12_000]), (2, usual), (2, "clean"), (3, "an Odd, pair"), (3, "an Odd, pair")]
+    rows = [(1, long[9000:12_000]), (2, usual), (2, "clean"), *[(3, "an Odd, pair")] * 2]
     rows += [(4, "odd one pair"), (5, None), (None, usual)]
     flagged = Decontaminator().flag(documents(spark, rows), table(spark, ITEMS, items))
     assert tuples_of(flagged) == [

@@ -41,7 +41,8 @@ def test_targets_shards_and_reruns(as_if_large):
     rows += [(1000 + n, text, "b") for n, text in enumerate(ODD_TEXTS)]
     rows += [(-1, prose(dice, 9000), "a"), (-2, " ", "blank")]
     docs = documents(as_if_large, rows)
-    mix = plan_mix(docs, weights_in_turn([5, 2, 1]), block_words=16, shard_blocks=100)
+    weights = weights_in_turn([5, 2, 1])
+    mix = plan_mix(docs, weights, block_words=16, shard_blocks=100)
 
     sizes = Counter()
     for _, text, source in rows:
@@ -65,7 +66,7 @@ def test_targets_shards_and_reruns(as_if_large):
     for text, source in tuples_of(mixed, "text", "source"):
         words[source] += len(words_of(text))
     assert words == +taken
-    again = plan_mix(docs.repartition(5), weights_in_turn([5, 2, 1]), block_words=16, shard_blocks=100)
+    again = plan_mix(docs.repartition(5), weights, block_words=16, shard_blocks=100)
     assert tuples_of(again.draws) == tuples_of(mix.draws)
 
 
@@ -101,7 +102,8 @@ def test_repeated_rows_null_ids_and_sources_without_weight(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c d", "x"), (1, "e f g h", "y")]
     docs = documents(spark, rows)
     mix = plan_mix(docs, weights_by_name({"x": 1}))
-    assert tuples_of(mix.report(), "doc_id", "size", "taken") == [(1, 2, 4), (1, 4, 0), (None, 2, 4)]
+    taken = tuples_of(mix.report(), "doc_id", "size", "taken")
+    assert taken == [(1, 2, 4), (1, 4, 0), (None, 2, 4)]
     assert tuples_of(mix.rows(docs), "doc_id", "text") == [(1, "a b")] * 2 + [(None, "c d")] * 2
 
 

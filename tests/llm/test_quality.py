@@ -30,9 +30,8 @@ def test_priors_are_closer_to_the_truth_than_raw_shares_or_the_mean(as_if_large)
     assert crowded.path_prior.mean() == pytest.approx(crowded.good.mean(), abs=0.01)
     others = sparse.groupby(["host", "path"]).good
     raw = (others.transform("sum") - sparse.good) / (others.transform("size") - 1)
-    shrunk, unshrunk, pooled = (
-        ((guess - sparse.truth) ** 2).mean() for guess in (sparse.path_prior, raw, sparse.good.mean())
-    )
+    guesses = sparse.path_prior, raw, sparse.good.mean()
+    shrunk, unshrunk, pooled = (((guess - sparse.truth) ** 2).mean() for guess in guesses)
     assert shrunk < 0.5 * min(unshrunk, pooled)
 
 

@@ -41,8 +41,8 @@ def test_blocks_ties_and_uneven_lengths(spark, largest):
 def test_reading_stops_early_when_the_winners_stand_out():
     vectors = np.random.default_rng(0).integers(-10, 10, (4000, 6)).astype(float)
     vectors[[7, 8]] = 1000
-    rounds = list(no_random_access(np.ones((1, 6)), vectors, np.array([-1]), 2))
-    assert [rows.tolist() for _, rows in rounds] == [[7, 8]]
+    steps = list(no_random_access(np.ones((1, 6)), vectors, np.array([-1]), 2))
+    assert [rows.tolist() for _, rows in steps] == [[7, 8]]
 
 
 def test_odd_rows_and_fewer_candidates_than_k(spark):

@@ -29,7 +29,7 @@ def model(spark):
     dice = random.Random(10)
     labels = [(n, int(n % 6 == 0)) for n in range(360)]
     texts = [prose(dice, dice.randrange(5, 200)) for _ in labels]
-    rows = [(n, insulting(dice, text) if toxic else text) for (n, toxic), text in zip(labels, texts)]
+    rows = [(n, insulting(dice, text) if bad else text) for (n, bad), text in zip(labels, texts)]
     rows += [*enumerate(ODD_TEXTS, 1000), rows[0], (None, "no id")]
     labels += [(1000 + n, 0) for n in range(len(ODD_TEXTS))] + [(0, 0), (1, None), (None, 1)]
     return train_toxicity(documents(spark, rows), table(spark, LABELS, labels))
@@ -71,7 +71,8 @@ def test_odd_rows_are_scored_each_by_its_own_text(spark, model):
     docs = documents(spark, rows)
     scores = [score for _, score in tuples_of(model.score(docs))]
     assert scores[:3] == [0, 0, 0] and all(0 <= score <= 1 for score in scores)
-    assert scores == pytest.approx([model.scores(pa.array([t or ""]))[0] for _, t in rows], abs=1e-4)
+    alone = [model.scores(pa.array([text or ""]))[0] for _, text in rows]
+    assert scores == pytest.approx(alone, abs=1e-4)
     kept = model.keep_harmless(docs, 0.3)
     assert kept.columns == docs.columns and kept.count() == len(ODD_TEXTS)
 

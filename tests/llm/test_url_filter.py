@@ -33,7 +33,7 @@ def test_first_match_wherever_a_glob_lies_in_the_state_words(padding, globs, tex
 
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
-        "https://WWW.Example.com/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", ALLOW),
+        "s://WWW.Example.com/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", ALLOW),
         "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", BLOCK),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", ALLOW),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),

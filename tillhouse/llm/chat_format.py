@@ -127,8 +127,8 @@ def format_conversations(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; ``tokenizer`` is the path of a
     ``.json`` file. An ordinary conversation gives one row. A huge one is spread over tasks in parts
-    of ``part_turns`` turn numbers, and continues in a new piece after ``piece_characters``. Its rows
-    join, in the order of ``part`` (null last) and ``piece``, to just what one row would have held.
+    of ``part_turns`` turn numbers, and continues in a new piece after ``piece_characters``. In the
+    order of ``part`` (null last) and ``piece``, its rows join to what one row would have held.
 
     A null role or text is empty. Null turn numbers come last, and ties are ordered by role and
     text. A repeated row is a turn of its own. Rows without a ``conv_id`` are one conversation. A

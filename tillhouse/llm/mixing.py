@@ -64,7 +64,7 @@ class Mix:
     draws: DataFrame
 
     def report(self) -> DataFrame:
-        """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Each document with the words ``taken`` of it, and its source's size and target."""
         taken = self.draws.groupBy("doc_id", "row_key").agg(F.sum("words").alias("taken"))
         return enrich(
             self.documents,
@@ -171,7 +171,7 @@ def _targets(sizes: DataFrame, weight: Column, share: float, most_epochs: int) -
     everything = Window.partitionBy()
     in_turn = everything.orderBy(F.try_divide("limit", "weight"), "source")
     used = F.sum("limit").over(in_turn) - F.col("limit")
-    weight_left = F.sum("weight").over(in_turn.rowsBetween(Window.currentRow, MOST_SOURCES))
+    weight_left = F.sum("weight").over(in_turn.rowsBetween(0, Window.unboundedFollowing))
     level = F.try_divide(F.sum("source_size").over(everything) * share - used, weight_left)
     return weighed.withColumn("level", level).select(
         "source",

@@ -136,7 +136,7 @@ def score_quality(
 
 
 def with_site_priors(rows: DataFrame) -> DataFrame:
-    """Add ``host_prior`` and ``path_prior``: how ``good`` a row is expected to be, given the others.
+    """Add ``host_prior`` and ``path_prior``: a row's expected ``good``, given the other rows.
 
     The host's prior rests on its other paths, and the path's on that and the path's other rows, so
     that nothing is counted twice.

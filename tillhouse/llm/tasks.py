@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -22,6 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _ARCHIVE = "tillhouse-for-tasks.zip"
 _SLICE_BYTES = 4 << 20
+_shipping = threading.Lock()
 
 
 def whole_text(name: str = "text") -> Column:
@@ -36,15 +38,19 @@ def long_id(name: str = "doc_id") -> Column:
 def ship_library(spark: SparkSession) -> None:
     """Let Python workers import this library, even where it is not installed. Runs once."""
     context, package = spark.sparkContext, Path(tillhouse.__file__).parent
-    if not package.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
-        return
+    with _shipping:
+        if package.is_dir() and not any(file.endswith(_ARCHIVE) for file in context.listFiles):
+            target = scratch_folder(spark) / _ARCHIVE
+            target.write_bytes(_zipped(package))
+            context.addPyFile(target.uri())
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    target = scratch_folder(spark) / _ARCHIVE
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri())
+    return content.getvalue()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -101,7 +107,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array, translation: bytes | None) -> Words:
-    """Map ASCII bytes through a ``bytes.maketrans`` table, if any, then split at ASCII white space."""
+    """Map ASCII bytes through a ``bytes.maketrans`` table, if any, and split at ASCII spaces."""
     mapped = [text.translate(translation) for text in texts.cast(pa.large_binary()).to_pylist()]
     split = pc.ascii_split_whitespace(pa.array(mapped, pa.large_binary()).view(pa.large_string()))
     is_word = pc.greater(pc.binary_length(split.values), 0)

@@ -132,7 +132,7 @@ def no_random_access(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of queries and of their ``k`` best rows, as more and more of the lists is read.
 
-    ``excluded`` is a row for each query, or -1. Each round reads half of what is left.
+    ``excluded`` is a row for each query, or -1. Each step reads half of what is left.
     """
     size, dimensions = len(vectors), np.arange(vectors.shape[1])
     lists = np.argsort(vectors, axis=0)

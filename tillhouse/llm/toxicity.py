@@ -2,7 +2,7 @@
 
 A text is read in overlapping windows, all of them, and scores as high as its worst window. So one
 abusive passage counts however long the rest is. Labels belong to whole documents, so training
-picks each document's worst window anew in every round and learns from that.
+picks each document's worst window anew in every sweep and learns from that.
 
 Each word enters the network twice. As a word, it has a learned embedding and the evidence of the
 labels: the smoothed log odds that a document with it is toxic. As characters, it has the mean
@@ -54,7 +54,7 @@ _WINDOWS_AT_ONCE = 1024
 
 
 class _Spelling:
-    """The hash slots of distinct words and of their byte n-grams. Slot 0 means that there is none."""
+    """The hash slots of distinct words and of their byte n-grams. Slot 0 stands for none."""
 
     def __init__(self, vocabulary: pa.Array):
         words = pc.utf8_lower(vocabulary).cast(pa.large_binary()).to_pylist()
@@ -72,7 +72,7 @@ class _Spelling:
         self.words = _slots(whole)
 
     def evidence(self, table: np.ndarray) -> np.ndarray:
-        """Per word: its own evidence, and the strongest of its beginnings and of all its n-grams."""
+        """Per word: its own evidence, and the strongest of its first and of all n-grams."""
         views = []
         for of_slot in table:
             at_place = np.maximum.reduce([of_slot.take(slots) for slots in self.grams])
@@ -224,7 +224,7 @@ def train_toxicity(
     )
     base_rate = known.agg(F.avg("toxic")).first()[0] or 0.0
     lot = F.xxhash64(F.lit(seed), "doc_id")
-    clean, toxic = (known.where(F.col("toxic") == k).orderBy(lot).limit(sample_docs) for k in (0, 1))
+    clean, toxic = (known.where(f"toxic = {k}").orderBy(lot).limit(sample_docs) for k in (0, 1))
     chosen = settle(clean.union(toxic))
     texts = only(docs.select(long_id(), whole_text()), chosen).groupBy("doc_id").agg(F.max("text"))
     size = F.octet_length("text")
@@ -247,7 +247,7 @@ def fit(
     base_rate: float,
     *,
     hidden: int = 8,
-    rounds: int = 6,
+    sweeps: int = 6,
     steps: int = 50,
     batch: int = 48,
     seed: int = 0,
@@ -268,7 +268,7 @@ def fit(
     optimizer, labels = Adam(network, decay=0.02), np.repeat([0, 1], batch)
     importance = np.where(labels, base_rate, 1 - base_rate) / batch
 
-    for done in range(rounds):
+    for done in range(sweeps):
         worst = []
         for kind, lexicon in zip(kinds, lexicons):
             if done:
@@ -277,7 +277,7 @@ def fit(
                 of_words = lexicon.evidence.sum(1)[kind.codes]
                 scores = np.maximum.reduceat(of_words, kind.starts)
             worst.append(kind.worst_windows(scores))
-        rate = 0.03 * (1 - done / rounds)
+        rate = 0.03 * (1 - done / sweeps)
         for _ in range(steps):
             drawn = [kind.words_in(random.choice(w, batch)) for kind, w in zip(kinds, worst)]
             words = [lexicon.some(codes.ravel()) for lexicon, (codes, _) in zip(lexicons, drawn)]

@@ -33,7 +33,7 @@ _WORDWISE_NORMALIZERS = (
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a file in ``folder``, by default ``$TOKENIZER_DIR``. Executors must see it too."""
+    """A file in ``folder``, by default ``$TOKENIZER_DIR``. Executors must see it there too."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
