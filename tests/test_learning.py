@@ -121,7 +121,9 @@ def test_repeat_purchases_are_calibrated_on_a_short_history(spark, days_between_
     dice = np.random.default_rng(days_between_visits)
     visits = dice.poisson(dice.gamma(1.5, 300 / days_between_visits / 1.5, 5000))
     purchases = [
-        (str(who), "p", int(day), 1.0) for who, n in enumerate(visits) for day in dice.choice(300, n)
+        (str(who), "p", int(day), 1.0)
+        for who, count in enumerate(visits)
+        for day in dice.choice(300, count)
     ]
     metrics = predict_repeat_purchases(small_star(spark, purchases)).metrics
     assert metrics["mean_probability"] == pytest.approx(metrics["share_returned"], abs=0.1)
@@ -255,8 +257,8 @@ def test_categories_with_one_or_no_training_label(spark):
 
 
 def test_one_rare_word_among_very_many_decides(spark):
-    def product(key: str, category: str | None, description: str) -> dict:
-        return {"product_key": key, "product_category": category, "product_description": description}
+    def product(key: str, category: str | None, text: str) -> dict:
+        return {"product_key": key, "product_category": category, "product_description": text}
 
     common = " ".join(f"w{n}" for n in range(70_000))
     products = [product(f"{key}{n}", key, common) for key in ("cage", "food") for n in range(2)]

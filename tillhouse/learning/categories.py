@@ -31,7 +31,8 @@ def predict_categories(products: DataFrame) -> Evaluated:
     for name and description, since a word in the name says far more. Ties go to the first category.
     """
     name_words = F.transform(words("product_name"), lambda word: F.concat(F.lit("name:"), word))
-    all_words = F.array_union(F.array_append(name_words, _COMMON_WORD), words("product_description"))
+    name_words = F.array_append(name_words, _COMMON_WORD)
+    all_words = F.array_union(name_words, words("product_description"))
     examples = materialize(
         products.select(
             "product_key",
@@ -44,9 +45,8 @@ def predict_categories(products: DataFrame) -> Evaluated:
     counts = materialize(
         training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
     )
-    rows = materialize(
-        unseen.select("product_key", "label").join(_likeliest(unseen, counts), "product_key", "left")
-    )
+    predicted = _likeliest(unseen, counts)
+    rows = materialize(unseen.select("product_key", "label").join(predicted, "product_key", "left"))
     sizes = counts.where(F.col("word") == _COMMON_WORD)
     commonest = overall(sizes, F.min(F.struct(-F.col("count"), "label"))["label"])
     accuracy = rows.withColumn("commonest", commonest).agg(

@@ -87,7 +87,8 @@ def _candidates(
         Lookup(places.toDF("then", "target"), ("then",)),
     )
     # With one row of rules per product, the many owners of a best seller can be salted.
-    rules = rules.groupBy("place").agg(F.collect_list(F.struct("target", "confidence")).alias("its"))
+    its_rules = F.collect_list(F.struct("target", "confidence")).alias("its")
+    rules = rules.groupBy("place").agg(its_rules)
     suggested = (
         enrich(owned.where("known"), Lookup(rules, ("place",)))
         .select("customer", "products", F.inline("its"))

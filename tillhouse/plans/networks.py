@@ -45,7 +45,7 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
 
 
 def _pairs_and_hubs(baskets: Baskets) -> tuple[DataFrame, DataFrame]:
-    """How often products ``a`` and ``b`` share an ordinary basket, and who is in which other one."""
+    """How often products ``a`` and ``b`` share an ordinary basket, and the members of others."""
     is_hub = F.col("basket_size") > ORDINARY_BASKET
     pairs = pairs_in_baskets(baskets.items.where(~is_hub)).groupBy("a", "b").count()
     # Hubs get negative numbers, so that they can stand where products do.
@@ -139,7 +139,7 @@ def purchase_network(baskets: Baskets) -> DataFrame:
     """All joint purchases as links in both directions, between product keys and hubs.
 
     Two products are linked by the number of ordinary baskets that hold both. An oversized basket is
-    a node of its own, linked to each of its products as strongly as all its other products would be.
+    a node of its own, linked to each product as strongly as all the other products would be.
     """
     pairs, memberships = _pairs_and_hubs(baskets)
     named = enrich(materialize(pairs), *[baskets.details(e, f"key_{e}", f"n_{e}") for e in "ab"])
@@ -148,7 +148,8 @@ def purchase_network(baskets: Baskets) -> DataFrame:
     contents = F.sum(F.xxhash64("key").cast("decimal(19,0)")).cast("string")
     hubs = enrich(hubs, group_totals(hubs, ["hub"], name=F.concat(F.lit(_HUB), contents)))
     spokes = hubs.groupBy("key", "name").agg(F.sum(F.col("basket_size") - 1))
-    return both_ways(named.select("key_a", "key_b", "count").union(spokes), "key_a", "key_b", "count")
+    links = named.select("key_a", "key_b", "count").union(spokes)
+    return both_ways(links, "key_a", "key_b", "count")
 
 
 def product_communities(sales: DataFrame) -> DataFrame:

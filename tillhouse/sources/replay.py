@@ -32,7 +32,7 @@ def archived_file_id(path: str) -> Column:
 
 
 def with_archived_names(feed_files: DataFrame, files: DataFrame) -> DataFrame:
-    """Replace ``file``, the passing path of an unpacked export, by its id and name in the archive."""
+    """Replace ``file``, the passing path of an unpacked export, by its archived id and name."""
     numbered = files.select(archived_file_id("file").alias("file_id"), *files.drop("file").columns)
     return feed_files.select("file_id", "file_name").join(numbered, "file_id")
 

@@ -89,7 +89,7 @@ class ParquetStore:
         return self.read(name).count()
 
     def version(self, name: str) -> str:
-        """Changes whenever the table is written, as Spark gives the files of every write new names."""
+        """Changes whenever the table is written, as Spark names the files of every write anew."""
         return hashlib.sha256(" ".join(sorted(self.path(name).data_files())).encode()).hexdigest()
 
     def read_note(self, name: str) -> str:
@@ -156,8 +156,8 @@ class ParquetStore:
 
         The batch is written to a hidden folder first and its files are then moved into the table.
         A run that stopped before the write was complete starts over; one that stopped after it
-        moves the remaining files. No stored file is rewritten. The files of the batch ``instead_of``,
-        if one is named, move out to ``_withdrawn`` just before the new ones move in.
+        moves the remaining files. No stored file is rewritten. The files of a batch that this one
+        comes ``instead_of`` move out to ``_withdrawn`` just before the new ones move in.
         """
         if self.has_batch(name, batch_id):
             return

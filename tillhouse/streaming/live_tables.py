@@ -82,7 +82,8 @@ def store_leaderboard(
         .groupBy(week_start("sale_date").alias("week_start"), entity_key(STORE))
         .agg(total(PAID).alias("total_revenue"), F.count("*").alias("orders_count"))
     )
-    totals = KeyedTable(store, "live_store_weeks", ["week_start", "store_key"], month_key("week_start"))
+    month = month_key("week_start")
+    totals = KeyedTable(store, "live_store_weeks", ["week_start", "store_key"], month)
     board = leaderboard_table(store)
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:

@@ -99,7 +99,7 @@ class KeyedTable:
         self._own_folders.add(name)
 
     def _live_parts(self, before: int | None = None) -> dict[str, set[str]]:
-        """Per folder, the parts that no later snapshot has superseded. The newest is always listed."""
+        """Per folder, the parts that no later snapshot supersedes. The newest is always listed."""
         live: dict[str, set[str]] = {}
         in_snapshots: set[str] | None = None
         for name in sorted(self._folder.names(), reverse=True):
