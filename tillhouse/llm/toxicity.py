@@ -263,7 +263,7 @@ def fit(
         for label, kind in enumerate(kinds)
     ]
     random = np.random.default_rng(seed)
-    network = initial_weights(_EVIDENCE + 2 * _EMBEDDING, hidden, random)
+    network = initial_weights(_EVIDENCE + 2 * _EMBEDDING, hidden, random, telling=_EVIDENCE)
     embeddings = np.zeros((2, _EMBEDDED_SLOTS, _EMBEDDING), np.float32)
     optimizer, labels = Adam(network, decay=0.02), np.repeat([0, 1], batch)
     importance = np.where(labels, base_rate, 1 - base_rate) / batch
