@@ -87,7 +87,7 @@ def test_forgetting_words_changes_nothing(monkeypatch):
         texts = [prose(dice, 60), "y" * 100]
         found = token_files._serialized(pa.array(texts), WORDS, 2, 2)
         assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == encoded(WORDS, texts)
-        assert len(token_files._word_ids(WORDS, 2)) <= 16
+        assert len(token_files._word_ids(WORDS, 2).words) <= 16
 
 
 def test_no_documents_and_no_overwriting(spark, tmp_path):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,7 +24,9 @@ from tillhouse.sources.scratch import scratch_folder
 Batches = Iterator[pa.RecordBatch]
 
 _ARCHIVE = "tillhouse-for-tasks.zip"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
+_BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipping = threading.Lock()
 
 
@@ -35,8 +39,15 @@ def long_id(name: str = "doc_id") -> Column:
     return F.col(name).cast("long").alias(name)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let Python workers import this library, even where it is not installed. Runs once."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library even where it is not installed, and feed them little.
+
+    Spark's batches of 64 MB would be held several times over, outside the heap. The limit applies
+    when a result is computed, which is after the operator returns, so it is set for the session,
+    unless the user has chosen one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context, package = spark.sparkContext, Path(tillhouse.__file__).parent
     with _shipping:
         if package.is_dir() and not any(file.endswith(_ARCHIVE) for file in context.listFiles):
@@ -55,8 +66,20 @@ def _zipped(package: Path) -> bytes:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def work_and_tidy(batches: Batches) -> Batches:
+        yield from work(batches)
+        release_memory()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(work_and_tidy, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back, since a worker stays alive beside its executor after the task."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def text_slices(texts: pa.Array, most_bytes: int = _SLICE_BYTES) -> Iterator[slice]:

@@ -22,7 +22,7 @@ import json
 import re
 import uuid
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import lru_cache, partial
 from itertools import chain, groupby
@@ -47,6 +47,7 @@ from tillhouse.llm.tasks import (
     rows_of,
     split_words,
     whole_text,
+    word_hashes,
 )
 from tillhouse.llm.vocabularies import encode_all, encode_words, family, load_tokenizer
 from tillhouse.operators.lookups import Lookup, enrich
@@ -61,7 +62,7 @@ _FILES = "file string, first_doc_id long, last_doc_id long, file_start long"
 _SAMPLE_CHARACTERS = 2048
 _MOST_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_WORD = 32
-_READ_TOKENS = 1 << 21
+_READ_TOKENS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -159,20 +160,47 @@ def read_token_files(
     )
 
 
-@lru_cache(maxsize=1)
-def _word_ids(tokenizer: str, id_bytes: int) -> dict[bytes, bytes]:
-    """The serialized ids of the words that this worker has met."""
-    return {}
-
-
-def _forget(known: dict[bytes, bytes], newest: Sequence[bytes]) -> None:
-    """Bound the memory. Frequent words tend to come early, so the latest are the first to go."""
-    for word in newest:
-        if len(word) > _LONGEST_REMEMBERED_WORD:
-            del known[word]
-    if len(known) > _MOST_REMEMBERED_WORDS:
-        for _ in range(len(known) - _MOST_REMEMBERED_WORDS * 7 // 8):
-            known.popitem()
+class _WordIds:
+    """The serialized ids of the words that a worker has met, in about 40 bytes per word."""
+
+    def __init__(self, tokenizer: str, id_bytes: int):
+        self._tokenizer, self._id_bytes = load_tokenizer(tokenizer), id_bytes
+        self.words, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
+        # The hashes of the words in ascending order, and the place of each one's word.
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def ids_of(self, vocabulary: pa.Array) -> pa.Array:
+        words, hashes = vocabulary.cast(pa.binary()), word_hashes(vocabulary)
+        by_hash = np.argsort(hashes)
+        words, hashes = words.take(by_hash), hashes[by_hash]
+        slots = np.searchsorted(self._hashes, hashes)
+        places = np.append(self._places, np.int32(0))[slots]
+        is_new = np.ones(len(words), bool)
+        if len(self.words):
+            is_new = pc.not_equal(self.words.take(places), words).to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
+        encoded = encode_words(self._tokenizer, new.to_pylist())
+        new_ids = pa.array((_pack(ids, self._id_bytes) for ids in encoded), pa.binary())
+        found = pa.concat_arrays([self._ids.take(places[~is_new]), new_ids])
+        self._remember(new, new_ids, hashes[is_new], slots[is_new])
+        return found.take(np.argsort(np.r_[by_hash[~is_new], by_hash[is_new]]))
+
+    def _remember(self, words: pa.Array, ids: pa.Array, hashes: np.ndarray, slots: np.ndarray):
+        """Frequent words tend to come early, so when it is full the latest are the first to go."""
+        short = pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED_WORD
+        places = len(self.words) + np.arange(short.sum())
+        self._hashes = np.insert(self._hashes, slots[short], hashes[short])
+        self._places = np.insert(self._places, slots[short], places)
+        self.words = pa.concat_arrays([self.words, words.filter(short)])
+        self._ids = pa.concat_arrays([self._ids, ids.filter(short)])
+        if len(self.words) > _MOST_REMEMBERED_WORDS:
+            size = _MOST_REMEMBERED_WORDS * 7 // 8
+            stays = self._places < size
+            self._hashes, self._places = self._hashes[stays], self._places[stays]
+            self.words, self._ids = self.words[:size], self._ids[:size]
+
+
+_word_ids = lru_cache(maxsize=1)(_WordIds)
 
 
 def _pack(ids: list[int], id_bytes: int) -> bytes:
@@ -185,16 +213,8 @@ def _serialized(texts: pa.Array, tokenizer: str, id_bytes: int, end_id: int) ->
     if family(tokenizer) != "words":
         encoded = encode_all(load_tokenizer(tokenizer), texts.to_pylist())
         return [_pack(ids, id_bytes) + end for ids in encoded]
-    known = _word_ids(tokenizer, id_bytes)
     split = split_words(texts, None)
-    words = split.vocabulary.cast(pa.large_binary()).to_pylist()
-    of_words = list(map(known.get, words))
-    unknown = [place for place, ids in enumerate(of_words) if ids is None]
-    new = [words[place] for place in unknown]
-    for place, ids in zip(unknown, encode_words(load_tokenizer(tokenizer), new)):
-        of_words[place] = known[words[place]] = _pack(ids, id_bytes)
-    _forget(known, new)
-    in_order = pa.array(of_words, pa.binary()).take(split.codes)
+    in_order = _word_ids(tokenizer, id_bytes).ids_of(split.vocabulary).take(split.codes)
     joined = pc.binary_join(list_column(in_order, split.counts), b"")
     return [ids + end for ids in joined.to_pylist()]
 
@@ -229,7 +249,7 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 def _write_file(
     batches: Batches, folder: str, encode, dictionary: bytes, level: int, id_bytes: int
 ) -> Batches:
-    slices = in_slices(batches)
+    slices = in_slices(batches, 2 << 20)
     if (first := next(slices, None)) is None:
         return
     compressor = zstandard.ZstdCompressor(

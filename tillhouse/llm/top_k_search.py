@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import long_id, places_in_runs, ship_library
+from tillhouse.llm.tasks import long_id, places_in_runs, prepare_workers
 
 _LONG = np.iinfo(np.int64)
 _BOUND_CELLS = 1 << 20
@@ -59,7 +59,7 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     is_whole = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     queries, vectors = (
         side.select(long_id("vec_id"), F.col("vector").cast("array<long>")).where(is_whole)

@@ -29,7 +29,8 @@ from tillhouse.llm.steps import only, settle
 from tillhouse.llm.tasks import (
     long_id,
     places_in_runs,
-    ship_library,
+    prepare_workers,
+    release_memory,
     split_words,
     text_slices,
     whole_text,
@@ -183,12 +184,13 @@ class ToxicityModel:
 
     def score_column(self, spark: SparkSession) -> Column:
         """The score of ``text``, null counting as empty. The model has a fixed size of 9 MB."""
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 yield pa.array(shared.value.scores(texts))
+            release_memory()
 
         return F.arrow_udf(score, "double")(whole_text())
 
@@ -238,7 +240,9 @@ def train_toxicity(
         .sort_by("doc_id")
     )
     by_kind = [sample.filter(pc.field("toxic") == kind)["text"].combine_chunks() for kind in (0, 1)]
-    return fit(*by_kind, base_rate, seed=seed)
+    model = fit(*by_kind, base_rate, seed=seed)
+    release_memory()
+    return model
 
 
 def fit(
