@@ -44,12 +44,13 @@ from tillhouse.llm.tasks import (
     list_column,
     long_id,
     map_batches,
+    release_memory,
     rows_of,
     split_words,
     whole_text,
     word_hashes,
 )
-from tillhouse.llm.vocabularies import encode_all, encode_words, family, load_tokenizer
+from tillhouse.llm.vocabularies import encode_all, encode_words, family, largest_id, load_tokenizer
 from tillhouse.operators.lookups import Lookup, enrich
 from tillhouse.sources.folders import SharedPath
 
@@ -98,9 +99,10 @@ def write_token_files(
     if any(target.names()):
         raise FileExistsError(f"{folder} is not empty")
     texts = docs.select(long_id(), whole_text())
-    id_bytes = 2 if max(load_tokenizer(tokenizer).get_vocab_size() - 1, end_id) < 1 << 16 else 4
+    id_bytes = 2 if max(largest_id(tokenizer), end_id) < 1 << 16 else 4
     encode = partial(_serialized, tokenizer=tokenizer, id_bytes=id_bytes, end_id=end_id)
     dictionary = _train_dictionary(texts, encode, dictionary_bytes, sample_docs)
+    release_memory()
     written = Format(hashlib.sha256(dictionary).hexdigest(), id_bytes, end_id)
     (target / "data").make_folder()
     (target / f"{written.dictionary_sha256}.dict").write_bytes(dictionary)
@@ -232,7 +234,8 @@ def _train_dictionary(texts: DataFrame, encode, size: int, sample_docs: int) ->
         .orderBy("lot", "text")
         .limit(sample_docs)
     )
-    samples = map_batches(sample, encoded, "ids binary").toArrow()["ids"].to_pylist()
+    samples = map_batches(sample, encoded, "ids binary").collect()
+    samples = [bytes(row.ids) for row in samples]
     try:
         return zstandard.train_dictionary(size, samples, k=256, d=8).as_bytes()
     except zstandard.ZstdError:

@@ -13,6 +13,7 @@ out of the evidence, so that the network learns how far to trust it on unseen te
 
 from __future__ import annotations
 
+import pickle
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,7 +28,9 @@ from pyspark.sql import functions as F
 from tillhouse.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from tillhouse.llm.steps import only, settle
 from tillhouse.llm.tasks import (
+    Batches,
     long_id,
+    map_batches,
     places_in_runs,
     prepare_workers,
     release_memory,
@@ -213,7 +216,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents to which ``labels`` gives ``toxic`` 0 or 1.
 
-    Training runs in this process, on a sample of whole documents that is the same on every run: of
+    Training runs in a single task, on a sample of whole documents that is the same on every run: of
     each kind at most ``sample_docs`` and, beyond the first, at most ``sample_bytes``. The share of
     toxic documents is taken from all labels. Null labels and ids are ignored, and of conflicting
     labels the toxic one holds. Empty tables give a model that scores everything 0.
@@ -236,13 +239,16 @@ def train_toxicity(
         .join(chosen, "doc_id")
         .withColumn("fits", (before <= sample_bytes) | (before == size))
         .where("fits")
-        .toArrow()
-        .sort_by("doc_id")
     )
-    by_kind = [sample.filter(pc.field("toxic") == kind)["text"].combine_chunks() for kind in (0, 1)]
-    model = fit(*by_kind, base_rate, seed=seed)
-    release_memory()
-    return model
+
+    def train(batches: Batches) -> Batches:
+        if some := [batch for batch in batches if batch.num_rows]:
+            rows = pa.Table.from_batches(some).sort_by("doc_id")
+            kinds = (rows.filter(pc.field("toxic") == k)["text"].combine_chunks() for k in (0, 1))
+            yield pa.record_batch({"model": [pickle.dumps(fit(*kinds, base_rate, seed=seed))]})
+
+    trained = map_batches(sample.repartition(1), train, "model binary").collect()
+    return pickle.loads(trained[0].model) if trained else ToxicityModel(base_rate)
 
 
 def fit(

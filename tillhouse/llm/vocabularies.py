@@ -49,6 +49,11 @@ def load_tokenizer(path: str, markers: tuple[str, ...] = ()) -> Tokenizer:
     return tokenizer
 
 
+def largest_id(path: str) -> int:
+    """Of a ``.json`` tokenizer, without keeping its 50 MB in a process that encodes nothing."""
+    return Tokenizer.from_file(path).get_vocab_size() - 1
+
+
 def special_strings(tokenizer: Tokenizer) -> list[str]:
     return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
