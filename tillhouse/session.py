@@ -18,11 +18,18 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Noting the Python call site of every column expression triples the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def create_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; the master and its resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        # Spark would start a task for each path, which takes longer than listing the path does.
+        spark.conf.set(_LISTING_TASKS, max(32, 2 * spark.sparkContext.defaultParallelism))
+    return spark

@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.model import FEED_COLUMNS
 from tillhouse.operators.lookups import Lookup, enrich
 from tillhouse.operators.shaping import numbered
@@ -120,17 +122,31 @@ def accepted_exports(spark: SparkSession, pattern: str, *, required: bool = True
     ``files`` has the columns ``file`` and ``accepted``. The check reads just the first split of
     each file, as plain lines, so the records are parsed only once and never copied.
     """
-    rows = read_lines(spark, pattern, required=required, skip_first=True)
+    steps = (
+        partial(read_lines, spark, pattern, required=required, skip_first=True),
+        partial(_checked_headers, spark, pattern),
+    )
+    # Each step lists the files for itself, and neither has to wait for the other.
+    rows, files = side_by_side(spark, lambda step: step(), steps)
+    # Where the line that was skipped is a blank one with CRLF, the header is still among the rows.
+    records = rows.join(files.where("accepted"), "file").where(
+        ~(F.col("starts_blank") & _is_feed_header(F.col("text")))
+    )
+    return Exports(records.select(*FEED_COLUMNS), files.select(_readable_path(), "accepted"))
+
+
+def _checked_headers(spark: SparkSession, pattern: str) -> DataFrame:
+    """Each ``file`` with text, whether its header is ``accepted``, and if it ``starts_blank``."""
     try:
         lines = spark.read.text(pattern, lineSep="\n").where("_metadata.file_block_start = 0")
         lines = lines.selectExpr("_metadata.file_path as file", "value as text")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        lines = rows.select("file", "text")
+        lines = spark.range(0).selectExpr("'' as file", "'' as text")
     line, text = F.col("line"), F.col("text")
     header_line = F.when(text != "\r", line)
-    files = materialize(
+    return materialize(
         lines.where(text != "")
         .withColumn("line", F.monotonically_increasing_id())
         .groupBy("file")
@@ -139,11 +155,6 @@ def accepted_exports(spark: SparkSession, pattern: str, *, required: bool = True
         .select("file", _is_feed_header(text).alias("accepted"), F.col("skipped") != text)
         .toDF("file", "accepted", "starts_blank")
     )
-    # Where the line that was skipped is a blank one with CRLF, the header is still among the rows.
-    records = rows.join(files.where("accepted"), "file").where(
-        ~(F.col("starts_blank") & _is_feed_header(text))
-    )
-    return Exports(records.select(*FEED_COLUMNS), files.select(_readable_path(), "accepted"))
 
 
 @contextmanager
