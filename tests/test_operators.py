@@ -16,7 +16,7 @@ from support import arrow_table, assert_same_table, settings_of, tuples_of
 
 from tillhouse.operators import ranking, shaping
 from tillhouse.operators.graphs import communities, connected_components
-from tillhouse.operators.lookups import Lookup, enrich, group_totals, unseen
+from tillhouse.operators.lookups import Lookup, enrich, fits_broadcast, group_totals, unseen
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.operators.survivors import latest_per_key, smallest_per_key
 
@@ -103,6 +103,15 @@ def test_hot_group_is_spread_over_tasks(as_if_large, skewed):
     )
 
 
+@pytest.mark.parametrize(
+    ("threshold", "fits"),
+    [("-1", False), ("8191", False), ("8192b", True), ("7k", False), ("8KB", True), ("1g", True)],
+)
+def test_the_broadcast_threshold_is_read_in_any_unit(spark, threshold, fits):
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert fits_broadcast(spark.range(1024)) == fits
+
+
 def test_a_small_batch_is_checked_without_shuffling_the_stored_table(spark):
     key = F.when(F.col("id") > 0, F.col("id")).alias("key")
     stored = spark.range(3_000_000).select(key)

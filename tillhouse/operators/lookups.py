@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import compress
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key is hot if it holds more than one in this many rows, so there are never more than this many.
@@ -94,7 +95,7 @@ def enrich(rows: DataFrame, *lookups: Lookup, hot_keys: HotKeys | None = None) -
     if all(is_hot is None for is_hot in conditions):
         return reduce(_join, lookups, rows)
 
-    salts = _settings(rows).numShufflePartitions()
+    salts = _shuffle_partitions(rows.sparkSession)
     # Neither input depends on row order, so a retried task salts its rows the same way.
     keys = [name for lookup in lookups for name in lookup.on]
     rows = rows.withColumn("_spread", F.pmod(F.xxhash64(F.spark_partition_id(), *keys), salts))
@@ -118,13 +119,22 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark estimates these rows to be under the session's broadcast threshold."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= _settings(rows).autoBroadcastJoinThreshold()
+    threshold = size_in_bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    # Python can get the estimate otherwise only by planning, printing and parsing the whole query.
+    return threshold >= 0 and (
+        int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    )
 
 
-def _settings(rows: DataFrame):
-    """The session's SQL settings as Spark resolves them, with units and overrides applied."""
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+def size_in_bytes(setting: str) -> int:
+    """A size as Spark's settings state it, such as ``-1``, ``10485760b`` or ``10MB``."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, is_hot: Column, salts: int) -> DataFrame:
