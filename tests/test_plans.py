@@ -6,11 +6,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
-from support import dataset_folder
+from support import dataset_folder, tuples_of
 
 from tillhouse.plans import marts, merchandise, questions, reshaping, star
 from tillhouse.queries import building_blocks
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -46,6 +47,15 @@ def test_only_band_totals_of_a_mart_meet_in_one_task(as_if_large, data, name):
             assert columns(node) == {"_band", "rows"}
 
 
+@pytest.mark.parametrize("totals", [marts.product_totals, marts.supplier_totals])
+def test_stored_supply_totals_stand_in_for_the_fact(as_if_large, awkward_data, totals):
+    awkward = Dataset(as_if_large, awkward_data).star
+    shared = totals(awkward, materialize(marts.supply_totals(awkward)))
+    assert not set(shared.inputFiles()) & set(awkward.sales.inputFiles())
+    assert shared.dtypes == totals(awkward).dtypes
+    assert tuples_of(shared) == tuples_of(totals(awkward))
+
+
 def test_the_fact_is_built_without_a_shuffle(data):
     assert "Exchange" not in names(star.fact(data.staged_sales))
 

@@ -8,6 +8,7 @@ dimensions have its keys.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import side_by_side
 from tillhouse.functions.money import exact_sum, mean, money, ratio, times, total
 from tillhouse.functions.statistics import correlation
-from tillhouse.operators.lookups import HotKeys, columns_of, enrich, group_totals, overall
+from tillhouse.operators.lookups import columns_of, enrich, fits_broadcast, group_totals, overall
 from tillhouse.operators.ranking import ranks
 from tillhouse.operators.shaping import with_previous
 from tillhouse.sources.dataset import Star
@@ -68,12 +69,27 @@ def _labelled(totals: DataFrame, dimension: DataFrame, labels: Sequence[str]) ->
     return totals.join(dimension.select(*labels), key).select(*labels, *measures)
 
 
-def product_totals(star: Star) -> DataFrame:
-    """Units, revenue and sales per product, with the rating and reviews of its dimension row."""
-    sold = star.sales.groupBy("product_key").agg(
-        F.sum("sale_quantity").alias("total_quantity"),
-        total(PAID).alias("total_revenue"),
-        F.count("*").alias("sales_count"),
+def supply_totals(star: Star) -> DataFrame:
+    """Units and ``mergeable_measures`` per supplier and product; the totals of both follow."""
+    return star.sales.groupBy("supplier_key", "product_key").agg(
+        F.sum("sale_quantity").alias("units"), *mergeable_measures()
+    )
+
+
+def product_totals(star: Star, supplies: DataFrame | None = None) -> DataFrame:
+    """Units, revenue and sales per product, with the rating and reviews of its dimension row.
+
+    Stored ``supply_totals`` can be passed as ``supplies``, and the fact is then not read.
+    """
+    if supplies is None:
+        rows, measures = star.sales, [F.sum("sale_quantity"), total(PAID), F.count("*")]
+    else:
+        revenue = money(F.sum("exact_revenue"))
+        rows, measures = supplies, [F.sum("units"), revenue, F.sum("orders_count")]
+    sold = (
+        rows.groupBy("product_key")
+        .agg(*measures)
+        .toDF("product_key", "total_quantity", "total_revenue", "sales_count")
     )
     return sold.join(star.products, "product_key").select(
         *PRODUCT_LABELS,
@@ -152,11 +168,18 @@ def store_sales(totals: DataFrame) -> DataFrame:
     )
 
 
-def supplier_totals(star: Star) -> DataFrame:
-    """The supplier is the sale's own. Its mean list price weighs products by number of sales."""
-    per_product = star.sales.groupBy("supplier_key", "product_key").agg(*mergeable_measures())
+def supplier_totals(star: Star, supplies: DataFrame | None = None) -> DataFrame:
+    """The supplier is the sale's own. Its mean list price weighs products by number of sales.
+
+    Stored ``supply_totals`` can be passed as ``supplies``, and the fact is then not read.
+    """
     prices = columns_of(star.products, "product_key", "product_price")
-    priced = enrich(per_product, prices, hot_keys=HotKeys(star.sales))
+    if supplies is None:
+        supplies = supply_totals(star).drop("units")
+        if not fits_broadcast(prices.table):
+            # The search for hot keys then reads these totals, and not the fact a second time.
+            supplies = materialize(supplies)
+    priced = enrich(supplies, prices)
     sales_with_price = F.when(F.col("product_price").isNotNull(), F.col("orders_count"))
     list_prices = F.sum(times("product_price", "orders_count"))
     supplied = priced.groupBy("supplier_key").agg(
@@ -217,8 +240,20 @@ STANDARD_MARTS = tuple(name for name in MARTS if name != "report_seller_sales")
 
 
 def build_marts(star: Star, names: Sequence[str] = STANDARD_MARTS) -> dict[str, DataFrame]:
-    """The named marts. Each kind of totals scans the fact once, now; the finishes stay lazy."""
+    """The named marts. Their totals are computed now, and their finishes stay lazy.
+
+    Products and suppliers share one scan of the fact. The other kinds of totals have no column in
+    common but the amount, so each reads just its own.
+    """
+    spark = star.sales.sparkSession
     kinds = list(dict.fromkeys(MARTS[name].totals for name in names))
-    computed = side_by_side(star.sales.sparkSession, lambda kind: materialize(kind(star)), kinds)
-    totals = dict(zip(kinds, computed))
+    sharing = [kind for kind in kinds if kind in (product_totals, supplier_totals)]
+    scans = [sharing, *([kind] for kind in kinds if kind not in sharing)]
+
+    def stored(of_scan: list[Callable]) -> dict[Callable, DataFrame]:
+        shared = [materialize(supply_totals(star))] if len(of_scan) > 1 else []
+        computed = side_by_side(spark, lambda kind: materialize(kind(star, *shared)), of_scan)
+        return dict(zip(of_scan, computed))
+
+    totals = ChainMap(*side_by_side(spark, stored, scans))
     return {name: MARTS[name].finish(totals[MARTS[name].totals]) for name in names}
