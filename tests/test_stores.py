@@ -92,6 +92,27 @@ def test_a_split_read_returns_null_negative_and_repeated_numbers_once(spark, dat
     assert ids(database, "split") == [*numbers[2:], None, None]
 
 
+@pytest.mark.parametrize(
+    ("numbers", "connections"),
+    [([-(2**63), -9, 0, 3, 3, 2**63 - 1, None], 8), ([7, 7, None], 1), ([None], 1), ([], 1)],
+)
+def test_a_read_in_ranges_returns_each_row_once(spark, database, numbers, connections):
+    database.write("ranges", spark.createDataFrame([(n,) for n in numbers], "id long"))
+    in_ranges = replace(database, range_columns=("absent", "id"))
+    assert in_ranges.read("ranges").rdd.getNumPartitions() == connections
+    assert ids(in_ranges, "ranges") == numbers
+
+
+def test_each_connection_reads_one_range_of_an_indexed_column(spark, database):
+    database.write("days", spark.range(800).selectExpr("id % 2 AS other", "id AS date_key"))
+    environment = {"TILLHOUSE_WAREHOUSE_RANGE_COLUMNS": "date_key, other"}
+    days = settings.database_store(spark, settings.WAREHOUSE, environment).read("days")
+    shares = days.groupBy(F.spark_partition_id()).agg(F.min("date_key"), F.max("date_key"))
+    _, lows, highs = zip(*tuples_of(shares))
+    assert len(lows) == database.connections
+    assert [high + 1 for high in highs] == [*lows[1:], 800]
+
+
 def test_a_table_without_numbers_is_split_by_its_key(spark, database):
     keys = ["", " ", "0", "2", "9z", "Z", "a", "e", "f" * 64, "é", "😀", None]
     database.write("texts", spark.range(1).select(F.explode(F.lit(keys)).alias("id")))
