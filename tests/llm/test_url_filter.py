@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
+import pytest
 from corpora import table, with_clashing_columns
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from support import tuples_of
 
 from tillhouse.llm.queries import SITE_RULES, SPAM_RULES
-from tillhouse.llm.url_filter import ALLOW, BLOCK, ShiftAnd, SiteRule, judge_urls
+from tillhouse.llm.url_filter import ALLOW, BLOCK, ShiftAnd, SiteRule, canonical_url, judge_urls
 
 PAGES = {"page_id": pa.int64(), "url": pa.string()}
 MEANINGS = {"**": ".*", "*": "[^/]*", "?": "[^/]", "\\*": r"\*"}
@@ -38,7 +39,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", ALLOW),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),
         "http://example.com?/en/": ("example.com", "", None, ALLOW),
-        "http://example.com:80/en/": ("example.com:80", "/en/", None, ALLOW),
+        "http://example.com:80/en/": ("example.com:80", "/en/", None, BLOCK),
+        "http://example.com/./en/": ("example.com", "/./en/", "com/", ALLOW),
         "x://net/es/\n": ("net", "/es/\n", "net/es/", BLOCK),
         "http://É.org/a.net/fr/://b": ("É.org", "/a.net/fr/://b", None, ALLOW),
         "http://casino.org": ("casino.org", "", None, BLOCK),
@@ -49,10 +51,35 @@ def test_hosts_paths_and_the_longest_rule(spark):
         None: ("", "", None, ALLOW),
     }
     pages = with_clashing_columns(table(spark, PAGES, enumerate(cases)))
-    judged = judge_urls(pages, SITE_RULES, SPAM_RULES).drop("pattern")
+    judged = judge_urls(pages, SITE_RULES, SPAM_RULES, sites_as_written=True).drop("pattern")
     assert tuples_of(judged) == [(number, *row) for number, row in enumerate(cases.values())]
 
 
+@pytest.mark.parametrize(
+    ("written", "canonical"),
+    [
+        (".user:pw@É.org.:8080", ".é.org/"),
+        (".[::1]:80/a:1/b@c", ".[::1]/a:1/b@c"),
+        (".%41.org/%7e%2f%zz%2525", ".a.org/~%2F%zz%2525"),
+        (".a.org/../b//c/./d/%2E%2e/.e", ".a.org/b/c/.e"),
+        (".a.org/b/c/..", ".a.org/b/"),
+    ],
+)
+def test_canonical_urls(written, canonical):
+    assert canonical_url(written) == canonical_url(canonical) == canonical
+
+
+def test_no_other_spelling_slips_past_a_rule(spark):
+    hosts = ("example.com", "Example.com.", "www.example.com@example.com:443", "%65xample.com")
+    paths = ("/en/", "//en/a", "/./en/", "/de/../en/", "/%65n/", "/en/a/..")
+    urls = [f"https://{host}{path}" for host in hosts for path in paths]
+    pages = table(spark, PAGES, enumerate([*urls, "a://b.org/c.%65xe", "a://example.com/en/../"]))
+    assert tuples_of(judge_urls(pages, SITE_RULES, SPAM_RULES), "page_id", "rule", "verdict") == [
+        *[(number, "example.com/en/", BLOCK) for number in range(len(urls))],
+        *[(len(urls), None, BLOCK), (len(urls) + 1, "com/", ALLOW)],
+    ]
+
+
 def test_ties_block_and_repeated_rows_each_get_a_verdict(spark):
     pages = table(spark, PAGES, [(None, "a://x/*/")] * 2 + [(1, "a://x/y/")])
     rules = [SiteRule(ALLOW, "x", "/*/"), SiteRule(BLOCK, "x", "/*/")]

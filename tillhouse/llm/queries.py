@@ -109,7 +109,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
-    return judge_urls(table(spark, data_dir, "pages"), SITE_RULES, SPAM_RULES)
+    pages = table(spark, data_dir, "pages")
+    return judge_urls(pages, SITE_RULES, SPAM_RULES, sites_as_written=True)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,7 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores QUALIFY rank <= 10
 """
 
+# Where no site rule fits, the verdict holds for URLs that are written in their canonical form.
 URL_VERDICTS_SQL = r"""
 WITH parts AS (
     SELECT page_id,

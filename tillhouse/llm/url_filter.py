@@ -1,9 +1,10 @@
 """Allow and block lists for URLs, matched all at once by a bit-parallel automaton.
 
-Every rule is a glob over the canonical URL: a dot, the lower-cased host, and the path. Each
-character of each glob is one bit of a long state vector. Reading a character shifts the vector by
-one and masks it (Shift-And; Baeza-Yates and Gonnet, 1992), and a star keeps its bit set. So the
-time per URL is its length times the words of the vector, with no backtracking.
+Every rule is a glob over the canonical URL: a dot, the host and the path, in one spelling for all
+that lead to the same page. Each character of each glob is one bit of a long state vector. Reading
+a character shifts the vector by one and masks it (Shift-And; Baeza-Yates and Gonnet, 1992), and a
+star keeps its bit set. So the time per URL is its length times the words of the vector, with no
+backtracking.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from tillhouse.llm.tasks import Batches, long_id, map_batches, text_slices, whol
 ALLOW, BLOCK = "allow", "block"
 
 _URL = "://([^/?#]*)([^?#]*)"
+# Whatever canonical_url changes has one of these, and hardly any other URL does.
+_UNUSUAL = r"[%@:]|[^\x00-\x7f]|/[/.]|\./|^\.[^/]+$"
+# The characters that mean the same with and without a percent escape (RFC 3986).
+_UNRESERVED = string.ascii_letters + string.digits + "-._~"
 _GLOB_PART = re.compile(r"\\.|\*\*|.", re.DOTALL)
 _STATE_WORDS = 1 << 18
 _ONE, _TOP_BIT = np.uint64(1), np.uint64(63)
@@ -136,11 +141,36 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, _URL, 2)
 
 
+def canonical_url(written: str) -> str:
+    """``.host/path`` without the variations of spelling by which a URL could slip past a rule.
+
+    The host is lower-cased and loses its user, port and final dots. Needless percent escapes are
+    undone, empty, ``.`` and ``..`` folders are resolved, and an empty path is ``/``.
+    """
+
+    def unescaped(escape: re.Match) -> str:
+        char = chr(int(escape[1], 16))
+        return char if char in _UNRESERVED else escape[0].upper()
+
+    authority, *steps = re.sub("%([0-9A-Fa-f]{2})", unescaped, written[1:]).split("/")
+    host = re.sub(r":[0-9]*\Z", "", authority.rpartition("@")[2]).rstrip(".").lower()
+    name = steps.pop() if steps and steps[-1] not in (".", "..") else ""
+    folders: list[str] = []
+    for step in steps:
+        if step == "..":
+            del folders[-1:]
+        elif step not in ("", "."):
+            folders.append(step)
+    return "/".join([f".{host}", *folders, name])
+
+
 def judge_urls(
     pages: DataFrame,
     sites: Sequence[SiteRule],
     globs: Sequence[GlobRule] = (),
     default: str = ALLOW,
+    *,
+    sites_as_written: bool = False,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``pattern`` for each ``url``.
 
@@ -148,6 +178,10 @@ def judge_urls(
     blocking wins. Failing that, the first glob that matches decides and is named in ``pattern``.
     Failing that too, the verdict is ``default``. Nothing is shuffled.
 
+    ``host`` and ``path`` are returned as written, while rules see the ``canonical_url``. With
+    ``sites_as_written``, the site rules are first tried on the written ones. A site rule that fits
+    only the canonical URL then still decides, but counts as a glob.
+
     A null URL, or one without ``://``, has an empty host and path. URLs of any length are read to
     the end. Each row gets its own result, repeated rows and null ids too.
     """
@@ -156,20 +190,34 @@ def judge_urls(
     if not {default, *(rule.verdict for rule in rules)} <= {ALLOW, BLOCK}:
         raise ValueError(f"a verdict is {ALLOW} or {BLOCK}")
     automaton = ShiftAnd([rule.glob for rule in rules])
+    # The site rules by name, then all rules as globs, then no rule.
     outcomes = {
-        "rule": [rule.name for rule in sites] + [None] * (len(globs) + 1),
-        "verdict": [rule.verdict for rule in rules] + [default],
-        "pattern": [None] * len(sites) + [rule.glob for rule in globs] + [None],
+        "rule": [rule.name for rule in sites] + [None] * (len(rules) + 1),
+        "verdict": [rule.verdict for rule in (*sites, *rules)] + [default],
+        "pattern": [None] * len(sites) + [rule.glob for rule in rules] + [None],
     }
 
+    def outcomes_of(written: pa.Array) -> np.ndarray:
+        urls, unusual = written.to_pylist(), pc.match_substring_regex(written, _UNUSUAL)
+        respelled = pc.indices_nonzero(unusual).to_pylist()
+        for place in respelled:
+            urls[place] = canonical_url(urls[place])
+        first = automaton.first_matches(urls)
+        found = np.where(first < len(sites), first, len(sites) + first)
+        if sites_as_written:
+            literal = automaton.first_matches(written.filter(unusual).to_pylist())
+            as_glob = len(sites) + first[respelled]
+            found[respelled] = np.where(literal < len(sites), literal, as_glob)
+        return found
+
     def judge(batches: Batches) -> Batches:
         columns = {name: pa.array(values, pa.string()) for name, values in outcomes.items()}
         for batch in batches:
             host, path = (batch[name].cast(pa.string()) for name in ("host", "path"))
-            canonical = pc.binary_join_element_wise(".", host, path, "")
-            for rows in text_slices(canonical):
-                first = automaton.first_matches(canonical[rows].to_pylist())
-                decided = {name: column.take(first) for name, column in columns.items()}
+            written = pc.binary_join_element_wise(".", host, path, "")
+            for rows in text_slices(written):
+                found = outcomes_of(written[rows])
+                decided = {name: column.take(found) for name, column in columns.items()}
                 yield pa.record_batch(dict(zip(batch.schema.names, batch[rows].columns)) | decided)
 
     url = F.col("url")
