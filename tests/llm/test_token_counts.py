@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from functools import cache
 
 import pytest
 from corpora import ODD_TEXTS, documents, prose
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from support import tuples_of
+from tokenizers import Tokenizer
 
 from tillhouse.llm.token_counts import count_tokens, pre_token_pieces
 from tillhouse.llm.vocabularies import piece_counter, pre_token_splitter, tokenizer_file
@@ -16,7 +19,17 @@ from tillhouse.llm.vocabularies import piece_counter, pre_token_splitter, tokeni
 BYTES = tokenizer_file("byte_bpe_50k.json")
 WORDS = tokenizer_file("word_bpe_49k.json")
 PIECES = tokenizer_file("piece_bpe_32k.model")
-TRICKY = st.sampled_from([*" \n\t\u00a0'stA1.!é漢😀\x1f", "<|endoftext|>", "'ll", "  "])
+TRICKY = st.sampled_from([*" \n\t\u00a0'stA1.!é漢😀\x1f▁", "<|endoftext|>", "<s>", "'ll", "  "])
+
+
+@cache
+def by_library(path: str):
+    """Counts the tokens of one whole text."""
+    if path.endswith(".model"):
+        model = SentencePieceProcessor(model_file=path)
+        return lambda text: len(model.encode(text))
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
 
 
 @pytest.mark.parametrize(
@@ -26,7 +39,7 @@ def test_counts_are_those_of_whole_texts(as_if_large, tokenizer, common):
     dice = random.Random(1)
     texts = [*ODD_TEXTS, prose(dice, 30_000), *(prose(dice, 40) for _ in range(30))]
     whole = [text or "" for text in texts]
-    expected = zip(whole, piece_counter(tokenizer)(whole))
+    expected = zip(whole, map(by_library(tokenizer), whole))
     counts = count_tokens(documents(as_if_large, enumerate(texts)), tokenizer, common=common)
     assert tuples_of(counts) == [(i, len(t.encode()), n) for i, (t, n) in enumerate(expected)]
 
@@ -34,9 +47,9 @@ def test_counts_are_those_of_whole_texts(as_if_large, tokenizer, common):
 @settings(max_examples=400, deadline=None)
 @given(st.lists(TRICKY | st.characters(codec="utf-8"), max_size=12).map("".join))
 def test_pre_tokens_add_up_to_the_text(text):
-    for tokenizer in (BYTES, WORDS):
+    for tokenizer in (BYTES, WORDS, PIECES):
         count = piece_counter(tokenizer)
-        assert sum(count(pre_token_splitter(tokenizer)(text))) == count([text])[0]
+        assert sum(count(pre_token_splitter(tokenizer)(text))) == by_library(tokenizer)(text)
 
 
 def test_every_common_character_splits_as_in_the_library():
@@ -52,6 +65,13 @@ def test_each_pre_token_is_counted_once(spark):
     ]
 
 
+def test_sentencepiece_words_are_shared_between_documents(spark):
+    docs = documents(spark, [(1, "the cat  the cat "), (2, "the")])
+    assert tuples_of(pre_token_pieces(docs, PIECES), "pre_token", "times") == [
+        (" ", 1), ("  the", 1), (" cat", 2), (" the", 2)
+    ]
+
+
 def test_rows_with_one_id_add_up(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "c"), (None, None)])
     assert tuples_of(count_tokens(docs, BYTES)) == [(1, 6, 4), (None, 1, 1)]

@@ -13,7 +13,7 @@ import unicodedata
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -24,6 +24,8 @@ from tokenizers import Tokenizer
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # The split pattern of lower-casing BPE vocabularies with word ends, which discards white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# What sentencepiece writes for a space, and reads as one.
+_PIECE_SPACE = "\u2581"
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "NFD"},
@@ -135,6 +137,22 @@ def _byte_level_splitter(specials: Sequence[str]) -> Callable[[str], list[str]]:
     return split
 
 
+@lru_cache(maxsize=4)
+def _keeps_words_apart(path: str) -> bool:
+    """Whether a sentencepiece model can be given each word by itself, with the spaces before it.
+
+    So it is with BPE, whose scores are ranks, if it changes nothing in a text but for a space put
+    in front, and has no piece that reaches from a word into the space after it.
+    """
+    model = SentencePieceProcessor(model_file=path)
+    ids, probe = list(range(len(model))), " A\u030a  \ufb01\t\n\xa0 "
+    return (
+        model.normalize(probe) == f" {probe}".replace(" ", _PIECE_SPACE)
+        and all(score.is_integer() for score in model.get_score(ids))
+        and not re.search(f"[^ {_PIECE_SPACE}]{_PIECE_SPACE}", " ".join(model.id_to_piece(ids)))
+    )
+
+
 @lru_cache(maxsize=4)
 def pre_token_splitter(path: str) -> Callable[[str], list[str]]:
     """Cuts a text into pieces whose token counts add up to that of the text.
@@ -145,14 +163,20 @@ def pre_token_splitter(path: str) -> Callable[[str], list[str]]:
         return _byte_level_splitter(special_strings(load_tokenizer(path)))
     if path.endswith(".json") and family(path) == "words":
         return re.compile("[^\t-\r ]+").findall
+    if path.endswith(".model") and _keeps_words_apart(path):
+        words = re.compile(f"[ {_PIECE_SPACE}]+[^ {_PIECE_SPACE}]*")
+        return lambda text: words.findall(f" {text}") if text else []
     return lambda text: [text] if text else []
 
 
 @lru_cache(maxsize=4)
 def piece_counter(path: str) -> Callable[[list[str]], list[int]]:
-    """Counts the tokens of texts: with tokenizers for ``.json``, sentencepiece for ``.model``."""
+    """Counts the tokens of pre-tokens: by tokenizers for ``.json``, by sentencepiece otherwise."""
     if path.endswith(".model"):
-        processor = SentencePieceProcessor(model_file=path)
-        return lambda texts: list(map(len, processor.encode(texts, num_threads=1)))
+        encode = partial(SentencePieceProcessor(model_file=path).encode, num_threads=1)
+        if _keeps_words_apart(path):
+            # The model puts the first space back, except before nothing, where it is one piece.
+            return lambda words: [len(ids) or 1 for ids in encode([word[1:] for word in words])]
+        return lambda texts: list(map(len, encode(texts)))
     tokenizer = load_tokenizer(path)
     return lambda texts: list(map(len, encode_all(tokenizer, texts)))
