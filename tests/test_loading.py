@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+from collections import Counter
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
-from support import csv_text, frame, frame, tuples_of
+from support import csv_text, frame, tuples_of
 
 from tillhouse.jobs import load
 from tillhouse.model import FEED_COLUMNS, STAGING_TABLE
+from tillhouse.sources.exports import read_csv, scan_lines
 from tillhouse.sources.replay import land_archive, with_archived_names
-from tillhouse.sources.exports import read_csv
 
 
 @pytest.fixture
@@ -55,6 +57,15 @@ def test_a_quoted_carriage_return_before_empty_fields_stays(land, store):
     assert stored == sorted([("x\r",), ("y\r",), ("z\r",), ("w",)] * 2)
 
 
+def test_every_mix_of_carriage_returns_and_empty_fields_stays(spark, land):
+    values = {"": None, "x": "x", '"\r"': "\r", '"x\r"': "x\r"}
+    rows = list(product(values, repeat=3))
+    unix, windows = ("".join(",".join(row) + end for row in rows) for end in ("\n", "\r\n"))
+    lines = scan_lines(spark.read, land(unix=unix, windows=windows), "abc")
+    expected = [tuple(map(values.get, row)) for row in rows] * 2
+    assert Counter(tuples_of(lines, "a", "b", "c")) == Counter(expected)
+
+
 def test_short_records_are_padded_and_long_ones_cut(land, store):
     load.load_feed(
         land(ragged=csv_text([]) + "1,1/2/2021\r\n\n" + "2" + ",x" * 70 + '\n"",'), store

@@ -71,8 +71,13 @@ def scan_lines(
         f"coalesce({', '.join(reversed(slots))}) as _last",
         f"case {last_place} end as _last_place",
     ).withColumn("_bare", F.expr("left(_last, length(_last) - 1)"))
+    # A lone CR may instead be a quoted field before empty ones. Then the row's text has it too.
+    is_quoted_cr = (
+        "_last = '\r' and endswith(trim(trailing ',' from _text), '\r\"')"
+        f" and regexp_count(concat_ws('', {', '.join(slots)}), '\r') = regexp_count(_text, '\r')"
+    )
     ends_in_cr = (
-        "endswith(_last, '\r') and not endswith(_text, '\r\"')"
+        f"endswith(_last, '\r') and not endswith(_text, '\r\"') and not ({is_quoted_cr})"
         " and (endswith(_text, _bare) or endswith(_text, _last))"
     )
     rows = rows.withColumn("_cr_place", F.expr(f"if({ends_in_cr}, _last_place, -1)"))
