@@ -90,6 +90,14 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
     ]
 
 
+@pytest.mark.parametrize(("n_parts", "join"), [(100, "BroadcastHash"), (100_000, "SortMerge")])
+def test_only_a_small_block_index_is_broadcast(spark, capsys, n_parts, join):
+    windows = spark.range(10**9).selectExpr("id AS doc_id", "hash(id) AS span", "id AS fingerprint")
+    index = spark.range(n_parts).selectExpr("id AS part", "hash(id) span", "id AS item_fingerprint")
+    Decontaminator().within_radius(windows, index, n_parts).explain()
+    assert re.findall(r"(\w+)Join", capsys.readouterr().out) == [join]
+
+
 def test_odd_items_and_repeated_rows(spark):
     dice = random.Random(9)
     long, usual = prose(dice, 5000), prose(dice, 20)

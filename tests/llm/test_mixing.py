@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from math import comb
 
@@ -11,6 +12,7 @@ from corpora import ODD_TEXTS, documents, prose, words_of
 from pyspark.sql import functions as F
 from support import rows_of, tuples_of
 
+from tillhouse.llm import mixing, steps
 from tillhouse.llm.mixing import (
     hypergeometric,
     permuted,
@@ -109,3 +111,22 @@ def test_repeated_rows_null_ids_and_sources_without_weight(spark):
 
 def test_no_documents(spark):
     assert plan_mix(documents(spark, []), weights_in_turn([1])).report().count() == 0
+
+
+def test_many_blocks_are_shuffled_and_give_the_same_mix(spark, monkeypatch, capsys):
+    dice = random.Random(3)
+    docs = documents(spark, [(n, prose(dice, 30), "ab"[n % 2]) for n in range(40)])
+
+    def draws() -> list[tuple]:
+        mix = plan_mix(docs, weights_in_turn([3, 1]), block_words=50, shard_blocks=8)
+        return tuples_of(mix.draws)
+
+    def explained(rows):
+        rows.explain()
+        return steps.settle(rows)
+
+    broadcast = draws()
+    monkeypatch.setattr(steps, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(mixing, "settle", explained)
+    assert draws() == broadcast
+    assert re.findall(r"(\w+)Join \[number#\d+, block#", capsys.readouterr().out) == ["SortMerge"]

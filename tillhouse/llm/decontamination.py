@@ -22,7 +22,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.steps import broadcast_if_small, settle, without
+from tillhouse.llm.steps import broadcast_if_small, broadcast_or_shuffle, settle, without
 from tillhouse.llm.tasks import long_id, whole_text
 
 _WORD = r"[a-z0-9\p{L}\p{M}\p{N}]+"
@@ -250,6 +250,7 @@ class Decontaminator:
             index.withColumn("probe", F.explode(F.expr(f"array({', '.join(map(str, probes))})")))
             .withColumn("block", F.shiftright("probe", _BLOCK_BITS))
             .select("part", "span", theirs, "block", value.alias("value"))
+            .transform(broadcast_or_shuffle, 48 * len(probes) * n_parts)
         )
         differing = F.col("fingerprint").bitwiseXOR(theirs)
         first_near_block = F.coalesce(
@@ -261,7 +262,7 @@ class Decontaminator:
         return (
             windows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1))))
             .withColumn("value", block_of(F.col("fingerprint"), block))
-            .join(broadcast_if_small(table, 48 * len(probes) * n_parts), ["span", "block", "value"])
+            .join(table, ["span", "block", "value"])
             .where((F.bit_count(differing) <= self.radius) & (first_near_block == block))
             .select(*windows.columns, "part")
         )

@@ -21,7 +21,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.steps import broadcast_if_small, settle
+from tillhouse.llm.steps import broadcast_if_small, broadcast_or_shuffle, settle
 from tillhouse.llm.tasks import long_id, whole_text
 from tillhouse.operators.lookups import Lookup, enrich
 from tillhouse.operators.running import running_totals
@@ -137,7 +137,7 @@ def plan_mix(
     blocks = sources.agg(F.sum("quota")).first()[0] or 0
     shards = shard_quotas(sources, blocks, max(1, ceil(blocks / shard_blocks)), seed)
     placed = _on_tapes(documents, sources, block_words, seed).join(
-        _drawn_blocks(shards, seed), ["number", "block"]
+        broadcast_or_shuffle(_drawn_blocks(shards, seed), 48 * blocks), ["number", "block"]
     )
     shuffled = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(seed), "number", "block"), "number", "start"

@@ -37,6 +37,14 @@ def broadcast_if_small(table: DataFrame, most_bytes: int) -> DataFrame:
     return F.broadcast(table) if most_bytes <= BROADCAST_BYTES else table
 
 
+def broadcast_or_shuffle(exploded: DataFrame, most_bytes: int) -> DataFrame:
+    """``broadcast_if_small``, but beyond the bound the choice is not left to Spark.
+
+    Spark estimates exploded rows by the rows that they came from, and would broadcast any number.
+    """
+    return exploded.hint("broadcast" if most_bytes <= BROADCAST_BYTES else "merge")
+
+
 def _join_ids(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     ids = settle(chosen.select("doc_id"))
     return docs.join(broadcast_if_small(ids, 16 * ids.count()), docs.doc_id == ids.doc_id, how)
