@@ -6,8 +6,10 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from support import dataset_folder, tuples_of
 
+from tillhouse.operators.pairs import pairs_by_blocks
 from tillhouse.plans import marts, merchandise, questions, reshaping, star
 from tillhouse.queries import building_blocks
 from tillhouse.sources.dataset import Dataset
@@ -96,6 +98,11 @@ def test_hot_keys_are_salted_only_when_a_dimension_is_shuffled(as_if_large, data
     assert not is_salted(reshaping.wide_sales(data.star))
 
 
+def test_the_blocks_of_a_large_group_are_never_broadcast(spark):
+    pairs = pairs_by_blocks(spark.range(100_000), [], "id", F.lit(1500))
+    assert not any("Broadcast" in name for name in names(pairs))
+
+
 def test_a_table_wide_figure_needs_no_join(spark, data):
     assert not any(
         "Join" in name for name in names(building_blocks.attach_scalar(spark, data.folder))

@@ -21,5 +21,6 @@ def pairs_by_blocks(rows: DataFrame, within: Sequence[str], item: str, blocks: C
     )
     firsts = placed.toDF(*within, "a", "block_a", "block_b")
     seconds = placed.toDF(*within, "b", "block_b", "block_a")
-    pairs = firsts.join(seconds, [*within, "block_a", "block_b"])
+    # Spark's estimate leaves out the copies for other blocks, so it would broadcast any number.
+    pairs = firsts.join(seconds.hint("merge"), [*within, "block_a", "block_b"])
     return pairs.where(F.col("a") < F.col("b")).select(*within, "a", "b")

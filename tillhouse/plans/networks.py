@@ -117,6 +117,7 @@ def _neighbours_with_hubs(links: DataFrame, members: DataFrame) -> DataFrame:
     reach = materialize(
         members.join(circles.where("source = circle"), "source")
         .select("circle", "hub", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+        .hint("merge")
         .join(members.select(F.col("source").alias("target"), "hub", own_block), ["hub", "block"])
         .select("circle", "target")
         .distinct()
