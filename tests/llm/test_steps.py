@@ -8,27 +8,27 @@ from support import tuples_of
 
 from tillhouse.llm import steps
 
+SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def test_a_long_step_hands_memory_back_and_keeps_its_rows(spark, monkeypatch):
-    runtime = spark._jvm.java.lang.Runtime.getRuntime()
-    ballast = spark._jvm.java.nio.ByteBuffer.allocate(256 << 20)
-    garbage = spark._jvm.java.lang.ref.WeakReference(ballast)
-    before = runtime.totalMemory() - runtime.freeMemory()
-    spark.sparkContext._gateway.detach(ballast)
-    monkeypatch.setattr(steps, "_LONG_STEP_SECONDS", 0)
-    stored = steps.settle(spark.range(3))
-    assert garbage.get() is None
-    assert runtime.totalMemory() - runtime.freeMemory() < before
-    assert tuples_of(stored) == [(0,), (1,), (2,)]
+
+def test_overlapping_steps_restore_the_shuffle_setting_when_the_last_ends(spark):
+    before = spark.conf.get(SETTING)
+    first, second = steps.freeing_shuffles(spark), steps.freeing_shuffles(spark)
+    first.__enter__()
+    second.__enter__()
+    first.__exit__(None, None, None)
+    assert spark.conf.get(SETTING) == "true"
+    assert tuples_of(steps.settle(spark.range(3))) == [(0,), (1,), (2,)]
+    second.__exit__(None, None, None)
+    assert spark.conf.get(SETTING) == before == "false"
 
 
 def test_a_failed_step_restores_the_shuffle_setting(spark):
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
+    before = spark.conf.get(SETTING)
     with pytest.raises(ZeroDivisionError), steps.freeing_shuffles(spark):
-        assert spark.conf.get(setting) == "true"
+        assert spark.conf.get(SETTING) == "true"
         raise ZeroDivisionError
-    assert spark.conf.get(setting) == before
+    assert spark.conf.get(SETTING) == before
 
 
 def test_chosen_ids_reach_repeated_rows_but_no_null_id(spark):

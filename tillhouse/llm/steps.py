@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import time
+import threading
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,43 +15,29 @@ from tillhouse.sources.scratch import materialize
 BROADCAST_BYTES = 64 << 20
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# After a shorter step there is too little garbage to be worth a pause.
-_LONG_STEP_SECONDS = 2
+_switching = threading.Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_setting_before: dict[SparkSession, str] = {}
 
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each action's shuffle files as it ends, not at a later garbage collection.
 
-    After a long step, the memory that it took in the submitting process is handed back as well.
+    Blocks may nest and overlap across threads; the last to end restores the session's setting.
     """
-    before, began = spark.conf.get(_FREE_SHUFFLES), time.monotonic()
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    with _switching:
+        _setting_before.setdefault(spark, spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        _open_blocks[spark] += 1
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    if time.monotonic() - began > _LONG_STEP_SECONDS:
-        release_jvm_memory(spark)
-
-
-def release_jvm_memory(spark: SparkSession) -> None:
-    """Shrink the submitting JVM to what it still needs, so that a long run fits its container.
-
-    Its heap stays as large as the busiest step made it, and the C library keeps some hundred MB
-    that the compiler has freed. Java can trim those from 17.0.9 on; an older one keeps them.
-    """
-    jvm = spark._jvm
-    jvm.java.lang.System.gc()
-    server = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
-    # The server's own class is closed to Py4J, so the call goes through its interface.
-    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
-    invoke = next(method for method in methods if method.getName() == "invoke")
-    arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
-    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
-    arguments[1] = "systemTrimNativeHeap"
-    with suppress(Py4JJavaError):
-        invoke.invoke(server, arguments)
+        with _switching:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                spark.conf.set(_FREE_SHUFFLES, _setting_before.pop(spark))
 
 
 def settle(rows: DataFrame) -> DataFrame:
