@@ -18,6 +18,7 @@ DOCUMENT_TYPES = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string
 CLASHING = (
     *("score", "size", "words", "count", "shingle", "set_id", "part", "span", "row", "id", "shard"),
     *("position", "row_key", "n_tokens", "host", "path", "rank", "label", "start", "_salt"),
+    *("record_id", "payload", "content", "phrase", "bucket", "a", "n", "pool", "windows", "vector"),
 )
 
 ODD_TEXTS = (

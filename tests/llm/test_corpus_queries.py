@@ -15,8 +15,10 @@ from tillhouse.llm import queries, statements
         (queries.similar_document_groups, statements.SIMILAR_DOCUMENT_GROUPS_SQL, "documents"),
         (queries.nearest_vectors, statements.NEAREST_VECTORS_SQL, "embeddings"),
         (queries.url_verdicts, statements.URL_VERDICTS_SQL, "pages"),
+        (queries.archived_pages, statements.ARCHIVED_PAGES_SQL, "pages"),
+        (queries.collocations, statements.COLLOCATIONS_SQL, "documents"),
     ],
-    ids=["groups", "vectors", "urls"],
+    ids=["groups", "vectors", "urls", "archives", "collocations"],
 )
 def test_queries_match_their_sql(spark, query, statement, table):
     folder = dataset_folder("sf0.01")

@@ -2,7 +2,7 @@
 
 The folder has one ``<table>.parquet`` each for ``documents`` (doc_id, text, lang, source, n_chars),
 ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id,
-embedding), ``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text).
+embedding, label), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import chat_format, mixing, token_files, top_k_search
+from tillhouse.llm import chat_format, mixing, token_files, top_k_search, web_archives
+from tillhouse.llm.collocations import mine_collocations
 from tillhouse.llm.decontamination import Decontaminator
+from tillhouse.llm.hard_negatives import NegativeMiner, labelled_vectors
 from tillhouse.llm.jaccard_join import JaccardJoin
 from tillhouse.llm.quality import score_quality
 from tillhouse.llm.token_counts import count_tokens
@@ -73,6 +75,12 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     return chat_format.conversation_digests(formatted, tokenizer)
 
 
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth vector, its five best positives with five hard negatives each."""
+    miner = NegativeMiner(positives=5, negatives=5, floor_percent=80)
+    return miner.mine(labelled_vectors(embeddings, scale=256), F.col("vec_id") % 100 == 0)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it overflows a context of 512 tokens."""
     counts = count_tokens(table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
@@ -132,3 +140,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, digest and record type of every page, as read back from web archives."""
+    folder = str(scratch_folder(spark))
+    web_archives.write_archives(table(spark, data_dir, "pages"), folder, revisit_from=1000)
+    return web_archives.payload_digests(spark, folder)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words that occur 30 times or more."""
+    docs = table(spark, data_dir, "documents")
+    return mine_collocations(docs, most_words=4, min_count=30, fragment_percent=80, limit=2000)

@@ -76,3 +76,49 @@ SELECT page_id, host, path, rule,
     coalesce(verdict, if(pattern IS NULL, 'allow', 'block')) AS verdict, pattern
 FROM matched
 """
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY html) AS latest
+    FROM pages
+), judged AS (
+    SELECT *, strlen(payload) >= 1000 AND page_id < latest AS is_revisit FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(is_revisit, 'revisit', 'response') AS record_type, if(is_revisit, latest, NULL) AS refers_to
+FROM judged
+"""
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), split AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), occurrences AS (
+    SELECT lang, unnest(list_transform(
+        range(1, len(words) - size + 2), lambda i: words[i:i + size - 1])) AS words
+    FROM split, range(1, 5) AS sizes(size)
+), counts AS (
+    SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 30
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k FROM counts
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, l.f AS l, r.f AS r,
+        (2000000 * a::HUGEINT // (l.f + r.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts l ON l.lang = c.lang AND l.words = c.words[:k]
+    JOIN counts r ON r.lang = c.lang AND r.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+), whole AS (
+    SELECT * FROM scored s WHERE NOT EXISTS (
+        FROM scored o WHERE o.lang = s.lang AND o.phrase <> s.phrase AND 100 * o.a >= 80 * s.a
+            AND contains(' ' || o.phrase || ' ', ' ' || s.phrase || ' '))
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM whole JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

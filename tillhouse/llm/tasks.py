@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import io
+import re
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +84,13 @@ def release_memory() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which a task reaches a folder that Spark calls ``uri``."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def text_slices(texts: pa.Array, most_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut a column into runs of about ``most_bytes``. A longer text is never divided."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 64)

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -31,7 +30,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,6 +42,7 @@ from tillhouse.llm.tasks import (
     list_column,
     long_id,
     map_batches,
+    open_folder,
     release_memory,
     rows_of,
     split_words,
@@ -243,12 +242,6 @@ def _train_dictionary(texts: DataFrame, encode, size: int, sample_docs: int) ->
         return (bytes(8) + b"".join(samples))[:size]
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _write_file(
     batches: Batches, folder: str, encode, dictionary: bytes, level: int, id_bytes: int
 ) -> Batches:
@@ -258,7 +251,7 @@ def _write_file(
     compressor = zstandard.ZstdCompressor(
         level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
     )
-    system, path = _open_folder(folder)
+    system, path = open_folder(folder)
     name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin"
     offset = tokens_before = 0
     with system.open_output_stream(f"{path}/{name}", None, buffer_size=1 << 20) as file:
@@ -287,7 +280,7 @@ def _read_frames(
 ) -> Batches:
     def documents() -> Iterator[tuple[int, int, np.ndarray]]:
         decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
-        system, path = _open_folder(folder)
+        system, path = open_folder(folder)
         for name, entries in groupby(rows_of(batches), key=lambda entry: entry[0]):
             with system.open_input_file(f"{path}/{name}") as file:
                 for run in _adjoining(entries):
