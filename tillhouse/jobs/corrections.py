@@ -22,7 +22,7 @@ from tillhouse.plans.marts import build_marts
 from tillhouse.plans.star import sale_dates, star_table
 from tillhouse.sources.dataset import Star
 from tillhouse.sources.scratch import materialize, temporarily
-from tillhouse.sources.stores import ParquetStore
+from tillhouse.sources.stores import BATCH, ParquetStore
 
 log = logging.getLogger(__name__)
 
@@ -40,10 +40,11 @@ def erase_inactive_customers(store: ParquetStore, retention_days: int = 730) ->
     """Erase the customers without a sale in the last ``retention_days`` of trade.
 
     Their dimension rows go and their sales become anonymous, and no earlier version of the fact,
-    the dimension or the customer mart is kept. If no sale has a date, nobody is erased. Returns
-    the numbers of ``customers_erased`` and ``sales_made_anonymous``.
+    the dimension or the customer mart is kept. Rows stay in their batches, which stay applied.
+    If no sale has a date, nobody is erased. Returns the numbers of ``customers_erased`` and
+    ``sales_made_anonymous``.
     """
-    star, key = Star(store.read), CUSTOMER.key
+    star, key = Star(store.read_with_batch), CUSTOMER.key
     seen = (
         enrich(star.sales.select(key, "date_key"), sale_dates(star, how="left"))
         .select(key, "sale_date", F.lit(1).alias("sales"))
@@ -59,7 +60,9 @@ def erase_inactive_customers(store: ParquetStore, retention_days: int = 730) ->
         purged = enrich(star.sales, marked).withColumn(key, F.coalesce("instead", key))
         store.swap_in(FACT_TABLE, purged.drop("instead"), keep_previous=False)
 
-        staying = star.customers.join(erased, key, "anti")
+        # The anonymous row now serves sales of any batch, so no withdrawal may take it along.
+        own_batch = F.when(F.col(key) != ANONYMOUS, F.col(BATCH))
+        staying = star.customers.join(erased, key, "anti").withColumn(BATCH, own_batch)
         anonymous = store.read(FACT_TABLE).where(F.col(key) == ANONYMOUS).select(key).distinct()
         rows = staying.unionByName(unseen(anonymous, staying, key), allowMissingColumns=True)
         store.swap_in(CUSTOMER.table, rows, keep_previous=False)
@@ -126,8 +129,9 @@ def withdraw_loads(
     """Take the faulty rows of a merged batch back out of the star, as if they had never arrived.
 
     ``staging`` holds the batch as it was merged, and ``later`` the batches merged since, whose
-    sales may need dimension rows that this one added. Only the batch's own files are replaced; they
-    stay in ``_withdrawn``. Returns the name of the batch that takes its place.
+    sales may need dimension rows that this one added. Only the files with the batch's rows are
+    replaced; they stay in ``_withdrawn``. Customers who were erased meanwhile stay erased. Returns
+    the name of the batch that takes its place.
     """
     kept, kept_id = staging.where(~is_faulty.eqNullSafe(True)), f"{batch_id}-kept"
     remaining = kept if later is None else kept.unionByName(later, allowMissingColumns=True)
@@ -139,9 +143,19 @@ def withdraw_loads(
         rows = star_table(kept if name == FACT_TABLE else remaining, name)
         if key := DIMENSION_KEYS.get(name):
             rows = rows.join(added, rows[key].eqNullSafe(added[key]), "semi")
-        store.append_once(name, kept_id, conform(rows, like=added), instead_of=batch_id)
+        else:
+            rows = _erased_as_in(added, rows)
+        store.replace_batch(name, batch_id, kept_id, conform(rows, like=added))
 
     # The sales go first, so that none is ever left with its dimension row gone.
     replace(FACT_TABLE)
     side_by_side(store.spark, replace, DIMENSION_KEYS)
     return kept_id
+
+
+def _erased_as_in(stored: DataFrame, sales: DataFrame) -> DataFrame:
+    """Make those sales anonymous whose customer no longer occurs among their stored copies."""
+    key = CUSTOMER.key
+    remaining = stored.select(key, F.col(key).alias("remaining")).distinct()
+    marked = enrich(sales, Lookup(remaining, (key,), "left"))
+    return marked.withColumn(key, F.coalesce("remaining", F.lit(ANONYMOUS)))

@@ -6,11 +6,14 @@ again after a crash finishes it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
-from tillhouse.functions.dates import month_key
+from tillhouse.functions.dates import month_key, utc_date, week_start
 from tillhouse.model import DIMENSION_KEYS, FACT_TABLE, STAR_TABLES, Entity
 from tillhouse.operators.lookups import enrich, unseen
 from tillhouse.operators.shaping import conform
@@ -19,7 +22,7 @@ from tillhouse.plans.questions import daily_totals
 from tillhouse.plans.star import fact, sale_dates, star_table
 from tillhouse.sources.dataset import Star
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.stores import ParquetStore, publish
+from tillhouse.sources.stores import BATCH, ParquetStore, publish
 
 TIME_MART = "report_time_sales"
 MONTH_LEDGER = "month_ledger"
@@ -41,27 +44,46 @@ def merge_batch(staging: DataFrame, store: ParquetStore, batch_id: str) -> None:
     The dimensions gain their missing keys before the fact gains its rows, so at no moment does a
     reader find a new sale without its dimension rows.
     """
+    merge_dimensions(staging, store, batch_id, DIMENSION_KEYS)
+    _add(staging, store, batch_id, FACT_TABLE)
+
+
+def merge_dimensions(
+    staging: DataFrame, store: ParquetStore, batch_id: str, tables: Iterable[str]
+) -> None:
+    """Give some dimensions a row for each key of the batch that they lack."""
+    side_by_side(store.spark, partial(_add, staging, store, batch_id), tables)
+
+
+def _add(staging: DataFrame, store: ParquetStore, batch_id: str, name: str) -> None:
+    if store.has_batch(name, batch_id):
+        return
+    rows = star_table(staging, name)
+    if store.has_files(name):
+        stored = store.read(name)
+        if name in DIMENSION_KEYS:
+            rows = unseen(rows, stored, DIMENSION_KEYS[name])
+        rows = conform(rows, like=stored)
+    store.append_once(name, batch_id, rows)
+
+
+def load_week() -> Column:
+    """The name of a staged sale's weekly load: the date of the Monday of ``loaded_at`` in UTC."""
+    return week_start(utc_date("loaded_at")).cast("string")
 
-    def add(name: str) -> None:
-        if store.has_batch(name, batch_id):
-            return
-        rows = star_table(staging, name)
-        if store.has_files(name):
-            stored = store.read(name)
-            if name in DIMENSION_KEYS:
-                rows = unseen(rows, stored, DIMENSION_KEYS[name])
-            rows = conform(rows, like=stored)
-        store.append_once(name, batch_id, rows)
 
-    side_by_side(store.spark, add, DIMENSION_KEYS)
-    add(FACT_TABLE)
+def add_weekly_loads(staging: DataFrame, store: ParquetStore) -> list[str]:
+    """Backfill the stored fact with one batch for each ``load_week``, and return their names."""
+    rows = fact(staging.withColumn(BATCH, load_week()), extra=[BATCH])
+    return store.append_each_once(FACT_TABLE, conform(rows, store.read_with_batch(FACT_TABLE)))
 
 
 def upsert_dimension(staging: DataFrame, store: ParquetStore, entity: Entity) -> DataFrame:
     """Give a stored dimension the latest staged details, and return its rows with their change."""
-    merged = materialize(changes.upserted(store.read(entity.table), staging, entity))
+    stored = store.read_with_batch(entity.table)
+    merged = materialize(changes.upserted(stored, staging, entity, extra=[BATCH]))
     store.swap_in(entity.table, merged.drop("change"))
-    return merged
+    return merged.drop(BATCH)
 
 
 def _ledger_entries(days: DataFrame, batch_id: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,10 +31,15 @@ def latest_details(staging: DataFrame, entity: Entity) -> DataFrame:
     return latest.drop("loaded_at").withColumnRenamed("sale_date", "last_sale_date")
 
 
-def upserted(stored: DataFrame, staging: DataFrame, entity: Entity) -> DataFrame:
-    """A dimension with the latest staged details, and per row the ``change`` that this made."""
+def upserted(
+    stored: DataFrame, staging: DataFrame, entity: Entity, extra: Sequence[str] = ()
+) -> DataFrame:
+    """A dimension with the latest staged details, and per row the ``change`` that this made.
+
+    Stored rows keep their ``extra`` columns, which are null for inserted ones.
+    """
     details = [name for name in entity.column_types if name != entity.key]
-    old = stored.select(entity.key, F.struct(*details).alias("old"))
+    old = stored.select(entity.key, F.struct(*details).alias("old"), *extra)
     new = latest_details(staging, entity).select(entity.key, F.struct(*details).alias("new"))
     change = (
         F.when(F.col("old").isNull(), "inserted")
@@ -41,8 +48,8 @@ def upserted(stored: DataFrame, staging: DataFrame, entity: Entity) -> DataFrame
     )
     return (
         old.join(new, entity.key, "full")
-        .select(entity.key, F.coalesce("new", "old").alias("row"), change.alias("change"))
-        .select(entity.key, "row.*", "change")
+        .select(entity.key, F.coalesce("new", "old").alias("row"), change.alias("change"), *extra)
+        .select(entity.key, "row.*", *extra, "change")
     )
 
 

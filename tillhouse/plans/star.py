@@ -53,13 +53,14 @@ def date_dimension(staging: DataFrame) -> DataFrame:
     return keyed.withColumns(calendar_parts("full_date"))
 
 
-def fact(staging: DataFrame) -> DataFrame:
+def fact(staging: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per staged sale, repeats included. Hashed keys make this free of shuffles."""
     return attach_keys(staging).select(
         to_whole_number("id").alias("source_sale_id"),
         *model.DIMENSION_KEYS.values(),
         "sale_quantity",
         "sale_total_price",
+        *extra,
     )
 
 

@@ -45,6 +45,10 @@ class SharedPath:
             elif not name.startswith(("_", ".")):
                 yield name
 
+    def size(self) -> int:
+        system, path = self.hadoop()
+        return system.getFileStatus(path).getLen()
+
     def make_folder(self) -> None:
         system, path = self.hadoop()
         system.mkdirs(path)

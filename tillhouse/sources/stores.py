@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
+import posixpath
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.sources.folders import SharedPath
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import remove_own, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# The column in which appended rows keep the name of their batch. ``read`` does not show it.
+BATCH = "_batch"
+
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
@@ -46,7 +53,11 @@ def checked_name(name: str) -> str:
 
 
 class ParquetStore:
-    """One plain Parquet folder per table, readable by any tool. One writer per table at a time."""
+    """One plain Parquet folder per table, readable by any tool. One writer per table at a time.
+
+    A change that takes files out of a table is written down before the first file moves. Whoever
+    uses the table next finishes it, so no crash leaves rows missing or doubled.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -72,18 +83,32 @@ class ParquetStore:
 
     def has_files(self, name: str) -> bool:
         """Whether anything was ever stored under this name."""
-        return next(self.path(name).data_files(), None) is not None
+        return next(self._settled(name).data_files(), None) is not None
 
     def has_batch(self, name: str, batch_id: str) -> bool:
         """Whether ``append_once`` has finished adding this batch."""
-        return (self.path(name) / "_applied" / checked_name(batch_id)).exists()
+        return (self._settled(name) / "_applied" / checked_name(batch_id)).exists()
+
+    def batches(self, name: str) -> list[str]:
+        """All batches that were ever added to the table since it was last overwritten."""
+        return sorted(filter(_PLAIN_NAME.fullmatch, (self._settled(name) / "_applied").names()))
+
+    def file_sizes(self, name: str) -> dict[str, int]:
+        """The bytes of each data file, by its name within the table's folder."""
+        table = self._settled(name)
+        files = list(table.data_files())
+        return dict(zip(files, side_by_side(self.spark, lambda file: (table / file).size(), files)))
 
     def read(self, name: str) -> DataFrame:
-        self._finish_swap(name)
         reader = self.spark.read
         if name in self._schemas:
             reader = reader.schema(self._schemas[name])
-        return reader.parquet(str(self.path(name)))
+        return reader.parquet(str(self._settled(name))).drop(BATCH)
+
+    def read_with_batch(self, name: str) -> DataFrame:
+        """The table with the column ``_batch``, which is null for rows that came with no batch."""
+        schema = StructType([*self.read(name).schema, StructField(BATCH, StringType())])
+        return self.spark.read.schema(schema).parquet(str(self.path(name)))
 
     def count(self, name: str) -> int:
         return self.read(name).count()
@@ -102,22 +127,24 @@ class ParquetStore:
 
     def read_batch(self, name: str, batch_id: str) -> DataFrame:
         """The rows that ``append_once`` added as one batch, even if they were withdrawn since."""
-        table = self.path(name)
-        withdrawn = table / "_withdrawn" / batch_id
-        moved = set(withdrawn.data_files())
-        files = [(withdrawn if f in moved else table) / f for f in self._files_of(name, batch_id)]
-        return self.spark.read.parquet(*map(str, files))
-
-    def _files_of(self, name: str, batch_id: str) -> list[str]:
-        listing = self.path(name) / "_applied" / checked_name(batch_id) / "_WRITTEN"
-        return listing.read_text().splitlines()
+        rows, withdrawn = self.read_with_batch(name), self.path(name) / "_withdrawn" / batch_id
+        if not self.has_batch(name, batch_id):
+            raise FileNotFoundError(f"{name} has no batch {batch_id}")
+        if withdrawn.exists():
+            rows = self.spark.read.schema(rows.schema).parquet(str(withdrawn))
+        return rows.where(F.col(BATCH) == batch_id).drop(BATCH)
 
     def write(
-        self, name: str, rows: DataFrame, mode: str = "overwrite", partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        mode: str = "overwrite",
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        **options: str,
     ) -> None:
-        """Store rows, by default in place of everything the table held."""
-        self._finish_swap(name)
-        _save(rows, self.path(name), mode, partition_by)
+        """Store rows, by default in place of everything the table held, its batches included."""
+        _save(rows, self._settled(name), mode, partition_by, sort_by, **options)
         if mode == "overwrite":
             self._schemas[name] = rows.schema
 
@@ -126,66 +153,142 @@ class ParquetStore:
 
         The rows, which may be derived from the table itself, are written beside it and take its
         place by renaming. The version before stays in ``_previous`` until the next swap, or
-        without ``keep_previous`` is overwritten at once with an empty table.
+        without ``keep_previous`` is overwritten at once with an empty table. Applied batches stay
+        applied; derive the rows from ``read_with_batch`` for each to stay in its batch too.
         """
-        self._finish_swap(name)
+        _refuse_unfinished(self._settled(name))
         _save(rows, self.root / "_previous" / name)
         self.path(name).move_to(self.root / "_swapping" / name)
-        self._finish_swap(name)
+        self._settled(name)
         self._schemas[name] = rows.schema
         if not keep_previous:
             _save(self.read(name).limit(0), self.root / "_previous" / name)
 
-    def _finish_swap(self, name: str) -> None:
-        table = self.path(name)
-        outgoing, spare = self.root / "_swapping" / name, self.root / "_previous" / name
-        if outgoing.exists():
-            if not table.exists():
-                spare.move_to(table)
-            outgoing.move_to(spare)
-
     def append_once(
-        self,
-        name: str,
-        batch_id: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        instead_of: str | None = None,
+        self, name: str, batch_id: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> None:
         """Add a batch of rows to a table, unless it has that batch already.
 
         The batch is written to a hidden folder first and its files are then moved into the table.
         A run that stopped before the write was complete starts over; one that stopped after it
-        moves the remaining files. No stored file is rewritten. The files of a batch that this one
-        comes ``instead_of`` move out to ``_withdrawn`` just before the new ones move in.
+        moves the remaining files. No stored file is rewritten.
         """
         if self.has_batch(name, batch_id):
             return
         table = self.path(name)
         incoming = table / "_incoming" / batch_id
-        for other in (table / "_incoming").names():
-            if other != batch_id and (table / "_incoming" / other / "_WRITTEN").exists():
-                raise RuntimeError(f"batch {other} of {name} is unfinished; submit it again first")
+        _refuse_unfinished(table, but=batch_id)
         if not (incoming / "_WRITTEN").exists():
-            _save(rows, incoming, partition_by=partition_by)
-            (incoming / "_LISTING").write_text("\n".join(incoming.data_files()))
-            (incoming / "_LISTING").move_to(incoming / "_WRITTEN")
-        if instead_of is not None:
-            withdrawn = table / "_withdrawn" / instead_of
-            staying = set(self._files_of(name, instead_of)) - set(withdrawn.data_files())
-            side_by_side(self.spark, lambda file: (table / file).move_to(withdrawn / file), staying)
-        arriving = list(incoming.data_files())
-        side_by_side(self.spark, lambda file: (incoming / file).move_to(table / file), arriving)
+            _save(rows.withColumn(BATCH, F.lit(batch_id)), incoming, partition_by=partition_by)
+            _write_whole(incoming / "_WRITTEN", "\n".join(incoming.data_files()))
+        _move_files(incoming, table, list(incoming.data_files()))
         incoming.move_to(table / "_applied" / batch_id)
 
+    def append_each_once(self, name: str, rows: DataFrame) -> list[str]:
+        """``append_once`` for all batches that the rows name in ``_batch``, from a single pass.
+
+        Each batch gets files of its own, as if it had come alone. Returns their names in order.
+        """
+        table = self._settled(name)
+        own_folder = table / f"_dividing-{uuid.uuid4().hex}"
+        try:
+            _save(rows.withColumn("batch", F.col(BATCH)), own_folder, partition_by=["batch"])
+            folders = sorted(entry for entry in own_folder.names() if entry.startswith("batch="))
+            batches = [checked_name(folder.removeprefix("batch=")) for folder in folders]
+            for folder, batch_id in zip(folders, batches):
+                written, incoming = own_folder / folder, table / "_incoming" / batch_id
+                if not (self.has_batch(name, batch_id) or incoming.exists()):
+                    _refuse_unfinished(table)
+                    # Spark names a task's files alike in all folders.
+                    for file in list(written.data_files()):
+                        (written / file).move_to(written / f"{batch_id}-{file}")
+                    (written / "_WRITTEN").write_text("\n".join(written.data_files()))
+                    written.move_to(incoming)
+                self.append_once(name, batch_id, rows.where(F.col(BATCH) == batch_id))
+        finally:
+            remove_own(own_folder)
+        return batches
+
+    def replace_batch(self, name: str, batch_id: str, new_id: str, rows: DataFrame) -> None:
+        """Put the batch ``new_id`` in place of another in a table without folders, once.
+
+        Only the files that hold rows of the old batch are rewritten. They stay in ``_withdrawn``.
+        """
+        if self.has_batch(name, new_id):
+            return
+        stored, file = self.read_with_batch(name), F.col("_metadata.file_name")
+        is_old = F.col(BATCH).eqNullSafe(batch_id)
+        # No more names than Spark has just listed in this process.
+        files = stored.where(is_old).agg(F.collect_set(file)).first()[0]
+        rows = rows.withColumn(BATCH, F.lit(new_id))
+        rows = rows.unionByName(stored.where(file.isin(files) & ~is_old))
+        self._exchange(name, files, rows, f"_withdrawn/{batch_id}", f"_applied/{new_id}")
+
+    def replace_files(self, name: str, files: Sequence[str], rows: DataFrame) -> None:
+        """Put rows in place of some files of one of a table's folders, which go to ``_replaced``."""
+        aside = f"_replaced/{uuid.uuid4().hex}"
+        self._exchange(name, files, rows, aside, f"{aside}/_exchange.json")
+
+    def _exchange(
+        self, name: str, files: Sequence[str], rows: DataFrame, aside: str, receipt: str
+    ) -> None:
+        table, written = self._settled(name), f"_rewritten/{uuid.uuid4().hex}"
+        _refuse_unfinished(table)
+        _save(rows, table / written / posixpath.dirname(files[0] if files else ""))
+        plan = {"leaving": list(files), "aside": aside, "written": written, "receipt": receipt}
+        _write_whole(table / "_exchange.json", json.dumps(plan))
+        self._settled(name)
+
+    def _settled(self, name: str) -> SharedPath:
+        """The table's folder, once a swap or an exchange of files that was begun is finished."""
+        table = self.path(name)
+        outgoing, spare = self.root / "_swapping" / name, self.root / "_previous" / name
+        if outgoing.exists():
+            if (outgoing / "_applied").exists():
+                (outgoing / "_applied").move_to(spare / "_applied")
+            if not table.exists():
+                spare.move_to(table)
+            outgoing.move_to(spare)
+        if (begun := table / "_exchange.json").exists():
+            plan = json.loads(begun.read_text())
+            aside, written = table / plan["aside"], table / plan["written"]
+            _move_files(table, aside, list(set(plan["leaving"]) - set(aside.data_files())))
+            _move_files(written, table, list(written.data_files()))
+            begun.move_to(table / plan["receipt"])
+        return table
+
+
+def _refuse_unfinished(table: SharedPath, but: str | None = None) -> None:
+    for other in (table / "_incoming").names():
+        if other != but and (table / "_incoming" / other / "_WRITTEN").exists():
+            raise RuntimeError(f"batch {other} of {table} is unfinished; submit it again first")
+
+
+def _write_whole(file: SharedPath, text: str) -> None:
+    """Create a file that has all of its text from the moment it exists."""
+    draft = SharedPath(file.spark, f"{file}.draft")
+    draft.write_text(text)
+    draft.move_to(file)
+
+
+def _move_files(source: SharedPath, target: SharedPath, files: Sequence[str]) -> None:
+    side_by_side(source.spark, lambda file: (source / file).move_to(target / file), files)
+
 
 def _save(
-    rows: DataFrame, folder: SharedPath, mode: str = "overwrite", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: SharedPath,
+    mode: str = "overwrite",
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    **options: str,
 ) -> None:
     if partition_by:
         # Few files per folder; adaptive execution splits a folder that would overload one task.
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    writer = rows.write.mode(mode).options(partitionOverwriteMode="static", **options)
     writer.partitionBy(*partition_by).parquet(str(folder))
 
 
