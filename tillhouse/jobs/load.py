@@ -1,4 +1,4 @@
-"""Loading the feed into the staging table: strictly, by header, or with a quarantine."""
+"""Loading the feed into the staging table: strictly, by header, widened, or with a quarantine."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model import STAGING_TABLE
+from tillhouse.model import FEED_COLUMNS, STAGING_TABLE
 from tillhouse.operators.shaping import normalize_headers
 from tillhouse.plans.feed_checks import converts_cleanly, with_reasons
 from tillhouse.plans.star import typed_sales
-from tillhouse.sources.exports import accepted_exports, exports_by_header, read_csv
+from tillhouse.sources import exports
+from tillhouse.sources.records import PART_BYTES, CsvFiles, FileParts, fields_of
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stores import TableStore, publish
 
 log = logging.getLogger(__name__)
@@ -21,6 +23,7 @@ SET_ASIDE_TABLE = "files_set_aside"
 RECORDS_TABLE = "feed_by_header"
 LAYOUTS_TABLE = "file_layouts"
 QUARANTINE_TABLE = "quarantine"
+EXPORT_TABLE = "export_records"
 
 _FILES_LOGGED = 50
 
@@ -37,18 +40,23 @@ def load_feed(
     *,
     required: bool = True,
     named: Callable[[DataFrame], DataFrame] = lambda files: files,
+    part_bytes: int = PART_BYTES,
 ) -> dict[str, int]:
     """Replace the staging table with the typed records of the CSV files that match a pattern.
 
     A file whose header is not the feed's is set aside and named in ``files_set_aside``; one with
     no text at all is passed over. If files are ``required``, a pattern that matches nothing is an
     error, so that a mistyped path cannot empty the table. ``named`` can give files a better name
-    than their path. Returns the stored row counts.
+    than their path. A file of more than ``part_bytes`` is read by several tasks. Returns the stored
+    row counts.
     """
-    exports = accepted_exports(store.spark, pattern, required=required)
-    set_aside = named(exports.files.where(~F.col("accepted")).select("file"))
-    log_files(set_aside, "set aside for its header", SET_ASIDE_TABLE)
-    return publish(store, {STAGING_TABLE: typed_sales(exports.records), SET_ASIDE_TABLE: set_aside})
+    files = CsvFiles(store.spark, pattern, required=required, part_bytes=part_bytes)
+    refusals = exports.Refusals(store.spark)
+    counts = publish(store, {STAGING_TABLE: typed_sales(exports.accepted_records(files, refusals))})
+    counts |= publish(store, {SET_ASIDE_TABLE: named(refusals.files())})
+    if counts[SET_ASIDE_TABLE]:
+        log_files(store.read(SET_ASIDE_TABLE), "set aside for its header", SET_ASIDE_TABLE)
+    return counts
 
 
 def load_by_header(
@@ -64,15 +72,75 @@ def load_by_header(
     The records replace the staging table or, if not ``typed``, go to ``feed_by_header`` as text
     with their file. ``file_layouts`` gets each file's unknown and missing columns.
     """
-    exports = exports_by_header(store.spark, pattern, required=required)
-    files = named(exports.files)
-    unusual = files.where(F.size("unknown_columns") + F.size("missing_columns") > 0)
-    log_files(unusual, "unknown and missing columns", LAYOUTS_TABLE)
+    files = CsvFiles(store.spark, pattern, required=required)
+    layouts, rows = _logged_layouts(files, named), exports.records_by_header(files)
     if typed:
-        records = {STAGING_TABLE: typed_sales(exports.records.drop("file"))}
+        records = {STAGING_TABLE: typed_sales(rows.select(*FEED_COLUMNS))}
     else:
-        records = {RECORDS_TABLE: exports.records}
-    return publish(store, {**records, LAYOUTS_TABLE: files})
+        records = {RECORDS_TABLE: rows.select("file", *FEED_COLUMNS)}
+    return publish(store, {**records, LAYOUTS_TABLE: layouts})
+
+
+def _logged_layouts(files: CsvFiles, named: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    layouts = materialize(named(exports.file_layouts(files)))
+    unusual = layouts.where(F.size("unknown_columns") + F.size("missing_columns") > 0)
+    log_files(unusual, "unknown and missing columns", LAYOUTS_TABLE)
+    return layouts
+
+
+def load_widened(
+    pattern: str,
+    store: TableStore,
+    *,
+    required: bool = True,
+    named: Callable[[DataFrame], DataFrame] = lambda files: files,
+) -> dict[str, int]:
+    """Like ``load_by_header``, but keep the columns that only some exports add.
+
+    The staging table gets the typed feed columns, then each record's ``source_file`` and its
+    ``record_number`` there, then a text column for every other header name, in code point order.
+    They are learned from the headers alone, and are null where a file lacks them. If an export has
+    taken one of the two names, the record's place gets underscores after its own.
+    """
+    files = CsvFiles(store.spark, pattern, required=required)
+    layouts = _logged_layouts(files, named)
+    names = layouts.select(F.explode("unknown_columns")).distinct()
+    added = sorted(name for (name,) in names.collect())
+    place = ["source_file", "record_number"]
+    while set(place) & set(added):
+        place = [f"{name}_" for name in place]
+    rows = typed_sales(exports.records_by_header(files, added))
+    rows = rows.select(*FEED_COLUMNS, *rows.drop(*FEED_COLUMNS).columns)
+    staging = rows.toDF(*FEED_COLUMNS, *place, *added)
+    return publish(store, {STAGING_TABLE: staging, LAYOUTS_TABLE: layouts})
+
+
+def with_added_as_lists(staging: DataFrame) -> DataFrame:
+    """A widened staging table in a fixed shape, with ``added_columns`` and their ``added_values``."""
+    fixed = [*FEED_COLUMNS, "source_file", "record_number"]
+    added = staging.columns[len(fixed) :]
+    slots = [f"added_{number}" for number in range(len(added))]
+    return staging.toDF(*fixed, *slots).select(
+        *fixed,
+        F.lit(added).cast("array<string>").alias("added_columns"),
+        F.array(*slots).cast("array<string>").alias("added_values"),
+    )
+
+
+def load_large_export(path: str, store: TableStore, part_bytes: int = PART_BYTES) -> dict[str, int]:
+    """Replace ``export_records`` with the text of one CSV file, read in parts of ``part_bytes``.
+
+    Each record has its ``record_number`` from 1, the ``first_line`` that it starts on, and its
+    untouched fields under the header's trimmed, lower-cased names. Returns the stored row count.
+    """
+    parts = FileParts(store.spark, [path], part_bytes)
+    headers = parts.headers.select(exports.header_names(fields_of("text"))).take(2)
+    if len(headers) != 1:
+        raise ValueError(f"{path} must name exactly one file that has a header")
+    names = headers[0][0]
+    columns = [F.get("fields", names.index(n)).alias(n) for n in dict.fromkeys(names) if n]
+    records = parts.records().where("record_number > 0").withColumn("fields", fields_of("text"))
+    return publish(store, {EXPORT_TABLE: records.select("record_number", "first_line", *columns)})
 
 
 def load_uniform_feed(pattern: str, store: TableStore, **csv_options: bool) -> dict[str, int]:
@@ -80,7 +148,7 @@ def load_uniform_feed(pattern: str, store: TableStore, **csv_options: bool) -> d
 
     Extra columns reach the staging table as text. ``csv_options`` are those of ``read_csv``.
     """
-    records = normalize_headers(read_csv(store.spark, pattern, **csv_options))
+    records = normalize_headers(exports.read_csv(store.spark, pattern, **csv_options))
     return publish(store, {STAGING_TABLE: typed_sales(records)})
 
 

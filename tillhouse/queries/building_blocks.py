@@ -15,7 +15,8 @@ from tillhouse.plans import star
 from tillhouse.plans.marts import PAID
 from tillhouse.plans.questions import daily_totals
 from tillhouse.sources.dataset import Dataset
-from tillhouse.sources.exports import accepted_exports
+from tillhouse.sources.exports import accepted_records
+from tillhouse.sources.records import CsvFiles
 from tillhouse.sources.replay import land_archive
 
 
@@ -31,7 +32,7 @@ def _converted(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the exports that have the feed's header, as untouched text."""
     pattern = land_archive(Dataset(spark, data_dir).feed_files)
-    return accepted_exports(spark, pattern, required=False).records
+    return accepted_records(CsvFiles(spark, pattern, required=False))
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,17 @@ def feed_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(archived_file_id("file").alias("file_id"), *FEED_COLUMNS)
 
 
+def load_feed_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen the staging table by the columns that only some exports add, and list their values."""
+    store, archive = ParquetStore.scratch(spark), Dataset(spark, data_dir).feed_files
+    named = partial(with_archived_names, archive)
+    load.load_widened(land_archive(archive), store, required=False, named=named)
+    return load.with_added_as_lists(store.read(STAGING_TABLE)).select(
+        archived_file_id("source_file").alias("file_id"),
+        *("record_number", "id", "sale_date", "sale_total_price", "added_columns", "added_values"),
+    )
+
+
 def feed_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's header status and record counts, and whether it was delivered before."""
     return feed_checks.file_check(Dataset(spark, data_dir).feed_files)

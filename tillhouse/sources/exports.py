@@ -1,40 +1,23 @@
 """Reading the tills' CSV exports.
 
 Spark's CSV reader takes column names from one file and matches all others by position, so a
-file with reordered columns would load with its values swapped. The readers here keep each
-file's header as a row instead, and judge every file by its own.
+file with reordered columns would load with its values swapped. The readers here judge every file
+by its own header instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
+import json
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.concurrency import side_by_side
 from tillhouse.model import FEED_COLUMNS
-from tillhouse.operators.lookups import Lookup, enrich
-from tillhouse.operators.shaping import numbered
-from tillhouse.sources.scratch import materialize, temporarily
+from tillhouse.sources.records import CsvFiles, fields_of
 
 # Quotes are doubled inside quotes, and a backslash is an ordinary character.
 _DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
-# Room for the feed's columns and a few unknown ones.
-_USUAL_WIDTH = 64
-
-
-@dataclass(frozen=True)
-class Exports:
-    """Feed records as text, and what the header check found, with one row per file."""
-
-    records: DataFrame
-    files: DataFrame
 
 
 def read_csv(
@@ -49,184 +32,78 @@ def read_csv(
     return spark.read.options(**_DIALECT, **options).csv(pattern)
 
 
-def scan_lines(
-    reader: DataFrameReader | DataStreamReader, pattern: str, fields: Sequence[str] = FEED_COLUMNS
-) -> DataFrame:
-    """Every CSV row of the matching files, headers included, for a batch or a stream.
+def header_names(fields: Column) -> Column:
+    """An array of header fields as column names: trimmed and lower-cased."""
+    return F.transform(fields, lambda f: F.lower(F.btrim(F.coalesce(f, F.lit("")), F.lit(" \t"))))
 
-    The columns are ``file``, ``fields`` by position, and ``text``, the row as it was written, which
-    may be null if the row has more fields than that. Empty lines are skipped.
-    """
-    # Spark keeps the text only of rows that do not fit the schema, so this has a column too many.
-    slots = (*fields, "_beyond")
-    rows = reader.options(
-        **_DIALECT, multiLine=True, lineSep="\n", columnNameOfCorruptRecord="_text"
-    ).csv(pattern, schema=", ".join(f"{name} string" for name in (*slots, "_text")))
-    # A detected line ending would hold for the whole file and be rewritten inside quotes. With a
-    # fixed one, CRLF leaves a CR on an unquoted last field. That one CR is dropped, and no other.
-    last_place = " ".join(f"when {slots[n]} is not null then {n}" for n in range(len(slots))[::-1])
-    rows = rows.selectExpr(
-        "_metadata.file_path as file",
-        "*",
-        f"coalesce({', '.join(reversed(slots))}) as _last",
-        f"case {last_place} end as _last_place",
-    ).withColumn("_bare", F.expr("left(_last, length(_last) - 1)"))
-    # A lone CR may instead be a quoted field before empty ones. Then the row's text has it too.
-    is_quoted_cr = (
-        "_last = '\r' and endswith(trim(trailing ',' from _text), '\r\"')"
-        f" and regexp_count(concat_ws('', {', '.join(slots)}), '\r') = regexp_count(_text, '\r')"
-    )
-    ends_in_cr = (
-        f"endswith(_last, '\r') and not endswith(_text, '\r\"') and not ({is_quoted_cr})"
-        " and (endswith(_text, _bare) or endswith(_text, _last))"
-    )
-    rows = rows.withColumn("_cr_place", F.expr(f"if({ends_in_cr}, _last_place, -1)"))
-    cleaned = [
-        f"if(_cr_place = {place}, nullif(_bare, ''), {name}) as {name}"
-        for place, name in enumerate(fields)
-    ]
-    is_empty_line = (F.col(fields[0]) == "\r") & ~F.col("_text").rlike('[",]')
-    return rows.where(~is_empty_line.eqNullSafe(True)).selectExpr("file", "_text as text", *cleaned)
-
-
-def read_lines(
-    spark: SparkSession,
-    pattern: str,
-    fields: Sequence[str] = FEED_COLUMNS,
-    *,
-    required: bool,
-    skip_first: bool = False,
-) -> DataFrame:
-    """``scan_lines`` for a batch. Unless files are ``required``, no match gives no rows."""
-    try:
-        return scan_lines(spark.read.option("header", skip_first), pattern, fields)
-    except AnalysisException as error:
-        if required or error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    return spark.range(0).selectExpr(*[f"'' as {name}" for name in ("file", "text", *fields)])
 
+def accepted_records(files: CsvFiles, refusals: Refusals | None = None) -> DataFrame:
+    """The records of the files whose header is exactly the feed's, as text."""
+    rows = files.records(lambda header: header_names(fields_of(header)) == _texts(FEED_COLUMNS))
+    accepted = (refusals.watching(rows) if refusals else rows).where("layout AND record_number > 0")
+    columns = [f"get(fields, {place}) AS {name}" for place, name in enumerate(FEED_COLUMNS)]
+    return accepted.select(fields_of("text").alias("fields")).selectExpr(*columns)
 
-def _header_name(field: Column) -> Column:
-    return F.lower(F.btrim(F.coalesce(field, F.lit("")), F.lit(" \t")))
 
+class Refusals:
+    """Notes the files that ``accepted_records`` passes over, so that none is read a second time.
 
-def header_names(fields: Column) -> Column:
-    """An array of header fields as column names: trimmed and lower-cased."""
-    return F.transform(fields, _header_name)
+    Their names come to the submitting process, which already holds those of all listed files.
+    """
 
+    def __init__(self, spark: SparkSession):
+        self._spark, self._seen = spark, Observation()
 
-def _is_feed_header(text: Column) -> Column:
-    """Whether a line names the feed's columns in order, in any case, quoted or padded."""
-    names = [rf'(?:[ \t]*{name}[ \t]*|"[ \t]*{name}[ \t]*"[ \t]*)' for name in FEED_COLUMNS]
-    return text.rlike(rf"(?i)\A[\r\n\uFEFF]*{','.join(names)}\r?\z").eqNullSafe(True)
+    def watching(self, rows: DataFrame) -> DataFrame:
+        refused = F.when(F.expr("record_number = 0 AND NOT layout"), _readable_path())
+        return rows.observe(self._seen, F.to_json(F.collect_set(refused)).alias("files"))
 
+    def files(self) -> DataFrame:
+        """Each refused ``file``. Call this only after the records have been computed."""
+        names = _texts(json.loads(self._seen.get["files"]))
+        return self._spark.range(1, numPartitions=1).select(F.explode(names).alias("file"))
 
-def accepted_exports(spark: SparkSession, pattern: str, *, required: bool = True) -> Exports:
-    """The records of the matching files whose header is exactly the feed's.
 
-    ``files`` has the columns ``file`` and ``accepted``. The check reads just the first split of
-    each file, as plain lines, so the records are parsed only once and never copied.
-    """
-    steps = (
-        partial(read_lines, spark, pattern, required=required, skip_first=True),
-        partial(_checked_headers, spark, pattern),
-    )
-    # Each step lists the files for itself, and neither has to wait for the other.
-    rows, files = side_by_side(spark, lambda step: step(), steps)
-    # Where the line that was skipped is a blank one with CRLF, the header is still among the rows.
-    records = rows.join(files.where("accepted"), "file").where(
-        ~(F.col("starts_blank") & _is_feed_header(F.col("text")))
-    )
-    return Exports(records.select(*FEED_COLUMNS), files.select(_readable_path(), "accepted"))
-
-
-def _checked_headers(spark: SparkSession, pattern: str) -> DataFrame:
-    """Each ``file`` with text, whether its header is ``accepted``, and if it ``starts_blank``."""
-    try:
-        lines = spark.read.text(pattern, lineSep="\n").where("_metadata.file_block_start = 0")
-        lines = lines.selectExpr("_metadata.file_path as file", "value as text")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        lines = spark.range(0).selectExpr("'' as file", "'' as text")
-    line, text = F.col("line"), F.col("text")
-    header_line = F.when(text != "\r", line)
-    return materialize(
-        lines.where(text != "")
-        .withColumn("line", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by(text, header_line).alias("text"), F.min_by(text, line).alias("skipped"))
-        .where(text.isNotNull())
-        .select("file", _is_feed_header(text).alias("accepted"), F.col("skipped") != text)
-        .toDF("file", "accepted", "starts_blank")
+def file_layouts(files: CsvFiles) -> DataFrame:
+    """Each ``file`` with the ``unknown_columns`` and the ``missing_columns`` of its header."""
+    named = files.headers().withColumn("names", header_names(fields_of("text")))
+    return named.select(
+        _readable_path().alias("file"),
+        F.array_except(F.array_remove("names", ""), _texts(FEED_COLUMNS)).alias("unknown_columns"),
+        F.array_except(_texts(FEED_COLUMNS), "names").alias("missing_columns"),
     )
 
 
-@contextmanager
-def checked_exports(lines: DataFrame) -> Iterator[Exports]:
-    """``accepted_exports`` for the lines of a micro-batch, valid inside the block.
+def records_by_header(files: CsvFiles, added: Sequence[str] = ()) -> DataFrame:
+    """The records of all files, each field under the first header name that equals its column's.
 
-    They can be read only once, so they go to a scratch table, of which the check reads little.
-    """
-    marked = lines.withColumns(
-        {"line": F.monotonically_increasing_id(), "accepted": _is_feed_header(F.col("text"))}
-    ).drop("text")
-    with temporarily(marked) as stored:
-        first_lines = stored.groupBy("file").agg(
-            F.min("line").alias("header_line"), F.min_by("accepted", "line").alias("accepted")
-        )
-        with temporarily(first_lines) as files:
-            accepted = Lookup(files.where("accepted").select("file", "header_line"), ("file",))
-            records = enrich(stored, accepted).where(F.col("line") > F.col("header_line"))
-            yield Exports(records.select(*FEED_COLUMNS), files.select(_readable_path(), "accepted"))
-
-
-def _lines_and_headers(
-    spark: SparkSession, pattern: str, width: int, required: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Numbered lines with an array of ``fields``, and each file's header line and ``names``.
-
-    The reader needs a number of columns, so if a header fills the last one it reads again, wider.
+    The columns are ``file``, ``record_number``, the feed's, and ``added_0``, ``added_1`` and so on
+    for the ``added`` names, which need not be usable in expressions. What a file lacks is null.
     """
-    slots = [f"field_{index}" for index in range(width)]
-    lines = numbered(read_lines(spark, pattern, slots, required=required).drop("text"), "line")
-    lines = lines.select("file", "line", F.array(*slots).alias("fields"))
-    first_lines = materialize(lines.groupBy("file").agg(F.min("line").alias("line")))
-    headers = materialize(
-        lines.join(first_lines.select("line"), "line", "semi").select(
-            "file", F.col("line").alias("header_line"), header_names(F.col("fields")).alias("names")
-        )
-    )
-    if headers.where(F.element_at("names", -1) != "").isEmpty():
-        return lines, headers
-    return _lines_and_headers(spark, pattern, 4 * width, required)
 
+    def places(header: Column) -> Column:
+        def of_names(names: Column) -> Column:
+            wanted = _texts([*FEED_COLUMNS, *added])
+            return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+
+        # Passed as an argument, the header is split once and not once for each column.
+        return F.transform(F.array(header_names(fields_of(header))), of_names)[0]
+
+    names = [*FEED_COLUMNS, *(f"added_{number}" for number in range(len(added)))]
+    columns = [f"get(fields, layout[{place}]) AS {name}" for place, name in enumerate(names)]
+    return (
+        files.records(places)
+        .where("record_number > 0")
+        .withColumns({"file": _readable_path(), "fields": fields_of("text")})
+        .selectExpr("file", "record_number", *columns)
+    )
 
-def exports_by_header(spark: SparkSession, pattern: str, *, required: bool = True) -> Exports:
-    """The records of all matching files, with fields matched to feed columns by their header.
 
-    ``records`` has ``file`` and the feed columns. ``files`` lists each file's
-    ``unknown_columns``, which are dropped, and ``missing_columns``, which are null.
-    """
-    lines, headers = _lines_and_headers(spark, pattern, _USUAL_WIDTH, required)
-    expected = F.lit(list(FEED_COLUMNS))
-    places = F.transform(expected, lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = Lookup(headers.select("file", "header_line", places.alias("places")), ("file",))
-    records = (
-        enrich(lines, layouts)
-        .where(F.col("line") > F.col("header_line"))
-        .selectExpr(
-            "file", *[f"get(fields, places[{i}]) as {name}" for i, name in enumerate(FEED_COLUMNS)]
-        )
-    )
-    files = headers.select(
-        _readable_path(),
-        F.array_except(F.array_remove("names", ""), expected).alias("unknown_columns"),
-        F.array_except(expected, "names").alias("missing_columns"),
-    )
-    return Exports(records.withColumn("file", _readable_path()), files)
+def _texts(texts: Sequence[str]) -> Column:
+    """A constant array, built with one call into the JVM instead of one for each element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
 def _readable_path() -> Column:
     """Spark reports a file as a URI; undo its percent signs."""
-    return F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file")
+    return F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))

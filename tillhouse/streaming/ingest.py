@@ -16,7 +16,8 @@ from tillhouse.model import FACT_TABLE, FEED_COLUMNS
 from tillhouse.operators.lookups import unseen
 from tillhouse.plans.marts import PAID
 from tillhouse.plans.star import fact, typed_sales
-from tillhouse.sources.exports import checked_exports, scan_lines
+from tillhouse.sources.exports import Refusals, accepted_records
+from tillhouse.sources.records import CsvFiles, only_this_file
 from tillhouse.sources.scratch import temporarily
 from tillhouse.sources.stores import ParquetStore
 from tillhouse.streaming.sinks import start
@@ -25,6 +26,8 @@ DISTINCT_SALES = "distinct_sales"
 ON_TIME_SALES = "on_time_sales"
 IRREGULAR_SALES = "irregular_sales"
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def feed_to_star(
     pattern: str, store: ParquetStore, files_per_batch: int = 1000, every: str | None = None
@@ -34,19 +37,21 @@ def feed_to_star(
     Files with a wrong header are named in ``files_set_aside``. An export must get its matching
     name only once it is complete, as a file is read just once.
     """
-
-    def write_batch(lines: DataFrame, batch_id: int) -> None:
-        batch = f"feed-{batch_id}"
-        with checked_exports(lines) as exports, temporarily(typed_sales(exports.records)) as sales:
-            set_aside = exports.files.where(~F.col("accepted")).select("file")
-            log_files(set_aside, "set aside for its header", SET_ASIDE_TABLE)
-            store.append_once(SET_ASIDE_TABLE, batch, set_aside)
+    spark = store.spark
+
+    def write_batch(landed: DataFrame, batch_id: int) -> None:
+        batch, refusals = f"feed-{batch_id}", Refusals(spark)
+        # The stream brings just the names, at most ``files_per_batch``, so large files can be split.
+        files = CsvFiles(spark, *[only_this_file(path) for (path,) in landed.collect()])
+        with temporarily(typed_sales(accepted_records(files, refusals))) as sales:
+            log_files(refusals.files(), "set aside for its header", SET_ASIDE_TABLE)
+            store.append_once(SET_ASIDE_TABLE, batch, refusals.files())
             merge_batch(sales, store, batch)
 
     # By default Spark would ignore an export that lands with a modification time over a week old.
-    reader = store.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    stream = scan_lines(reader, pattern)
-    store.declare(FACT_TABLE, fact(typed_sales(stream)).schema)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    stream = reader.load(pattern, "binaryFile", _FILE_COLUMNS).select("path")
+    store.declare(FACT_TABLE, fact(typed_sales(accepted_records(CsvFiles(spark)))).schema)
     return start(stream, store, "feed_to_star", write_batch, every=every)
 
 
