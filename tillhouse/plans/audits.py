@@ -59,6 +59,23 @@ def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def figures(name: str, table: DataFrame) -> list[Column]:
+    """Aggregates: a table's rows, its null cells and, as in ``table_summary``, its revenue."""
+    revenue = total(_REVENUE_COLUMNS[name]) if name in _REVENUE_COLUMNS else F.lit(None)
+    filled = " + ".join(f"count(`{column}`)" for column in table.columns)
+    return [
+        F.count("*").alias("row_count"),
+        F.expr(f"{len(table.columns)} * count(*) - ({filled})").alias("null_values"),
+        revenue.cast("double").alias("total_revenue"),
+    ]
+
+
+def table_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``figures`` of each table, from one pass over it."""
+    found = {name: table.agg(*figures(name, table)) for name, table in tables.items()}
+    return stack_labelled(found, "table_name")
+
+
 def reconcile(staging: DataFrame, fact: DataFrame) -> DataFrame:
     """Rows and revenue per month on both sides, and whether they agree. Undated is a month too."""
     sides = stack_labelled(
