@@ -71,9 +71,11 @@ def _labelled(totals: DataFrame, dimension: DataFrame, labels: Sequence[str]) ->
 
 def supply_totals(star: Star) -> DataFrame:
     """Units and ``mergeable_measures`` per supplier and product; the totals of both follow."""
-    return star.sales.groupBy("supplier_key", "product_key").agg(
-        F.sum("sale_quantity").alias("units"), *mergeable_measures()
-    )
+    return _unrounded(star.sales, "supplier_key", "product_key")
+
+
+def _unrounded(sales: DataFrame, *keys: str) -> DataFrame:
+    return sales.groupBy(*keys).agg(F.sum("sale_quantity").alias("units"), *mergeable_measures())
 
 
 def product_totals(star: Star, supplies: DataFrame | None = None) -> DataFrame:
@@ -237,6 +239,7 @@ MARTS = {
 }
 # The marts that the nightly report job publishes; the seller mart is built on request.
 STANDARD_MARTS = tuple(name for name in MARTS if name != "report_seller_sales")
+ENTITY_MARTS = tuple(name for name in STANDARD_MARTS if name != "report_time_sales")
 
 
 def build_marts(star: Star, names: Sequence[str] = STANDARD_MARTS) -> dict[str, DataFrame]:
@@ -257,3 +260,39 @@ def build_marts(star: Star, names: Sequence[str] = STANDARD_MARTS) -> dict[str,
 
     totals = ChainMap(*side_by_side(spark, stored, scans))
     return {name: MARTS[name].finish(totals[MARTS[name].totals]) for name in names}
+
+
+def running_state(sales: DataFrame) -> dict[str, DataFrame]:
+    """Totals of fact rows from which all entity marts follow, and to which others can be added."""
+    return {
+        "customer_state": _unrounded(sales, "customer_key"),
+        "store_state": _unrounded(sales, "store_key"),
+        "supply_state": _unrounded(sales, "supplier_key", "product_key"),
+    }
+
+
+def summed_state(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """One table of ``running_state`` for the sales of both."""
+    keys = [name for name in added.columns if name.endswith("_key")]
+    sums = [F.sum(name).alias(name) for name in added.columns if name not in keys]
+    return stored.unionByName(added).groupBy(*keys).agg(*sums)
+
+
+def marts_from_state(read: Callable[[str], DataFrame], star: Star) -> dict[str, DataFrame]:
+    """The entity marts from stored ``running_state`` and the dimensions; the fact is not opened."""
+
+    def orders(table: str, revenue: str) -> DataFrame:
+        state = read(table)
+        mean_check = ratio("exact_revenue", "priced_orders").alias("avg_check")
+        spent = money("exact_revenue").alias(revenue)
+        return state.select(state.columns[0], spent, "orders_count", mean_check)
+
+    supplies, spent = read("supply_state"), orders("customer_state", "total_purchases")
+    totals = {
+        product_totals: product_totals(star, supplies),
+        supplier_totals: supplier_totals(star, supplies),
+        customer_totals: _labelled(spent, star.customers, CUSTOMER_LABELS),
+        store_totals: _labelled(orders("store_state", "total_revenue"), star.stores, STORE_LABELS),
+    }
+    stored = dict(zip(totals, side_by_side(supplies.sparkSession, materialize, totals.values())))
+    return {name: MARTS[name].finish(stored[MARTS[name].totals]) for name in ENTITY_MARTS}

@@ -7,15 +7,25 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_key
 from tillhouse.functions.money import total
-from tillhouse.jobs import increments
-from tillhouse.model import CUSTOMER
+from tillhouse.jobs import compaction, increments, refresh
+from tillhouse.model import CUSTOMER, FACT_TABLE
 from tillhouse.operators.shaping import stack_labelled
 from tillhouse.plans import changes
-from tillhouse.plans.marts import PAID
+from tillhouse.plans.marts import MARTS, PAID
+from tillhouse.plans.star import fact
 from tillhouse.sources.dataset import WAREHOUSE_NAMES, Dataset
-from tillhouse.sources.stores import ParquetStore
+from tillhouse.sources.releases import Releases
+from tillhouse.sources.stores import BATCH, ParquetStore, publish
 
 _BATCH = "staged_sales"
+# The count, the average and the rank by which each refreshed mart is shown.
+_SHOWN = {
+    "report_product_sales": ("sales_count", "avg_rating", "product_sales_rank"),
+    "report_customer_sales": ("orders_count", "avg_check", "customer_revenue_rank"),
+    "report_store_sales": ("orders_count", "avg_check", "store_revenue_rank"),
+    "report_supplier_sales": ("products_count", "avg_product_price", "supplier_revenue_rank"),
+    "report_product_quality": ("reviews_count", "avg_rating", "highest_rating_rank"),
+}
 
 
 def merge_star_increment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +66,44 @@ def refresh_time_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return increments.refresh_time_mart(data.staged_sales, store, _BATCH)
 
 
+def refresh_entity_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the five entity marts, then bring them up to date twice without reading the fact."""
+    data, store = Dataset(spark, data_dir), ParquetStore.scratch(spark)
+    releases = Releases.scratch(spark)
+    publish(store, {name: data.star.table(name) for name in refresh.MART_DIMENSIONS})
+    refresh.start_marts(data.star, releases)
+    refresh.refresh_marts(data.staged_sales, store, releases, _BATCH)
+    refresh.refresh_marts(data.staged_sales, store, releases, _BATCH)
+    current = releases.open()
+    marts = {
+        name: current.read(name)
+        .select(*MARTS[name].key, MARTS[name].revenue, F.col(count).cast("bigint"), average, rank)
+        .toDF("entity_key", "total_revenue", "mart_count", "mart_average", "mart_rank")
+        for name, (count, average, rank) in _SHOWN.items()
+    }
+    return stack_labelled(marts, "table_name")
+
+
+def refresh_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct buyers per month, per year and overall, from stored bitmaps and the batch."""
+    data, store = Dataset(spark, data_dir), ParquetStore.scratch(spark)
+    refresh.add_buyers(data.star.sales, store, "stored_sales")
+    refresh.add_buyers(fact(data.staged_sales), store, _BATCH)
+    return refresh.active_customers(store)
+
+
+def compact_fact_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after weekly loads, a compaction, and the last load submitted once more."""
+    data, store = Dataset(spark, data_dir), ParquetStore.scratch(spark)
+    store.write(FACT_TABLE, data.star.sales)
+    weeks = increments.add_weekly_loads(data.staged_sales, store)
+    compaction.compact(store, FACT_TABLE, target_bytes=128 << 20)
+    latest = data.staged_sales.where(increments.load_week().isin(weeks[-1:]))
+    increments.add_weekly_loads(latest, store)
+    stored = store.read_with_batch(FACT_TABLE)
+    return stored.withColumn("load_week", F.col(BATCH).cast("date")).drop(BATCH)
+
+
 def product_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the batch moves each product in the ranking by units."""
     data = Dataset(spark, data_dir)
