@@ -7,7 +7,7 @@ rounding happens once, at the end. Amounts must stay below 1e19; NaN and infinit
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, as_column
@@ -22,16 +22,17 @@ def _in_cents(amount: Column) -> tuple[Column, Column]:
     return cents, (F.abs(amount) < _ORDINARY_LIMIT) & (cents / 100 == amount)
 
 
-def exact_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the unrounded sum as a decimal, or null if every amount is null.
+def exact_sum(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate, also ``over`` a window: the unrounded sum as a decimal, null if all are null.
 
     Whole cents, which is nearly every amount, are added as integers. That is five times as fast
     as adding wide decimals, which only the remaining amounts need.
     """
     amount = as_column(amount)
     cents, whole = _in_cents(amount)
-    of_whole = (F.sum(F.when(whole, cents.cast("bigint"))).cast("decimal(19,0)") / 100).cast(_EXACT)
-    of_rest = F.sum(F.when(~whole, amount.cast(_EXACT))).cast(_EXACT)
+    sums = F.sum(F.when(whole, cents.cast("bigint"))), F.sum(F.when(~whole, amount.cast(_EXACT)))
+    in_cents, of_rest = sums if over is None else (each.over(over) for each in sums)
+    of_whole, of_rest = (in_cents.cast("decimal(19,0)") / 100).cast(_EXACT), of_rest.cast(_EXACT)
     return F.coalesce(of_whole + of_rest, of_whole, of_rest)
 
 
