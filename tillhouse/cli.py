@@ -10,20 +10,36 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import model, settings
-from tillhouse.jobs import corrections, exports, increments, load, rebuild, warehouse
+from tillhouse.jobs import (
+    compaction,
+    corrections,
+    exports,
+    increments,
+    load,
+    publishing,
+    rebuild,
+    refresh,
+    serving,
+    warehouse,
+)
 from tillhouse.plans import audits
+from tillhouse.plans.drill_down import ATTRIBUTES, Question
 from tillhouse.plans.marts import MARTS, STANDARD_MARTS
+from tillhouse.plans.star import fact
 from tillhouse.queries import all_queries
 from tillhouse.session import create_session
 from tillhouse.sources.dataset import Star
+from tillhouse.sources.releases import Releases
 from tillhouse.sources.stores import ParquetStore, TableStore
 from tillhouse.streaming import ingest
 
 LOADERS = {
     "exact": load.load_feed,
     "per-file": load.load_by_header,
+    "widened": load.load_widened,
     "uniform": load.load_uniform_feed,
     "uniform-lines": partial(load.load_uniform_feed, multi_line=False),
 }
@@ -34,6 +50,9 @@ TABLE_EXPORTS = {
     "graph": exports.export_graph,
 }
 
+_ROWS_SHOWN = 100
+_EXPLAINED = (settings.MissingSetting, warehouse.UnbalancedError, publishing.DamagedRunError)
+
 
 class Commands:
     """One method per command. Its docstring is the command's help."""
@@ -82,6 +101,28 @@ class Commands:
         done = rebuild.rebuild(store.read(model.STAGING_TABLE), store, stop_after, reports)
         print("all tables are rebuilt" if done else "stopped; run again to finish")
 
+    def publish(self, run_id: str, to: str, stop_after: int | None) -> None:
+        """Build star and marts from the staging table, check them, and publish them all at once."""
+        staging, releases = self._store().read(model.STAGING_TABLE), Releases(self._spark, to)
+        done = publishing.publish_from_staging(staging, releases, run_id, stop_after)
+        print(f"readers now see {releases.open().root}" if done else "stopped; run again to finish")
+
+    def rollback(self, to: str) -> None:
+        """Show readers the run before the current one again."""
+        print(f"back at run {Releases(self._spark, to).roll_back()}")
+
+    def refresh(self, batch_id: str, to: str) -> None:
+        """Add the staging table to the published entity marts; only the first call reads the fact."""
+        store, releases = self._folder_store(), Releases(self._spark, to)
+        if not releases.history():
+            refresh.start_marts(Star(store.read), releases, store.batches(model.FACT_TABLE))
+        refresh.refresh_marts(store.read(model.STAGING_TABLE), store, releases, batch_id)
+        print(f"readers now see {releases.open().root}")
+
+    def compact(self, table: str, target_mb: int) -> None:
+        """Merge the small files of a table into few large ones."""
+        _print_figures(compaction.compact(self._folder_store(), table, target_mb << 20))
+
     def merge(self, batch_id: str) -> None:
         """Add the staging table to the star as one batch, unless that batch is there already."""
         store = self._folder_store()
@@ -97,8 +138,7 @@ class Commands:
 
     def erase(self, retention_days: int) -> None:
         """Erase the customers who have been silent for the retention period."""
-        erased = corrections.erase_inactive_customers(self._folder_store(), retention_days)
-        print(", ".join(f"{name}: {number}" for name, number in erased.items()))
+        _print_figures(corrections.erase_inactive_customers(self._folder_store(), retention_days))
 
     def repair(self) -> None:
         """Give the keys that lack a dimension row a placeholder, and rebuild the marts."""
@@ -115,6 +155,43 @@ class Commands:
         months = warehouse.reconcile(store.read(model.STAGING_TABLE), store)
         print(f"{months.count()} months are balanced")
 
+    def differences(self) -> None:
+        """Fail unless the fact table holds exactly the staged sales, and show those that differ."""
+        store = self._store()
+        expected = fact(store.read(model.STAGING_TABLE))
+        found = warehouse.compare_facts(expected, store.read(model.FACT_TABLE))
+        if found.lost or found.gained:
+            found.rows.show(truncate=16)
+            raise warehouse.UnbalancedError(f"{found.lost} rows lost, {found.gained} gained")
+        print("no row differs")
+
+    def arrange(self) -> None:
+        """Lay the fact and the marts out for the commands drill, ledger and top."""
+        store = self._folder_store()
+        serving.store_by_period(Star(store.read), store)
+        serving.store_by_customer(Star(store.read), store)
+        serving.store_ranked_marts(Star(store.read), store)
+
+    def drill(self, where: Sequence[str], by: Sequence[str]) -> None:
+        """Show the figures of the sales whose dimensions have the given values."""
+        store, allowed = self._folder_store(), {}
+        for name, _, value in (condition.partition("=") for condition in where):
+            allowed.setdefault(name, []).append(value)
+        star = serving.star_by_period(Star(store.read), store)
+        answer = Question(star, allowed, by).answer()
+        answer.orderBy(F.desc("total_revenue")).show(_ROWS_SHOWN, truncate=40)
+
+    def ledger(self, customer_key: str) -> None:
+        """Show a customer's latest sales, with their visit number and spend so far."""
+        sales = serving.customer_ledger(self._folder_store())
+        theirs = sales.where(F.col("customer_key") == customer_key).drop("customer_key")
+        theirs.orderBy(F.desc("date_key")).show(_ROWS_SHOWN, truncate=40)
+
+    def top(self, rank: str, first: int, last: int) -> None:
+        """Show the rows of a mart within a range of one of its ranks."""
+        rows = serving.ranked_list(self._folder_store(), rank, first, last)
+        rows.orderBy(rank).show(_ROWS_SHOWN, truncate=40)
+
     def tables(self) -> None:
         """List the tables of the star and the marts with their rows and columns."""
         star, reports = self._store(), self._store(settings.REPORTS)
@@ -144,6 +221,10 @@ def _print_counts(counts: Mapping[str, int]) -> None:
         print(f"{name}: {rows} rows")
 
 
+def _print_figures(figures: Mapping[str, int]) -> None:
+    print(", ".join(f"{name}: {number}" for name, number in figures.items()))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tillhouse",
@@ -163,7 +244,8 @@ def _parser() -> argparse.ArgumentParser:
             choices=LOADERS,
             default="exact",
             help="exact: set aside files without the feed's header; per-file: match fields by "
-            "each file's own header; uniform: all files share one header, in any order; "
+            "each file's own header; widened: likewise, and keep the columns that files add; "
+            "uniform: all files share one header, in any order; "
             "uniform-lines: likewise, and no field spans lines, so large files can be split",
         )
     sub["run"].add_argument(
@@ -171,8 +253,21 @@ def _parser() -> argparse.ArgumentParser:
     )
     sub["reports"].add_argument("--marts", nargs="+", choices=MARTS, default=STANDARD_MARTS)
     sub["erase"].add_argument("--retention-days", type=int, default=730)
-    sub["rebuild"].add_argument("--stop-after", type=int, metavar="TABLES")
+    for name in ("rebuild", "publish"):
+        sub[name].add_argument("--stop-after", type=int, metavar="TABLES")
+    for name in ("publish", "rollback", "refresh"):
+        sub[name].add_argument("--to", required=True, metavar="FOLDER", help="the folder of runs")
+    sub["publish"].add_argument("run_id")
     sub["merge"].add_argument("batch_id")
+    sub["refresh"].add_argument("batch_id")
+    sub["compact"].add_argument("table", nargs="?", default=model.FACT_TABLE)
+    sub["compact"].add_argument("--target-mb", type=int, default=compaction.TARGET_BYTES >> 20)
+    sub["drill"].add_argument("--where", nargs="+", default=[], metavar="ATTRIBUTE=VALUE")
+    sub["drill"].add_argument("--by", nargs="+", default=[], choices=ATTRIBUTES, metavar="ATTRIBUTE")
+    sub["ledger"].add_argument("customer_key")
+    sub["top"].add_argument("rank", choices=serving.RANKS)
+    sub["top"].add_argument("--first", type=int, default=1)
+    sub["top"].add_argument("--last", type=int, default=10)
     sub["upsert"].add_argument("entity", choices=ENTITIES)
     sub["watch"].add_argument("--every", help="such as '1 minute'; without it, catch up and end")
     sub["export"].add_argument("shape", choices=[*TABLE_EXPORTS, "documents"])
@@ -200,7 +295,7 @@ def main(
     commands = Commands(spark or create_session(f"tillhouse {command}"), environment)
     try:
         getattr(commands, command)(**arguments)
-    except (settings.MissingSetting, warehouse.UnbalancedError) as error:
+    except _EXPLAINED as error:
         print(f"tillhouse {command}: {error}", file=sys.stderr)
         return 1
     return 0
