@@ -12,6 +12,7 @@ import pytest
 from corpora import ODD_TEXTS, documents, edited, prose, table, with_clashing_columns
 from support import tuples_of
 
+from tillhouse.llm import steps
 from tillhouse.llm.decontamination import Decontaminator
 
 ITEMS = {"item_id": pa.int64(), "text": pa.string()}
@@ -42,27 +43,39 @@ def brute_force(texts: list, items: list[str]) -> dict[tuple[int, int], float]:
     return found
 
 
-def test_matches_are_those_of_all_windows(spark):
+@pytest.mark.parametrize("broadcast_bytes", [steps.BROADCAST_BYTES, 0])
+def test_matches_are_those_of_all_windows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(steps, "BROADCAST_BYTES", broadcast_bytes)
     dice = random.Random(8)
     template = "answer the following question by choosing exactly one of the options below"
     items = [prose(dice, dice.randrange(14, 90)) for _ in range(12)]
     items += [f"{template} {prose(dice, 8, 10**6)}" for _ in range(6)]
+    items += [prose(dice, size, 10**6) for size in (128, 129, 1000)] + [f"{prose(dice, 9)} " * 6]
     texts = [*ODD_TEXTS, f"{prose(dice, 30)} {template} {prose(dice, 30)}"]
     for item in items:
         before, after = prose(dice, dice.randrange(200)), prose(dice, 50)
         texts += [f"{before} {edited(dice, item, edits)} {after}" for edits in (0, 1, 2)]
         texts += [item.upper().replace(" ", "!! |\n"), item.rsplit(" ", 1)[0], item[:40], after]
+        texts += [item[: len(item) // 2], item[len(item) // 8 :]]
     texts.append(f"{prose(dice, 20_000)} {items[0]} {items[1]} {items[0]}")
     benchmark = with_clashing_columns(table(spark, ITEMS, enumerate(items)))
-    matches = Decontaminator(anchors_per_scan=60).matches(
-        documents(spark, enumerate(texts)), benchmark
-    )
+    matches = Decontaminator().matches(documents(spark, enumerate(texts)), benchmark)
     found = {(d, i): s for d, i, s in tuples_of(matches, "doc_id", "item_id", "similarity")}
     expected = brute_force(texts, items)
     assert any(similarity < 0.9 for similarity in expected.values())
     assert found == pytest.approx(expected)
 
 
+def test_nearly_all_windows_just_at_the_threshold_are_found(spark):
+    # One word changed in the middle leaves 40 of 50 shingles in common.
+    items = [[f"w{item}x{place}" for place in range(49)] for item in range(1000)]
+    texts = [" ".join([*words[:24], "changed", *words[25:]]) for words in items]
+    benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
+    found = tuples_of(Decontaminator().matches(documents(spark, enumerate(texts)), benchmark))
+    assert {row[2:] for row in found} == {(0, 49, 0.8)}
+    assert len(found) >= 990
+
+
 @pytest.mark.parametrize("radius", [3, 19])
 def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
     dice = random.Random(radius)
@@ -78,11 +91,11 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
         return spark.createDataFrame(rows, columns)
 
     near = Decontaminator(radius=radius).within_radius(
-        frame(asked, "doc_id long, span int, fingerprint long"),
-        frame(stored, "part long, span int, item_fingerprint long"),
+        frame(asked, "doc_id long, family int, fingerprint long"),
+        frame(stored, "item long, family int, item_fingerprint long"),
         len(stored),
     )
-    assert tuples_of(near, "doc_id", "part") == [
+    assert tuples_of(near, "doc_id", "item") == [
         (a, s)
         for a, ours in enumerate(asked)
         for s, theirs in enumerate(stored)
@@ -90,11 +103,11 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
     ]
 
 
-@pytest.mark.parametrize(("n_parts", "join"), [(100, "BroadcastHash"), (100_000, "SortMerge")])
-def test_only_a_small_block_index_is_broadcast(spark, capsys, n_parts, join):
-    windows = spark.range(10**9).selectExpr("id AS doc_id", "hash(id) AS span", "id AS fingerprint")
-    index = spark.range(n_parts).selectExpr("id AS part", "hash(id) span", "id AS item_fingerprint")
-    Decontaminator().within_radius(windows, index, n_parts).explain()
+@pytest.mark.parametrize(("n_items", "join"), [(100, "BroadcastHash"), (100_000, "SortMerge")])
+def test_only_a_small_block_index_is_broadcast(spark, capsys, n_items, join):
+    windows = spark.range(10**9).selectExpr("id AS doc_id", "hash(id) family", "id AS fingerprint")
+    index = spark.range(n_items).selectExpr("id AS item", "hash(id) family", "id item_fingerprint")
+    Decontaminator().within_radius(windows, index, n_items).explain()
     assert re.findall(r"(\w+)Join", capsys.readouterr().out) == [join]
 
 
@@ -102,8 +115,8 @@ def test_odd_items_and_repeated_rows(spark):
     dice = random.Random(9)
     long, usual = prose(dice, 5000), prose(dice, 20)
     items = [(1, long), (2, usual), (2, usual), (3, usual), (4, "odd pair"), (5, None), (6, "?!")]
-    rows = [(1, long[9000:12_000]), (2, usual), (2, "clean"), *[(3, "an Odd, pair")] * 2]
-    rows += [(4, "odd one pair"), (5, None), (None, usual)]
+    rows = [(1, f"a {long} b"), (2, usual), (2, "clean"), *[(3, "an Odd, pair")] * 2]
+    rows += [(4, "odd one pair"), (5, None), (5, long[9000:12_000]), (None, usual)]
     flagged = Decontaminator().flag(documents(spark, rows), table(spark, ITEMS, items))
     assert tuples_of(flagged) == [
         *[(1, True, 1.0, [1]), (2, True, 1.0, [2, 3]), (3, True, 1.0, [4])],
@@ -114,3 +127,7 @@ def test_odd_items_and_repeated_rows(spark):
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = Decontaminator().flag(documents(spark, [(1, "a")]), table(spark, ITEMS, []))
     assert tuples_of(flagged) == [(1, False, 0.0, [])]
+
+
+def test_no_documents(spark):
+    assert Decontaminator().flag(documents(spark, []), table(spark, ITEMS, [(1, "a")])).count() == 0

@@ -5,32 +5,33 @@ weighted shingles. The fingerprint is cut into blocks, and looking each block up
 within a Hamming radius (multi-index hashing; Norouzi, Punjani and Fleet, 2012). The exact weighted
 Jaccard similarity of the shingles then decides.
 
-Every position of every text is read, but most windows need no fingerprint. Some shingles of each
-item, its anchors, weigh so much together that a window with none of them cannot reach the
-threshold. Only windows around an anchor go on, which loses nothing.
+Every position of every text is shingled, once, but most windows need no fingerprint. Some shingles
+of each item, its anchors, weigh so much together that a window with none of them cannot reach the
+threshold. Only windows around an anchor go on, and only to the family of items that have it, which
+loses nothing. From one window to the next a shingle enters and another leaves, so fingerprints and
+similarities are running sums, and a long item costs no more per word than a short one.
 
 A shingle weighs more the fewer items have it, so that the template of a benchmark's questions
-proves little. It is held as a 64-bit hash whose lowest bits are its weight.
+proves little. Shingles are compared by 64-bit hashes and texts by 128-bit hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.steps import broadcast_if_small, broadcast_or_shuffle, settle, without
+from tillhouse.llm.steps import broadcast_or_shuffle, selective_join, settle, without
 from tillhouse.llm.tasks import long_id, whole_text
 
 _WORD = r"[a-z0-9\p{L}\p{M}\p{N}]+"
-_WEIGHT_MASK = 63
 _BLOCKS, _BLOCK_BITS = 8, 8
-# Four 16-bit counters share a long, so 16 sums count all 64 bits.
-_LANES, _LANE_BITS = 0x0001_0001_0001_0001, 16
-_LONGEST_PART = 512
+# Two 32-bit counters share a long, so 32 sums count the votes for all 64 bits.
+_LANE_BITS = 32
+# The windows of one text that start from ``low`` on, and are looked up in one family of items.
+_STRETCH = ("text_key", "family", "low")
 
 
 @dataclass(frozen=True)
@@ -38,28 +39,24 @@ class Decontaminator:
     """Matches windows with items whose ``words``-word shingles are at least ``percent`` similar.
 
     Words are runs of letters and digits, lower-cased, so case, punctuation and spacing hide
-    nothing. An item of more than ``part_words`` words is cut into equal parts, each of which
-    counts. One of fewer than ``words`` words matches only exactly. Every fingerprint within
+    nothing. Items and texts of any length are taken whole, and a text shorter than an item is one
+    window. An item of fewer than ``words`` words matches only exactly. Every fingerprint within
     ``radius`` bits is found; by default a window just at the threshold lies beyond it about once
-    in a thousand, and an exact copy never. The corpus is read once per ``anchors_per_scan``
-    anchors, which bounds what is broadcast.
+    in a thousand, and an exact copy never.
 
-    Texts and items that are null or have no words match nothing, and an empty benchmark flags
-    nothing. Repeated rows change nothing. Rows that share a ``doc_id`` share their findings, and
-    null is an id like any other in both tables. Of equally similar windows the first is reported.
+    Texts and items that are null or have no words match nothing, an empty benchmark flags nothing,
+    and no documents give no rows. Repeated rows change nothing. Rows that share a ``doc_id`` share
+    their findings, and null is an id like any other in both tables. Of equally similar windows the
+    first is reported. Other columns of either table are not read, whatever their names.
     """
 
     words: int = 5
     percent: int = 80
     radius: int = 19
-    part_words: int = 128
-    anchors_per_scan: int = 1_000_000
 
     def __post_init__(self):
-        if not 0 < self.percent <= 100 or not 0 <= self.radius <= 64:
-            raise ValueError("percent must be from 1 to 100, and radius from 0 to 64")
-        if not 2 <= 2 * self.words <= self.part_words <= _LONGEST_PART:
-            raise ValueError(f"part_words must be from twice words to {_LONGEST_PART}")
+        if self.words < 1 or not 0 < self.percent <= 100 or not 0 <= self.radius <= 64:
+            raise ValueError("words must be positive, percent from 1 to 100, radius from 0 to 64")
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The best window of each document for each item that it holds.
@@ -67,46 +64,45 @@ class Decontaminator:
         ``benchmark`` has ``item_id`` and ``text``. The result has ``doc_id``, ``item_id``, the
         window's ``first_word`` (from 0) and ``span`` in words, and its ``similarity``.
         """
-        items = settle(self._parts(benchmark))
-        parts = items.select("part", "span", "words").dropDuplicates(["part"])
-        n_items, n_parts, n_words, widths = items.agg(
+        items = settle(
+            benchmark.select(long_id("item_id"), _words().alias("words"))
+            .withColumns({"item": F.xxhash64("words"), "span": F.size("words")})
+            .where("span > 0")
+        )
+        n_items, n_distinct, n_words, widths = items.agg(
             F.count("*"),
-            F.count_distinct("part"),
+            F.count_distinct("item"),
             F.coalesce(F.sum("span"), F.lit(0)),
             F.collect_set(self._width()),
         ).first()
-        full_weight = max(1, n_parts.bit_length())
-        occurrences = self._shingles(parts, F.lit(0), self._length() - 1, "part", "span")
-        weights = (
-            occurrences.groupBy("shingle")
-            .agg(F.count_distinct("part").alias("holders"))
-            .where("holders > 1")
-            .select("shingle", (1 + F.floor(F.log2(n_parts / F.col("holders")))).alias("weight"))
-        )
-        weights = broadcast_if_small(settle(weights), 32 * n_words)
-
-        def weighed(shingles: DataFrame) -> DataFrame:
-            return shingles.join(weights, "shingle", "left").fillna({"weight": full_weight})
-
-        occurrences = settle(weighed(occurrences))
+        shingles = settle(self._weighed_shingles(items, n_distinct, n_words))
+        anchors = settle(self._anchors(shingles, n_words))
         index = settle(
-            occurrences.groupBy("part", "span")
-            .agg(F.collect_set(_tagged()).alias("item_shingles"))
-            .transform(with_fingerprint, "item_shingles", "item_fingerprint")
+            shingles.groupBy("item")
+            .agg(*votes(F.sum))
+            .select("item", F.col("total").alias("item_total"), simhash("item_fingerprint"))
+            .join(anchors.select("item", "family").distinct(), "item")
         )
-        excerpts = self._excerpts(docs, settle(self._anchors(occurrences)), widths)
-        keys = ("doc_id", "span", "begin", "excerpt_key", "low", "high")
-        shingles = self._shingles(excerpts, F.col("low"), F.col("end"), *keys)
-        windows = self._windows(weighed(shingles), keys)
-        near = self.within_radius(
-            with_fingerprint(windows, "shingles", "fingerprint"), index, n_parts
+
+        texts = docs.select(long_id(), whole_text()).withColumn("text_key", F.unhex(F.md5("text")))
+        stretches = settle(self._stretches(texts, anchors, widths or [self.words]))
+        suspects = settle(selective_join(texts, stretches.select("text_key"), "text_key", 96))
+        weights = shingles.where("holders > 1").select("shingle", "weight").distinct()
+        steps = settle(
+            self._steps(suspects, stretches)
+            .join(broadcast_or_shuffle(weights, 32 * n_words), "shingle", "left")
+            .fillna({"weight": max(1, n_distinct.bit_length())})
+            .withColumn("weight", F.col("weight") * F.col("sign"))
         )
-        verified = self._verify(near, broadcast_if_small(index, 64 * n_parts + 8 * n_words))
-        best = F.max(F.struct("similarity", (-F.col("first_word")).alias("early"), "span"))
+        near = settle(self.within_radius(_windows(steps), index, index.count()))
+        of_items = broadcast_or_shuffle(shingles.select("item", "shingle"), 96 * n_words)
+        names = broadcast_or_shuffle(items.select("item", "item_id", "span"), 64 * n_items)
         return (
-            verified.join(broadcast_if_small(items.select("part", "item_id"), 32 * n_items), "part")
+            self._verified(near, steps, of_items)
+            .join(names, "item")
+            .join(suspects.select("text_key", "doc_id"), "text_key")
             .groupBy("doc_id", "item_id")
-            .agg(best.alias("best"))
+            .agg(F.max(F.struct("best.*", "span")).alias("best"))
             .selectExpr(
                 "doc_id", "item_id", "-best.early AS first_word", "best.span", "best.similarity"
             )
@@ -138,98 +134,85 @@ class Decontaminator:
         """The shingles in a window of ``span`` words."""
         return F.col("span") - self._width() + 1
 
-    def _shingle(self, width: Column) -> Column:
-        """The hash of the ``words`` from ``place`` on."""
-        steps = range(self.words)
-        return F.xxhash64(*[F.when(width > n, F.get("words", F.col("place") + n)) for n in steps])
-
-    def _shingles(self, rows: DataFrame, first: Column, last: Column, *keys: str) -> DataFrame:
+    def _shingled(self, rows: DataFrame, first: Column, last: Column, width: Column) -> DataFrame:
+        """A row for each ``place`` in a range of the ``words``, with the ``shingle`` from there."""
+        parts = [F.when(width > n, F.get("words", F.col("place") + n)) for n in range(self.words)]
         placed = rows.withColumn("place", F.explode(F.sequence(first, last)))
-        return placed.select(*keys, "place", self._shingle(self._width()).alias("shingle"))
+        return placed.withColumn("shingle", F.xxhash64(*parts)).drop("words")
 
-    def _parts(self, benchmark: DataFrame) -> DataFrame:
-        size, count, number = F.size("words").cast("long"), F.col("parts"), F.col("number")
-        begin, end = (F.floor(size * n / count).cast("int") for n in (number, number + 1))
-        return (
-            benchmark.select(long_id("item_id"), _words().alias("words"))
-            .where(size > 0)
-            .withColumn("parts", F.ceil(size / self.part_words))
-            .withColumn("number", F.explode(F.sequence(F.lit(0), count - 1)))
-            .select("item_id", F.slice("words", begin + 1, end - begin).alias("words"))
-            .withColumns({"part": F.xxhash64("words"), "span": F.size("words")})
-            .distinct()
-        )
-
-    def _anchors(self, occurrences: DataFrame) -> DataFrame:
-        """``shingle`` and ``span``: of each part the heaviest, nearest to its middle first."""
+    def _weighed_shingles(self, items: DataFrame, n_items: int, n_words: int) -> DataFrame:
+        """Each distinct ``shingle`` of each ``item``, with its ``holders`` and its ``weight``."""
         off_centre = F.min(F.abs(2 * F.col("place") - self._length())).alias("off_centre")
-        part = Window.partitionBy("part")
-        in_order = part.orderBy(F.desc("weight"), "off_centre", "shingle")
-        before = F.sum("weight").over(in_order) - F.col("weight")
-        is_needed = 100 * before <= (100 - self.percent) * F.sum("weight").over(part)
-        return (
-            occurrences.groupBy("part", "span", "shingle", "weight")
+        distinct = (
+            self._shingled(items, F.lit(0), self._length() - 1, self._width())
+            .groupBy("item", "span", "shingle")
             .agg(off_centre)
-            .withColumn("is_needed", is_needed)
-            .where("is_needed")
-            .select("shingle", "span")
-            .distinct()
+        )
+        shared = distinct.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+        return (
+            distinct.join(broadcast_or_shuffle(shared, 32 * n_words), "shingle", "left")
+            .fillna({"holders": 1})
+            .withColumn("weight", F.length(F.bin(F.floor(n_items / F.col("holders")))))
         )
 
-    def _excerpts(self, docs: DataFrame, anchors: DataFrame, widths: list[int]) -> DataFrame:
-        """The ``words`` around anchors, from word ``begin`` of their document.
+    def _anchors(self, shingles: DataFrame, n_words: int) -> DataFrame:
+        """Each item's heaviest shingles, nearest to its middle first, and their ``family``.
 
-        Within them, windows start from ``low`` to ``high``, and the last shingle starts at ``end``.
+        That is the first of the equally long items which have the anchor.
         """
-        width, length = F.col("width"), self._length()
-        last_place = F.greatest(F.size("words") - width, F.lit(0))
-        shingles = (
-            docs.select(long_id(), _words().alias("words"))
-            .withColumn("width", F.explode(F.lit(widths or [self.words])))
-            .withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
-            .withColumn("shingle", self._shingle(width))
+        item = Window.partitionBy("item")
+        in_order = item.orderBy(F.desc("weight"), "off_centre", "shingle")
+        before = F.sum("weight").over(in_order) - F.col("weight")
+        is_needed = 100 * before <= (100 - self.percent) * F.sum("weight").over(item)
+        anchors = shingles.withColumn("is_needed", is_needed).where("is_needed")
+        families = anchors.groupBy("shingle", "span").agg(F.min("item").alias("family"))
+        return anchors.select("item", "shingle", "span").join(
+            broadcast_or_shuffle(families, 96 * n_words), ["shingle", "span"]
         )
-        # Anchors within one window length share an excerpt.
-        begin = F.greatest(F.col("place") - F.col("place") % length - length + 1, F.lit(0))
-        excerpt = F.array_join(F.slice("words", begin + 1, 2 * length + F.col("span")), " ")
-        scans = max(1, ceil(anchors.count() / self.anchors_per_scan))
-        hits = [
-            shingles.join(F.broadcast(anchors.where(F.pmod("shingle", scans) == scan)), "shingle")
-            for scan in range(scans)
-        ]
-        place = F.col("place") - F.col("begin")
+
+    def _stretches(self, texts: DataFrame, anchors: DataFrame, widths: list[int]) -> DataFrame:
+        """Each text that has an anchor, with its ``stretches`` from a ``first`` to a ``last`` one."""
+        width = F.col("width")
+        split = texts.select("text_key", _words().alias("words"))
+        split = split.withColumn("width", F.explode(F.lit(widths)))
+        shingled = self._shingled(split, F.lit(0), _last_place(width), width)
+        hits = selective_join(shingled, anchors.drop("item").distinct(), "shingle", 64)
         return (
-            reduce(lambda some, more: some.union(more), hits)
-            .select("doc_id", "span", "place", begin.alias("begin"), excerpt.alias("excerpt"))
-            .groupBy("doc_id", "span", "begin", "excerpt")
-            .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-            .withColumns({"excerpt_key": F.xxhash64("excerpt"), "words": F.split("excerpt", " ")})
-            .withColumn("final", F.greatest(F.size("words") - self._width(), F.lit(0)))
-            .withColumn("low", F.greatest(F.col("first") - length + 1, F.lit(0)))
-            .withColumn("high", F.least("last", F.greatest(F.col("final") - length + 1, "low")))
-            .withColumn("end", F.least(F.col("high") + length - 1, "final"))
+            hits.groupBy("text_key", "family", "span", F.floor(F.col("place") / self._length()))
+            .agg(F.min("place").alias("first"), F.max("place").alias("last"))
+            .groupBy("text_key")
+            .agg(F.collect_list(F.struct("family", "span", "first", "last")).alias("stretches"))
         )
 
-    def _windows(self, shingles: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("place", _tagged().alias("tagged"))))
-        window = F.slice("excerpt", F.col("start") - F.col("low") + 1, self._length())
+    def _steps(self, suspects: DataFrame, stretches: DataFrame) -> DataFrame:
+        """Each ``start`` at which a ``shingle`` enters the window (``sign`` 1) or leaves it (-1)."""
+        length, final, place = self._length(), _last_place(self._width()), F.col("place")
+        bounded = (
+            suspects.select("text_key", "text")
+            .dropDuplicates(["text_key"])
+            .join(stretches, "text_key")
+            .select("text_key", "stretches", _words().alias("words"))
+            .select("text_key", "words", F.inline("stretches"))
+            .withColumn("low", F.greatest(F.col("first") - length + 1, F.lit(0)))
+            .withColumn("high", F.least("last", F.greatest(final - length + 1, "low")))
+        )
+        end = F.least(F.col("high") + length - 1, final)
+        shingled = self._shingled(bounded, F.col("low"), end, self._width())
+        # A repeated shingle counts once: it enters only when its last occurrence has left.
+        repeat_of = F.lag("place").over(Window.partitionBy(*_STRETCH, "shingle").orderBy("place"))
+        moves = F.expr("array((enters AS start, 1 AS sign), (place + 1 AS start, -1 AS sign))")
         return (
-            shingles.groupBy(*keys)
-            .agg(in_order["tagged"].alias("excerpt"))
-            .withColumn("start", F.explode(F.sequence("low", "high")))
-            .select(
-                "doc_id",
-                "span",
-                (F.col("begin") + F.col("start")).alias("first_word"),
-                F.array_distinct(window).alias("shingles"),
-            )
+            shingled.withColumn("enters", F.greatest(place - length + 1, repeat_of + 1, "low"))
+            .select(*_STRETCH, "high", "shingle", F.inline(moves))
+            .where("start <= high")
+            .drop("high")
         )
 
-    def within_radius(self, windows: DataFrame, index: DataFrame, n_parts: int) -> DataFrame:
-        """Each window once with each ``part`` of its ``span`` that is at most ``radius`` bits away.
+    def within_radius(self, windows: DataFrame, index: DataFrame, index_rows: int) -> DataFrame:
+        """Each window once with each item of its ``family`` that is at most ``radius`` bits away.
 
         The radius is shared out among the blocks so that a pair which exceeds every block's share
-        also exceeds the whole. Parts are indexed under all values within a block's share.
+        also exceeds the whole. Items are indexed under all values within a block's share.
         """
         share, extra = divmod(self.radius, _BLOCKS)
         shares = [share - (block > extra) for block in range(_BLOCKS)]
@@ -249,8 +232,8 @@ class Decontaminator:
         table = (
             index.withColumn("probe", F.explode(F.expr(f"array({', '.join(map(str, probes))})")))
             .withColumn("block", F.shiftright("probe", _BLOCK_BITS))
-            .select("part", "span", theirs, "block", value.alias("value"))
-            .transform(broadcast_or_shuffle, 48 * len(probes) * n_parts)
+            .select(*index.columns, "block", value.alias("value"))
+            .transform(broadcast_or_shuffle, 128 * len(probes) * index_rows)
         )
         differing = F.col("fingerprint").bitwiseXOR(theirs)
         first_near_block = F.coalesce(
@@ -262,18 +245,27 @@ class Decontaminator:
         return (
             windows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1))))
             .withColumn("value", block_of(F.col("fingerprint"), block))
-            .join(table, ["span", "block", "value"])
+            .join(table, ["family", "block", "value"])
             .where((F.bit_count(differing) <= self.radius) & (first_near_block == block))
-            .select(*windows.columns, "part")
+            .drop("block", "value", "fingerprint", "item_fingerprint")
         )
 
-    def _verify(self, near: DataFrame, index: DataFrame) -> DataFrame:
-        shared = _weight_of(F.array_intersect("shingles", "item_shingles"))
-        either = _weight_of(F.array_union("shingles", "item_shingles"))
+    def _verified(self, near: DataFrame, steps: DataFrame, of_items: DataFrame) -> DataFrame:
+        """Per text and item, the ``best`` of the near windows that are similar enough."""
+        shared_steps = (
+            steps.join(near.select(*_STRETCH, "item").distinct(), list(_STRETCH))
+            .join(of_items, ["item", "shingle"], "semi")
+            .select(*_STRETCH, "item", "start", "weight")
+        )
+        shared = F.sum("weight").over(Window.partitionBy(*_STRETCH, "item").orderBy("start"))
+        either = F.col("total") + F.col("item_total") - F.col("shared")
+        found = (F.col("shared") / either).alias("similarity"), (-F.col("start")).alias("early")
         return (
-            near.join(index, ["part", "span"])
-            .withColumn("similarity", shared / either)
-            .where(F.col("similarity") >= self.percent / 100)
+            near.unionByName(shared_steps, allowMissingColumns=True)
+            .withColumn("shared", shared)
+            .where(100 * F.col("shared") >= self.percent * either)
+            .groupBy("text_key", "item")
+            .agg(F.max(F.struct(*found)).alias("best"))
         )
 
 
@@ -281,32 +273,32 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
 
 
-def _tagged() -> Column:
-    return F.col("shingle").bitwiseAND(~_WEIGHT_MASK).bitwiseOR(F.col("weight"))
-
+def _last_place(width: Column) -> Column:
+    return F.greatest(F.size("words") - width, F.lit(0))
 
-def _weight_of(shingles: Column) -> Column:
-    nothing = F.lit(0).cast("long")
-    return F.aggregate(shingles, nothing, lambda total, one: total + one.bitwiseAND(_WEIGHT_MASK))
 
+def _windows(steps: DataFrame) -> DataFrame:
+    """Each window's ``start``, ``total`` weight and ``fingerprint``."""
+    so_far = Window.partitionBy(*_STRETCH).orderBy("start")
+    is_last = ~F.lead("start").over(so_far).eqNullSafe(F.col("start"))
+    sums = votes(lambda addend: F.sum(addend).over(so_far))
+    summed = steps.select(*_STRETCH, "start", is_last.alias("is_last"), *sums).where("is_last")
+    return summed.select(*_STRETCH, "start", "total", simhash("fingerprint"))
 
-def with_fingerprint(rows: DataFrame, shingles: str, name: str) -> DataFrame:
-    """Add the SimHash of an array of shingles: the bits that most of their weight votes for."""
 
-    def votes(shift: int) -> Column:
-        def add(total: Column, one: Column) -> Column:
-            bits = F.shiftrightunsigned(F.xxhash64(one), shift).bitwiseAND(_LANES)
-            return total + bits * one.bitwiseAND(_WEIGHT_MASK)
+def votes(summed: Callable[[Column], Column]) -> list[Column]:
+    """Sums over rows of ``shingle`` and ``weight``: the ``total``, and the weight for each bit."""
+    lanes = 1 << _LANE_BITS | 1
+    addends = [F.expr(f"((shingle >>> {shift}) & {lanes}L) * weight") for shift in range(_LANE_BITS)]
+    counters = [summed(addend).alias(f"votes_{shift}") for shift, addend in enumerate(addends)]
+    return [summed(F.col("weight")).alias("total"), *counters]
 
-        return F.aggregate(shingles, F.lit(0).cast("long"), add)
 
-    counted = rows.withColumns(
-        {"_total": _weight_of(F.col(shingles))}
-        | {f"_votes_{shift}": votes(shift) for shift in range(_LANE_BITS)}
-    )
+def simhash(name: str) -> Column:
+    """From the columns of ``votes``: the bits that most of the weight votes for."""
     bits = " | ".join(
-        f"if(2 * (shiftright(_votes_{shift}, {lane}) & 65535) > _total, 1L << {lane + shift}, 0L)"
-        for lane in range(0, 64, _LANE_BITS)
+        f"(((total - 2 * ((votes_{shift} >> {lane}) & 4294967295L)) >>> 63) << {lane + shift})"
+        for lane in (0, _LANE_BITS)
         for shift in range(_LANE_BITS)
     )
-    return counted.select(*rows.columns, F.expr(bits).alias(name))
+    return F.expr(bits).alias(name)

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bloom import possibly_among
 from tillhouse.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 << 20
@@ -59,6 +60,17 @@ def broadcast_or_shuffle(exploded: DataFrame, most_bytes: int) -> DataFrame:
     return exploded.hint("broadcast" if most_bytes <= BROADCAST_BYTES else "merge")
 
 
+def selective_join(rows: DataFrame, table: DataFrame, key: str, row_bytes: int) -> DataFrame:
+    """An inner join that few of ``rows`` survive, and that moves few more than those.
+
+    A ``table`` that is too large to broadcast sends a Bloom filter of a fixed size ahead.
+    """
+    most_bytes = row_bytes * table.count()
+    if most_bytes > BROADCAST_BYTES:
+        rows = possibly_among(rows, table, key)
+    return rows.join(broadcast_or_shuffle(table, most_bytes), key)
+
+
 def _join_ids(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     ids = settle(chosen.select("doc_id"))
     return docs.join(broadcast_if_small(ids, 16 * ids.count()), docs.doc_id == ids.doc_id, how)
