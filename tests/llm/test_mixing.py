@@ -1,4 +1,4 @@
-"""A mix meets its targets exactly, and its random parts follow their distributions."""
+"""A mix meets its targets with whole documents, and its random parts follow their distributions."""
 
 from __future__ import annotations
 
@@ -56,8 +56,11 @@ def test_targets_shards_and_reruns(as_if_large):
         assert row["source_size"] == sizes[row["source"]]
         assert row["target"] == pytest.approx(targets[row["source"]])
         assert 0 <= row["taken"] <= 3 * row["size"]
+        assert row["taken"] % max(row["size"], 1) == 0
         taken[row["source"]] += row["taken"]
-    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
+    for source, target in targets.items():
+        largest = max(row["size"] for row in report if row["source"] == source)
+        assert abs(taken[source] - target) <= (largest + 1) / 2
 
     places = tuples_of(mix.draws, "shard", "position")
     counts = Counter(shard for shard, _ in places)
@@ -68,13 +71,32 @@ def test_targets_shards_and_reruns(as_if_large):
     for text, source in tuples_of(mixed, "text", "source"):
         words[source] += len(words_of(text))
     assert words == +taken
+    assert set(tuples_of(mixed, "doc_id", "text", "source")) <= set(rows)
     again = plan_mix(docs.repartition(5), weights, block_words=16, shard_blocks=100)
     assert tuples_of(again.draws) == tuples_of(mix.draws)
 
 
+def test_the_end_of_a_tape_takes_the_document_that_fits_best(spark):
+    rows = [(n, "w " * (1 + n % 40), "ab"[n // 400]) for n in range(800)]
+    mix = plan_mix(documents(spark, rows), weights_in_turn([5, 2]), share=0.5)
+    sums = mix.report().groupBy("source").agg(F.sum("taken"), F.round(F.max("target")))
+    assert tuples_of(sums) == [("a", 5857, 5857), ("b", 2343, 2343)]
+
+
+def test_fifty_thousand_sources(spark):
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "'a b' AS text", "string(id) AS source")
+    mix = plan_mix(docs, weights_in_turn([1, 3]), share=2, block_words=2, shard_blocks=10_000)
+    taken = [words for _, words in tuples_of(mix.report(), "source", "taken")]
+    assert taken == [2, 6] * 25_000
+    assert tuples_of(mix.draws.groupBy("shard").count()) == [(n, 10_000) for n in range(10)]
+    thrice = mix.draws.groupBy("source").agg(F.count("*").alias("n"), F.count_distinct("shard"))
+    apart = Counter(shards for _, _, shards in tuples_of(thrice.where("n = 3")))
+    assert apart[3] / 25_000 == pytest.approx(0.9 * 0.8, abs=0.02)
+
+
 def test_the_tree_deals_every_block_once_to_equal_shards(spark):
     quotas = [70_000, 0, 3, 25_000, 5000]
-    sources = spark.createDataFrame(list(enumerate(quotas)), "number int, quota long")
+    sources = spark.createDataFrame(list(enumerate(quotas)), "stratum int, quota long")
     shards = tuples_of(shard_quotas(sources, sum(quotas), 77, seed=1), "shard", "quotas", "firsts")
     assert [shard for shard, _, _ in shards] == list(range(77))
     dealt = [0] * len(quotas)
@@ -129,4 +151,4 @@ def test_many_blocks_are_shuffled_and_give_the_same_mix(spark, monkeypatch, caps
     monkeypatch.setattr(steps, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(mixing, "settle", explained)
     assert draws() == broadcast
-    assert re.findall(r"(\w+)Join \[number#\d+, block#", capsys.readouterr().out) == ["SortMerge"]
+    assert re.findall(r"(\w+)Join \[stratum#\d+, block#", capsys.readouterr().out) == ["SortMerge"]

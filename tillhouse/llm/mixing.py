@@ -3,13 +3,16 @@
 A source's documents are laid end to end in a seeded random order, again and again if it has to
 repeat, until this tape is as long as the source's target. The tape is cut into blocks of equal
 numbers of words, and a document belongs to the block in which it starts. That fixes each source's
-quota of blocks exactly.
+quota of blocks exactly. No document is cut: the end of a tape is filled with the one that fits best.
 
 The quotas are dealt to the output shards down a binary tree. Each node draws the blocks of its left
 half from a multivariate hypergeometric distribution, which is just what shuffling all blocks would
 give. Each shard then takes its own stretch of a permutation of every source's blocks, and shuffles
 what it has taken. There is no global sort, and all chance comes from hashes of the seed, so reruns
 and retried tasks agree.
+
+A node holds one quota for each of a bounded number of strata. Where sources are more, neighbours
+share a stratum, and the permutation of its blocks deals them out with the same distribution.
 """
 
 from __future__ import annotations
@@ -21,14 +24,11 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.steps import broadcast_if_small, broadcast_or_shuffle, settle
+from tillhouse.llm.steps import broadcast_or_shuffle, settle
 from tillhouse.llm.tasks import long_id, whole_text
 from tillhouse.operators.lookups import Lookup, enrich
 from tillhouse.operators.running import running_totals
 
-# A node of the tree holds one number per source, so their number has to be bounded.
-MOST_SOURCES = 20_000
-
 _WORD = r"[^\x20\x09-\x0D]+"
 _BAND_BITS = 12
 _SWAP_ROUNDS = 48
@@ -46,8 +46,8 @@ def weights_by_name(weights: Mapping[str | None, float]) -> Column:
 
 def weights_in_turn(weights: Sequence[float]) -> Column:
     """The given weights, repeating, for the sources in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+    place = (F.col("number") % len(weights)).cast("int")
+    return F.get(F.lit([float(weight) for weight in weights]), place)
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class Mix:
 
     ``documents`` has ``doc_id``, ``source`` and ``size`` in words, and ``sources`` has ``source``,
     ``source_size`` and ``target``. ``draws`` has a row for each time that a document is taken: its
-    ``epoch``, the ``words`` taken, and its ``shard`` and ``position`` in the output.
+    ``epoch``, its ``size``, and its ``shard`` and ``position`` in the output.
     """
 
     documents: DataFrame
@@ -65,7 +65,7 @@ class Mix:
 
     def report(self) -> DataFrame:
         """Each document with the words ``taken`` of it, and its source's size and target."""
-        taken = self.draws.groupBy("doc_id", "row_key").agg(F.sum("words").alias("taken"))
+        taken = self.draws.groupBy("doc_id", "row_key").agg(F.sum("size").alias("taken"))
         return enrich(
             self.documents,
             Lookup(taken, ("doc_id", "row_key"), "left", match_nulls=True),
@@ -75,27 +75,19 @@ class Mix:
         )
 
     def rows(self, docs: DataFrame) -> DataFrame:
-        """The mix itself: the rows of ``docs``, one per draw, grouped and ordered by shard.
-
-        The one document at the end of each source's tape has its ``text`` cut to the words taken.
-        """
-        cut_at = F.when(F.col("words") < F.col("size"), F.col("words")).alias("cut_at")
-        draws = self.draws.select("doc_id", "row_key", "shard", "position", cut_at)
-        draws = broadcast_if_small(draws, 64 * draws.count())
+        """The mix itself: whole rows of ``docs``, one per draw, grouped and ordered by shard."""
+        draws = self.draws.select("doc_id", "row_key", "shard", "position")
+        draws = broadcast_or_shuffle(draws, 160 * draws.count())
         whole = F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row")
         keyed = docs.select(whole, long_id().alias("id"), _row_key())
         same = keyed.id.eqNullSafe(draws.doc_id) & (keyed.row_key == draws.row_key)
         first_copy = F.row_number().over(Window.partitionBy("shard", "position").orderBy("id")) == 1
-        text = F.when(F.col("cut_at").isNull(), F.col("row.text")).otherwise(
-            _first_words(F.col("row.text"), F.col("cut_at").cast("int"))
-        )
         return (
             keyed.join(draws, same)
-            .select("row", "id", "shard", "position", "cut_at")
+            .select("row", "id", "shard", "position")
             .repartition("shard")
             .withColumn("first_copy", first_copy)
             .where("first_copy")
-            .select(F.col("row").withField("text", text).alias("row"))
             .select("row.*")
         )
 
@@ -108,42 +100,47 @@ def plan_mix(
     most_epochs: int = 3,
     block_words: int = 2048,
     shard_blocks: int = 2048,
+    strata: int = 256,
     seed: int = 0,
 ) -> Mix:
     """Plan a mix of ``share`` times all words of ``docs``, divided among sources by ``weight``.
 
-    ``weight`` is an expression over ``source`` and ``source_size``. No source, and so no document,
-    is taken more than ``most_epochs`` times; what that cuts off goes to the others by weight. Each
-    source gives exactly its target, rounded to a word. A word is a run of anything but ASCII white
+    ``weight`` is an expression over ``source``, ``source_size`` and the source's ``number``, from 0
+    in code point order. No source, and so no document, is taken more than ``most_epochs`` times;
+    what that cuts off goes to the others by weight. A source misses its target by at most half of
+    one of its documents, and usually by a few words. A word is a run of anything but ASCII white
     space.
 
-    A null source is a source. A null or blank text has size 0 and is never drawn, nor is a source
-    without a positive weight. Rows that agree in id, source and text are one document; rows that
-    differ are several, even with one id or none. An empty table gives an empty mix.
+    A null source is a source, the last. A null or blank text has size 0 and is never drawn, nor is
+    a source without a positive weight; a text of any length is drawn whole. Rows that agree in id,
+    source and text are one document; rows that differ are several, even with one id or none. Ties
+    are settled by the seed. Other columns play no part, whatever their names. An empty table gives
+    an empty mix.
     """
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("size")
     documents = settle(
         docs.select(long_id(), _row_key(), F.col("source").cast("string"), size).distinct()
     )
-    sizes = settle(documents.groupBy("source").agg(F.sum("size").alias("source_size")))
-    if sizes.count() > MOST_SOURCES:
-        raise ValueError(f"a mix has at most {MOST_SOURCES} sources; map them to fewer groups")
+    sizes = settle(_numbered_sources(documents))
     sources = settle(
         _targets(sizes, weight, share, most_epochs)
         .withColumn("tape", F.round("target").cast("long"))
         .withColumn("quota", F.ceil(F.col("tape") / block_words))
-        .withColumn("number", F.row_number().over(Window.orderBy("source")) - 1)
+        .transform(_in_strata, min(strata, n_sources := sizes.count()), n_sources)
     )
+    quotas = sources.groupBy("stratum").agg(F.sum("quota").alias("quota"))
     blocks = sources.agg(F.sum("quota")).first()[0] or 0
-    shards = shard_quotas(sources, blocks, max(1, ceil(blocks / shard_blocks)), seed)
-    placed = _on_tapes(documents, sources, block_words, seed).join(
-        broadcast_or_shuffle(_drawn_blocks(shards, seed), 48 * blocks), ["number", "block"]
+    shards = shard_quotas(quotas, blocks, max(1, ceil(blocks / shard_blocks)), seed)
+    placed = (
+        _on_tapes(documents, sources, seed)
+        .withColumn("block", F.col("first_block") + _div(F.col("start"), F.lit(block_words)))
+        .join(broadcast_or_shuffle(_drawn_blocks(shards, seed), 128 * blocks), ["stratum", "block"])
     )
     shuffled = Window.partitionBy("shard").orderBy(
-        F.xxhash64(F.lit(seed), "number", "block"), "number", "start"
+        F.xxhash64(F.lit(seed), "stratum", "block"), "stratum", "block", "start"
     )
     draws = placed.select(
-        *("doc_id", "row_key", "source", "size", "epoch", "words", "block", "shard"),
+        *("doc_id", "row_key", "source", "size", "epoch", "block", "shard"),
         (F.row_number().over(shuffled) - 1).alias("position"),
     )
     return Mix(documents, sources.select("source", "source_size", "target"), settle(draws))
@@ -154,34 +151,46 @@ def _row_key() -> Column:
     return F.xxhash64(long_id(), source.isNull(), source, whole_text()).alias("row_key")
 
 
-def _first_words(text: Column, words: Column) -> Column:
-    after_words = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    return F.array_join(F.slice(after_words, 1, words), "")
+def _numbered_sources(documents: DataFrame) -> DataFrame:
+    """Each ``source`` with its ``source_size`` and ``number``; many tasks number a range each."""
+    by_name = F.asc_nulls_last("source")
+    ranges = settle(
+        documents.groupBy("source")
+        .agg(F.sum("size").alias("source_size"))
+        .repartitionByRange(by_name)
+        .withColumns({"range": F.spark_partition_id(), "sources": F.lit(1)})
+    )
+    counted = running_totals(ranges, ["sources"], band=F.col("range"), order=[by_name])
+    return counted.select("source", "source_size", F.col("sources_before").alias("number"))
 
 
 def _targets(sizes: DataFrame, weight: Column, share: float, most_epochs: int) -> DataFrame:
     """Add each source's ``target``: its weight times one common level, up to its limit.
 
-    Sources reach their limits in the order of limit over weight. Supposing that all before a
-    source have reached theirs gives a level that is at most the true one, so the largest is it.
+    What the sources at their limit leave over raises the level, until no further one reaches it.
     """
     weighed = sizes.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))).withColumn(
         "limit", F.when(F.col("weight") > 0, F.col("source_size") * most_epochs).otherwise(0)
     )
-    everything = Window.partitionBy()
-    in_turn = everything.orderBy(F.try_divide("limit", "weight"), "source")
-    used = F.sum("limit").over(in_turn) - F.col("limit")
-    weight_left = F.sum("weight").over(in_turn.rowsBetween(0, Window.unboundedFollowing))
-    level = F.try_divide(F.sum("source_size").over(everything) * share - used, weight_left)
-    return weighed.withColumn("level", level).select(
-        "source",
-        "source_size",
-        F.least(F.max("level").over(everything) * F.col("weight"), "limit").alias("target"),
-    )
+    level, raised = -1.0, 0.0
+    while raised > level:
+        level = raised
+        is_full = F.col("weight") * level >= F.col("limit")
+        left = F.sum("source_size") * share - F.sum(F.when(is_full, F.col("limit")).otherwise(0))
+        raised = weighed.agg(left / F.sum(F.when(~is_full, F.col("weight")))).first()[0] or 0.0
+    target = F.least(F.col("weight") * level, "limit").alias("target")
+    return weighed.select(*sizes.columns, target)
 
 
-def _on_tapes(documents: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """Each time that a document is on its source's tape, with its ``start`` and ``block`` there."""
+def _in_strata(sources: DataFrame, strata: int, n_sources: int) -> DataFrame:
+    """Add each source's ``stratum``, and the ``first_block`` that it has of the stratum's."""
+    through = F.sum("quota").over(Window.partitionBy("stratum").orderBy("number"))
+    stratum = _div(F.col("number") * strata, F.lit(max(n_sources, 1))).cast("int")
+    return sources.withColumn("stratum", stratum).withColumn("first_block", through - F.col("quota"))
+
+
+def _on_tapes(documents: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Each time that a document is on its source's tape, with its ``epoch`` and ``start`` there."""
     lot = F.xxhash64(F.lit(seed), "row_key")
     in_order = running_totals(
         documents.where("size > 0"),
@@ -190,15 +199,30 @@ def _on_tapes(documents: DataFrame, sources: DataFrame, block_words: int, seed:
         order=[lot, "doc_id", "size"],
         within=["source"],
     )
-    tape, before, lap = F.col("tape"), F.col("size_before"), F.col("source_size")
-    return (
+    tape, before, size, lap = map(F.col, ("tape", "size_before", "size", "source_size"))
+    laid_out = (
         enrich(settle(in_order), Lookup(sources, ("source",), match_nulls=True))
-        .where(before < tape)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), _div(tape - before - 1, lap))))
+        .withColumn("times", _div(tape - before - size + lap, lap))
+        .withColumn("room", tape - F.col("times") * lap - before)
+    )
+    drawn = ("doc_id", "row_key", "source", "size", "stratum", "first_block", "epoch", "start")
+    fitting = (
+        laid_out.where("times > 0")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
         .withColumn("start", F.col("epoch") * lap + before)
-        .withColumn("words", F.least("size", tape - F.col("start")))
-        .withColumn("block", _div(F.col("start"), F.lit(block_words)))
     )
+    # One document of a source finds room that is too small for it, and leaves that gap.
+    gaps = laid_out.where("room > 0").selectExpr("source", "room AS gap")
+    misfit = F.abs(size - F.col("gap"))
+    fillers = (
+        enrich(laid_out, Lookup(settle(gaps), ("source",), match_nulls=True))
+        .withColumns({"epoch": F.col("times"), "start": tape - F.col("gap")})
+        .where((F.col("times") == _div(tape, lap)) & (misfit < F.col("gap")))
+        .groupBy(F.col("source").alias("of"))
+        .agg(F.min(F.struct(misfit, before, *drawn)).alias("best"))
+        .select("best.*")
+    )
+    return fitting.select(*drawn).union(fillers.select(*drawn))
 
 
 def _div(dividend: Column, divisor: Column) -> Column:
@@ -238,10 +262,10 @@ def hypergeometric(
     return F.aggregate(F.sequence(least, most), start, step, lambda walk: then(walk["choice"]))
 
 
-def shard_quotas(sources: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:
-    """Deal the ``quota`` of each source ``number``, ``blocks`` in all, to equally large shards.
+def shard_quotas(strata: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:
+    """Deal the ``quota`` of each ``stratum``, ``blocks`` in all, to equally large shards.
 
-    Per ``shard``, ``quotas`` are the blocks that it gets of each source, and ``firsts`` those that
+    Per ``shard``, ``quotas`` are the blocks that it gets of each stratum, and ``firsts`` those that
     all earlier shards get.
     """
     first, count = F.col("shard"), F.col("shards")
@@ -251,7 +275,7 @@ def shard_quotas(sources: DataFrame, blocks: int, shards: int, seed: int) -> Dat
         return shard * (blocks // shards) + F.least(shard, F.lit(blocks % shards))
 
     def draw_next(urn: Column, quota: Column) -> Column:
-        def without_source(drawn: Column) -> Column:
+        def without_stratum(drawn: Column) -> Column:
             return F.struct(
                 (urn["blocks"] - quota).alias("blocks"),
                 (urn["wanted"] - drawn).alias("wanted"),
@@ -259,7 +283,7 @@ def shard_quotas(sources: DataFrame, blocks: int, shards: int, seed: int) -> Dat
             )
 
         key = F.xxhash64(F.lit(seed), first, count, F.size(urn["drawn"]))
-        return hypergeometric(urn["blocks"], quota, urn["wanted"], key, without_source)
+        return hypergeometric(urn["blocks"], quota, urn["wanted"], key, without_stratum)
 
     full_urn = F.struct(
         (blocks_before(first + count) - blocks_before(first)).alias("blocks"),
@@ -281,8 +305,8 @@ def shard_quotas(sources: DataFrame, blocks: int, shards: int, seed: int) -> Dat
             F.zip_with("firsts", "left", lambda before, gone: before + gone),
         ),
     )
-    quotas = F.sort_array(F.collect_list(F.struct("number", "quota")))["quota"]
-    nodes = sources.agg(quotas.alias("totals")).select(
+    quotas = F.sort_array(F.collect_list(F.struct("stratum", "quota")))["quota"]
+    nodes = strata.agg(quotas.alias("totals")).select(
         F.lit(0).cast("long").alias("shard"),
         F.lit(shards).cast("long").alias("shards"),
         F.col("totals").alias("quotas"),
@@ -307,14 +331,14 @@ def permuted(place: Column, size: Column, key: Column) -> Column:
 
 
 def _drawn_blocks(shards: DataFrame, seed: int) -> DataFrame:
-    """The ``shard`` of each ``block`` of each source ``number``."""
-    per_source = F.posexplode(F.arrays_zip("firsts", "quotas", "totals")).alias("number", "its")
+    """The ``shard`` of each ``block`` of each ``stratum``."""
+    per_stratum = F.posexplode(F.arrays_zip("firsts", "quotas", "totals")).alias("stratum", "its")
     first, quota, total = (F.col("its")[name] for name in ("firsts", "quotas", "totals"))
-    block = permuted(F.col("place"), total, F.xxhash64(F.lit(seed), "number"))
+    block = permuted(F.col("place"), total, F.xxhash64(F.lit(seed), "stratum"))
     return (
         shards.repartition(shards.sparkSession.sparkContext.defaultParallelism, "shard")
-        .select("shard", per_source)
+        .select("shard", per_stratum)
         .where(quota > 0)
         .withColumn("place", F.explode(F.sequence(first, first + quota - 1)))
-        .select("shard", "number", block.alias("block"))
+        .select("shard", "stratum", block.alias("block"))
     )
