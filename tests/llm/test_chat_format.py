@@ -75,6 +75,13 @@ def test_pieces_join_to_one_encoding_of_the_whole(spark):
     assert whole["input_ids"] == encoder.encode(whole["text"]).ids
 
 
+def test_a_short_conversation_is_one_row_whatever_its_turn_numbers(spark):
+    turns = [(1023, "user"), (1024, "assistant"), (10**12, "user"), (None, "assistant")]
+    rows = [(1, turn, role, "hello") for turn, role in turns]
+    (whole,) = rows_of(format_conversations(table(spark, TURNS, rows), TOKENIZER))
+    assert Template().parse(whole["text"]) == [(role, "hello") for _, role in turns]
+
+
 def test_no_conversations(spark):
     formatted = format_conversations(table(spark, TURNS, []), TOKENIZER)
     assert conversation_digests(formatted, TOKENIZER).count() == 0

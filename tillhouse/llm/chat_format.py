@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillhouse.llm.steps import broadcast_or_shuffle, settle
 from tillhouse.llm.tasks import (
     Batches,
     batch_of,
@@ -33,6 +34,8 @@ from tillhouse.llm.vocabularies import load_tokenizer, special_strings
 Turn = tuple[str, str]
 
 _BATCH_CHARACTERS = 1 << 20
+# What the markers add to a turn, roughly.
+_TURN_CHARACTERS = 16
 _PLACE = {"conv_id": pa.int64(), "part": pa.int64(), "piece": pa.int64(), "n_turns": pa.int64()}
 _PLACE_DDL = "conv_id long, part long, piece long, n_turns long"
 _FORMATTED = pa.schema(
@@ -126,19 +129,27 @@ def format_conversations(
     """``conv_id``, ``part``, ``piece``, ``n_turns``, ``text``, ``input_ids`` and ``loss_mask``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; ``tokenizer`` is the path of a
-    ``.json`` file. An ordinary conversation gives one row. A huge one is spread over tasks in parts
-    of ``part_turns`` turn numbers, and continues in a new piece after ``piece_characters``. In the
-    order of ``part`` (null last) and ``piece``, its rows join to what one row would have held.
+    ``.json`` file. A conversation of up to ``piece_characters`` gives one row, whatever its turn
+    numbers. A longer one is spread over tasks in parts of ``part_turns`` turn numbers, and
+    continues in a new piece after that many characters. In the order of ``part`` (null last) and
+    ``piece``, its rows join to what one row would have held.
 
     A null role or text is empty. Null turn numbers come last, and ties are ordered by role and
     text. A repeated row is a turn of its own. Rows without a ``conv_id`` are one conversation. A
-    text of any length stays whole. An empty table gives an empty result.
+    text of any length stays whole. Other columns are not read, whatever their names. An empty table
+    gives an empty result.
     """
-    part = F.floor(F.col("turn") / part_turns).alias("part")
+    turns = turns.select(long_id("conv_id"), "turn", whole_text("role"), whole_text())
+    size = F.sum(F.length("role").cast("long") + F.length("text") + _TURN_CHARACTERS)
+    sizes = turns.groupBy(F.col("conv_id").alias("huge_id")).agg(size.alias("size"))
+    huge = settle(sizes.where(F.col("size") > piece_characters))
+    is_huge = F.col("conv_id").eqNullSafe(F.col("huge_id"))
+    part = F.when(F.isnull("size"), 0).otherwise(F.floor(F.col("turn") / part_turns))
     ordered = (
-        turns.select(long_id("conv_id"), part, "turn", whole_text("role"), whole_text())
+        turns.join(broadcast_or_shuffle(huge, 96 * huge.count()), is_huge, "left")
+        .select("conv_id", part.alias("part"), "turn", "role", "text")
         .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+        .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
         .drop("turn")
     )
 
@@ -205,7 +216,7 @@ def _pieces(rows: Iterator[tuple], most_characters: int) -> Iterator[tuple[tuple
                 yield (conv_id, part, piece), turns
                 piece, turns, characters = piece + 1, [], 0
             turns.append((role, text))
-            characters += len(role) + len(text) + 16
+            characters += len(role) + len(text) + _TURN_CHARACTERS
         yield (conv_id, part, piece), turns
 
 
