@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from corpora import ODD_TEXTS, documents, prose, table
+from corpora import ODD_TEXTS, documents, prose, table, with_clashing_columns
 from support import tuples_of
 
 from tillhouse.llm.recurrent import Pass, initial_weights
-from tillhouse.llm.toxicity import WINDOW_WORDS, train_toxicity
+from tillhouse.llm.toxicity import WINDOW_STRIDE, WINDOW_WORDS, train_toxicity
 
 LABELS = {"doc_id": pa.int64(), "toxic": pa.int32()}
 INSULTS = ("grumbdolt", "grumbwit", "zorkface", "blergh")
@@ -32,7 +33,8 @@ def model(spark):
     rows = [(n, insulting(dice, text) if bad else text) for (n, bad), text in zip(labels, texts)]
     rows += [*enumerate(ODD_TEXTS, 1000), rows[0], (None, "no id")]
     labels += [(1000 + n, 0) for n in range(len(ODD_TEXTS))] + [(0, 0), (1, None), (None, 1)]
-    return train_toxicity(documents(spark, rows), table(spark, LABELS, labels))
+    known = with_clashing_columns(table(spark, LABELS, labels))
+    return train_toxicity(documents(spark, rows), known)
 
 
 def test_gradients_equal_finite_differences():
@@ -49,6 +51,51 @@ def test_gradients_equal_finite_differences():
             assert found[place] == pytest.approx(slope, abs=1e-4)
 
 
+def plain_score(model, words: list[str]) -> float:
+    """One window, word by word and one direction after the other."""
+    weights, inputs, states = model.network, model.features(pa.array(words)), []
+    for side, in_order in enumerate((inputs, inputs[::-1])):
+        state, of_side = np.zeros(weights["state"].shape[-1]), []
+        for word in in_order:
+            given = np.split(weights["input"][side] @ word + weights["gate_bias"][side, :, 0], 3)
+            recalled = np.split(weights["state"][side] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-given[gate] - recalled[gate])) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
+            of_side.append(state)
+        states.append(of_side[::-1] if side else of_side)
+    attention = np.exp(np.hstack(states) @ weights["attention"])
+    pooled = attention @ np.hstack(states) / attention.sum()
+    return 1 / (1 + np.exp(-pooled @ weights["output"] - weights["bias"][0]))
+
+
+def test_scores_are_those_of_a_plain_pass_over_each_window(model):
+    dice = random.Random(5)
+    texts = [prose(dice, size) for size in (1, 9, WINDOW_WORDS, WINDOW_WORDS + 1, 250)]
+    texts += [insulting(dice, text) for text in texts]
+    expected = []
+    for words in map(str.split, texts):
+        last = max(len(words) - WINDOW_WORDS, 0)
+        starts = [*range(0, last, WINDOW_STRIDE), last]
+        expected.append(max(plain_score(model, words[at : at + WINDOW_WORDS]) for at in starts))
+    assert model.scores(pa.array(texts)) == pytest.approx(expected, abs=1e-4)
+
+
+def test_an_untrained_network_cannot_tell_the_kinds_apart(model):
+    untrained = replace(model, network=initial_weights(4, 8, np.random.default_rng(0)))
+    texts = pa.array([prose(random.Random(seed), 50) for seed in range(50)])
+    assert (untrained.scores(texts) >= 0.3).all()
+
+
+def test_one_huge_text_does_not_crowd_out_the_sample(spark):
+    dice, labels = random.Random(6), [(n, n % 2) for n in range(120)]
+    texts = [insulting(dice, prose(dice, 20)) if bad else prose(dice, 20) for _, bad in labels]
+    texts[:40] = [f"{text} " * 200 for text in texts[:40]]
+    docs = documents(spark, enumerate(texts))
+    model = train_toxicity(docs, table(spark, LABELS, labels), sample_bytes=10_000)
+    clean, *toxic = model.scores(pa.array([f"ke li {word} mo" for word in ("nu", *INSULTS)]))
+    assert clean < 0.3 <= min(toxic)
+
+
 def test_unseen_texts_and_unseen_word_forms(model):
     dice = random.Random(11)
     clean = [prose(dice, dice.randrange(5, 300)) for _ in range(200)]

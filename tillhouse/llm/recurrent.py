@@ -16,14 +16,8 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def initial_weights(
-    features: int, hidden: int, random: np.random.Generator, telling: int = 0
-) -> Weights:
-    """Random weights, but for one unit per direction that reads the first ``telling`` features.
-
-    Attention and output start out relying on that unit. From chance alone, training now and then
-    settles on noticing a word some steps late, which fails at the ends of a text.
-    """
+def initial_weights(features: int, hidden: int, random: np.random.Generator) -> Weights:
+    """Random weights, with which the network knows nothing."""
     shapes = {
         "input": (2, 3 * hidden, features),
         "state": (2, 3 * hidden, hidden),
@@ -34,11 +28,6 @@ def initial_weights(
     weights |= {"gate_bias": np.zeros((2, 3 * hidden, 1)), "bias": np.zeros(1)}
     # Update gates start open, so that a word shows in the state at once and not steps later.
     weights["gate_bias"][:, hidden : 2 * hidden] = 2
-    if telling:
-        weights["input"][:, ::hidden] = weights["state"][:, ::hidden] = 0
-        weights["input"][:, 2 * hidden, :telling] = 1 / telling
-        weights["gate_bias"][:, 2 * hidden] = -1
-        weights["attention"][::hidden] = weights["output"][::hidden] = 3
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 

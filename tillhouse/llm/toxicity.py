@@ -4,19 +4,22 @@ A text is read in overlapping windows, all of them, and scores as high as its wo
 abusive passage counts however long the rest is. Labels belong to whole documents, so training
 picks each document's worst window anew in every sweep and learns from that.
 
-Each word enters the network twice. As a word, it has a learned embedding and the evidence of the
-labels: the smoothed log odds that a document with it is toxic. As characters, it has the mean
-learned embedding of its trigrams and the strongest evidence among its n-grams, which recognises
-spellings and word forms that training never met. While training, a document's own label is taken
-out of the evidence, so that the network learns how far to trust it on unseen texts.
+Each word enters the network twice: as the embedding of the whole word, and as the sum of the
+embeddings of its character n-grams, which recognises spellings and forms that training never met.
+A few words in hundreds make a text toxic, which is too faint a gradient to start from nothing. So
+the embeddings are first fitted under a shallow model, and then trained on with the whole network.
+While training, a text is read with embeddings that were started without it, so that the network
+learns how far to trust them on unseen texts.
 """
 
 from __future__ import annotations
 
+import copy
 import pickle
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -46,45 +49,18 @@ _PLAIN_WORDS = bytes.maketrans(
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
 _GRAM_SIZES = range(3, 9)
-_SLOT_BITS, _EMBEDDED_SLOTS, _EMBEDDING = 22, 1 << 14, 4
-# How many documents' worth of doubt each of the two views of the evidence starts with.
-_SMOOTHING = (2.0, 16.0)
-_EVIDENCE_STEPS = 16
-_EVIDENCE = 3 * len(_SMOOTHING)
-# Which of a word's features come from its characters.
-_OF_CHARACTERS = np.float32([0, 1, 1] * len(_SMOOTHING) + [0] * _EMBEDDING + [1] * _EMBEDDING)
+_SLOT_BITS, _EMBEDDING = 22, 2
+# The updates after which each channel of the embeddings is started: one broad and one selective.
+_WARM_UPDATES = (6, 14)
+_UNEXPLAINED_RISK = 0.05
+# Brings the inputs of a typical toxic word to about two.
+_INPUT_SCALE = 4
+_FOLDS = 5
+_OF_CHARACTERS = np.repeat(np.float32([0, 1]), _EMBEDDING)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1024
 
 
-class _Spelling:
-    """The hash slots of distinct words and of their byte n-grams. Slot 0 stands for none."""
-
-    def __init__(self, vocabulary: pa.Array):
-        words = pc.utf8_lower(vocabulary).cast(pa.large_binary()).to_pylist()
-        self.lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
-        self.begins = np.cumsum(self.lengths) - self.lengths
-        marked = np.frombuffer(b"<" + b"><".join(words) + b">" + bytes(_GRAM_SIZES[-1]), np.uint8)
-        places = places_in_runs(self.lengths)
-        left = np.repeat(self.lengths, self.lengths) - places
-        hashes, self.grams = np.zeros(len(places), np.uint64), []
-        for size in range(1, _GRAM_SIZES[-1] + 1):
-            hashes = (hashes + marked[size - 1 : size - 1 + len(places)]) * _ODD_MULTIPLIER
-            if size in _GRAM_SIZES:
-                self.grams.append(_slots(hashes) * (left >= size))
-        whole = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        self.words = _slots(whole)
-
-    def evidence(self, table: np.ndarray) -> np.ndarray:
-        """Per word: its own evidence, and the strongest of its first and of all n-grams."""
-        views = []
-        for of_slot in table:
-            at_place = np.maximum.reduce([of_slot.take(slots) for slots in self.grams])
-            anywhere = np.maximum.reduceat(at_place, self.begins)
-            views += [of_slot.take(self.words), at_place[self.begins], anywhere]
-        return np.stack(views, axis=1).astype(np.float32) / (2 * _EVIDENCE_STEPS)
-
-
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int32)
 
@@ -117,6 +93,12 @@ class _Texts:
             found[windows] = Pass(network, _inputs(features, codes), mask).logits
         return found
 
+    def distinct_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of texts and of words, once for each word that a text has."""
+        size = len(self.vocabulary)
+        pairs = np.repeat(np.arange(len(self.counts)) * size, self.counts) + self.codes
+        return np.divmod(np.unique(pairs), size)
+
     def worst_windows(self, scores: np.ndarray) -> np.ndarray:
         """The highest-scoring window of each text that has words."""
         order = np.lexsort((-scores, self.owners))
@@ -129,38 +111,60 @@ def _inputs(features: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class _Lexicon:
-    """What the network needs of distinct words: their evidence and the rows of their embeddings."""
+    """The hash slots of distinct ``words``, and of the byte n-grams that start at each place.
+
+    A word has ``lengths`` places, counting a mark at either end. Slot 0 stands for none.
+    """
 
-    evidence: np.ndarray
-    word_rows: np.ndarray
-    gram_rows: np.ndarray
+    words: np.ndarray
+    grams: np.ndarray
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, vocabulary: pa.Array, table: np.ndarray) -> _Lexicon:
-        parts = []
-        for words in text_slices(vocabulary):
-            spelling = _Spelling(vocabulary[words])
-            rows = (slots % _EMBEDDED_SLOTS for slots in (spelling.words, spelling.grams[0]))
-            parts.append((spelling.evidence(table), *rows, spelling.lengths))
-        return cls(*map(np.concatenate, zip(*parts)))
+    def of(cls, vocabulary: pa.Array) -> _Lexicon:
+        words = pc.utf8_lower(vocabulary).cast(pa.large_binary()).to_pylist()
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        marked = np.frombuffer(b"<" + b"><".join(words) + b">" + bytes(_GRAM_SIZES[-1]), np.uint8)
+        left = np.repeat(lengths, lengths) - places_in_runs(lengths)
+        hashes, grams = np.zeros(len(left), np.uint64), []
+        for size in range(1, _GRAM_SIZES[-1] + 1):
+            hashes = (hashes + marked[size - 1 : size - 1 + len(left)]) * _ODD_MULTIPLIER
+            if size in _GRAM_SIZES:
+                grams.append(_slots(hashes) * (left >= size))
+        whole = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        return cls(_slots(whole), np.stack(grams), lengths)
 
     def some(self, words: np.ndarray) -> _Lexicon:
-        begins, lengths = (np.cumsum(self.lengths) - self.lengths)[words], self.lengths[words]
-        grams = self.gram_rows[np.repeat(begins, lengths) + places_in_runs(lengths)]
-        return _Lexicon(self.evidence[words], self.word_rows[words], grams, lengths)
+        lengths = self.lengths[words]
+        places = np.repeat(self._begins[words], lengths) + places_in_runs(lengths)
+        return _Lexicon(self.words[words], self.grams.take(places, axis=1), lengths)
 
-    def features(self, embeddings: np.ndarray) -> np.ndarray:
-        grams = embeddings[1].take(self.gram_rows, axis=0)
-        spelled = np.add.reduceat(grams, np.cumsum(self.lengths) - self.lengths)
-        spelled /= self.lengths[:, None]
-        return np.hstack([self.evidence, embeddings[0].take(self.word_rows, axis=0), spelled])
+    @cached_property
+    def _begins(self) -> np.ndarray:
+        return np.cumsum(self.lengths) - self.lengths
 
-    def descend(self, embeddings: np.ndarray, of_features: np.ndarray, rate: float) -> None:
-        of_word, of_spelling = np.split(rate * of_features[:, _EVIDENCE:], 2, axis=1)
-        np.subtract.at(embeddings[0], self.word_rows, of_word)
-        of_grams = np.repeat(of_spelling / self.lengths[:, None], self.lengths, axis=0)
-        np.subtract.at(embeddings[1], self.gram_rows, of_grams.astype(np.float32))
+    def features(self, embeddings: np.ndarray) -> np.ndarray:
+        """Per word, its own embedding and then that of its characters."""
+        at_places = sum(embeddings.take(slots, axis=0) for slots in self.grams)
+        spelled = np.add.reduceat(at_places, self._begins)
+        return np.hstack([embeddings.take(self.words, axis=0), spelled])
+
+    def descend(self, embeddings: np.ndarray, steps: np.ndarray) -> None:
+        """Move each word's features by these steps, that of its characters in equal parts."""
+        of_word, of_spelling = np.split(steps, 2, axis=1)
+        shares = (of_spelling / (self.lengths[:, None] * len(self.grams))).astype(np.float32)
+        for channel, table in enumerate(embeddings.T):
+            np.subtract.at(table, self.words, of_word[:, channel])
+            at_places = np.repeat(shares[:, channel], self.lengths)
+            for slots in self.grams:
+                np.subtract.at(table, slots, at_places)
+        embeddings[0] = 0
+
+    def pieces(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each slot of each word, and the word's number."""
+        numbers = np.arange(len(self.words), dtype=np.int32)
+        owners = np.broadcast_to(np.repeat(numbers, self.lengths), self.grams.shape)
+        return np.r_[self.words, self.grams[self.grams > 0]], np.r_[numbers, owners[self.grams > 0]]
 
 
 @dataclass(frozen=True)
@@ -170,7 +174,16 @@ class ToxicityModel:
     base_rate: float
     network: Weights | None = None
     embeddings: np.ndarray | None = None
-    evidence: np.ndarray | None = None
+
+    def features(self, words: pa.Array) -> np.ndarray:
+        """The network's inputs for each of these words."""
+        lexicons = (_Lexicon.of(words[some]) for some in text_slices(words))
+        return np.concatenate([lexicon.features(self._widened) for lexicon in lexicons])
+
+    @cached_property
+    def _widened(self) -> np.ndarray:
+        """The embeddings travel in half precision, in which numpy is slow to compute."""
+        return self.embeddings.astype(np.float32)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1 for each text; 0 for one without words."""
@@ -180,13 +193,13 @@ class ToxicityModel:
             if self.network is None or not len(some.codes):
                 found[rows] = self.base_rate * (some.counts > 0)
                 continue
-            features = _Lexicon.of(some.vocabulary, self.evidence).features(self.embeddings)
+            features = self.features(some.vocabulary)
             of_windows = sigmoid(some.logits(self.network, features).astype(float))
             np.maximum.at(found[rows], some.owners, of_windows)
         return found
 
     def score_column(self, spark: SparkSession) -> Column:
-        """The score of ``text``, null counting as empty. The model has a fixed size of 9 MB."""
+        """The score of ``text``, null counting as empty. The model has a fixed size of 17 MB."""
         prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
@@ -198,7 +211,10 @@ class ToxicityModel:
         return F.arrow_udf(score, "double")(whole_text())
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` of each row, repeated rows and null ids too. No shuffle."""
+        """``doc_id`` and ``score`` of each row, repeated rows and null ids too. No shuffle.
+
+        A text of any length is read whole. Other columns are not read, whatever their names.
+        """
         return docs.select(long_id(), self.score_column(docs.sparkSession).alias("score"))
 
     def keep_harmless(self, docs: DataFrame, threshold: float) -> DataFrame:
@@ -217,9 +233,11 @@ def train_toxicity(
     """Learn from the ``text`` of the documents to which ``labels`` gives ``toxic`` 0 or 1.
 
     Training runs in a single task, on a sample of whole documents that is the same on every run: of
-    each kind at most ``sample_docs`` and, beyond the first, at most ``sample_bytes``. The share of
-    toxic documents is taken from all labels. Null labels and ids are ignored, and of conflicting
-    labels the toxic one holds. Empty tables give a model that scores everything 0.
+    each kind at most ``sample_docs`` and ``sample_bytes``. A text that would take over an eighth of
+    those bytes comes after all shorter ones, and one that exceeds them is passed over. The share of
+    toxic documents is taken from all labels. Null labels and ids are ignored, of conflicting labels
+    the toxic one holds, and other columns of either table are not read. Empty tables give a model
+    that scores everything 0.
     """
     known = settle(
         labels.where(F.col("toxic").cast("int").isin(0, 1))
@@ -232,12 +250,13 @@ def train_toxicity(
     clean, toxic = (known.where(f"toxic = {k}").orderBy(lot).limit(sample_docs) for k in (0, 1))
     chosen = settle(clean.union(toxic))
     texts = only(docs.select(long_id(), whole_text()), chosen).groupBy("doc_id").agg(F.max("text"))
-    size = F.octet_length("text")
-    before = F.sum(size).over(Window.partitionBy("toxic").orderBy(lot, "doc_id"))
+    size = F.octet_length("text").cast("long")
+    in_turn = Window.partitionBy("toxic").orderBy(8 * size > sample_bytes, lot, "doc_id")
     sample = (
         texts.toDF("doc_id", "text")
+        .where(size <= sample_bytes)
         .join(chosen, "doc_id")
-        .withColumn("fits", (before <= sample_bytes) | (before == size))
+        .withColumn("fits", F.sum(size).over(in_turn) <= sample_bytes)
         .where("fits")
     )
 
@@ -266,72 +285,103 @@ def fit(
     kinds = [_Texts(clean), _Texts(toxic)]
     if not all(len(kind.codes) for kind in kinds):
         return ToxicityModel(base_rate)
-    holders = np.stack([_holders(kind) for kind in kinds])
-    share = len(toxic) / (len(clean) + len(toxic))
-    lexicons = [
-        _Lexicon.of(kind.vocabulary, _evidence_table(holders, share, leave_out=label))
-        for label, kind in enumerate(kinds)
-    ]
+    lexicons = [_Lexicon.of(kind.vocabulary) for kind in kinds]
     random = np.random.default_rng(seed)
-    network = initial_weights(_EVIDENCE + 2 * _EMBEDDING, hidden, random, telling=_EVIDENCE)
-    embeddings = np.zeros((2, _EMBEDDED_SLOTS, _EMBEDDING), np.float32)
+    network = initial_weights(2 * _EMBEDDING, hidden, random)
+    shallow = _NoisyOr(kinds, lexicons)
+    unseen = [[], []]
+    for fold in range(_FOLDS):
+        started = shallow.embeddings(without_fold=fold)
+        for of_kind, lexicon in zip(unseen, lexicons):
+            of_kind.append(lexicon.features(started))
+    samples = [_Sample(*parts) for parts in zip(kinds, lexicons, map(np.concatenate, unseen))]
+    changes = np.zeros_like(started)
     optimizer, labels = Adam(network, decay=0.02), np.repeat([0, 1], batch)
     importance = np.where(labels, base_rate, 1 - base_rate) / batch
 
     for done in range(sweeps):
-        worst = []
-        for kind, lexicon in zip(kinds, lexicons):
-            if done:
-                scores = kind.logits(network, lexicon.features(embeddings))
-            else:
-                of_words = lexicon.evidence.sum(1)[kind.codes]
-                scores = np.maximum.reduceat(of_words, kind.starts)
-            worst.append(kind.worst_windows(scores))
+        worst = [sample.worst_windows(network if done else None, changes) for sample in samples]
         rate = 0.03 * (1 - done / sweeps)
         for _ in range(steps):
-            drawn = [kind.words_in(random.choice(w, batch)) for kind, w in zip(kinds, worst)]
-            words = [lexicon.some(codes.ravel()) for lexicon, (codes, _) in zip(lexicons, drawn)]
-            inputs = np.hstack(
-                [some.features(embeddings).reshape(WINDOW_WORDS, batch, -1) for some in words]
-            )
+            drawn = [sample.draw(random.choice(w, batch)) for sample, w in zip(samples, worst)]
+            words, starts, masks = zip(*drawn)
+            moved = [some.features(changes).reshape(WINDOW_WORDS, batch, -1) for some in words]
+            inputs = np.hstack(starts) + np.hstack(moved)
             # Half of the windows are read by their characters alone, as if every word were new.
             visible = np.where(random.random((2 * batch, 1)) < 0.5, _OF_CHARACTERS, np.float32(1))
-            mask = _cropped(np.hstack([mask for _, mask in drawn]), inputs, random)
+            mask = _cropped(np.hstack(masks), inputs, random)
             run = Pass(network, (inputs * visible).mT, mask, learn=True)
             of_logits = importance * (sigmoid(run.logits) - labels)
             gradients, of_inputs = run.gradients(of_logits.astype(np.float32))
             optimizer.step(gradients, rate)
             # Plain small steps: an embedding moves only where many documents pull the same way.
-            for some, of_kind in zip(words, np.split(of_inputs.mT * visible, 2, axis=1)):
-                some.descend(embeddings, of_kind.reshape(WINDOW_WORDS * batch, -1), rate)
-    return ToxicityModel(base_rate, network, embeddings, _evidence_table(holders, share))
+            for some, of_kind in zip(words, np.split(rate * of_inputs.mT * visible, 2, axis=1)):
+                some.descend(changes, of_kind.reshape(WINDOW_WORDS * batch, -1))
+    return ToxicityModel(base_rate, network, (shallow.embeddings() + changes).astype(np.float16))
 
 
 def _cropped(mask: np.ndarray, inputs: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Let some windows begin or end with their most suspect word, as a text may."""
-    suspect = np.where(mask, inputs[..., :_EVIDENCE].sum(-1), -np.inf).argmax(0)
+    suspect = np.where(mask, inputs.sum(-1), -np.inf).argmax(0)
     begins, ends = random.random((2, len(suspect))) < 0.2
     steps = np.arange(len(mask))[:, None]
     return mask & ~(begins & (steps < suspect)) & ~(ends & (steps > suspect))
 
 
-def _holders(texts: _Texts) -> np.ndarray:
-    """For each slot, how many of the texts have a word or n-gram in it."""
-    counts = np.zeros(1 << _SLOT_BITS, np.int32)
-    for begin, count in zip(texts.begins, texts.counts):
-        if count:
-            words = texts.vocabulary.take(np.unique(texts.codes[begin : begin + count]))
-            spelling = _Spelling(words)
-            counts[np.concatenate([spelling.words, *spelling.grams])] += 1
-    return counts
-
-
-def _evidence_table(holders: np.ndarray, share: float, leave_out: int | None = None) -> np.ndarray:
-    """Per slot the log odds of toxic beyond ``share``, without one text of kind ``leave_out``."""
-    seen = np.flatnonzero(holders[:, 1:].any(0)) + 1
-    clean, toxic = (np.maximum(holders[k, seen] - (k == leave_out), 0) for k in (0, 1))
-    table = np.zeros((len(_SMOOTHING), holders.shape[1]), np.int8)
-    for view, doubt in zip(table, _SMOOTHING):
-        odds = (toxic / share + doubt) / (clean / (1 - share) + doubt)
-        view[seen] = np.clip(np.rint(np.log(odds) * _EVIDENCE_STEPS), -127, 127)
-    return table
+class _Sample:
+    """Training texts of one kind. A word has a number, and ``starts`` as inputs, for each fold."""
+
+    def __init__(self, texts: _Texts, lexicon: _Lexicon, starts: np.ndarray):
+        self._texts, self._lexicon, self._starts = copy.copy(texts), lexicon, starts
+        folds = np.repeat(np.arange(len(texts.counts)) % _FOLDS, texts.counts)
+        self._texts.codes = texts.codes + folds * len(lexicon.words)
+
+    def worst_windows(self, network: Weights | None, changes: np.ndarray) -> np.ndarray:
+        """Each text's worst window, by the network or else by its strongest input."""
+        texts = self._texts
+        if network is None:
+            strength = self._starts.sum(1)[texts.codes]
+            return texts.worst_windows(np.maximum.reduceat(strength, texts.starts))
+        features = self._starts + np.tile(self._lexicon.features(changes), (_FOLDS, 1))
+        return texts.worst_windows(texts.logits(network, features))
+
+    def draw(self, windows: np.ndarray) -> tuple[_Lexicon, np.ndarray, np.ndarray]:
+        """The words of these windows, the inputs that they started with, and the windows' mask."""
+        codes, mask = self._texts.words_in(windows)
+        words = self._lexicon.some(codes.ravel() % len(self._lexicon.words))
+        return words, self._starts[codes], mask
+
+
+class _NoisyOr:
+    """The shallow model: each word and n-gram of a text is a small, separate risk that it is toxic.
+
+    Multiplicative gradient steps raise its likelihood. All risks start near zero, and those that
+    explain many toxic texts and few clean ones outgrow the others.
+    """
+
+    def __init__(self, kinds: list[_Texts], lexicons: list[_Lexicon]):
+        self._mentions = [kind.distinct_words() for kind in kinds]
+        clean, toxic = (lexicon.pieces() for lexicon in lexicons)
+        mentioned = np.bincount(self._mentions[1][1])[toxic[1]]
+        recurs = np.bincount(toxic[0], mentioned, 1 << _SLOT_BITS) > 1
+        self._slots, numbers = np.flatnonzero(recurs), np.cumsum(recurs, dtype=np.int32) - 1
+        self._pieces = [(numbers[s[recurs[s]]], words[recurs[s]]) for s, words in (clean, toxic)]
+
+    def _per_slot(self, kind: int, of_mentions: np.ndarray) -> np.ndarray:
+        slots, words = self._pieces[kind]
+        of_words = np.bincount(self._mentions[kind][1], of_mentions)
+        return np.bincount(slots, of_words[words], len(self._slots))
+
+    def embeddings(self, without_fold: int | None = None) -> np.ndarray:
+        counts = [texts % _FOLDS != without_fold for texts, _ in self._mentions]
+        exposure = self._per_slot(0, counts[0]) + self._per_slot(1, counts[1]) + 1
+        (texts, words), (slots, owners) = self._mentions[1], self._pieces[1]
+        risks = np.full(len(self._slots), 1e-7)
+        found = np.zeros((1 << _SLOT_BITS, _EMBEDDING), np.float32)
+        for update in range(1, max(_WARM_UPDATES) + 1):
+            of_words = np.bincount(owners, risks[slots], words.max() + 1)
+            chance = -np.expm1(-_UNEXPLAINED_RISK - np.bincount(texts, of_words[words]))
+            risks *= self._per_slot(1, counts[1] / chance[texts]) / exposure
+            if update in _WARM_UPDATES:
+                found[self._slots, _WARM_UPDATES.index(update)] = _INPUT_SCALE * risks
+        return found
