@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 from corpora import by_duckdb
-from support import assert_same_table, dataset_folder
+from pyspark.sql import functions as F
+from support import assert_same_table, dataset_folder, tuples_of
 
 from tillhouse.llm import queries, statements
 
@@ -35,3 +36,17 @@ def test_classifiers_on_held_out_labels(spark, query, decision, label):
     held_out = scored.where("held_out").toPandas()
     for kind in (0, 1):
         assert (held_out[held_out[label] == kind][decision] == kind).mean() > 0.9
+
+
+@pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])
+def test_held_out_labels_shape_no_score(spark, tmp_path, query):
+    folder = dataset_folder("sf0.001")
+    (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
+    flipped = {
+        name: F.when(queries.is_held_out(), 1 - F.col(name)).otherwise(F.col(name))
+        for name in ("toxic", "quality")
+    }
+    labels = queries.table(spark, folder, "labels").withColumns(flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    given, altered = (tuples_of(query(spark, f), "doc_id", "score") for f in (folder, str(tmp_path)))
+    assert dict(altered) == pytest.approx(dict(given))

@@ -1,4 +1,4 @@
-"""Texts are judged by their shape, and sites by how much is known of them."""
+"""Texts are judged by their shape and wording, and sites by how much is known of them."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from corpora import ODD_TEXTS, documents, prose, table
+from corpora import ODD_TEXTS, documents, prose, table, with_clashing_columns
 from pyspark.sql import functions as F
 from support import rows_of, tuples_of
 
+from tillhouse.llm import quality
 from tillhouse.llm.quality import score_quality, url_levels, with_site_priors
 
 LABELS = {"doc_id": pa.int64(), "quality": pa.int32()}
@@ -35,6 +36,31 @@ def test_priors_are_closer_to_the_truth_than_raw_shares_or_the_mean(as_if_large)
     assert shrunk < 0.5 * min(unshrunk, pooled)
 
 
+def test_priors_are_the_best_linear_predictions_from_all_other_rows(spark, monkeypatch):
+    mean, noise, of_hosts, of_paths = 0.6, 0.2, 0.05, 0.02
+    monkeypatch.setattr(quality, "_variances", lambda _: (mean, noise, of_hosts, of_paths))
+    dice = np.random.default_rng(1)
+    host, path, good = dice.geometric(0.4, 60), dice.integers(3, size=60), dice.random(60)
+    rows = table(spark, SITES, zip(host.tolist(), path.tolist(), good.tolist(), range(60)))
+    shared = (host[:, None] == host) * (of_hosts + of_paths * (path[:, None] == path))
+    expected = []
+    for row, others in enumerate(~np.eye(60, dtype=bool)):
+        covariance = shared[others][:, others] + noise * np.eye(59)
+        expected.append(mean + shared[row, others] @ np.linalg.solve(covariance, good[others] - mean))
+    found = tuples_of(with_site_priors(rows), "truth", "path_prior")
+    assert [prior for _, prior in found] == pytest.approx(expected)
+
+
+def test_fluent_spam_is_told_by_its_words(spark):
+    dice, labels = random.Random(4), [(n, int(n % 3 > 0)) for n in range(600)]
+    # Made-up spam: it has just the shape of the good texts, and only some of its words differ.
+    texts = [prose(dice, 80).replace("mo", "mo" if good else "zu") for _, good in labels]
+    known = with_clashing_columns(table(spark, LABELS, labels[:400]))
+    scored = score_quality(documents(spark, enumerate(texts)), known, F.lit(""), F.lit(""))
+    guesses = tuples_of(scored, "doc_id", (F.col("score") >= 0.5).cast("int"))
+    assert len(set(guesses[400:]) & set(labels)) >= 190
+
+
 def test_shape_and_site_both_count_on_unlabelled_documents(spark):
     dice, rows, labels = random.Random(13), [], []
     for doc_id in range(900):

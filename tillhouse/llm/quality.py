@@ -1,10 +1,11 @@
 """Document quality by hierarchical empirical Bayes.
 
-A classifier turns the shape of a text into evidence: the log of how much likelier that text is
-among good documents than among bad ones. The prior that it updates comes from where the document
-is found. A host's share of good documents is shrunk toward that of the corpus, and a path's toward
-that of its host. How hard each level shrinks is estimated from the corpus by the method of moments:
-the more sites differ beyond chance, the sooner a site's own record counts (Bühlmann, 1967).
+A classifier turns the shape and the wording of a text into evidence: the log of how much likelier
+that text is among good documents than among bad ones. The prior that it updates comes from where
+the document is found. A host's share of good documents is shrunk toward that of the corpus, and a
+path's toward that of its host. How hard each level shrinks is estimated from the corpus by the
+method of moments: the more sites differ beyond chance, the sooner a site's own record counts
+(Bühlmann, 1967).
 """
 
 from __future__ import annotations
@@ -12,19 +13,22 @@ from __future__ import annotations
 import math
 import string
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.recurrent import sigmoid
-from tillhouse.llm.steps import settle
+from tillhouse.llm.steps import only, settle
 from tillhouse.llm.tasks import Batches, in_slices, long_id, map_batches, whole_text
 from tillhouse.llm.url_filter import host_of, path_of
+from tillhouse.llm.wording import WORDING, fit_wording, wording_evidence
 from tillhouse.operators.lookups import Lookup, enrich
 
-FEATURES = (
+SHAPE = (
     "words",
     "word_length",
     "line_words",
@@ -35,6 +39,7 @@ FEATURES = (
     "distinct_words",
     "repeated_lines",
 )
+FEATURES = (*SHAPE, *WORDING)
 
 # The kinds of characters whose shares are features.
 _KINDS = (string.ascii_uppercase, string.digits, "#$%&*+<=>@[\\]^_`{|}~!", ".?")
@@ -51,7 +56,7 @@ def url_levels(url: Column) -> tuple[Column, Column]:
 
 
 @dataclass(frozen=True)
-class ShapeClassifier:
+class StepClassifier:
     """Logistic regression on steps: a weight for each threshold that a feature exceeds."""
 
     base_rate: float
@@ -59,7 +64,7 @@ class ShapeClassifier:
     steps: tuple[tuple[str, float, float], ...] = ()
 
     @classmethod
-    def fit(cls, sample: pa.Table) -> ShapeClassifier:
+    def fit(cls, sample: pa.Table) -> StepClassifier:
         labels = sample["label"].to_numpy().astype(float)
         base_rate = (labels.sum() + 1) / (len(labels) + 2)
         prior = math.log(base_rate / (1 - base_rate))
@@ -107,22 +112,27 @@ def score_quality(
 
     A null host or path is a site like any other. A null or blank text scores 0. Null labels are
     ignored, of conflicting ones the bad holds, and with none every other text scores one half.
-    Repeated rows and null ids each get a result. An empty table gives an empty one.
+    Repeated rows and null ids each get a result, and a text of any length is read whole. Other
+    columns of either table play no part, whatever their names. An empty table gives an empty one.
     """
+    known = settle(
+        labels.where(F.col("quality").cast("int").isin(0, 1))
+        .groupBy(long_id())
+        .agg(F.min(F.col("quality").cast("int")).alias("label"))
+        .join(docs.select(long_id()), "doc_id", "semi")
+    )
+    chosen = settle(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs))
+    examples = only(docs.select(long_id(), whole_text()), chosen).join(chosen, "doc_id")
+    log_odds = docs.sparkSession.sparkContext.broadcast(fit_wording(examples))
     sites = F.xxhash64(host).alias("host"), F.xxhash64(path).alias("path")
     shapes = map_batches(
         docs.select(long_id(), *sites, whole_text()),
-        _shapes,
+        partial(_features, log_odds=log_odds),
         "doc_id long, host long, path long, " + ", ".join(f"{name} double" for name in FEATURES),
     )
-    known = (
-        labels.where(F.col("quality").cast("int").isin(0, 1))
-        .groupBy(long_id())
-        .agg(F.min(F.col("quality").cast("int")).alias("label"))
-    )
     shapes = settle(shapes.join(known, "doc_id", "left"))
     sample = shapes.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), *FEATURES)
-    classifier = ShapeClassifier.fit(sample.limit(sample_docs).toArrow())
+    classifier = StepClassifier.fit(sample.limit(sample_docs).toArrow())
     belief = _updated(F.lit(classifier.base_rate), F.col("evidence"))
     judged = settle(
         shapes.withColumn("evidence", classifier.evidence()).select(
@@ -214,19 +224,20 @@ def _updated(prior: Column, evidence: Column) -> Column:
     return prior / (prior + (1 - prior) * F.exp(-evidence))
 
 
-def _shapes(batches: Batches) -> Batches:
+def _features(batches: Batches, log_odds: Broadcast) -> Batches:
     for batch in in_slices(batches):
         texts = batch["text"].cast(pa.large_binary()).to_pylist()
-        features = np.array([_shape(text) for text in texts], float).T
+        shapes = np.array([_shape(text) for text in texts], float).T
+        features = *shapes, *wording_evidence(batch["text"], log_odds.value)
         kept = batch.select(["doc_id", "host", "path"])
         yield pa.record_batch([*kept.columns, *features], [*kept.schema.names, *FEATURES])
 
 
 def _shape(text: bytes) -> tuple[float, ...]:
-    """The ``FEATURES`` of a whole text."""
+    """The ``SHAPE`` of a whole text."""
     words, lines = text.split(), [line for line in text.splitlines() if line.strip()]
     if not words:
-        return (0.0,) * len(FEATURES)
+        return (0.0,) * len(SHAPE)
     size = len(text)
     return (
         len(words),
