@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -111,27 +112,32 @@ class NegativeMiner:
 
     def _best_in_windows(self, anchors: DataFrame, rows: DataFrame, k: int, alike: bool):
         """The ``k`` best rows in each of an anchor's ``windows``, of its label or of the others."""
-        label = F.col("label").cast("string")
-        pool = F.xxhash64("label") if alike else F.lit(0)
-        anchors, rows = (s.withColumns({"label": label, "pool": pool}) for s in (anchors, rows))
-        anchor_blocks, row_blocks = (
-            side.groupBy("pool").agg(F.ceil(F.count("*") / size).alias(name))
-            for side, size, name in (
-                (anchors, self.block_anchors, "anchor_blocks"),
-                (rows, self.block_rows, "row_blocks"),
-            )
-        )
-        blocks = Lookup(settle(anchor_blocks.join(row_blocks, "pool")), ("pool",))
+        sizes = {
+            "anchor_blocks": (anchors, self.block_anchors),
+            "row_blocks": (rows, self.block_rows),
+        }
+        # Each label is a pool of its own, with as many blocks as it needs, or else all are one.
+        if alike:
+            counts = [
+                side.groupBy("label").agg(F.ceil(F.count("*") / size).alias(name))
+                for name, (side, size) in sizes.items()
+            ]
+            pools = counts[0].join(counts[1], "label").withColumn("pool", F.xxhash64("label"))
+            lookups, constants = [Lookup(settle(pools), ("label",))], {}
+        else:
+            blocks = {name: ceil(side.count() / size) or 1 for name, (side, size) in sizes.items()}
+            lookups, constants = [], {name: F.lit(n) for name, n in (blocks | {"pool": 0}).items()}
 
         def own(count: str) -> Column:
-            return F.pmod(F.xxhash64("vec_id"), count)
+            return F.pmod(F.xxhash64("vec_id"), F.col(count))
 
         def every(count: str) -> Column:
             return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
         def tiled(side: DataFrame, anchor_block: Column, row_block: Column):
-            placed = enrich(side, blocks).select(
-                *[F.col(name).alias(name) for name in side.columns],
+            pooled = enrich(side, *lookups).withColumns(constants)
+            placed = pooled.withColumn("label", F.col("label").cast("string")).select(
+                *[F.col(name).alias(name) for name in (*side.columns, "pool")],
                 anchor_block.alias("anchor_block"),
                 row_block.alias("row_block"),
             )
