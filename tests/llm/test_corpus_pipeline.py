@@ -54,6 +54,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
     stored = sorted(tuples_of(encode(spark, mixed, folder), "start", "n_tokens", "doc_id"))
     assert Counter(row[2] for row in stored) == Counter(i for (i,) in tuples_of(mixed, "doc_id"))
+    assert [row[2] for row in stored] == [row.doc_id for row in mixed.select("doc_id").collect()]
     assert all(a[0] + a[1] == b[0] for a, b in zip(stored, stored[1:]))
 
 

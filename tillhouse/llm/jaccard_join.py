@@ -56,6 +56,9 @@ _SLICE_MARGIN = 15
 _LARGEST_SMALL_SET = 1024
 # Comparing this many pairs inside a tile costs about as much as shuffling one signature.
 _PAIRS_PER_SIGNATURE = 100
+# A pivot with more sets than the first is a crowd. It is cut into blocks of that size, up to the
+# second number of them, so that tasks share it. Only beyond that do blocks grow to their full size.
+_CROWD_SETS, _FINE_BLOCKS = 32, 16
 _MATRIX_CELLS = 1 << 22
 
 
@@ -66,10 +69,11 @@ class JaccardJoin:
     A word is a run of anything but ASCII white space, with A to Z lower-cased. A text with fewer
     words is one shingle. A null or blank text has none and links with nothing. A similarity just
     at the threshold links. Of several rows with one ``doc_id``, the largest set stands for it;
-    rows without an id take no part. An empty table gives an empty result.
+    rows without an id take no part. A text of any length is read whole. Other columns play no part,
+    whatever their names. An empty table gives an empty result.
 
     The other settings change the cost only: ``boundary`` overrides the size up to which sets
-    enumerate subsets of ``subset_size``, and a tile compares two blocks of about ``block_sets``
+    enumerate subsets of ``subset_size``, and a tile compares two blocks of up to ``block_sets``
     sets, or fewer if they are long.
     """
 
@@ -91,7 +95,7 @@ class JaccardJoin:
         Without ``count_links`` there is no ``n_links``, and a crowd of near copies costs far less.
         """
         loners, members, sets = self._prepare(docs)
-        visits = self._visits(sets)
+        visits = self._visits(sets, each_link_once=count_links)
         if not count_links:
             visits = self._with_cores(visits, sets)
         found = self._in_tiles(visits, sets, _forest, "set_id long, root long, links long")
@@ -120,7 +124,7 @@ class JaccardJoin:
         """
         loners, members, sets = self._prepare(docs)
         schema = "left_id long, right_id long, similarity double"
-        links = self._in_tiles(self._visits(sets), sets, _pairs, schema)
+        links = self._in_tiles(self._visits(sets, each_link_once=True), sets, _pairs, schema)
         return links, members.select("doc_id", "set_id").union(loners.select("doc_id", "doc_id"))
 
     def keep_one_per_group(self, docs: DataFrame) -> DataFrame:
@@ -242,8 +246,12 @@ class JaccardJoin:
             )
         return lists.union(subsets.drop("rest"))
 
-    def _visits(self, sets: DataFrame) -> DataFrame:
-        """A row for each ``pivot`` of each set, with its ``earlier`` ones and its ``weight``."""
+    def _visits(self, sets: DataFrame, each_link_once: bool) -> DataFrame:
+        """A row for each ``pivot`` of each set, with its ``weight``.
+
+        Its ``earlier`` pivots are listed only if a link must not be found at several.
+        """
+        earlier = F.slice("pivots", 1, "place" if each_link_once else 0).alias("earlier")
         signatures = settle(self._signatures(sets))
         meetings = (
             signatures.groupBy("signature")
@@ -257,16 +265,16 @@ class JaccardJoin:
             .agg(F.sort_array(F.collect_set("pivot")).alias("pivots"))
             .join(sets.select("set_id", F.ceil(weight).alias("weight")), "set_id")
             .select("*", F.posexplode("pivots").alias("place", "pivot"))
-            .select("set_id", "weight", "pivot", F.slice("pivots", 1, "place").alias("earlier"))
+            .select("set_id", "weight", "pivot", earlier)
             .withColumn("in_core", F.lit(False))
         )
 
     def _with_cores(self, visits: DataFrame, sets: DataFrame) -> DataFrame:
-        """Where a pivot's sets exceed one block, mark as ``in_core`` those that link with it."""
+        """Mark as ``in_core`` those sets of a crowd that link with its pivot."""
         crowds = settle(
             visits.groupBy("pivot")
             .agg(F.sum("weight").alias("total"))
-            .where(F.col("total") > self.block_sets)
+            .where(F.col("total") > min(self.block_sets, _CROWD_SETS))
         )
         if crowds.isEmpty():
             return visits
@@ -281,10 +289,9 @@ class JaccardJoin:
     def _in_tiles(self, visits: DataFrame, sets: DataFrame, report: Callable, schema: str):
         """Report on each pair of a pivot's blocks, unless both lie in its core."""
         in_core, outer, inner = F.col("in_core"), F.col("outer_blocks"), F.col("core_blocks")
-        blocks = [
-            F.ceil(F.sum(F.when(is_kind, F.col("weight")).otherwise(0)) / self.block_sets)
-            for is_kind in (~in_core, in_core)
-        ]
+        sizes = [F.sum(F.when(kind, F.col("weight")).otherwise(0)) for kind in (~in_core, in_core)]
+        fine = [F.least(size / _CROWD_SETS, F.lit(_FINE_BLOCKS)) for size in sizes]
+        blocks = [F.ceil(F.greatest(size / self.block_sets, n)) for size, n in zip(sizes, fine)]
         crowds = (
             visits.groupBy("pivot")
             .agg(blocks[0].alias("outer_blocks"), blocks[1].alias("core_blocks"))

@@ -60,10 +60,10 @@ def weighted_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, mixing.weights_in_turn(SOURCE_WEIGHTS), most_epochs=3)
 
 
-def stored_token_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def stored_token_digests(spark: SparkSession, docs: DataFrame, as_given: bool = False) -> DataFrame:
     """Write the ids of ``docs`` to token files in a scratch folder, and sum up what reads back."""
-    folder = str(scratch_folder(spark))
-    token_files.write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER), END_ID)
+    folder, tokenizer = str(scratch_folder(spark)), tokenizer_file(WORD_TOKENIZER)
+    token_files.write_token_files(docs, folder, tokenizer, END_ID, as_given=as_given)
     stored = token_files.read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -106,7 +106,8 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that chains of 90% similar 3-word shingle sets connect."""
-    return JaccardJoin(words=3, percent=90).components(table(spark, data_dir, "documents"))
+    docs = table(spark, data_dir, "documents")
+    return JaccardJoin(words=3, percent=90).components(docs, count_links=False)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,7 @@ WITH RECURSIVE split AS (
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = found
 )
-SELECT doc_id, n AS n_shingles, min(found) AS component_id,
-    (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, min(found) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 """
 

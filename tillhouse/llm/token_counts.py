@@ -33,7 +33,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, *, common: int = 1 << 18) -> D
     be the hot keys of the join, are looked up inside the tasks. Only the rest is shuffled.
 
     A null text is empty and counts 0. Rows that share a ``doc_id``, repeated rows and null ids
-    included, are parts of one document and add up. An empty table gives an empty result.
+    included, are parts of one document and add up. Other columns are not read, whatever their
+    names. An empty table gives an empty result.
     """
     texts = docs.select(long_id(), whole_text())
     vocabulary = settle(pre_token_pieces(texts, tokenizer))

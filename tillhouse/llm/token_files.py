@@ -3,9 +3,9 @@
 A folder holds:
 
 - ``<sha256>.dict``: a zstandard dictionary, trained on serialized id arrays and named by its hash.
-- ``data/*.bin``: one zstandard frame per document, in ascending ``doc_id`` order. A frame holds
-  little-endian unsigned ids and is compressed with the dictionary, which is what makes frames of
-  short documents small.
+- ``data/*.bin``: one zstandard frame per document, by default in ascending ``doc_id`` order. A
+  frame holds little-endian unsigned ids and is compressed with the dictionary, which is what makes
+  frames of short documents small.
 - ``index``: Parquet, per document its ``file``, byte ``offset`` and ``length``, ``n_tokens``, and
   the ``tokens_before`` it in that file.
 - ``files``: Parquet, per file its range of ids and the ``file_start`` of its tokens in the corpus.
@@ -78,6 +78,7 @@ def write_token_files(
     tokenizer: str,
     end_id: int,
     *,
+    as_given: bool = False,
     dictionary_bytes: int = 1 << 16,
     sample_docs: int = 2048,
     level: int = 3,
@@ -87,11 +88,12 @@ def write_token_files(
     ``tokenizer`` is the path of a ``.json`` file. The dictionary is trained on the beginnings of
     at most ``sample_docs`` documents; it changes only how small the files are. ``folder`` may be
     on any file system that both Spark and pyarrow reach. Each range of ids becomes one file, so
-    Spark's shuffle partition settings decide the file size.
+    Spark's shuffle partition settings decide the file size. With ``as_given``, nothing is shuffled:
+    each partition becomes a file with its rows in their order, as a shuffled mix needs.
 
     A null or empty text is just the end id. Every row is written, repeated ones too; null ids
-    come first, and rows with the same id follow the order of their texts. An empty table gives a
-    folder that reads back as empty.
+    come first, and rows with the same id follow the order of their texts. Other columns are not
+    read, whatever their names. An empty table gives a folder that reads back as empty.
     """
     spark = docs.sparkSession
     target = SharedPath(spark, folder)
@@ -116,7 +118,7 @@ def write_token_files(
     )
     # The bounds of the ranges are sampled into this process, so they must not hold whole texts.
     ranges = texts.repartitionByRange("doc_id", F.left("text", F.lit(16)))
-    in_order = ranges.sortWithinPartitions("doc_id", "text")
+    in_order = texts if as_given else ranges.sortWithinPartitions("doc_id", "text")
     with freeing_shuffles(spark):
         map_batches(in_order, write, _INDEX).write.parquet(str(target / "index"))
     index = spark.read.schema(_INDEX).parquet(str(target / "index"))

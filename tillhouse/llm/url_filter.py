@@ -183,7 +183,8 @@ def judge_urls(
     only the canonical URL then still decides, but counts as a glob.
 
     A null URL, or one without ``://``, has an empty host and path. URLs of any length are read to
-    the end. Each row gets its own result, repeated rows and null ids too.
+    the end. Each row gets its own result, repeated rows and null ids too. Other columns are not
+    read, whatever their names. An empty table gives an empty result.
     """
     sites = sorted(sites, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     rules = [*sites, *globs]
