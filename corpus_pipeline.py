@@ -4,15 +4,13 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns of the documents. Between stages the documents are written as
 Parquet to the shared checkpoint folder, so a lost executor repeats part of one stage at most.
 
-Null and empty texts pass the three filters, have no words to give to the mix, and so end there.
-Repeated rows pass or go together and enter the mix once. Further columns are carried along
-untouched. An empty table stays empty through all stages.
+Every stage reads texts of any length whole, carries further columns along untouched whatever they
+are called, and leaves an empty table empty.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.llm import queries
 from tillhouse.llm.decontamination import Decontaminator
@@ -21,31 +19,45 @@ from tillhouse.llm.steps import settle
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train on the labelled documents, and keep those that score below the toxic threshold."""
+    """Train on the labelled documents, and keep those that score below the toxic threshold.
+
+    A score just at the threshold goes. Null and empty texts stay, and repeated rows fare alike.
+    """
     return queries.toxicity_model(spark, docs, sf_dir).keep_harmless(docs, queries.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that 80% similar 5-word shingle sets connect."""
+    """Keep the smallest id of each group that 80% similar 5-word shingle sets connect.
+
+    Just 80% links. Null and empty texts stay, as do null ids and the repeats of a row that stays.
+    """
     return JaccardJoin(words=5, percent=80).keep_one_per_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item."""
+    """Keep the documents that hold no benchmark item, nor a window 80% or more similar to one.
+
+    Null and empty texts stay, as do null ids. Rows with one id go together.
+    """
     return Decontaminator().keep_clean(docs, queries.table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the weighted mix, in which a document occurs up to three times or not at all."""
-    mixed = queries.weighted_mix(docs).rows(docs)
-    if "n_chars" not in docs.columns:
-        return mixed
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Draw the weighted mix, in which a document occurs up to three times or not at all.
+
+    Documents stay whole. Null and empty texts have no words to give, and end here. Repeated rows
+    are one document, a null source is a source, and a fixed seed settles all ties.
+    """
+    return queries.weighted_mix(docs).rows(docs)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the ids to token files; return each row's place, length and checksum in them."""
-    return queries.stored_token_digests(spark, docs)
+    """Write the ids to token files; return each row's place, length and checksum in them.
+
+    The files keep the shuffled order of the mix, so ids play no part and cannot tie. Each repeat is
+    written, and a null or empty text would be just the end id.
+    """
+    return queries.stored_token_digests(spark, docs, as_given=True)
 
 
 STAGES = [
