@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookups import Lookup, enrich, overall
+from tillhouse.operators.pairs import pairs_by_blocks
 from tillhouse.sources.scratch import Latest, materialize
 
 _ENDS = ("source", "target")
+_NODES_PER_BLOCK = 64
 
 
 def both_ways(pairs: DataFrame, a: str, b: str, weight: str) -> DataFrame:
@@ -70,19 +72,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _followed_back(merges, "component")
 
 
-def communities(links: DataFrame) -> DataFrame:
+def communities(links: DataFrame, cliques: DataFrame | None = None) -> DataFrame:
     """``node`` and ``community`` for links with a ``weight``, listed in both directions.
 
     This is greedy modularity maximisation (Clauset, Newman and Moore, 2004) with many merges at
     once. Each node picks the neighbour to which it is linked most strongly beyond what their sizes
     would explain, which keeps hubs from swallowing the graph. Two nodes that pick each other
     merge, and take with them the nodes that picked either. It ends when no merge would gain.
-    Reads ``links`` several times.
+
+    ``cliques`` has a row of ``clique``, ``clique_size`` and ``node`` for each member of a group in
+    which all are linked with weight 1. The result is just as if those links were listed. Both
+    tables are read several times.
     """
     merges: list[DataFrame] = []
-    latest_picks, latest_links = Latest(), Latest()
+    latest_picks, latest_links, latest_cliques = Latest(), Latest(), Latest()
+    if cliques is not None:
+        cliques = None if cliques.isEmpty() else cliques.selectExpr("*", "1L AS members")
     while True:
-        picks = latest_picks.keep(_best_neighbours(links))
+        picks = latest_picks.keep(_best_neighbours(links, cliques))
         merges.append(materialize(_around_mutual_picks(picks)))
         if picks.dropna().isEmpty():
             return _followed_back(merges, "community")
@@ -91,23 +98,89 @@ def communities(links: DataFrame) -> DataFrame:
             .groupBy(F.col("of_source").alias("source"), F.col("of_target").alias("target"))
             .agg(F.sum("weight").alias("weight"))
         )
+        if cliques is not None:
+            cliques = latest_cliques.keep(
+                enrich(cliques, Lookup(merges[-1], ("node",)))
+                .groupBy("clique", "clique_size", F.col("into").alias("node"))
+                .agg(F.sum("members").alias("members"))
+            )
+
 
+def _preference(node: str, strength: str) -> Column:
+    """Of equally good neighbours all prefer the same, so the best link is picked from both ends."""
+    return F.struct(-F.col(strength), F.xxhash64(node), F.col(node).alias("node"))
 
-def _best_neighbours(links: DataFrame) -> DataFrame:
+
+def _best_neighbours(links: DataFrame, cliques: DataFrame | None) -> DataFrame:
     """Each ``source`` with the ``target`` that is best to merge with, or null if none helps."""
-    strengths = links.groupBy("source").agg(F.sum("weight").cast("double"))
-    by_chance = F.col("of_source") * F.col("of_target") / overall(links, F.sum("weight"))
-    # Both ends of a link rank it alike, so the best link of all is always picked from both sides.
-    tie_break = F.xxhash64(F.least(*_ENDS), F.greatest(*_ENDS))
+    weights = links.select("source", "weight")
+    if cliques is not None:
+        weights = weights.union(cliques.selectExpr("node", "members * (clique_size - 1)"))
+    strengths = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("strength"))
+    if cliques is not None:
+        strengths = materialize(strengths)
+        links = _contenders(links, cliques, strengths.toDF("node", "strength"))
+    by_chance = F.col("of_source") * F.col("of_target") / overall(weights, F.sum("weight"))
     is_worthwhile = (F.col("gain") > 0) & (F.col("source") != F.col("target"))
-    best = F.max(F.when(is_worthwhile, F.struct("gain", tie_break, "target")))["target"]
+    offer = F.struct("gain", _preference("target", "of_target"), "target")
     return (
         _at_both_ends(links, strengths)
         .withColumn("gain", F.col("weight") - by_chance)
         .groupBy("source")
-        .agg(best.alias("target"))
+        .agg(F.max(F.when(is_worthwhile, offer))["target"].alias("target"))
+    )
+
+
+def _contenders(links: DataFrame, cliques: DataFrame, strengths: DataFrame) -> DataFrame:
+    """All links that could be a node's best, with their whole weight.
+
+    A clique links two nodes by the product of their ``members`` in it. Each node's largest clique
+    is set aside, and only its others are paired, which finds all nodes that share two or more. Of
+    the nodes that share just one and have equally many members there, only the weakest can win.
+    """
+    largest = F.max(F.struct("clique_size", "clique", "members")).alias("aside")
+    aside = materialize(cliques.groupBy("node").agg(largest))
+    others = enrich(cliques, Lookup(aside, ("node",))).where("clique != aside.clique")
+    others = materialize(others.select("clique", F.struct("node", "members").alias("end")))
+    sizes = others.groupBy("clique").agg(F.ceil(F.count("*") / _NODES_PER_BLOCK).alias("blocks"))
+    sized = enrich(others, Lookup(sizes, ("clique",)))
+    paired = pairs_by_blocks(sized, ["clique"], "end", F.col("blocks")).withColumn(
+        "weight", F.col("a.members") * F.col("b.members")
+    )
+
+    # Two of each kind, since the weakest of all also needs a partner.
+    kind = Window.partitionBy("clique", "members").orderBy(_preference("node", "strength").desc())
+    weakest = (
+        enrich(cliques, Lookup(strengths, ("node",)))
+        .withColumn("place", F.row_number().over(kind))
+        .where("place <= 2")
+        .groupBy("clique")
+        .agg(F.collect_list("node").alias("weakest"))
+    )
+    offered = enrich(cliques, Lookup(weakest, ("clique",)))
+    found = materialize(
+        links.select(*_ENDS, "weight")
+        .union(both_ways(paired, "a.node", "b.node", "weight"))
+        .union(offered.select("node", F.explode("weakest"), F.lit(0)))
+        .groupBy(*_ENDS)
+        .agg(F.sum("weight").alias("weight"))
     )
 
+    # What the two cliques that were set aside add is looked up for just these pairs.
+    found = _at_both_ends(found, aside, "left").withColumns(
+        {f"{end}_clique": F.col(f"of_{end}.clique") for end in _ENDS}
+    )
+    members = cliques.select("clique", "node", "members")
+    probes = [
+        Lookup(members.toDF(*key, f"in_{ours}_clique"), key, "left")
+        for ours, theirs in (_ENDS, _ENDS[::-1])
+        for key in [(f"{ours}_clique", theirs)]
+    ]
+    more = [F.col(f"of_{end}.members") * F.col(f"in_{end}_clique") for end in _ENDS]
+    more[1] = F.when(~F.col("source_clique").eqNullSafe(F.col("target_clique")), more[1])
+    weight = F.col("weight") + F.zeroifnull(more[0]) + F.zeroifnull(more[1])
+    return enrich(found, *probes).select(*_ENDS, weight.alias("weight"))
+
 
 def _around_mutual_picks(picks: DataFrame) -> DataFrame:
     mutual = picks.join(picks.toDF("target", "source"), list(_ENDS), "semi")

@@ -13,7 +13,6 @@ from tillhouse.sources.scratch import Latest, materialize
 
 _ENDS = ("source", "target")
 _STEPS_PER_TABLE = 5
-_HUB = "\x00basket "
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
@@ -136,45 +135,42 @@ def _neighbours_with_hubs(links: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def purchase_network(baskets: Baskets) -> DataFrame:
-    """All joint purchases as links in both directions, between product keys and hubs.
+def purchase_network(baskets: Baskets) -> tuple[DataFrame, DataFrame]:
+    """All joint purchases between product keys: two are linked by the baskets that hold both.
 
-    Two products are linked by the number of ordinary baskets that hold both. An oversized basket is
-    a node of its own, linked to each product as strongly as all the other products would be.
+    Ordinary baskets are spelled out as links in both directions, and oversized ones stay cliques.
     """
     pairs, memberships = _pairs_and_hubs(baskets)
     named = enrich(materialize(pairs), *[baskets.details(e, f"key_{e}", f"n_{e}") for e in "ab"])
-    hubs = enrich(memberships, baskets.details("product", "key", "support"))
-    # A hub is named after its products, which unlike its number are the same on every run.
-    contents = F.sum(F.xxhash64("key").cast("decimal(19,0)")).cast("string")
-    hubs = enrich(hubs, group_totals(hubs, ["hub"], name=F.concat(F.lit(_HUB), contents)))
-    spokes = hubs.groupBy("key", "name").agg(F.sum(F.col("basket_size") - 1))
-    links = named.select("key_a", "key_b", "count").union(spokes)
-    return both_ways(links, "key_a", "key_b", "count")
+    members = enrich(memberships, baskets.details("product", "node", "support"))
+    cliques = members.selectExpr("hub AS clique", "basket_size AS clique_size", "node")
+    return materialize(both_ways(named, "key_a", "key_b", "count")), materialize(cliques)
 
 
 def product_communities(sales: DataFrame) -> DataFrame:
     """Groups of products that sell together, each named by its smallest ``product_key``.
 
-    Every joint purchase counts; see ``purchase_network``. A product without any is a group of its
-    own. ``cohesion`` is the share of a product's link weight that stays inside its group, null if
-    it has no links.
+    Every joint purchase counts alike, in a basket of any size. A product without any is a group of
+    its own. ``cohesion`` is the share of a product's link weight that stays inside its group, null
+    if it has no links.
     """
     baskets = Baskets.of(sales)
-    links = materialize(purchase_network(baskets))
-    grouped = materialize(communities(links))
-    sides = enrich(
+    links, cliques = purchase_network(baskets)
+    grouped = materialize(communities(links, cliques))
+    of_links = enrich(
         links,
         Lookup(grouped.toDF("source", "community"), ("source",)),
         Lookup(grouped.toDF("target", "other"), ("target",)),
+    ).selectExpr("source AS node", "if(community = other, weight, 0) AS inside", "weight")
+    placed = enrich(cliques, Lookup(grouped, ("node",)))
+    mates = group_totals(placed, ["clique", "community"], mates=F.count("*") - 1)
+    cohesion = (
+        of_links.union(enrich(placed, mates).selectExpr("node", "mates", "clique_size - 1"))
+        .groupBy("node")
+        .agg((F.sum("inside") / F.sum("weight")).alias("cohesion"))
     )
-    inside = F.when(F.col("community") == F.col("other"), F.col("weight")).otherwise(0)
-    cohesion = sides.groupBy(F.col("source").alias("node")).agg(
-        (F.sum(inside) / F.sum("weight")).alias("cohesion")
-    )
-    products = grouped.where(~F.col("node").startswith(_HUB))
-    names = group_totals(products, ["community"], first=F.min("node"), size=F.count("*"))
-    members = enrich(products, names).join(cohesion, "node")
+    names = group_totals(grouped, ["community"], first=F.min("node"), size=F.count("*"))
+    members = enrich(grouped, names).join(cohesion, "node")
     return baskets.products.join(members, F.col("product_key") == F.col("node"), "left").select(
         "product_key",
         F.coalesce("first", "product_key").alias("community_key"),
