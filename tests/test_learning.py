@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -26,6 +28,7 @@ from tillhouse.learning.forecasts import forecast_store_revenue
 from tillhouse.learning.recommendations import recommend
 from tillhouse.learning.repeat_purchases import predict_repeat_purchases
 from tillhouse.learning.segments import customer_segments
+from tillhouse.plans import networks
 from tillhouse.plans.networks import product_communities
 from tillhouse.queries.statements import statement
 from tillhouse.sources.dataset import Dataset, Star
@@ -195,6 +198,14 @@ def test_recommendations_beat_best_sellers(star, sales):
     assert hits > 1.2 * baseline
 
 
+def test_large_baskets_make_rules_too(spark):
+    history = [("walk-in", f"p{n}", day, 1.0) for n in range(300) for day in (100, 101)]
+    history += [(f"c{n}", "best seller", 100, 1.0) for n in range(5)]
+    rows = recommend(small_star(spark, [*history, ("one", "p7", 99, 1.0), ("x", "y", 0, 1.0)])).rows
+    listed = tuples_of(rows.where("customer_key = 'one'"), "product_key")
+    assert len(listed) == 10 and ("best seller",) not in listed
+
+
 def test_lists_are_short_only_when_the_range_is_exhausted(spark):
     history = [("all", product, 90, 1.0) for product in "pqr"] + [("one", "q", 200, 1.0)]
     rows = recommend(
@@ -268,6 +279,31 @@ def test_one_rare_word_among_very_many_decides(spark):
     assert tuples_of(predicted) == [("x", None, "food"), ("y", None, "cage")]
 
 
+def test_five_thousand_categories_give_the_plain_naive_bayes_answer(spark):
+    dice = random.Random(3)
+    labels = [f"c{n:04}" for n in range(5000)] + ["big"] * 40 + ["wordy"] * 60
+    sizes = {"big": 1, "wordy": 300}
+    texts = [{f"w{dice.randrange(9000)}" for _ in range(sizes.get(c, 3))} for c in labels]
+    asked = [{f"w{dice.randrange(9500)}" for _ in range(n % 12)} for n in range(36)] + texts[:9]
+    products = [
+        {"product_key": f"k{n:04}", "product_category": c, "product_description": " ".join(text)}
+        for n, (c, text) in enumerate(zip([None] * len(asked) + labels, asked + texts))
+    ]
+    counts, vocabulary = {label: Counter() for label in sorted(labels)}, {""}.union(*texts)
+    for label, text in zip(labels, texts):
+        counts[label].update(["", *text])
+
+    def likeliest(words: set) -> str:
+        def score(label: str) -> float:
+            seen, whole = counts[label], counts[label].total() + len(vocabulary)
+            return round(math.log(seen[""] * math.prod((seen[w] + 1) / whole for w in words)), 7)
+
+        return max(counts, key=score)
+
+    found = tuples_of(predict_categories(frame(spark, "wh_products", products)).rows)
+    assert [row[2] for row in found] == [likeliest({"", *text} & vocabulary) for text in asked]
+
+
 def test_demand_regression_equals_least_squares(spark):
     dice = np.random.default_rng(0)
     ratings, reviews = dice.uniform(1, 5, 30), dice.integers(0, 900, 30)
@@ -319,6 +355,22 @@ def test_the_products_of_an_oversized_basket_stay_together(spark):
     assert tuples_of(found.distinct()) == [("a000", 100, 1.0), ("b000", 100, 1.0)]
 
 
+def test_communities_are_those_of_the_graph_of_all_pairs(spark, monkeypatch):
+    # Strong pairs inside baskets of 64, 65 and 500, and two more that overlap with the largest.
+    baskets = [range(0, 64), range(100, 165), range(200, 700), range(600, 800), range(650, 900)]
+    baskets += [(n, n + 1) for n in (*range(0, 64, 2), *range(100, 164, 2), 200, 698)] * 40
+    purchases = [(str(n), f"{p:03}", 0, 1.0) for n, basket in enumerate(baskets) for p in basket]
+    sales = small_star(spark, purchases).sales
+    found = tuples_of(product_communities(sales))
+    group = {int(product): community for product, community, _, _ in found}
+    for product, community, _, cohesion in found:
+        own = int(product)
+        met = [p for basket in baskets if own in basket for p in basket if p != own]
+        assert cohesion == pytest.approx(np.mean([group[p] == community for p in met]))
+    monkeypatch.setattr(networks, "ORDINARY_BASKET", 1000)
+    assert found == tuples_of(product_communities(sales))
+
+
 def test_communities_of_typical_sales_have_a_high_modularity(spark):
     sales = Dataset(spark, dataset_folder("sf0.01")).star.sales
     group = product_communities(sales).toPandas().set_index("product_key").community_key

@@ -6,17 +6,19 @@ word and every category counts, however many there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded, words
 from tillhouse.learning import Evaluated
-from tillhouse.operators.lookups import Lookup, enrich, overall
+from tillhouse.operators.lookups import Lookup, enrich, group_totals, overall
 from tillhouse.sources.scratch import materialize
 
 # Keys are hashes, so their first character picks a fixed, random three sixteenths of the products.
 HELD_OUT_KEYS = ("0", "1", "2")
-# Every product has this word, so that every category is a candidate for it.
+# Every product has this word, so that a category is known even if its products have no other.
 _COMMON_WORD = "name:"
 # A word's categories are spread over rows of about this many, so that none grows too long.
 _LABELS_PER_ROW = 256
@@ -60,30 +62,52 @@ def _likeliest(products: DataFrame, counts: DataFrame) -> DataFrame:
     """``product_key`` and ``predicted_category``, with add-one smoothing.
 
     A category's log likelihood is the sum of log(1 + count) over the product's words that it has
-    seen, less log(its words + the vocabulary) for each word that any category has seen.
+    seen, less log(its words + the vocabulary) for each word that any category has seen. So of the
+    categories that share no word with a product, only the best for its number of words can win.
     """
-    n_words, n_labels = counts.agg(F.count_distinct("word"), F.count_distinct("label")).first()
-    shares = n_labels // _LABELS_PER_ROW + 1
-    labels = counts.groupBy("label").agg(
-        F.log(F.max("count")).alias("prior"), F.log(F.sum("count") + n_words).alias("per_word")
+    n_words = counts.agg(F.count_distinct("word")).first()[0]
+    is_real = F.col("word") != _COMMON_WORD
+    gain = F.round(F.log1p("count") / _STEP).cast("bigint")
+    labels = materialize(
+        counts.groupBy("label").agg(
+            F.log(F.max("count")).alias("prior"),
+            F.max(gain).alias("common_gain"),
+            F.log(F.sum("count") + n_words).alias("per_word"),
+        )
     )
-    gain = F.round(F.log1p("count") / _STEP).cast("bigint").alias("gain")
-    model = counts.groupBy("word", F.pmod(F.xxhash64("label"), shares).alias("share")).agg(
-        F.collect_list(F.struct("label", gain)).alias("gains")
+    shares = group_totals(counts.where(is_real), ["word"], shares=F.count("*") / _LABELS_PER_ROW)
+    model = (
+        enrich(counts, shares, Lookup(labels, ("label",)))
+        .groupBy("word", F.pmod(F.xxhash64("label"), F.ceil("shares")).alias("share"))
+        .agg(F.collect_list(F.struct(*labels.columns, gain.alias("gain"))).alias("gains"))
     )
     mentions = products.select("product_key", F.explode("words").alias("word"))
-    known = materialize(enrich(mentions, Lookup(counts.select("word").distinct(), ("word",))))
-    each_share = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shares - 1)))
-    gains = (
-        enrich(known.withColumn("share", each_share), Lookup(model, ("word", "share")))
-        .select("product_key", F.inline("gains"))
-        .groupBy("product_key", "label")
+    known = materialize(enrich(mentions, replace(shares, how="left")))
+    lengths = materialize(known.groupBy("product_key").agg((F.count("shares") + 1).alias("length")))
+
+    def best(gained: Column) -> Column:
+        score = F.col("prior") + (gained + F.col("common_gain")) * _STEP
+        return F.min(F.struct((F.col("length") * F.col("per_word") - score).alias("loss"), "label"))
+
+    each_share = F.explode(F.sequence(F.lit(0), F.ceil("shares") - 1))
+    asking = known.dropna().join(lengths, "product_key").withColumn("share", each_share)
+    by_words = (
+        enrich(asking, Lookup(model, ("word", "share")))
+        .select("product_key", "length", F.inline("gains"))
+        .groupBy("product_key", "length", *labels.columns)
         .agg(F.sum("gain").alias("gain"))
+        .groupBy("product_key")
+        .agg(best(F.col("gain")).alias("best"))
+    )
+    # Different lengths are few: there can be n of them only among n * n / 2 words.
+    by_length = (
+        labels.withColumn("lengths", overall(lengths, F.collect_set("length")))
+        .withColumn("length", F.explode("lengths"))
+        .groupBy("length")
+        .agg(best(F.lit(0)).alias("best"))
     )
-    lengths = Lookup(known.groupBy("product_key").count(), ("product_key",))
-    score = F.col("prior") + F.col("gain") * _STEP - F.col("count") * F.col("per_word")
     return (
-        enrich(materialize(gains), lengths, Lookup(labels, ("label",)))
+        by_words.union(enrich(lengths, Lookup(by_length, ("length",))).drop("length"))
         .groupBy("product_key")
-        .agg(F.min(F.struct(-score, "label"))["label"].alias("predicted_category"))
+        .agg(F.min("best")["label"].alias("predicted_category"))
     )

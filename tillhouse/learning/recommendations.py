@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
 from tillhouse.learning import Evaluated
-from tillhouse.operators.lookups import Lookup, enrich
+from tillhouse.operators.lookups import Lookup, enrich, group_totals
 from tillhouse.operators.ranking import number_rows, top_k_per_group
 from tillhouse.operators.shaping import numbered, repeat_rows
-from tillhouse.plans.baskets import ORDINARY_BASKET, Baskets, recurring_pairs
+from tillhouse.plans.baskets import Baskets, recurring_pairs
 from tillhouse.plans.star import dated_sales
 from tillhouse.sources.dataset import Star
 from tillhouse.sources.scratch import materialize
 
+# A product's rules are spread over rows of about this many, so that none grows too long.
+_RULES_PER_ROW = 256
+
 
 @dataclass(frozen=True)
 class RuleSettings:
@@ -28,15 +31,12 @@ class RuleSettings:
 
     It must hold in ``min_baskets`` baskets and in the share ``min_confidence`` of those of a.
     ``doubt`` baskets are added to that share's denominator, so that rules about rare products weigh
-    less. A basket of more than ``largest_basket`` products is a till's day under the shared walk-in
-    customer, not one person's choice, and makes no rule. Together these bound a product's rules at
-    ``largest_basket / min_confidence``.
+    less. Baskets of every size count.
     """
 
     min_baskets: int = 2
     min_confidence: float = 0.01
     doubt: float = 5
-    largest_basket: int = ORDINARY_BASKET
 
 
 def _rules(history: DataFrame, settings: RuleSettings) -> DataFrame:
@@ -48,7 +48,7 @@ def _rules(history: DataFrame, settings: RuleSettings) -> DataFrame:
             confidence.alias("confidence"),
         )
 
-    pairs = recurring_pairs(Baskets.of(history), settings.min_baskets, settings.largest_basket)
+    pairs = recurring_pairs(Baskets.of(history), settings.min_baskets)
     rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
     return materialize(rules.where(F.col("confidence") >= settings.min_confidence))
 
@@ -86,11 +86,18 @@ def _candidates(
         Lookup(places.toDF("given", "place"), ("given",)),
         Lookup(places.toDF("then", "target"), ("then",)),
     )
-    # With one row of rules per product, the many owners of a best seller can be salted.
-    its_rules = F.collect_list(F.struct("target", "confidence")).alias("its")
-    rules = rules.groupBy("place").agg(its_rules)
+    # With the rules in a few rows per product, the many owners of a best seller can be salted.
+    rules = materialize(rules)
+    shares = group_totals(rules, ["place"], shares=F.ceil(F.count("*") / _RULES_PER_ROW))
+    rules = (
+        enrich(rules, shares)
+        .groupBy("place", F.pmod(F.xxhash64("target"), "shares").alias("share"))
+        .agg(F.collect_list(F.struct("target", "confidence")).alias("its"))
+    )
+    each_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    owners = enrich(owned.where("known"), shares).withColumn("share", each_share)
     suggested = (
-        enrich(owned.where("known"), Lookup(rules, ("place",)))
+        enrich(owners, Lookup(rules, ("place", "share")))
         .select("customer", "products", F.inline("its"))
         .select("customer", "target", F.col("confidence") / F.col("products"))
         .toDF("customer", "place", "evidence")

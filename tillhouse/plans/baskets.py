@@ -130,18 +130,12 @@ class _PrefixFilter:
         return enrich(places, *[Lookup(members.toDF("basket", e), ("basket", e)) for e in "ab"])
 
 
-def recurring_pairs(
-    baskets: Baskets, min_baskets: int, largest_basket: int | None = None
-) -> DataFrame:
+def recurring_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """The pairs that are together in ``min_baskets`` or more, with each product's own support.
 
     The columns are ``product_a`` < ``product_b``, ``baskets``, ``support_a`` and ``support_b``.
-    Baskets of more than ``largest_basket`` products, if that is given, bring no pair together.
     """
-    items = baskets.items
-    if largest_basket is not None:
-        items = items.where(F.col("basket_size") <= largest_basket)
-    counts = _PrefixFilter(items, min_baskets).counts()
+    counts = _PrefixFilter(baskets.items, min_baskets).counts()
     counts = materialize(counts.where(F.col("baskets") >= min_baskets))
     pairs = enrich(counts, *[baskets.details(end, f"key_{end}", f"n_{end}") for end in "ab"])
     ends = [F.struct(F.col(f"key_{e}").alias("key"), F.col(f"n_{e}").alias("n")) for e in "ab"]
