@@ -136,6 +136,37 @@ def tuples_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def nodes(rows: DataFrame) -> list:
+    """The operators of the physical plan before adaptive execution changes it, from the top."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    pending = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    for node in pending:
+        children = node.children()
+        pending.extend(children.apply(index) for index in range(children.size()))
+    return pending
+
+
+def names(rows: DataFrame) -> list[str]:
+    return [node.nodeName() for node in nodes(rows)]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute the rows, and return how many the file scans of their plan had to produce."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    pending, scanned = [execution.executedPlan()], 0
+    for node in pending:
+        if node.nodeName().startswith("Scan parquet"):
+            scanned += node.metrics().apply("numOutputRows").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        children = node.children()
+        pending.extend(children.apply(index) for index in range(children.size()))
+    return scanned
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     def comparable(value):
         if isinstance(value, dt.datetime):

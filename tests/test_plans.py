@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from support import dataset_folder, tuples_of
+from support import dataset_folder, names, nodes, tuples_of
 
 from tillhouse.operators.pairs import pairs_by_blocks
 from tillhouse.plans import marts, merchandise, questions, reshaping, star
@@ -21,20 +21,6 @@ def data(spark) -> Dataset:
     return Dataset(spark, dataset_folder("sf0.001"))
 
 
-def nodes(rows: DataFrame) -> list:
-    """The operators of the physical plan before adaptive execution changes it, from the top."""
-    plan = rows._jdf.queryExecution().executedPlan()
-    pending = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
-    for node in pending:
-        children = node.children()
-        pending.extend(children.apply(index) for index in range(children.size()))
-    return pending
-
-
-def names(rows: DataFrame) -> list[str]:
-    return [node.nodeName() for node in nodes(rows)]
-
-
 def columns(node) -> set[str]:
     return set(node.schema().fieldNames())
 

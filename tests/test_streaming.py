@@ -11,7 +11,16 @@ import pytest
 from awkward import awkward_tables
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from support import Crash, arrow_table, assert_same_table, crash_at, csv_text, run_sql, tuples_of
+from support import (
+    Crash,
+    arrow_table,
+    assert_same_table,
+    crash_at,
+    csv_text,
+    rows_scanned,
+    run_sql,
+    tuples_of,
+)
 
 from tillhouse import model
 from tillhouse.jobs.load import SET_ASIDE_TABLE
@@ -160,6 +169,15 @@ def test_keyed_table_opens_only_the_parts_of_a_batch_and_expires_old_folders(spa
     ]
 
 
+def test_a_batch_with_few_keys_reads_a_small_share_of_a_keyed_table(spark, store):
+    table = sinks.KeyedTable(store, "t", ["key"], part=F.substring("key", 1, 1))
+    rows = spark.range(1_000_000).select("id", F.md5(F.col("id").cast("string")).alias("key"))
+    table.replace(0, rows)
+    some = table.read(matching=rows.where("id < 100").select("key"))
+    assert rows_scanned(some) <= 110_000
+    assert tuples_of(some, "id") == [(n,) for n in range(100)]
+
+
 def test_landing_files_reach_the_star_once_despite_a_crash(store, tmp_path):
     def land(name: str, customers: str, columns=model.FEED_COLUMNS) -> None:
         sales = [{"customer_first_name": who, "sale_date": "1/2/2025"} for who in customers]

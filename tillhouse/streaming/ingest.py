@@ -41,7 +41,7 @@ def feed_to_star(
 
     def write_batch(landed: DataFrame, batch_id: int) -> None:
         batch, refusals = f"feed-{batch_id}", Refusals(spark)
-        # The stream brings just the names, at most ``files_per_batch``, so large files can be split.
+        # The stream brings only names, at most ``files_per_batch``, so large files can be split.
         files = CsvFiles(spark, *[only_this_file(path) for (path,) in landed.collect()])
         with temporarily(typed_sales(accepted_records(files, refusals))) as sales:
             log_files(refusals.files(), "set aside for its header", SET_ASIDE_TABLE)

@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 from tillhouse.sources.scratch import remove_own
 from tillhouse.sources.stores import ParquetStore, checked_name
 
+# Fewer keys than this are handed to the Parquet reader, which then reads one page for each.
+_MOST_PUSHED_KEYS = 200
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 def start(
     stream: DataFrame,
@@ -41,9 +45,11 @@ class KeyedTable:
     stored as a folder of changes, and a reader takes each key from the newest folder that has it.
 
     ``part`` is an expression over the key with a bounded number of plain values, such as a month.
-    Every folder is divided by it, and a batch opens only the parts that its own keys lie in. Every
-    ``snapshot_every``-th batch stores in full the parts that changed since the last snapshot. The
-    folders that this supersedes stay for running readers until the next snapshot, which removes
+    Every folder is divided by it, and a batch opens only the parts that its own keys lie in. Files
+    are sorted by key, so of those a batch with few text keys reads only the pages that hold them.
+
+    Every ``snapshot_every``-th batch stores in full the parts that changed since the last snapshot.
+    The folders that this supersedes stay for running readers until the next snapshot, which removes
     those that this object wrote. A folder counts only once it is marked complete.
     """
 
@@ -92,8 +98,14 @@ class KeyedTable:
 
     def _store(self, name: str, rows: DataFrame) -> None:
         folder = self._folder / name
-        divided = rows.withColumn("part", self._part).hint("rebalance", "part")
-        divided.write.mode("overwrite").partitionBy("part").parquet(str(folder))
+        divided = rows.withColumn("part", self._part)
+        if name.endswith("snapshot"):
+            # Ranges that do not overlap, and grow more as the table does.
+            divided = divided.repartitionByRange("part", *self._key)
+        else:
+            divided = divided.hint("rebalance", "part")
+        writer = divided.sortWithinPartitions("part", *self._key).write.options(**_SMALL_PAGES)
+        writer.mode("overwrite").partitionBy("part").parquet(str(folder))
         (folder / "_schema.json").write_text(rows.schema.json())
         (folder / "_COMPLETE").write_text()
         self._own_folders.add(name)
@@ -130,8 +142,23 @@ class KeyedTable:
         # Structs compare equal where their nulls are, so a null key matches too.
         key = F.struct(*matching.columns)
         wanted = matching.select(key.alias("_key")).distinct()
-        return self._open(live, parts).join(wanted, key == F.col("_key"), "semi").drop("_batch")
+        rows, leading = self._open(live, parts), self._key[0]
+        if (leading, "string") in matching.dtypes:
+            values = [row[0] for row in matching.select(leading).distinct().take(_MOST_PUSHED_KEYS)]
+            if 0 < len(values) < _MOST_PUSHED_KEYS and None not in values:
+                rows = rows.where(_one_of(leading, sorted(values)))
+        return rows.join(wanted, key == F.col("_key"), "semi").drop("_batch")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max("_batch").over(Window.partitionBy(*self._key))
         return rows.withColumn("_newest", newest).where("_batch = _newest").drop("_newest")
+
+
+def _one_of(column: str, texts: Sequence[str]) -> str:
+    """A binary search as a condition. Of a long IN list, Parquet would use only the two ends."""
+    half = len(texts) // 2
+    middle = f"string(X'{texts[half].encode().hex()}')"
+    if not half:
+        return f"`{column}` = {middle}"
+    lower, upper = _one_of(column, texts[:half]), _one_of(column, texts[half:])
+    return f"(`{column}` < {middle} AND {lower} OR `{column}` >= {middle} AND {upper})"
