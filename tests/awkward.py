@@ -75,6 +75,10 @@ def _stored_star(dice: _Dice) -> dict[str, list[dict]]:
         }
         for number, day in enumerate(days)
     ]
+    for row in tables["wh_dates"][1:]:
+        row["quarter"] = row["month"] and (row["month"] + 2) // 3
+    for row in tables["wh_customers"][::2]:
+        row["customer_pet_type"] = "cat"
 
     def sale(**fixed) -> dict:
         keys = {f"{name}_key": dice.skewed(name, count + 2) for name, count in sizes.items()}

@@ -4,6 +4,7 @@ import pytest
 from support import csv_text, dataset_folder
 
 from tillhouse.cli import main
+from tillhouse.jobs.corrections import ANONYMOUS
 from tillhouse.sources.databases import Database
 
 # Made-up sales; the second has no date.
@@ -38,10 +39,28 @@ def test_each_stage_runs_alone_and_a_merge_unbalances_staging(run, tmp_path):
     assert "2 months are balanced" in run("reconcile")
     assert "sales_wide: 2 rows" in run(f"export wide --to {tmp_path}/out")
     assert "unchanged: 2 rows" in run("upsert product")
+    assert "no row differs" in run("differences")
     assert "fact_sales: 4 rows" in run("merge monday")
+    assert "0 rows lost, 2 gained" in run("differences", status=1)
+    assert "files_after: 1" in run("compact")
     assert "differ" in run("reconcile", status=1)
 
 
+def test_an_arranged_warehouse_answers_questions(run):
+    run("run --stages load star")
+    run("arrange")
+    assert "2.5|" in run("drill --where year=2025 year=2026 --by product_name")
+    assert "rope" in run("top product_sales_rank")
+    assert "2.5|" in run(f"ledger {ANONYMOUS}")
+
+
+def test_runs_are_published_refreshed_and_rolled_back(run, tmp_path):
+    run("run --stages load star")
+    assert "stopped" in run(f"publish first --to {tmp_path}/runs --stop-after 1")
+    assert "1-monday" in run(f"refresh monday --to {tmp_path}/marts")
+    assert "back at run 0-start" in run(f"rollback --to {tmp_path}/marts")
+
+
 def test_the_whole_run_works_through_databases(spark, environment, run):
     url = Database.in_process(spark).url
     environment |= {"TILLHOUSE_WAREHOUSE_URL": url, "TILLHOUSE_REPORTS_URL": url}
@@ -52,7 +71,7 @@ def test_the_whole_run_works_through_databases(spark, environment, run):
     assert "needs a folder" in run("merge monday", status=1)
 
 
-@pytest.mark.parametrize("headers", ["per-file", "uniform", "uniform-lines"])
+@pytest.mark.parametrize("headers", ["per-file", "widened", "uniform", "uniform-lines"])
 def test_other_ways_to_read_headers(run, headers):
     assert "staging: 2 rows" in run(f"load --headers {headers}")
 

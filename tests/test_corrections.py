@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from support import Crash, crash_at, frame, star_of, tuples_of, write_dataset
 
 from tillhouse import model
-from tillhouse.jobs import corrections, increments
+from tillhouse.jobs import compaction, corrections, increments
 from tillhouse.plans.bridges import revenue_bridge
 from tillhouse.plans.estimates import category_overlap
 from tillhouse.queries.building_blocks import dedup_by_key
@@ -85,6 +85,32 @@ def test_a_stopped_withdrawal_is_finished_and_spares_later_loads(spark, store):
         assert customers == [("a", 30), ("c", 60)]
 
 
+def test_batches_outlast_erasure_upsert_and_compaction(spark, store):
+    def staged(*rows: tuple):
+        columns = ("customer_first_name", "customer_age", "id", "sale_date")
+        return frame(spark, "staged_sales", [dict(zip(columns, row)) for row in rows])
+
+    def stored() -> list[tuple]:
+        both = store.read(model.FACT_TABLE).join(store.read("dim_customer"), "customer_key", "full")
+        is_anonymous = F.col("customer_key") == corrections.ANONYMOUS
+        return tuples_of(both, "source_sale_id", "customer_first_name", is_anonymous)
+
+    long_ago, today = dt.date(2018, 1, 1), dt.date(2024, 1, 1)
+    batch = staged(("silent", 20, "1", long_ago), ("a", 30, "2", today), ("b", 40, "3", today))
+    later = staged(("c", 50, "4", today))
+    increments.merge_batch(batch, store, "first")
+    increments.merge_batch(later, store, "second")
+    assert corrections.erase_inactive_customers(store)["customers_erased"] == 1
+    increments.upsert_dimension(staged(("c", 51, "5", today)), store, model.CUSTOMER)
+    compaction.compact(store, model.FACT_TABLE)
+    increments.merge_batch(batch, store, "first")
+    assert stored() == [(1, None, True), (2, "a", False), (3, "b", False), (4, "c", False)]
+    corrections.withdraw_loads(batch, store, "first", F.col("id") == "3", later)
+    increments.merge_batch(batch, store, "first")
+    assert stored() == [(1, None, True), (2, "a", False), (4, "c", False)]
+    assert tuples_of(store.read("dim_customer"), "customer_age") == [(30,), (51,), (None,)]
+
+
 def test_revenue_bridge(spark):
     sales = [
         *[sale(2020, 10.0, 3, product_key="both"), sale(2021, 20.0, 4, product_key="both")],

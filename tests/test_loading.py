@@ -14,7 +14,8 @@ from support import csv_text, frame, tuples_of
 
 from tillhouse.jobs import load
 from tillhouse.model import FEED_COLUMNS, STAGING_TABLE
-from tillhouse.sources.exports import read_csv, scan_lines
+from tillhouse.sources.exports import accepted_records, read_csv
+from tillhouse.sources.records import CsvFiles
 from tillhouse.sources.replay import land_archive, with_archived_names
 
 
@@ -61,9 +62,10 @@ def test_every_mix_of_carriage_returns_and_empty_fields_stays(spark, land):
     values = {"": None, "x": "x", '"\r"': "\r", '"x\r"': "x\r"}
     rows = list(product(values, repeat=3))
     unix, windows = ("".join(",".join(row) + end for row in rows) for end in ("\n", "\r\n"))
-    lines = scan_lines(spark.read, land(unix=unix, windows=windows), "abc")
+    pattern = land(unix=csv_text([]) + unix, windows=csv_text([]) + windows)
+    lines = accepted_records(CsvFiles(spark, pattern))
     expected = [tuple(map(values.get, row)) for row in rows] * 2
-    assert Counter(tuples_of(lines, "a", "b", "c")) == Counter(expected)
+    assert Counter(tuples_of(lines, *FEED_COLUMNS[:3])) == Counter(expected)
 
 
 def test_short_records_are_padded_and_long_ones_cut(land, store):
@@ -118,6 +120,24 @@ def test_loading_by_header_reports_unknown_and_missing_columns(land, store):
     assert layouts == [([], []), (["note"], ["supplier_country"])]
 
 
+def test_added_columns_widen_the_table_whatever_they_are_called(land, store):
+    pattern = land(
+        one='Z,id, a.b ,z,,record_number\n1,2, 3 ,4,5,6,surplus\n\n7\n',
+        two='sale_quantity,`é`\r\n12.7,"x,\r\n"\r\n',
+        header_only="only here",
+    )
+    assert load.load_widened(pattern, store) == load.load_widened(pattern, store)
+    added = ["`é`", "a.b", "only here", "record_number", "z"]
+    staging = store.read(STAGING_TABLE)
+    assert staging.columns == [*FEED_COLUMNS, "source_file_", "record_number_", *added]
+    listed = load.with_added_as_lists(staging)
+    assert tuples_of(listed, "record_number", "id", "sale_quantity", "added_values") == [
+        (1, "2", None, [None, " 3 ", None, "6", "1"]),
+        (1, None, 12, ["x,\r\n", None, None, None, None]),
+        (2, None, None, [None, None, None, None, "7"]),
+    ]
+
+
 def test_uniform_files_may_have_any_order_and_extra_columns(land, store):
     text = csv_text(
         [{"id": "1", "sale_quantity": "12.7", "Note": "x"}], ["Note", *FEED_COLUMNS[::-1]]

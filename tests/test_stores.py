@@ -31,7 +31,17 @@ def test_names_cannot_leave_the_store(spark, store, name):
         store.write(name, spark.range(1))
 
 
-@pytest.mark.parametrize("moves_done", [0, 2, 4])
+def test_an_append_that_stopped_before_it_was_written_starts_over(spark, store):
+    store.write("t", spark.range(2))
+    with crash_at(SharedPath, "move_to", 0), pytest.raises(Crash):
+        store.append_once("t", "first", spark.range(2, 10))
+    assert ids(store) == [0, 1]
+    store.append_once("t", "second", spark.range(10, 12))
+    store.append_once("t", "first", spark.range(2, 10))
+    assert ids(store) == list(range(12))
+
+
+@pytest.mark.parametrize("moves_done", [1, 2, 3, 4, 5])
 def test_an_interrupted_append_is_finished_once(spark, store, moves_done):
     store.write("t", spark.range(2))
     batch = spark.range(2, 10, numPartitions=4)
@@ -39,19 +49,22 @@ def test_an_interrupted_append_is_finished_once(spark, store, moves_done):
         store.append_once("t", "first", batch)
     with pytest.raises(RuntimeError, match="unfinished"):
         store.append_once("t", "second", batch)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        store.swap_in("t", store.read("t"))
     for _ in range(2):
         store.append_once("t", "first", batch)
         assert ids(store) == list(range(10))
 
 
-@pytest.mark.parametrize("moves_done", [0, 1, 2])
+@pytest.mark.parametrize("moves_done", [0, 1, 2, 3])
 def test_an_interrupted_swap_leaves_the_old_or_the_new_table(spark, store, moves_done):
-    store.write("t", spark.range(3))
+    store.append_once("t", "first", spark.range(3))
     with crash_at(SharedPath, "move_to", moves_done), pytest.raises(Crash):
         store.swap_in("t", store.read("t").withColumn("id", F.col("id") + 10))
+    store.append_once("t", "first", spark.range(3))
     assert ids(store) == ([10, 11, 12] if moves_done else [0, 1, 2])
     store.swap_in("t", spark.range(1))
-    assert ids(store) == [0]
+    assert (ids(store), store.batches("t")) == ([0], ["first"])
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_are_freed(spark):

@@ -112,7 +112,7 @@ class Commands:
         print(f"back at run {Releases(self._spark, to).roll_back()}")
 
     def refresh(self, batch_id: str, to: str) -> None:
-        """Add the staging table to the published entity marts; only the first call reads the fact."""
+        """Add the staging table to the published entity marts, reading the fact only at first."""
         store, releases = self._folder_store(), Releases(self._spark, to)
         if not releases.history():
             refresh.start_marts(Star(store.read), releases, store.batches(model.FACT_TABLE))
@@ -262,8 +262,8 @@ def _parser() -> argparse.ArgumentParser:
     sub["refresh"].add_argument("batch_id")
     sub["compact"].add_argument("table", nargs="?", default=model.FACT_TABLE)
     sub["compact"].add_argument("--target-mb", type=int, default=compaction.TARGET_BYTES >> 20)
-    sub["drill"].add_argument("--where", nargs="+", default=[], metavar="ATTRIBUTE=VALUE")
-    sub["drill"].add_argument("--by", nargs="+", default=[], choices=ATTRIBUTES, metavar="ATTRIBUTE")
+    sub["drill"].add_argument("--where", nargs="+", default=[], metavar="NAME=VALUE")
+    sub["drill"].add_argument("--by", nargs="+", default=[], choices=ATTRIBUTES, metavar="NAME")
     sub["ledger"].add_argument("customer_key")
     sub["top"].add_argument("rank", choices=serving.RANKS)
     sub["top"].add_argument("--first", type=int, default=1)

@@ -57,7 +57,7 @@ def _misfits(sizes: Mapping[str, int], target_bytes: int) -> list[dict[str, int]
 def _resized(
     store: ParquetStore, name: str, files: Mapping[str, int], target_bytes: int
 ) -> DataFrame:
-    """The rows in partitions of the target size. Small files are packed together with no shuffle."""
+    """The rows in partitions of the target size. Small files are packed with no shuffle."""
     reader = reader_in_parts(store.spark, target_bytes, packed=True).option("mergeSchema", True)
     rows = reader.parquet(*[str(store.path(name) / file) for file in files])
     if max(files.values()) < target_bytes:

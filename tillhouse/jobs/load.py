@@ -116,7 +116,7 @@ def load_widened(
 
 
 def with_added_as_lists(staging: DataFrame) -> DataFrame:
-    """A widened staging table in a fixed shape, with ``added_columns`` and their ``added_values``."""
+    """A widened staging table in a fixed shape, with ``added_columns`` and ``added_values``."""
     fixed = [*FEED_COLUMNS, "source_file", "record_number"]
     added = staging.columns[len(fixed) :]
     slots = [f"added_{number}" for number in range(len(added))]

@@ -12,13 +12,12 @@ import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.jobs.increments import merge_dimensions
 from tillhouse.jobs.publishing import Run
 from tillhouse.jobs.rebuild import content_mark
-from tillhouse.model import CUSTOMER, FACT_TABLE, PRODUCT, STORE, SUPPLIER
+from tillhouse.model import CUSTOMER, PRODUCT, STORE, SUPPLIER
 from tillhouse.operators.distinct_sets import as_sets, next_numbers, union_sizes
 from tillhouse.operators.lookups import Lookup, enrich
 from tillhouse.operators.shaping import stack_labelled

@@ -32,7 +32,7 @@ ATTRIBUTES = {name: entity.table for entity in ENTITIES for name in entity.attri
 
 
 def period() -> Column:
-    """The month of ``date_key``. Taken from the key alone, it is the same for a sale and its day."""
+    """The month of ``date_key``. It follows from the key alone, so a sale and its day agree."""
     return F.expr("date_key div 100")
 
 
@@ -102,7 +102,8 @@ class Question:
 def _condition(wanted: object) -> Callable[[Column], Column]:
     if callable(wanted):
         return wanted
-    return lambda column: column.isin(*wanted if isinstance(wanted, list | tuple | set) else [wanted])
+    allowed = wanted if isinstance(wanted, list | tuple | set) else [wanted]
+    return lambda column: column.isin(*allowed)
 
 
 def _within_dates(sales: DataFrame, days: DataFrame) -> DataFrame:

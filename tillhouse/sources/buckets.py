@@ -90,7 +90,8 @@ def store_colocated(
         lambda: store.write(f"{name}_hot_facts", of_keys("semi").sortWithinPartitions(key, *order)),
     ]
     side_by_side(spark, lambda write: write(), writes)
-    store.write_note(name, json.dumps({"key": key, "buckets": buckets}))
+    columns = {f"{name}_facts": facts.schema.toDDL(), f"{name}_dimension": dimension.schema.toDDL()}
+    store.write_note(name, json.dumps({"key": key, "buckets": buckets, "columns": columns}))
 
 
 def open_colocated(store: ParquetStore, name: str) -> CoLocated:
@@ -98,13 +99,13 @@ def open_colocated(store: ParquetStore, name: str) -> CoLocated:
     if not (note := store.read_note(name)):
         raise FileNotFoundError(f"{name} is not stored completely in {store.root}")
     spark, layout = store.spark, json.loads(note)
-    key, buckets = layout["key"], layout["buckets"]
+    key, buckets, columns = layout["key"], layout["buckets"], layout["columns"]
 
     def bucketed(table: str) -> DataFrame:
         in_catalog = _catalog_name(store, table, key, buckets)
         location = store.path(table).uri().replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {in_catalog} ({store.read(table).schema.toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {in_catalog} ({columns[table]}) "
             f"USING parquet CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         spark.catalog.refreshTable(in_catalog)

@@ -71,7 +71,7 @@ class CsvFiles:
         is_large |= F.col("_metadata.file_size") > part_bytes
         self._small = listing.where(~is_large).select(
             F.col("_metadata.file_path").alias("file"),
-            F.ltrim(F.col("content").cast("string"), F.lit("﻿")).alias("content"),
+            F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}")).alias("content"),
         )
         if not listing.where(is_large).isEmpty():
             self._large = FileParts(spark, patterns, part_bytes, is_large)
@@ -95,7 +95,8 @@ class CsvFiles:
         if not self._large:
             return records
         layouts = self._large.headers.select("file", layout(F.col("text")).alias("layout"))
-        return records.unionByName(self._large.records().join(_sent_if_few(layouts), "file"))
+        of_large = self._large.records().join(_sent_if_few(layouts), "file")
+        return records.union(of_large.select(*records.columns))
 
 
 class FileParts:

@@ -225,7 +225,7 @@ class ParquetStore:
         self._exchange(name, files, rows, f"_withdrawn/{batch_id}", f"_applied/{new_id}")
 
     def replace_files(self, name: str, files: Sequence[str], rows: DataFrame) -> None:
-        """Put rows in place of some files of one of a table's folders, which go to ``_replaced``."""
+        """Put rows in place of some files that share a folder; those go to ``_replaced``."""
         aside = f"_replaced/{uuid.uuid4().hex}"
         self._exchange(name, files, rows, aside, f"{aside}/_exchange.json")
 
