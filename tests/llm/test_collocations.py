@@ -65,7 +65,8 @@ def plain_ranking(counts: Counter, min_count: int, limit: int) -> list[tuple]:
 def test_counts_and_ranks_are_the_plain_ones(as_if_large, bucket_suffixes):
     rows = made_up_texts()
     docs = with_clashing_columns(table(as_if_large, TEXTS, rows))
-    counts, expected = count_phrases(docs, 4, 3, bucket_suffixes=bucket_suffixes), plain_counts(rows)
+    counts = count_phrases(docs, 4, 3, bucket_suffixes=bucket_suffixes)
+    expected = plain_counts(rows)
     assert tuples_of(counts.phrases) == sorted((*key, n) for key, n in expected.items() if n >= 3)
     ranked = strongest(counts, score_phrases(counts, 4, 80), 150)
     assert tuples_of(ranked) == plain_ranking(expected, 3, 150)

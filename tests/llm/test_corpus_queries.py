@@ -48,5 +48,5 @@ def test_held_out_labels_shape_no_score(spark, tmp_path, query):
     }
     labels = queries.table(spark, folder, "labels").withColumns(flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    given, altered = (tuples_of(query(spark, f), "doc_id", "score") for f in (folder, str(tmp_path)))
-    assert dict(altered) == pytest.approx(dict(given))
+    given, altered = (query(spark, str(f)).select("doc_id", "score") for f in (folder, tmp_path))
+    assert dict(tuples_of(altered)) == pytest.approx(dict(tuples_of(given)))

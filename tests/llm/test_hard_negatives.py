@@ -72,8 +72,8 @@ def test_the_index_omits_dimensions_and_still_finds_every_pair():
 
 
 def test_odd_and_repeated_rows(spark):
-    rows = [(0, 1, [1.0, 0.0]), (1, 1, [0.5, 0.5]), (2, 2, [0.45, -0.999])]
-    rows += [rows[2], (2, 3, [0.5, 0.0]), (3, None, [0.5, 0.0]), (None, 2, [0.5, 0.0]), (4, 2, None)]
+    rows = [(0, 1, [1.0, 0.0]), (1, 1, [0.5, 0.5]), (2, 2, [0.45, -0.999]), (4, 2, None)]
+    rows += [rows[2], (2, 3, [0.5, 0.0]), (3, None, [0.5, 0.0]), (None, 2, [0.5, 0.0])]
     rows += [(n, 2, [0.5, odd]) for n, odd in enumerate([None, float("nan"), float("-inf")], 5)]
     vectors = labelled_vectors(with_clashing_columns(table(spark, EMBEDDINGS, rows)))
     mined = NegativeMiner().mine(vectors, F.col("vec_id") == 0)

@@ -46,7 +46,8 @@ def test_priors_are_the_best_linear_predictions_from_all_other_rows(spark, monke
     expected = []
     for row, others in enumerate(~np.eye(60, dtype=bool)):
         covariance = shared[others][:, others] + noise * np.eye(59)
-        expected.append(mean + shared[row, others] @ np.linalg.solve(covariance, good[others] - mean))
+        weights = np.linalg.solve(covariance, shared[row, others])
+        expected.append(mean + weights @ (good[others] - mean))
     found = tuples_of(with_site_priors(rows), "truth", "path_prior")
     assert [prior for _, prior in found] == pytest.approx(expected)
 

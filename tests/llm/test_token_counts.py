@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from support import tuples_of
 from tokenizers import Tokenizer
 
+from tillhouse.llm import queries
 from tillhouse.llm.token_counts import count_tokens, pre_token_pieces
 from tillhouse.llm.vocabularies import piece_counter, pre_token_splitter, tokenizer_file
 
@@ -79,3 +80,11 @@ def test_rows_with_one_id_add_up(spark):
 
 def test_no_documents(spark):
     assert count_tokens(documents(spark, []), BYTES).count() == 0
+
+
+def test_a_text_overflows_the_context_from_its_513th_token(spark, tmp_path):
+    documents(spark, [(n, " a" * n) for n in (0, 512, 513)]).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    counts = tuples_of(queries.token_counts(spark, str(tmp_path)), "n_tokens", "over_limit")
+    assert counts == [(0, False), (512, False), (513, True)]

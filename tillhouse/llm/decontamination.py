@@ -171,7 +171,7 @@ class Decontaminator:
         )
 
     def _stretches(self, texts: DataFrame, anchors: DataFrame, widths: list[int]) -> DataFrame:
-        """Each text that has an anchor, with its ``stretches`` from a ``first`` to a ``last`` one."""
+        """Each text with anchors, and its ``stretches`` from a ``first`` to a ``last`` one."""
         width = F.col("width")
         split = texts.select("text_key", _words().alias("words"))
         split = split.withColumn("width", F.explode(F.lit(widths)))
@@ -185,7 +185,7 @@ class Decontaminator:
         )
 
     def _steps(self, suspects: DataFrame, stretches: DataFrame) -> DataFrame:
-        """Each ``start`` at which a ``shingle`` enters the window (``sign`` 1) or leaves it (-1)."""
+        """Each ``start`` at which a ``shingle`` enters the window (``sign`` 1) or leaves (-1)."""
         length, final, place = self._length(), _last_place(self._width()), F.col("place")
         bounded = (
             suspects.select("text_key", "text")
@@ -289,7 +289,7 @@ def _windows(steps: DataFrame) -> DataFrame:
 def votes(summed: Callable[[Column], Column]) -> list[Column]:
     """Sums over rows of ``shingle`` and ``weight``: the ``total``, and the weight for each bit."""
     lanes = 1 << _LANE_BITS | 1
-    addends = [F.expr(f"((shingle >>> {shift}) & {lanes}L) * weight") for shift in range(_LANE_BITS)]
+    addends = [F.expr(f"((shingle >>> {n}) & {lanes}L) * weight") for n in range(_LANE_BITS)]
     counters = [summed(addend).alias(f"votes_{shift}") for shift, addend in enumerate(addends)]
     return [summed(F.col("weight")).alias("total"), *counters]
 

@@ -3,7 +3,7 @@
 A source's documents are laid end to end in a seeded random order, again and again if it has to
 repeat, until this tape is as long as the source's target. The tape is cut into blocks of equal
 numbers of words, and a document belongs to the block in which it starts. That fixes each source's
-quota of blocks exactly. No document is cut: the end of a tape is filled with the one that fits best.
+quota of blocks exactly. No document is cut: a tape ends with the one that fits best.
 
 The quotas are dealt to the output shards down a binary tree. Each node draws the blocks of its left
 half from a multivariate hypergeometric distribution, which is just what shuffling all blocks would
@@ -126,7 +126,7 @@ def plan_mix(
         _targets(sizes, weight, share, most_epochs)
         .withColumn("tape", F.round("target").cast("long"))
         .withColumn("quota", F.ceil(F.col("tape") / block_words))
-        .transform(_in_strata, min(strata, n_sources := sizes.count()), n_sources)
+        .transform(_in_strata, strata, sizes.count())
     )
     quotas = sources.groupBy("stratum").agg(F.sum("quota").alias("quota"))
     blocks = sources.agg(F.sum("quota")).first()[0] or 0
@@ -185,8 +185,9 @@ def _targets(sizes: DataFrame, weight: Column, share: float, most_epochs: int) -
 def _in_strata(sources: DataFrame, strata: int, n_sources: int) -> DataFrame:
     """Add each source's ``stratum``, and the ``first_block`` that it has of the stratum's."""
     through = F.sum("quota").over(Window.partitionBy("stratum").orderBy("number"))
-    stratum = _div(F.col("number") * strata, F.lit(max(n_sources, 1))).cast("int")
-    return sources.withColumn("stratum", stratum).withColumn("first_block", through - F.col("quota"))
+    stratum = _div(F.col("number") * min(strata, n_sources), F.lit(max(n_sources, 1))).cast("int")
+    placed = sources.withColumn("stratum", stratum)
+    return placed.withColumn("first_block", through - F.col("quota"))
 
 
 def _on_tapes(documents: DataFrame, sources: DataFrame, seed: int) -> DataFrame:

@@ -55,7 +55,7 @@ def top_k(
 
     Rows with a null id, vector or component take no part. Of several rows with one id, the
     smallest vector counts. A short vector is continued with zeros. Scores are exact, and those
-    beyond the range of a long become its ends.
+    beyond the range of a long become its ends. Other columns are not read, whatever their names.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
