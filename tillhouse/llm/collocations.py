@@ -6,13 +6,11 @@ gives the lowest. A phrase that mostly occurs inside one longer phrase is only a
 
 from __future__ import annotations
 
-from math import ceil, sqrt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.phrase_counts import PhraseCounts, count_phrases
-from tillhouse.llm.steps import broadcast_or_shuffle, settle
+from tillhouse.llm.steps import settle
 from tillhouse.operators.lookups import Lookup, enrich
 
 # The score of a phrase whose sides occur nowhere else.
@@ -42,9 +40,10 @@ def mine_collocations(
 
 
 def score_phrases(counts: PhraseCounts, most_words: int, fragment_percent: int) -> DataFrame:
-    """Each phrase of several words with ``a``, ``l``, ``r`` and ``score``; ties go to the first cut.
+    """Each phrase of several words with ``a``, ``l``, ``r`` and ``score`` of its weakest cut.
 
-    A phrase is left out if one longer phrase around it has ``fragment_percent`` of its count.
+    Of equally weak cuts the first counts. A phrase is left out if one longer phrase around it has
+    ``fragment_percent`` of its count.
     """
     phrases = counts.phrases.select(
         "lang", "phrase", F.col("count").alias("a"), F.split("phrase", " ").alias("words")
@@ -83,15 +82,28 @@ def score_phrases(counts: PhraseCounts, most_words: int, fragment_percent: int)
 
 
 def strongest(counts: PhraseCounts, scored: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` phrases of each lang. Heats come first, so no task gets a whole lang."""
-    n_phrases = counts.phrases.count()
-    heat = F.pmod(F.xxhash64("phrase"), F.lit(1 + ceil(sqrt(n_phrases / max(limit, 1)))))
-    for group in (("lang", heat), ("lang",)):
-        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        scored = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
-    names = counts.totals.agg(F.sum(F.octet_length("lang") + 64)).first()[0] or 0
-    return scored.join(broadcast_or_shuffle(counts.totals, names), "lang").select(
-        "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"
+    """The first ``limit`` phrases of each lang. No task gets more than about twice as many.
+
+    The phrases are dealt to twice ``limit`` heats. Whatever is weaker than ``limit`` of the heats'
+    winners is out, and only the few others are ranked.
+    """
+    weakness = F.struct(-F.col("score"), -F.col("a"), F.col("phrase"))
+    scored = settle(scored).withColumn("weakness", weakness)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("weakness")).cast("long")
+    bars = (
+        scored.groupBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(2 * max(limit, 1))))
+        .agg(F.min("weakness").alias("weakness"))
+        .withColumn("rank", rank)
+        .where(F.col("rank") == limit)
+        .select("lang", F.col("weakness").alias("bar"))
+    )
+    return (
+        enrich(scored, Lookup(settle(bars), ("lang",), "left"))
+        .where("bar IS NULL OR weakness <= bar")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= limit)
+        .join(counts.totals, "lang")
+        .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
     )
 
 

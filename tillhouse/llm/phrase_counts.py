@@ -32,6 +32,7 @@ from tillhouse.llm.tasks import (
     list_column,
     map_batches,
     places_in_runs,
+    release_memory,
     split_words,
     whole_text,
     word_hashes,
@@ -50,7 +51,7 @@ _FOLDING = bytes.maketrans(
 )
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _TEXT_BYTES_PER_SUFFIX = 6
-_STRETCH_BYTES = 4 << 20
+_STRETCH_BYTES = 2 << 20
 _SUFFIXES_AT_ONCE = 1 << 19
 
 # A row is either a ``phrase`` with its ``count``, or ``count`` packed ``suffixes`` of a ``bucket``.
@@ -64,7 +65,7 @@ _ROWS_BATCH = pa.schema(
 
 @dataclass(frozen=True)
 class PhraseCounts:
-    """``phrases`` has ``lang``, ``phrase`` and ``count``; ``totals`` has ``lang`` and words ``n``."""
+    """``phrases`` has ``lang``, ``phrase`` and ``count``; ``totals`` each lang's words ``n``."""
 
     phrases: DataFrame
     totals: DataFrame
@@ -125,7 +126,7 @@ class _Route:
 
 
 def _crowded_buckets(rows: DataFrame, bucket_suffixes: int) -> DataFrame:
-    """Each ``bucket`` whose ``load`` is too much for one task, and the ``shares`` to cut it into."""
+    """Each ``bucket`` whose ``load`` is too much for one task, and its number of ``shares``."""
     return (
         rows.where("bucket IS NOT NULL")
         .groupBy("bucket")
@@ -151,6 +152,7 @@ def _sort_buckets(
         if whole:
             bucket = _Suffixes.unpack(pa.concat_batches(whole))
             yield from bucket.phrases(route.leading, route.depth, min_count).to_batches()
+        release_memory()
 
     # The share follows from the sending task alone, so a retried task sends each suffix as before.
     return (
