@@ -57,7 +57,11 @@ def url_levels(url: Column) -> tuple[Column, Column]:
 
 @dataclass(frozen=True)
 class StepClassifier:
-    """Logistic regression on steps: a weight for each threshold that a feature exceeds."""
+    """Logistic regression on steps: a weight for each threshold that a feature exceeds.
+
+    Each feature's weights shrink as hard as the sample suggests (MacKay, 1992), so a feature that
+    says nothing about the labels adds no noise.
+    """
 
     base_rate: float
     intercept: float
@@ -78,12 +82,17 @@ class StepClassifier:
         ]
         exceeds = [sample[name].to_numpy() > edge for name, edge in edges]
         design = np.column_stack([np.ones(len(labels)), *exceeds]).astype(np.float32)
-        weights = np.zeros(design.shape[1])
-        for _ in range(12):
+        owners = np.array([len(FEATURES), *(FEATURES.index(name) for name, _ in edges)])
+        weights, ridge = np.zeros(len(owners)), np.full(len(owners), _RIDGE)
+        for _ in range(20):
             chance = sigmoid(prior + design @ weights.astype(np.float32))
-            slope = design.T @ (chance - labels).astype(np.float32) + _RIDGE * weights
+            slope = design.T @ (chance - labels).astype(np.float32) + ridge * weights
             curvature = (design.T * (chance * (1 - chance)).astype(np.float32)) @ design
-            weights -= np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
+            covariance = np.linalg.inv(curvature + np.diag(ridge))
+            weights -= covariance @ slope
+            determined = np.bincount(owners, 1 - ridge * covariance.diagonal())
+            spread = np.bincount(owners, weights**2) + 1e-9
+            ridge = np.maximum(determined / spread, _RIDGE)[owners]
         steps = tuple((*edge, weight) for edge, weight in zip(edges, weights[1:].tolist()))
         return cls(base_rate, float(weights[0]), steps)
 
