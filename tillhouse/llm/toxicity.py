@@ -49,7 +49,9 @@ _PLAIN_WORDS = bytes.maketrans(
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
 _GRAM_SIZES = range(3, 9)
-_SLOT_BITS, _EMBEDDING = 22, 2
+# Words and n-grams are hashed to slots, of which the most telling get a row of the embeddings.
+_SLOT_BITS, _ROWS, _EMBEDDING = 22, 1 << 16, 2
+_VOCABULARY_BYTES = 1 << 20
 # The updates after which each channel of the embeddings is started: one broad and one selective.
 _WARM_UPDATES = (6, 14)
 _UNEXPLAINED_RISK = 0.05
@@ -97,7 +99,8 @@ class _Texts:
         """The numbers of texts and of words, once for each word that a text has."""
         size = len(self.vocabulary)
         pairs = np.repeat(np.arange(len(self.counts)) * size, self.counts) + self.codes
-        return np.divmod(np.unique(pairs), size)
+        pairs.sort()
+        return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
 
     def worst_windows(self, scores: np.ndarray) -> np.ndarray:
         """The highest-scoring window of each text that has words."""
@@ -111,9 +114,9 @@ def _inputs(features: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class _Lexicon:
-    """The hash slots of distinct ``words``, and of the byte n-grams that start at each place.
+    """The slots or rows of distinct ``words``, and of the byte n-grams that start at each place.
 
-    A word has ``lengths`` places, counting a mark at either end. Slot 0 stands for none.
+    A word has ``lengths`` places, counting a mark at either end. Number 0 stands for none.
     """
 
     words: np.ndarray
@@ -121,7 +124,13 @@ class _Lexicon:
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, vocabulary: pa.Array) -> _Lexicon:
+    def in_rows(cls, vocabulary: pa.Array, rows: np.ndarray) -> _Lexicon:
+        parts = (cls.in_slots(vocabulary[s]) for s in text_slices(vocabulary, _VOCABULARY_BYTES))
+        looked_up = [(rows.take(p.words), rows.take(p.grams), p.lengths) for p in parts]
+        return cls(*map(np.hstack, zip(*looked_up)))
+
+    @classmethod
+    def in_slots(cls, vocabulary: pa.Array) -> _Lexicon:
         words = pc.utf8_lower(vocabulary).cast(pa.large_binary()).to_pylist()
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
         marked = np.frombuffer(b"<" + b"><".join(words) + b">" + bytes(_GRAM_SIZES[-1]), np.uint8)
@@ -152,16 +161,15 @@ class _Lexicon:
     def descend(self, embeddings: np.ndarray, steps: np.ndarray) -> None:
         """Move each word's features by these steps, that of its characters in equal parts."""
         of_word, of_spelling = np.split(steps, 2, axis=1)
-        shares = (of_spelling / (self.lengths[:, None] * len(self.grams))).astype(np.float32)
+        shares = of_spelling / (self.lengths[:, None] * len(self.grams))
+        rows, words = self.pieces()
+        moves = np.r_[of_word, shares[words[len(of_word) :]]]
         for channel, table in enumerate(embeddings.T):
-            np.subtract.at(table, self.words, of_word[:, channel])
-            at_places = np.repeat(shares[:, channel], self.lengths)
-            for slots in self.grams:
-                np.subtract.at(table, slots, at_places)
+            table -= np.bincount(rows, moves[:, channel], _ROWS)
         embeddings[0] = 0
 
     def pieces(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each slot of each word, and the word's number."""
+        """The numbers of all words and then of all n-grams, and the word that each belongs to."""
         numbers = np.arange(len(self.words), dtype=np.int32)
         owners = np.broadcast_to(np.repeat(numbers, self.lengths), self.grams.shape)
         return np.r_[self.words, self.grams[self.grams > 0]], np.r_[numbers, owners[self.grams > 0]]
@@ -174,16 +182,11 @@ class ToxicityModel:
     base_rate: float
     network: Weights | None = None
     embeddings: np.ndarray | None = None
+    rows: np.ndarray | None = None
 
     def features(self, words: pa.Array) -> np.ndarray:
         """The network's inputs for each of these words."""
-        lexicons = (_Lexicon.of(words[some]) for some in text_slices(words))
-        return np.concatenate([lexicon.features(self._widened) for lexicon in lexicons])
-
-    @cached_property
-    def _widened(self) -> np.ndarray:
-        """The embeddings travel in half precision, in which numpy is slow to compute."""
-        return self.embeddings.astype(np.float32)
+        return _Lexicon.in_rows(words, self.rows).features(self.embeddings)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1 for each text; 0 for one without words."""
@@ -199,7 +202,7 @@ class ToxicityModel:
         return found
 
     def score_column(self, spark: SparkSession) -> Column:
-        """The score of ``text``, null counting as empty. The model has a fixed size of 17 MB."""
+        """The score of ``text``, null counting as empty. The model has a fixed size of 9 MB."""
         prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
@@ -285,17 +288,10 @@ def fit(
     kinds = [_Texts(clean), _Texts(toxic)]
     if not all(len(kind.codes) for kind in kinds):
         return ToxicityModel(base_rate)
-    lexicons = [_Lexicon.of(kind.vocabulary) for kind in kinds]
     random = np.random.default_rng(seed)
     network = initial_weights(2 * _EMBEDDING, hidden, random)
-    shallow = _NoisyOr(kinds, lexicons)
-    unseen = [[], []]
-    for fold in range(_FOLDS):
-        started = shallow.embeddings(without_fold=fold)
-        for of_kind, lexicon in zip(unseen, lexicons):
-            of_kind.append(lexicon.features(started))
-    samples = [_Sample(*parts) for parts in zip(kinds, lexicons, map(np.concatenate, unseen))]
-    changes = np.zeros_like(started)
+    rows, (*unseen, started) = _warm_start(*kinds)
+    samples, changes = [_Sample(kind, rows, unseen) for kind in kinds], np.zeros_like(started)
     optimizer, labels = Adam(network, decay=0.02), np.repeat([0, 1], batch)
     importance = np.where(labels, base_rate, 1 - base_rate) / batch
 
@@ -317,7 +313,7 @@ def fit(
             # Plain small steps: an embedding moves only where many documents pull the same way.
             for some, of_kind in zip(words, np.split(rate * of_inputs.mT * visible, 2, axis=1)):
                 some.descend(changes, of_kind.reshape(WINDOW_WORDS * batch, -1))
-    return ToxicityModel(base_rate, network, (shallow.embeddings() + changes).astype(np.float16))
+    return ToxicityModel(base_rate, network, started + changes, rows)
 
 
 def _cropped(mask: np.ndarray, inputs: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -329,10 +325,12 @@ def _cropped(mask: np.ndarray, inputs: np.ndarray, random: np.random.Generator)
 
 
 class _Sample:
-    """Training texts of one kind. A word has a number, and ``starts`` as inputs, for each fold."""
+    """Training texts of one kind. A word has a number and starting inputs for each fold."""
 
-    def __init__(self, texts: _Texts, lexicon: _Lexicon, starts: np.ndarray):
-        self._texts, self._lexicon, self._starts = copy.copy(texts), lexicon, starts
+    def __init__(self, texts: _Texts, rows: np.ndarray, unseen: list[np.ndarray]):
+        self._texts = copy.copy(texts)
+        self._lexicon = lexicon = _Lexicon.in_rows(texts.vocabulary, rows)
+        self._starts = np.concatenate([lexicon.features(embeddings) for embeddings in unseen])
         folds = np.repeat(np.arange(len(texts.counts)) % _FOLDS, texts.counts)
         self._texts.codes = texts.codes + folds * len(lexicon.words)
 
@@ -352,36 +350,49 @@ class _Sample:
         return words, self._starts[codes], mask
 
 
-class _NoisyOr:
-    """The shallow model: each word and n-gram of a text is a small, separate risk that it is toxic.
+def _pieces(texts: _Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slots and the numbers of their words, for a bounded part of the vocabulary at a time."""
+    for some in text_slices(texts.vocabulary, _VOCABULARY_BYTES):
+        slots, words = _Lexicon.in_slots(texts.vocabulary[some]).pieces()
+        yield slots, words + some.start
 
-    Multiplicative gradient steps raise its likelihood. All risks start near zero, and those that
-    explain many toxic texts and few clean ones outgrow the others.
-    """
 
-    def __init__(self, kinds: list[_Texts], lexicons: list[_Lexicon]):
-        self._mentions = [kind.distinct_words() for kind in kinds]
-        clean, toxic = (lexicon.pieces() for lexicon in lexicons)
-        mentioned = np.bincount(self._mentions[1][1])[toxic[1]]
-        recurs = np.bincount(toxic[0], mentioned, 1 << _SLOT_BITS) > 1
-        self._slots, numbers = np.flatnonzero(recurs), np.cumsum(recurs, dtype=np.int32) - 1
-        self._pieces = [(numbers[s[recurs[s]]], words[recurs[s]]) for s, words in (clean, toxic)]
-
-    def _per_slot(self, kind: int, of_mentions: np.ndarray) -> np.ndarray:
-        slots, words = self._pieces[kind]
-        of_words = np.bincount(self._mentions[kind][1], of_mentions)
-        return np.bincount(slots, of_words[words], len(self._slots))
-
-    def embeddings(self, without_fold: int | None = None) -> np.ndarray:
-        counts = [texts % _FOLDS != without_fold for texts, _ in self._mentions]
-        exposure = self._per_slot(0, counts[0]) + self._per_slot(1, counts[1]) + 1
-        (texts, words), (slots, owners) = self._mentions[1], self._pieces[1]
-        risks = np.full(len(self._slots), 1e-7)
-        found = np.zeros((1 << _SLOT_BITS, _EMBEDDING), np.float32)
+def _warm_start(clean: _Texts, toxic: _Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each slot, and embeddings that were fitted without each fold and with all.
+
+    The shallow model is a noisy-or: each word and n-gram of a text is a small, separate risk that
+    it is toxic. Multiplicative gradient steps raise its likelihood. All risks start near zero, and
+    those that explain many toxic texts and few clean ones outgrow the others.
+    """
+    texts, words = toxic.distinct_words()
+    held, holders = np.zeros(1 << _SLOT_BITS, np.int32), np.bincount(words).astype(np.int32)
+    for slots, owners in _pieces(toxic):
+        np.add.at(held, slots, holders[owners])
+    recurring = np.flatnonzero(held > 1)
+    numbers, size = np.zeros_like(held), len(recurring) + 1
+    numbers[recurring] = np.arange(1, size)
+
+    def numbered(kind: _Texts) -> list[tuple[np.ndarray, np.ndarray]]:
+        found = ((numbers[slots], owners) for slots, owners in _pieces(kind))
+        return [(slots[slots > 0], owners[slots > 0]) for slots, owners in found]
+
+    def per_slot(pieces: list, of_words: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(slots, of_words.take(owners), size) for slots, owners in pieces)
+
+    (clean_texts, clean_words), clean_pieces = clean.distinct_words(), numbered(clean)
+    pieces, fitted = numbered(toxic), np.zeros((_FOLDS + 1, size, _EMBEDDING), np.float32)
+    for fold, embeddings in enumerate(fitted):
+        counts, risks = texts % _FOLDS != fold, np.full(size, 1e-7)
+        exposure = per_slot(clean_pieces, np.bincount(clean_words, clean_texts % _FOLDS != fold))
+        exposure = exposure + per_slot(pieces, np.bincount(words, counts)) + 1
         for update in range(1, max(_WARM_UPDATES) + 1):
-            of_words = np.bincount(owners, risks[slots], words.max() + 1)
+            of_words = sum(np.bincount(o, risks.take(slots), len(holders)) for slots, o in pieces)
             chance = -np.expm1(-_UNEXPLAINED_RISK - np.bincount(texts, of_words[words]))
-            risks *= self._per_slot(1, counts[1] / chance[texts]) / exposure
+            risks *= per_slot(pieces, np.bincount(words, counts / chance[texts])) / exposure
             if update in _WARM_UPDATES:
-                found[self._slots, _WARM_UPDATES.index(update)] = _INPUT_SCALE * risks
-        return found
+                embeddings[:, _WARM_UPDATES.index(update)] = _INPUT_SCALE * risks
+
+    best = np.argsort(-fitted[:, 1:].sum((0, 2)), kind="stable")[: _ROWS - 1]
+    rows = np.zeros(1 << _SLOT_BITS, np.uint16)
+    rows[recurring[best]] = np.arange(1, len(best) + 1)
+    return rows, np.pad(fitted[:, best + 1], ((0, 0), (1, _ROWS - 1 - len(best)), (0, 0)))
