@@ -6,7 +6,7 @@ import pytest
 from corpora import documents
 from support import tuples_of
 
-from tillhouse.llm import steps
+from tillhouse.llm import steps, tasks
 
 SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -36,3 +36,16 @@ def test_chosen_ids_reach_repeated_rows_but_no_null_id(spark):
     chosen = documents(spark, [(1,), (1,), (None,), (9,)])
     assert tuples_of(steps.only(docs, chosen), "text") == [("a",), ("a",)]
     assert tuples_of(steps.without(docs, chosen), "text") == [("b",), ("c",)]
+
+
+def test_a_worker_keeps_an_object_until_a_task_with_rows_has_no_use_for_it():
+    costly = tasks.kept_while_used(object)
+
+    def using(batches):
+        return (costly() for _ in batches)
+
+    (first,) = tasks._work_and_tidy(using, ["rows"])
+    assert list(tasks._work_and_tidy(using, [])) == []
+    assert list(tasks._work_and_tidy(using, ["rows"])) == [first]
+    assert list(tasks._work_and_tidy(iter, ["rows"])) == ["rows"]
+    assert costly() is not first

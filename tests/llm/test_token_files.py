@@ -80,14 +80,13 @@ def test_null_ids_come_first_and_repeated_rows_stay(spark):
     ]
 
 
-def test_forgetting_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(token_files, "_MOST_REMEMBERED_WORDS", 16)
+def test_forgetting_words_changes_nothing():
     dice = random.Random(4)
     for _ in range(5):
         texts = [prose(dice, 60), "y" * 100]
-        found = token_files._serialized(pa.array(texts), WORDS, 2, 2)
+        found = token_files._serialized(pa.array(texts), WORDS, 2, 2, most_words=16)
         assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == encoded(WORDS, texts)
-        assert len(token_files._word_ids(WORDS, 2).words) <= 16
+        assert len(token_files._word_ids(WORDS, 2, 16).words) <= 16
 
 
 def test_no_documents_and_no_overwriting(spark, tmp_path):

@@ -60,10 +60,10 @@ def weighted_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, mixing.weights_in_turn(SOURCE_WEIGHTS), most_epochs=3)
 
 
-def stored_token_digests(spark: SparkSession, docs: DataFrame, as_given: bool = False) -> DataFrame:
+def stored_token_digests(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
     """Write the ids of ``docs`` to token files in a scratch folder, and sum up what reads back."""
     folder, tokenizer = str(scratch_folder(spark)), tokenizer_file(WORD_TOKENIZER)
-    token_files.write_token_files(docs, folder, tokenizer, END_ID, as_given=as_given)
+    token_files.write_token_files(docs, folder, tokenizer, END_ID, **options)
     stored = token_files.read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

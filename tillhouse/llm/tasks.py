@@ -9,6 +9,8 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
+from functools import lru_cache
+from itertools import chain, islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -30,6 +32,7 @@ _SLICE_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipping = threading.Lock()
+_caches = []
 
 
 def whole_text(name: str = "text") -> Column:
@@ -68,13 +71,25 @@ def _zipped(package: Path) -> bytes:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _work_and_tidy(work, batches), schema)
 
-    def work_and_tidy(batches: Batches) -> Batches:
-        yield from work(batches)
-        release_memory()
 
-    prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(work_and_tidy, schema)
+def kept_while_used(make: Callable) -> Callable:
+    """Have a worker keep a costly object from task to task, until one has no use for it."""
+    _caches.append(lru_cache(maxsize=4)(make))
+    return _caches[-1]
+
+
+def _work_and_tidy(work: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    uses_before = [cache.cache_info() for cache in _caches]
+    batches = iter(batches)
+    first = list(islice(batches, 1))
+    yield from work(chain(first, batches))
+    for cache, uses in zip(_caches, uses_before):
+        if first and cache.cache_info() == uses:
+            cache.cache_clear()
+    release_memory()
 
 
 def release_memory() -> None:

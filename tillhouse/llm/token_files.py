@@ -23,7 +23,7 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain, groupby
 
 import numpy as np
@@ -39,6 +39,7 @@ from tillhouse.llm.tasks import (
     Batches,
     batch_of,
     in_slices,
+    kept_while_used,
     list_column,
     long_id,
     map_batches,
@@ -60,7 +61,6 @@ _INDEX_BATCH = pa.schema(
 )
 _FILES = "file string, first_doc_id long, last_doc_id long, file_start long"
 _SAMPLE_CHARACTERS = 2048
-_MOST_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_WORD = 32
 _READ_TOKENS = 1 << 20
 
@@ -82,6 +82,7 @@ def write_token_files(
     dictionary_bytes: int = 1 << 16,
     sample_docs: int = 2048,
     level: int = 3,
+    worker_words: int = 1_000_000,
 ) -> Format:
     """Encode each whole ``text``, append ``end_id``, and write the ids to a new ``folder``.
 
@@ -89,7 +90,9 @@ def write_token_files(
     at most ``sample_docs`` documents; it changes only how small the files are. ``folder`` may be
     on any file system that both Spark and pyarrow reach. Each range of ids becomes one file, so
     Spark's shuffle partition settings decide the file size. With ``as_given``, nothing is shuffled:
-    each partition becomes a file with its rows in their order, as a shuffled mix needs.
+    each partition becomes a file with its rows in their order, as a shuffled mix needs. A worker
+    remembers the ids of ``worker_words`` words and reads twice as many bytes at a time; fewer save
+    memory and cost time.
 
     A null or empty text is just the end id. Every row is written, repeated ones too; null ids
     come first, and rows with the same id follow the order of their texts. Other columns are not
@@ -101,7 +104,9 @@ def write_token_files(
         raise FileExistsError(f"{folder} is not empty")
     texts = docs.select(long_id(), whole_text())
     id_bytes = 2 if max(largest_id(tokenizer), end_id) < 1 << 16 else 4
-    encode = partial(_serialized, tokenizer=tokenizer, id_bytes=id_bytes, end_id=end_id)
+    encode = partial(
+        _serialized, tokenizer=tokenizer, id_bytes=id_bytes, end_id=end_id, most_words=worker_words
+    )
     dictionary = _train_dictionary(texts, encode, dictionary_bytes, sample_docs)
     release_memory()
     written = Format(hashlib.sha256(dictionary).hexdigest(), id_bytes, end_id)
@@ -115,6 +120,7 @@ def write_token_files(
         dictionary=dictionary,
         level=level,
         id_bytes=id_bytes,
+        slice_bytes=2 * worker_words,
     )
     # The bounds of the ranges are sampled into this process, so they must not hold whole texts.
     ranges = texts.repartitionByRange("doc_id", F.left("text", F.lit(16)))
@@ -166,8 +172,9 @@ def read_token_files(
 class _WordIds:
     """The serialized ids of the words that a worker has met, in about 40 bytes per word."""
 
-    def __init__(self, tokenizer: str, id_bytes: int):
+    def __init__(self, tokenizer: str, id_bytes: int, most_words: int):
         self._tokenizer, self._id_bytes = load_tokenizer(tokenizer), id_bytes
+        self._most_words = most_words
         self.words, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
         # The hashes of the words in ascending order, and the place of each one's word.
         self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
@@ -196,28 +203,30 @@ class _WordIds:
         self._places = np.insert(self._places, slots[short], places)
         self.words = pa.concat_arrays([self.words, words.filter(short)])
         self._ids = pa.concat_arrays([self._ids, ids.filter(short)])
-        if len(self.words) > _MOST_REMEMBERED_WORDS:
-            size = _MOST_REMEMBERED_WORDS * 7 // 8
+        if len(self.words) > self._most_words:
+            size = self._most_words * 7 // 8
             stays = self._places < size
             self._hashes, self._places = self._hashes[stays], self._places[stays]
             self.words, self._ids = self.words[:size], self._ids[:size]
 
 
-_word_ids = lru_cache(maxsize=1)(_WordIds)
+_word_ids = kept_while_used(_WordIds)
 
 
 def _pack(ids: list[int], id_bytes: int) -> bytes:
     return array("H" if id_bytes == 2 else "I", ids).tobytes()
 
 
-def _serialized(texts: pa.Array, tokenizer: str, id_bytes: int, end_id: int) -> list[bytes]:
+def _serialized(
+    texts: pa.Array, tokenizer: str, id_bytes: int, end_id: int, most_words: int
+) -> list[bytes]:
     """The ids of each text as bytes. The library encodes each distinct word once if it can."""
     end = _pack([end_id], id_bytes)
     if family(tokenizer) != "words":
         encoded = encode_all(load_tokenizer(tokenizer), texts.to_pylist())
         return [_pack(ids, id_bytes) + end for ids in encoded]
     split = split_words(texts, None)
-    in_order = _word_ids(tokenizer, id_bytes).ids_of(split.vocabulary).take(split.codes)
+    in_order = _word_ids(tokenizer, id_bytes, most_words).ids_of(split.vocabulary).take(split.codes)
     joined = pc.binary_join(list_column(in_order, split.counts), b"")
     return [ids + end for ids in joined.to_pylist()]
 
@@ -245,9 +254,15 @@ def _train_dictionary(texts: DataFrame, encode, size: int, sample_docs: int) ->
 
 
 def _write_file(
-    batches: Batches, folder: str, encode, dictionary: bytes, level: int, id_bytes: int
+    batches: Batches,
+    folder: str,
+    encode,
+    dictionary: bytes,
+    level: int,
+    id_bytes: int,
+    slice_bytes: int,
 ) -> Batches:
-    slices = in_slices(batches, 2 << 20)
+    slices = in_slices(batches, slice_bytes)
     if (first := next(slices, None)) is None:
         return
     compressor = zstandard.ZstdCompressor(

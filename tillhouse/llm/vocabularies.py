@@ -20,6 +20,8 @@ from pathlib import Path
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tillhouse.llm.tasks import kept_while_used
+
 # The characters with Unicode's White_Space property.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # The split pattern of lower-casing BPE vocabularies with word ends, which discards white space.
@@ -39,7 +41,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=4)
+@kept_while_used
 def load_tokenizer(path: str, markers: tuple[str, ...] = ()) -> Tokenizer:
     """A tokenizer that neither cuts nor pads, with ``markers`` as further special tokens."""
     # Spark gives a task one core; the library would start a thread for each core of the machine.
