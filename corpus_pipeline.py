@@ -57,7 +57,8 @@ def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     The files keep the shuffled order of the mix, so ids play no part and cannot tie. Each repeat is
     written, and a null or empty text would be just the end id.
     """
-    return queries.stored_token_digests(spark, docs, as_given=True)
+    # The executors' heaps have grown to their limit by now, which leaves the workers less room.
+    return queries.stored_token_digests(spark, docs, as_given=True, worker_words=400_000)
 
 
 STAGES = [
