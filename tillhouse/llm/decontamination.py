@@ -296,9 +296,12 @@ def votes(summed: Callable[[Column], Column]) -> list[Column]:
 
 def simhash(name: str) -> Column:
     """From the columns of ``votes``: the bits that most of the weight votes for."""
-    bits = " | ".join(
-        f"(((total - 2 * ((votes_{shift} >> {lane}) & 4294967295L)) >>> 63) << {lane + shift})"
-        for lane in (0, _LANE_BITS)
-        for shift in range(_LANE_BITS)
-    )
-    return F.expr(bits).alias(name)
+
+    def with_next_bits(bits: Column, counters: Column) -> Column:
+        low, high = counters.bitwiseAND((1 << _LANE_BITS) - 1), F.shiftright(counters, _LANE_BITS)
+        low, high = ((2 * lane > F.col("total")).cast("long") for lane in (low, high))
+        return F.shiftleft(bits, 1).bitwiseOR(low).bitwiseOR(F.shiftleft(high, _LANE_BITS))
+
+    # A loop, since 64 terms written out make a plan that is costly to optimise and compile.
+    from_the_top = F.array(*[f"votes_{shift}" for shift in reversed(range(_LANE_BITS))])
+    return F.aggregate(from_the_top, F.lit(0).cast("long"), with_next_bits).alias(name)
