@@ -13,6 +13,7 @@ from tillhouse.jobs import exports, increments, rebuild, warehouse
 from tillhouse.plans.changes import latest_details
 from tillhouse.plans.marts import MARTS, STANDARD_MARTS
 from tillhouse.queries.statements import statement
+from tillhouse.sources.databases import Database, JdbcStore
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.folders import SharedPath
 from tillhouse.sources.stores import ParquetStore
@@ -34,6 +35,19 @@ def test_the_star_depends_on_neither_row_order_nor_earlier_contents(data, store)
         assert_same_table(store.read(table), run_sql(statement(f"star_{table}"), data.folder))
 
 
+def test_a_batch_merges_into_a_database_as_into_a_folder(spark, data, store):
+    url = Database.in_process(spark).url.replace(":tillhouse;", ":merged_star;")
+    database = JdbcStore(spark, Database(url), connections=2)
+    for target in (store, database):
+        increments.copy_star(data.star, target)
+    with crash_at(JdbcStore, "transact", 4), pytest.raises(Crash):
+        increments.merge_batch(data.staged_sales, database, "first")
+    for target in (store, database, database):
+        increments.merge_batch(data.staged_sales, target, "first")
+    for table in model.STAR_TABLES:
+        assert_same_table(database.read(table), store.read(table))
+
+
 def test_a_failed_stage_stops_the_later_ones(data, store):
     def fill_staging(target):
         target.write(model.STAGING_TABLE, data.staged_sales)

@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from support import Crash, crash_at, tuples_of
@@ -141,6 +142,60 @@ def test_a_load_that_doubled_rows_starts_over(spark, database, monkeypatch):
     assert ids(database, "retried") == [0, 1]
 
 
+def test_an_append_whose_tasks_ran_twice_adds_its_rows_once(spark, database, monkeypatch):
+    database.write("appended", spark.range(1))
+    save, repeats = JdbcStore._save, [True]
+
+    def save_twice(store, name, rows, mode):
+        save(store, name, rows, mode)
+        if not rows.isEmpty() and repeats and repeats.pop():
+            save(store, name, rows, "append")
+
+    monkeypatch.setattr(JdbcStore, "_save", save_twice)
+    database.write("appended", spark.range(3), mode="append")
+    assert (ids(database, "appended"), repeats) == ([0, 0, 1, 2], [])
+
+
+def test_a_batch_reaches_a_database_once_and_leaves_no_table_behind(spark, database):
+    with crash_at(JdbcStore, "transact", 0), pytest.raises(Crash):
+        database.append_once("batched", "first", spark.range(2))
+    assert (ids(database, "batched"), database.has_batch("batched", "first")) == ([], False)
+    for batch_id in ("first", "second", "first"):
+        database.append_once("batched", batch_id, spark.range(2))
+    assert ids(database, "batched") == [0, 0, 1, 1]
+    tables = tuples_of(replace(database, connections=1).read("SYS.SYSTABLES"), "TABLENAME")
+    assert not [name for (name,) in tables if name.startswith("INCOMING_")]
+    database.write("batched", spark.range(5, 6))
+    database.append_once("batched", "first", spark.range(2))
+    assert ids(database, "batched") == [0, 1, 5]
+
+
+def test_a_batch_that_the_database_refuses_in_part_is_not_added_at_all(spark, database):
+    database.execute(["CREATE TABLE guarded (id BIGINT CHECK (id < 5), note INT)"])
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        database.append_once("guarded", "first", spark.range(9))
+    assert (database.count("guarded"), database.has_batch("guarded", "first")) == (0, False)
+    database.append_once("guarded", "first", spark.range(2))
+    assert tuples_of(database.read("guarded")) == [(0, None), (1, None)]
+
+
+def test_of_two_jobs_that_submit_one_batch_the_second_fails(spark, database, monkeypatch):
+    database.append_once("raced", "first", spark.range(2))
+    monkeypatch.setattr(JdbcStore, "has_batch", lambda *_: False)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.append_once("raced", "first", spark.range(2))
+    assert ids(database, "raced") == [0, 1]
+
+
+def test_the_version_of_a_database_table_follows_its_content(spark, database):
+    database.write("versioned", spark.range(4))
+    before = database.version("versioned")
+    database.write("versioned", spark.range(3, -1, -1))
+    assert database.version("versioned") == before
+    database.execute(['UPDATE versioned SET "id" = 9 WHERE "id" = 0'])
+    assert database.version("versioned") != before
+
+
 def test_connections_come_from_the_environment(spark):
     # The addresses and the password are made up, and nothing connects to them.
     environment = {

@@ -22,7 +22,7 @@ from tillhouse.plans.questions import daily_totals
 from tillhouse.plans.star import fact, sale_dates, star_table
 from tillhouse.sources.dataset import Star
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.stores import BATCH, ParquetStore, publish
+from tillhouse.sources.stores import BATCH, ParquetStore, TableStore, publish
 
 TIME_MART = "report_time_sales"
 MONTH_LEDGER = "month_ledger"
@@ -38,28 +38,28 @@ def copy_star(star: Star, store: ParquetStore) -> dict[str, int]:
     return publish(store, {name: star.table(name) for name in STAR_TABLES})
 
 
-def merge_batch(staging: DataFrame, store: ParquetStore, batch_id: str) -> None:
+def merge_batch(staging: DataFrame, store: TableStore, batch_id: str) -> None:
     """Add a batch to the stored star, which may be empty. No stored row changes.
 
     The dimensions gain their missing keys before the fact gains its rows, so at no moment does a
-    reader find a new sale without its dimension rows.
+    reader find a new sale without its dimension rows. The store may be a folder or a database.
     """
     merge_dimensions(staging, store, batch_id, DIMENSION_KEYS)
     _add(staging, store, batch_id, FACT_TABLE)
 
 
 def merge_dimensions(
-    staging: DataFrame, store: ParquetStore, batch_id: str, tables: Iterable[str]
+    staging: DataFrame, store: TableStore, batch_id: str, tables: Iterable[str]
 ) -> None:
     """Give some dimensions a row for each key of the batch that they lack."""
     side_by_side(store.spark, partial(_add, staging, store, batch_id), tables)
 
 
-def _add(staging: DataFrame, store: ParquetStore, batch_id: str, name: str) -> None:
+def _add(staging: DataFrame, store: TableStore, batch_id: str, name: str) -> None:
     if store.has_batch(name, batch_id):
         return
     rows = star_table(staging, name)
-    if store.has_files(name):
+    if store.has_table(name):
         stored = store.read(name)
         if name in DIMENSION_KEYS:
             rows = unseen(rows, stored, DIMENSION_KEYS[name])

@@ -36,6 +36,12 @@ class TableStore(Protocol):
 
     def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> None: ...
 
+    def append_once(self, name: str, batch_id: str, rows: DataFrame) -> None: ...
+
+    def has_table(self, name: str) -> bool: ...
+
+    def has_batch(self, name: str, batch_id: str) -> bool: ...
+
     def count(self, name: str) -> int: ...
 
     def version(self, name: str) -> str: ...
@@ -77,11 +83,11 @@ class ParquetStore:
 
     def declare(self, name: str, schema: StructType) -> None:
         """Make a table readable before anything is appended to it; a stored one stays as it is."""
-        if not self.has_files(name):
+        if not self.has_table(name):
             self.path(name).make_folder()
             self._schemas[name] = schema
 
-    def has_files(self, name: str) -> bool:
+    def has_table(self, name: str) -> bool:
         """Whether anything was ever stored under this name."""
         return next(self._settled(name).data_files(), None) is not None
 

@@ -72,7 +72,7 @@ def drop_resent_sales(
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         with temporarily(rows.distinct()) as arrivals:
-            if store.has_files(DISTINCT_SALES):
+            if store.has_table(DISTINCT_SALES):
                 months = arrivals.agg(F.collect_set("sale_month")).first()[0]
                 stored = store.read(DISTINCT_SALES).where(F.col("sale_month").isin(months))
                 arrivals = unseen(arrivals, stored, "fingerprint")
