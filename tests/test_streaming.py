@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from awkward import awkward_tables
@@ -178,6 +180,46 @@ def test_a_batch_with_few_keys_reads_a_small_share_of_a_keyed_table(spark, store
     assert tuples_of(some, "id") == [(n,) for n in range(100)]
 
 
+def test_what_a_batch_reads_does_not_grow_with_a_keyed_table(spark, store, monkeypatch):
+    monkeypatch.setattr(sinks, "_MOST_SCANS", 0)
+    table = sinks.KeyedTable(store, "t", ["key"], snapshot_every=1, file_rows=500)
+    for batch, size in enumerate([2_000, 12_000], start=1):
+        rows = spark.range(size).selectExpr("id", f"{batch} AS batch", "md5(string(id)) AS key")
+        table.replace(batch, rows)
+        some = table.read(matching=rows.where("id < 3").select("key"))
+        assert rows_scanned(some) <= 3 * 500
+        assert tuples_of(some, "id", "batch") == [(n, batch) for n in range(3)]
+        assert table.read().count() == size
+
+
+def test_a_keyed_table_of_several_snapshots_equals_a_dictionary(spark, store, monkeypatch):
+    monkeypatch.setattr(sinks, "_KEYS_PER_SCAN", 7)
+    table = sinks.KeyedTable(store, "t", ["key"], F.substring("key", 1, 1), 2, file_rows=2)
+    batches = [["a1", "b1", "", None], ["c1"], [f"a{n}" for n in range(30)], ["b2"]]
+    batches += [[f"b{n}" for n in range(2, 30)], ["a3", "b3", None]]
+    expected = {}
+    for batch, keys in enumerate(batches):
+        rows = spark.createDataFrame(pa.table({"key": keys}))
+        table.replace(batch, rows.withColumn("batch", F.lit(batch)))
+        expected |= dict.fromkeys(keys, batch)
+    assert Counter(tuples_of(table.read())) == Counter(expected.items())
+    by_files, by_pages = [*filter(None, expected), "", "a99", "z"][::2], ["", "a3", "a4", "b9"]
+    for keys in (by_files, by_pages, [*by_pages, None], ["z"], []):
+        asked = spark.createDataFrame(pa.table({"key": pa.array(keys, pa.string())}))
+        stored = [(key, expected[key]) for key in keys if key in expected]
+        assert Counter(tuples_of(table.read(matching=asked))) == Counter(stored)
+
+
+def test_a_keyed_table_reads_pages_for_more_keys_than_one_scan_takes(spark, store, monkeypatch):
+    monkeypatch.setattr(sinks, "_KEYS_PER_SCAN", 10)
+    table = sinks.KeyedTable(store, "t", ["key"], snapshot_every=1, file_rows=100_000)
+    rows = spark.range(300_000).select("id", F.md5(F.col("id").cast("string")).alias("key"))
+    table.replace(1, rows)
+    some = table.read(matching=rows.where("id < 35").select("key"))
+    assert rows_scanned(some) <= 40_000
+    assert tuples_of(some, "id") == [(n,) for n in range(35)]
+
+
 def test_landing_files_reach_the_star_once_despite_a_crash(store, tmp_path):
     def land(name: str, customers: str, columns=model.FEED_COLUMNS) -> None:
         sales = [{"customer_first_name": who, "sale_date": "1/2/2025"} for who in customers]

@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 import json
+import posixpath
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +19,10 @@ from pyspark.sql.types import StructType
 from tillhouse.sources.scratch import remove_own
 from tillhouse.sources.stores import ParquetStore, checked_name
 
-# Fewer keys than this are handed to the Parquet reader, which then reads one page for each.
-_MOST_PUSHED_KEYS = 200
-_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+# So many keys can be handed to one Parquet scan, which then reads one page for each. A table of
+# many pages is worth several such scans.
+_KEYS_PER_SCAN, _MOST_SCANS = 200, 16
+_PAGE_ROWS = 1000
 
 
 def start(
@@ -38,6 +45,25 @@ def start(
     )
 
 
+class _Range(NamedTuple):
+    """A file of a snapshot, with the ends of its first key column and its number of rows."""
+
+    file: str
+    lowest: str
+    highest: str
+    rows: int
+
+    def spans_any(self, sorted_keys: Sequence[str]) -> bool:
+        return bisect_left(sorted_keys, self.lowest) < bisect_right(sorted_keys, self.highest)
+
+
+class _Scan(NamedTuple):
+    """Parts or files to read, each after its folder, and a condition for the Parquet reader."""
+
+    paths: list[tuple[str, str]]
+    condition: str = "true"
+
+
 class KeyedTable:
     """A stored table in which each micro-batch replaces all rows of the keys that it writes.
 
@@ -51,6 +77,10 @@ class KeyedTable:
     Every ``snapshot_every``-th batch stores in full the parts that changed since the last snapshot.
     The folders that this supersedes stay for running readers until the next snapshot, which removes
     those that this object wrote. A folder counts only once it is marked complete.
+
+    A snapshot cuts its parts into files of at most ``file_rows`` rows, and lists their key ranges
+    if the first key column is text. The ranges grow more as the table does, and a batch opens only
+    those that its keys fall into, so its cost depends on its own size and not on the table's.
     """
 
     def __init__(
@@ -60,6 +90,7 @@ class KeyedTable:
         key: Sequence[str],
         part: Column | None = None,
         snapshot_every: int = 20,
+        file_rows: int = 1_000_000,
     ):
         self.name = name
         self._spark = store.spark
@@ -67,6 +98,7 @@ class KeyedTable:
         self._key = list(key)
         self._part = F.concat_ws("", F.lit("p"), *[] if part is None else [part.cast("string")])
         self._snapshot_every = snapshot_every
+        self._sizes = {"maxRecordsPerFile": file_rows, "parquet.page.row.count.limit": _PAGE_ROWS}
         self._own_folders: set[str] = set()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -97,15 +129,24 @@ class KeyedTable:
                 self._own_folders.remove(name)
 
     def _store(self, name: str, rows: DataFrame) -> None:
-        folder = self._folder / name
+        folder, leading = self._folder / name, self._key[0]
         divided = rows.withColumn("part", self._part)
         if name.endswith("snapshot"):
-            # Ranges that do not overlap, and grow more as the table does.
             divided = divided.repartitionByRange("part", *self._key)
         else:
             divided = divided.hint("rebalance", "part")
-        writer = divided.sortWithinPartitions("part", *self._key).write.options(**_SMALL_PAGES)
+        writer = divided.sortWithinPartitions("part", *self._key).write.options(**self._sizes)
         writer.mode("overwrite").partitionBy("part").parquet(str(folder))
+        if name.endswith("snapshot") and (leading, "string") in rows.dtypes:
+            ranges = (
+                self._spark.read.schema(rows.schema)
+                .parquet(str(folder))
+                .where(F.col(leading).isNotNull())
+                .groupBy(F.substring_index("_metadata.file_path", "/", -2))
+                .agg(F.min(leading), F.max(leading), F.count("*"))
+            )
+            listed = [(unquote(file), *rest) for file, *rest in ranges.collect()]
+            (folder / "_ranges.json").write_text(json.dumps(listed))
         (folder / "_schema.json").write_text(rows.schema.json())
         (folder / "_COMPLETE").write_text()
         self._own_folders.add(name)
@@ -127,28 +168,80 @@ class KeyedTable:
                     in_snapshots = parts | (in_snapshots or set())
         return live
 
+    def _ranges(self, live: dict[str, set[str]]) -> dict[str, list[_Range]]:
+        """The live files of each snapshot that lists its ranges."""
+        lists = {n: self._folder / n / "_ranges.json" for n in live if n.endswith("snapshot")}
+        return {
+            name: [
+                _Range(file, *rest)
+                for file, *rest in json.loads(listed.read_text())
+                if posixpath.dirname(file) in live[name]
+            ]
+            for name, listed in lists.items()
+            if listed.exists()
+        }
+
     def _open(self, live: dict[str, set[str]], wanted: Collection[str] | None) -> DataFrame:
         """The newest rows of the ``wanted`` parts, or of all."""
+        found = [(n, part) for n in live for part in live[n] if wanted is None or part in wanted]
+        return self._scanned(live, [_Scan(found)])
+
+    def _scanned(self, live: dict[str, set[str]], scans: Sequence[_Scan]) -> DataFrame:
+        """The newest rows of some scans, no two of which may return the same key."""
         described = (self._folder / max(live) / "_schema.json").read_text()
         reader = self._spark.read.schema(StructType.fromJson(json.loads(described)))
-        found = [(n, part) for n in live for part in live[n] if wanted is None or part in wanted]
-        rows = reader.parquet(*[str(self._folder / name / part) for name, part in found])
-        return self._newest(rows) if len({name for name, _ in found}) > 1 else rows
+
+        def read(scan: _Scan) -> DataFrame:
+            paths = [str(self._folder / name / path) for name, path in scan.paths]
+            return reader.parquet(*paths).where(scan.condition)
+
+        rows = reduce(DataFrame.union, map(read, scans))
+        folders = {name for scan in scans for name, _ in scan.paths}
+        return self._newest(rows) if len(folders) > 1 else rows
 
     def _current(self, live: dict[str, set[str]], matching: DataFrame | None) -> DataFrame:
         if matching is None:
             return self._open(live, None).drop("_batch")
-        parts = {f"part={part}" for (part,) in matching.select(self._part).distinct().collect()}
         # Structs compare equal where their nulls are, so a null key matches too.
         key = F.struct(*matching.columns)
         wanted = matching.select(key.alias("_key")).distinct()
-        rows, leading = self._open(live, parts), self._key[0]
-        if (leading, "string") in matching.dtypes:
-            values = [row[0] for row in matching.select(leading).distinct().take(_MOST_PUSHED_KEYS)]
-            if 0 < len(values) < _MOST_PUSHED_KEYS and None not in values:
-                rows = rows.where(_one_of(leading, sorted(values)))
+        if scans := self._scans_for(live, matching):
+            rows = self._scanned(live, scans)
+        else:
+            parts = matching.select(self._part).distinct().collect()
+            rows = self._open(live, {f"part={part}" for (part,) in parts})
         return rows.join(wanted, key == F.col("_key"), "semi").drop("_batch")
 
+    def _scans_for(self, live: dict[str, set[str]], keys: DataFrame) -> list[_Scan]:
+        """How to read just the pages, or else the files, of some keys; empty if nothing is saved.
+
+        The keys come to this process only if they are a few thousand, or under two for each file.
+        """
+        leading = self._key[0]
+        if (leading, "string") not in keys.dtypes:
+            return []
+        ranges = self._ranges(live)
+        files = [file for listed in ranges.values() for file in listed]
+        half_the_pages = sum(file.rows for file in files) // _PAGE_ROWS // 2
+        pushable = min(max(half_the_pages, _KEYS_PER_SCAN), _MOST_SCANS * _KEYS_PER_SCAN)
+        most = max(pushable, 2 * len(files))
+        found, parts_of = keys.select(leading, self._part).distinct().take(most), defaultdict(set)
+        for text, part in found:
+            parts_of[text].add(f"part={part}")
+        if len(found) == most or None in parts_of:
+            return []
+
+        def paths(some: Sequence[str]) -> list[tuple[str, str]]:
+            parts = {part for text in some for part in parts_of[text]}
+            whole = [(name, part) for name in live.keys() - ranges for part in live[name] & parts]
+            return whole + [(n, r.file) for n in ranges for r in ranges[n] if r.spans_any(some)]
+
+        texts = sorted(parts_of)
+        if len(texts) > pushable:
+            return [_Scan(paths(texts))]
+        groups = [texts[n : n + _KEYS_PER_SCAN] for n in range(0, len(texts), _KEYS_PER_SCAN)]
+        return [_Scan(paths(group), _one_of(leading, group)) for group in groups]
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max("_batch").over(Window.partitionBy(*self._key))
         return rows.withColumn("_newest", newest).where("_batch = _newest").drop("_newest")
