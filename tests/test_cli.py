@@ -68,7 +68,9 @@ def test_the_whole_run_works_through_databases(spark, environment, run):
     assert "|report_time_sales     |1 " in run("tables")
     assert "stopped" in run("rebuild --stop-after 12")
     assert "all tables are rebuilt" in run("rebuild --stop-after 1")
-    assert "needs a folder" in run("merge monday", status=1)
+    for _ in range(2):
+        assert "fact_sales: 4 rows" in run("merge monday")
+    assert "needs a folder" in run("compact", status=1)
 
 
 @pytest.mark.parametrize("headers", ["per-file", "widened", "uniform", "uniform-lines"])
