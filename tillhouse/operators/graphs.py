@@ -42,25 +42,34 @@ def _followed_back(merges: Sequence[DataFrame], name: str) -> DataFrame:
     return final.withColumnRenamed("into", name)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _first_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Each ``node`` goes ``into`` the first of itself and its neighbours, shuffled if seeded."""
+    if seed is None:
+        lower, first = F.least(*_ENDS), F.min("offer")
+    else:
+        lots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in _ENDS]
+        lower, first = F.least(*lots), F.min("offer")["id"]
+    offers = edges.select(F.explode(F.array(*_ENDS)).alias("node"), lower.alias("offer"))
+    return offers.groupBy("node").agg(first.alias("into"))
+
+
+def connected_components(edges: DataFrame, ordered_passes: int = 0) -> DataFrame:
     """``node`` and ``component`` for the ends of undirected edges from ``source`` to ``target``.
 
     A component is named after one of its nodes. The method is randomised contraction (Bögeholz,
     Brand and Todor, 2020): each node merges into whichever of itself and its neighbours has the
     smallest hash. Every pass removes a constant share of the nodes, so even a chain of n nodes
     takes only about log n passes.
+
+    The first ``ordered_passes`` prefer the smallest node instead. Where edges mostly lead to the
+    smallest node of their group, one such pass does the work of log n random ones.
     """
     merges: list[DataFrame] = []
     latest = Latest()
     edges = latest.keep(edges.select(*_ENDS))
     while not merges or not edges.isEmpty():
-        seed = F.lit(len(merges))
-        lower = F.least(*[F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in _ENDS])
-        merged = materialize(
-            edges.select(F.explode(F.array(*_ENDS)).alias("node"), lower.alias("offer"))
-            .groupBy("node")
-            .agg(F.min("offer")["id"].alias("into"))
-        )
+        seed = None if len(merges) < ordered_passes else len(merges)
+        merged = materialize(_first_neighbours(edges, seed))
         merges.append(merged)
         ends = ("of_source", "of_target")
         edges = latest.keep(
