@@ -102,7 +102,9 @@ class JaccardJoin:
         forest = settle(found.union(visits.where("in_core").selectExpr("set_id", "pivot", "0L")))
         edges = forest.where("set_id != root").selectExpr("set_id AS source", "root AS target")
         with freeing_shuffles(docs.sparkSession):
-            joined = settle(connected_components(edges).toDF("set_id", "component"))
+            # Roots and pivots are the smallest ids around, so merging towards those ends soonest.
+            components = connected_components(edges, ordered_passes=3)
+            joined = settle(components.toDF("set_id", "component"))
         smallest = joined.groupBy("component").agg(F.min("set_id").alias("smallest"))
         linked = enrich(joined, Lookup(smallest, ("component",))).join(
             forest.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id"
