@@ -21,7 +21,7 @@ from support import (
     with_sales,
 )
 
-from tillhouse.learning import Evaluated
+from tillhouse.learning import Evaluated, recommendations
 from tillhouse.learning.categories import HELD_OUT_KEYS, predict_categories
 from tillhouse.learning.demand import demand_regression
 from tillhouse.learning.forecasts import forecast_store_revenue
@@ -206,6 +206,27 @@ def test_large_baskets_make_rules_too(spark):
     assert len(listed) == 10 and ("best seller",) not in listed
 
 
+def test_tasks_stay_small_however_many_candidates_there_are(spark, monkeypatch):
+    # Forty products that all point to each other, and a customer who has nearly all of them.
+    history = [("walk-in", f"p{n}", day, 1.0) for n in range(40) for day in (100, 101)]
+    history += [(f"c{n}", f"p{(n + step) % 55}", 99, 1.0) for n in range(300) for step in (0, 7)]
+    star = small_star(spark, [*history, ("walk-in", "p50", 0, 1.0), ("c1", "p3", 0, 1.0)])
+    expected, real, sizes = recommend(star), recommendations._candidates, []
+
+    def counted(*tables):
+        candidates = real(*tables)
+        sizes.extend(n for _, n in candidates.groupBy(F.spark_partition_id()).count().collect())
+        return candidates
+
+    monkeypatch.setattr(recommendations, "_candidates", counted)
+    monkeypatch.setattr(recommendations, "_CANDIDATES_PER_TASK", 600, raising=False)
+    monkeypatch.setattr(recommendations, "_CANDIDATES_PER_KEY", 50, raising=False)
+    found = recommend(star)
+    assert sum(sizes) > 10_000 and max(sizes) <= 600
+    assert found.metrics == expected.metrics
+    assert_same_table(found.rows, expected.rows)
+
+
 def test_lists_are_short_only_when_the_range_is_exhausted(spark):
     history = [("all", product, 90, 1.0) for product in "pqr"] + [("one", "q", 200, 1.0)]
     rows = recommend(

@@ -1,14 +1,15 @@
 """Product recommendations from association rules, with best sellers where rules are silent.
 
 Between the first step and the last, a customer is a number and a product is its ``place`` among
-the best sellers, so the large table of candidates holds no keys.
+the best sellers, so the many candidates hold no keys. They are counted before they are made, and
+get as many tasks as it takes to keep each one small.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import side_by_side
@@ -23,6 +24,9 @@ from tillhouse.sources.scratch import materialize
 
 # A product's rules are spread over rows of about this many, so that none grows too long.
 _RULES_PER_ROW = 256
+# A task makes or ranks about this many candidates, and one join key or customer far fewer.
+_CANDIDATES_PER_TASK = 500_000
+_CANDIDATES_PER_KEY = 100_000
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,8 @@ def _best_sellers(bought: DataFrame) -> DataFrame:
     buyers = materialize(bought.groupBy("product_key").agg(F.count("*").alias("buyers")))
     popularity = (F.col("buyers") / F.col("amount_overall")).alias("popularity")
     ordered = number_rows(buyers, "buyers", "product_key")
-    return materialize(ordered.select("product_key", F.col("position").alias("place"), popularity))
+    place = F.col("position").alias("place")
+    return materialize(ordered.select("product_key", place, "buyers", popularity))
 
 
 def _customers(purchases: DataFrame) -> DataFrame:
@@ -67,53 +72,95 @@ def _customers(purchases: DataFrame) -> DataFrame:
     return numbered(customers.where(F.col("products") > 0), "customer")
 
 
+def _suggestions(owned: DataFrame, rules: DataFrame, reach: DataFrame, tasks: int) -> DataFrame:
+    """The ``evidence`` that each rule gives each owner of its product.
+
+    With the rules in a few rows per product, a best seller's can be copied for its many owners.
+    """
+    per_row = F.col("buyers") * F.least("rules", F.lit(_RULES_PER_ROW))
+    spread = reach.select(
+        "place",
+        F.ceil(F.col("rules") / _RULES_PER_ROW).alias("shares"),
+        F.ceil(per_row / _CANDIDATES_PER_KEY).alias("copies"),
+    )
+    rows = (
+        enrich(rules, Lookup(spread, ("place",)))
+        .groupBy("place", "copies", F.pmod(F.xxhash64("target"), "shares").alias("share"))
+        .agg(F.collect_list(F.struct("target", "confidence", "popularity")).alias("its"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    )
+    owners = (
+        enrich(owned, Lookup(spread, ("place",)))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .withColumn("copy", F.pmod(F.xxhash64("customer"), "copies"))
+    )
+    # Spark would size these tasks by the owners that go in, not by the suggestions that come out.
+    key = ["place", "share", "copy"]
+    return (
+        owners.repartition(tasks, *key)
+        .join(rows.repartition(tasks, *key).hint("merge"), key)
+        .select("customer", "products", F.inline("its"))
+        .withColumn("evidence", F.col("confidence") / F.col("products"))
+        .select("customer", "products", F.col("target").alias("place"), "evidence", "popularity")
+    )
+
+
 def _candidates(
     purchases: DataFrame, customers: DataFrame, rules: DataFrame, best_sellers: DataFrame, k: int
 ) -> DataFrame:
     """Every product that can be among a customer's best ``k``, and whether it would be a hit.
 
     Those that no rule points to are scored by popularity alone. At most h of them are ruled out
-    for a customer who bought h products, so the first k + h best sellers are enough.
+    for a customer who bought h products, so the first k + h best sellers are enough. A customer who
+    may have very many has them in several ``slices``, and each ``slice`` lies within one task.
     """
     places = best_sellers.select("product_key", "place")
-    owned = materialize(
-        enrich(
+    given = best_sellers.selectExpr("product_key AS given", "place", "buyers")
+    then = best_sellers.selectExpr("product_key AS `then`", "place AS target", "popularity")
+    steps = [
+        lambda: enrich(
             purchases, Lookup(customers, ("customer_key",)), Lookup(places, ("product_key",))
-        ).select("customer", "place", "known", "products")
-    )
-    rules = enrich(
-        rules,
-        Lookup(places.toDF("given", "place"), ("given",)),
-        Lookup(places.toDF("then", "target"), ("then",)),
-    )
-    # With the rules in a few rows per product, the many owners of a best seller can be salted.
-    rules = materialize(rules)
-    shares = group_totals(rules, ["place"], shares=F.ceil(F.count("*") / _RULES_PER_ROW))
-    rules = (
-        enrich(rules, shares)
-        .groupBy("place", F.pmod(F.xxhash64("target"), "shares").alias("share"))
-        .agg(F.collect_list(F.struct("target", "confidence")).alias("its"))
-    )
-    each_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    owners = enrich(owned.where("known"), shares).withColumn("share", each_share)
-    suggested = (
-        enrich(owners, Lookup(rules, ("place", "share")))
-        .select("customer", "products", F.inline("its"))
-        .select("customer", "target", F.col("confidence") / F.col("products"))
-        .toDF("customer", "place", "evidence")
-    )
+        ).select("customer", "place", "known", "products"),
+        lambda: enrich(rules, Lookup(given, ("given",)), Lookup(then, ("then",))).drop(
+            "given", "then"
+        ),
+    ]
+    owned, placed = side_by_side(purchases.sparkSession, lambda step: materialize(step()), steps)
+    reach = materialize(placed.groupBy("place", "buyers").agg(F.count("*").alias("rules")))
+    suggestions, most_rules = reach.agg(F.sum(F.expr("buyers * rules")), F.max("rules")).first()
+    size = (suggestions or 0) + 2 * owned.count() + k * customers.count()
+    tasks = max(owned.sparkSession.sparkContext.defaultParallelism, size // _CANDIDATES_PER_TASK)
+
+    popularity = Lookup(best_sellers.select("place", "popularity"), ("place",), "left")
     popular = repeat_rows(customers.select("customer", "products"), F.col("products") + k, "place")
-    candidates = (
-        suggested.unionByName(popular.select("customer", "place", F.lit(0.0).alias("evidence")))
-        .unionByName(owned.drop("products"), allowMissingColumns=True)
-        .groupBy("customer", "place")
-        .agg(F.sum("evidence").alias("evidence"), F.max("known").alias("known"))
-        .where(F.col("evidence").isNotNull() & ~F.col("known").eqNullSafe(True))
-        .select("customer", "place", "evidence", F.col("known").isNotNull().alias("is_hit"))
+    slices = F.ceil(F.col("products") * ((most_rules or 0) + 2) / _CANDIDATES_PER_KEY)
+    return (
+        _suggestions(owned.where("known"), placed, reach, tasks)
+        .unionByName(enrich(popular, popularity).withColumn("evidence", F.lit(0.0)))
+        .unionByName(owned, allowMissingColumns=True)
+        .withColumns({"slices": slices, "slice": F.pmod(F.xxhash64("place"), slices)})
+        .repartition(tasks, "customer", "slice")
+        .groupBy("customer", "slices", "slice", "place")
+        .agg(
+            F.sum("evidence").alias("evidence"),
+            F.max("popularity").alias("popularity"),
+            F.max("known").alias("known"),
+        )
+        .where(F.col("popularity").isNotNull() & ~F.col("known").eqNullSafe(True))
+        .withColumn("score", F.round(F.col("evidence") + F.col("popularity"), 12))
+        .withColumn("is_hit", F.col("known").isNotNull())
+        .drop("evidence", "known")
     )
-    popularity = Lookup(best_sellers.select("place", "popularity"), ("place",))
-    score = F.round(F.col("evidence") + F.col("popularity"), 12)
-    return enrich(materialize(candidates), popularity).withColumn("score", score)
+
+
+def _shortlist(candidates: DataFrame, k: int) -> DataFrame:
+    """Store each slice's first ``k`` candidates ``by_score`` and ``by_popularity``."""
+    in_slice = Window.partitionBy("customer", "slice")
+    positions = {
+        f"by_{measure}": F.row_number().over(in_slice.orderBy(F.desc(measure), "place"))
+        for measure in ("score", "popularity")
+    }
+    return materialize(candidates.withColumns(positions).where(F.least(*positions) <= k))
 
 
 def recommend(
@@ -137,10 +184,13 @@ def recommend(
         lambda: _customers(purchases),
     ]
     rules, best_sellers, customers = side_by_side(spark, lambda step: step(), steps)
-    candidates = _candidates(purchases, customers, rules, best_sellers, k)
+    shortlist = _shortlist(_candidates(purchases, customers, rules, best_sellers, k), k)
 
     def listed_by(measure: str) -> DataFrame:
-        return top_k_per_group(candidates, ["customer"], measure, k, key="place")
+        leading = shortlist.withColumnRenamed(f"by_{measure}", "position").where(f"position <= {k}")
+        merged = top_k_per_group(leading.where("slices > 1"), ["customer"], measure, k, key="place")
+        listed = leading.where("slices = 1").unionByName(merged)
+        return listed.select("customer", "position", "place", "score", "is_hit")
 
     lists = materialize(listed_by("score"))
     counted = [
