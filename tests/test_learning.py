@@ -392,6 +392,25 @@ def test_communities_are_those_of_the_graph_of_all_pairs(spark, monkeypatch):
     assert found == tuples_of(product_communities(sales))
 
 
+def test_communities_are_found_among_numbers_as_they_are_among_keys(spark, monkeypatch):
+    # In a ring all links are equally good, so every merge is decided by a tie.
+    ring = [(f"p{n}", f"p{(n + 1) % 24}") for n in range(24)]
+    purchases = [(a, product, 0, 1.0) for a, b in ring for product in (a, b)]
+    links = [(a, b, 1) for pair in ring for a, b in (pair, pair[::-1])]
+    real, kinds = networks.communities, []
+    by_key = tuples_of(real(spark.createDataFrame(links, ["source", "target", "weight"])))
+
+    def watched(links, *others):
+        kinds.extend(kind for _, kind in links.dtypes)
+        return real(links, *others)
+
+    monkeypatch.setattr(networks, "communities", watched)
+    found = product_communities(small_star(spark, purchases).sales)
+    assert set(kinds) == {"bigint"}
+    first = {community: product for product, community in reversed(by_key)}
+    assert tuples_of(found, "product_key", "community_key") == [(p, first[c]) for p, c in by_key]
+
+
 def test_communities_of_typical_sales_have_a_high_modularity(spark):
     sales = Dataset(spark, dataset_folder("sf0.01")).star.sales
     group = product_communities(sales).toPandas().set_index("product_key").community_key

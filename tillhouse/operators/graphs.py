@@ -81,7 +81,9 @@ def connected_components(edges: DataFrame, ordered_passes: int = 0) -> DataFrame
     return _followed_back(merges, "component")
 
 
-def communities(links: DataFrame, cliques: DataFrame | None = None) -> DataFrame:
+def communities(
+    links: DataFrame, cliques: DataFrame | None = None, lots: DataFrame | None = None
+) -> DataFrame:
     """``node`` and ``community`` for links with a ``weight``, listed in both directions.
 
     This is greedy modularity maximisation (Clauset, Newman and Moore, 2004) with many merges at
@@ -90,23 +92,23 @@ def communities(links: DataFrame, cliques: DataFrame | None = None) -> DataFrame
     merge, and take with them the nodes that picked either. It ends when no merge would gain.
 
     ``cliques`` has a row of ``clique``, ``clique_size`` and ``node`` for each member of a group in
-    which all are linked with weight 1. The result is just as if those links were listed. Both
-    tables are read several times.
+    which all are linked with weight 1. The result is just as if those links were listed. ``lots``
+    gives each ``node`` the ``lot`` that settles ties, by default its hash. All three tables are
+    read several times.
     """
     merges: list[DataFrame] = []
-    latest_picks, latest_links, latest_cliques = Latest(), Latest(), Latest()
+    latest_nodes, latest_picks, latest_edges, latest_cliques = (Latest() for _ in range(4))
     if cliques is not None:
         cliques = None if cliques.isEmpty() else cliques.selectExpr("*", "1L AS members")
+    # The passes carry a link in one direction only, which halves what they shuffle and store.
+    edges = links.where("source <= target").select(*_ENDS, "weight")
     while True:
-        picks = latest_picks.keep(_best_neighbours(links, cliques))
+        nodes = latest_nodes.keep(_weighed_nodes(edges, cliques, lots))
+        picks = latest_picks.keep(_best_neighbours(edges, cliques, nodes))
         merges.append(materialize(_around_mutual_picks(picks)))
         if picks.dropna().isEmpty():
             return _followed_back(merges, "community")
-        links = latest_links.keep(
-            _at_both_ends(links, merges[-1])
-            .groupBy(F.col("of_source").alias("source"), F.col("of_target").alias("target"))
-            .agg(F.sum("weight").alias("weight"))
-        )
+        edges = latest_edges.keep(_contracted(edges, merges[-1]))
         if cliques is not None:
             cliques = latest_cliques.keep(
                 enrich(cliques, Lookup(merges[-1], ("node",)))
@@ -115,32 +117,69 @@ def communities(links: DataFrame, cliques: DataFrame | None = None) -> DataFrame
             )
 
 
-def _preference(node: str, strength: str) -> Column:
-    """Of equally good neighbours all prefer the same, so the best link is picked from both ends."""
-    return F.struct(-F.col(strength), F.xxhash64(node), F.col(node).alias("node"))
+def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The edges between merged nodes. One that becomes a loop stands for both its directions."""
+    ends = ("of_source", "of_target")
+    directions = F.expr("if(of_source = of_target AND source != target, 2, 1)")
+    return (
+        _at_both_ends(edges, merged)
+        .select(F.least(*ends), F.greatest(*ends), F.col("weight") * directions)
+        .toDF(*_ENDS, "weight")
+        .groupBy(*_ENDS)
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
-def _best_neighbours(links: DataFrame, cliques: DataFrame | None) -> DataFrame:
-    """Each ``source`` with the ``target`` that is best to merge with, or null if none helps."""
-    weights = links.select("source", "weight")
+def _as_links(edges: DataFrame) -> DataFrame:
+    between = both_ways(edges.where("source != target"), *_ENDS, "weight")
+    return between.unionByName(edges.where("source = target"))
+
+
+def _weighed_nodes(
+    edges: DataFrame, cliques: DataFrame | None, lots: DataFrame | None
+) -> DataFrame:
+    """Each ``node`` with its ``strength``, the weight of all its links, and its ``lot``."""
+    weights = _as_links(edges).select(F.col("source").alias("node"), "weight")
     if cliques is not None:
         weights = weights.union(cliques.selectExpr("node", "members * (clique_size - 1)"))
-    strengths = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("strength"))
+    nodes = weights.groupBy("node").agg(F.sum("weight").cast("double").alias("strength"))
+    if lots is None:
+        return nodes.withColumn("lot", F.xxhash64("node"))
+    return nodes.join(lots.select("node", "lot"), "node")
+
+
+def _preference(node: str, strength: str, lot: str) -> Column:
+    """Of equally good neighbours all prefer the same, so the best link is picked from both ends."""
+    return F.struct(
+        (-F.col(strength)).alias("lightness"), F.col(lot).alias("lot"), F.col(node).alias("node")
+    )
+
+
+def _best_neighbours(edges: DataFrame, cliques: DataFrame | None, nodes: DataFrame) -> DataFrame:
+    """Each ``source`` with the ``target`` that is best to merge with, or null if none helps."""
+    directions = [_ENDS, _ENDS[::-1]]
     if cliques is not None:
-        strengths = materialize(strengths)
-        links = _contenders(links, cliques, strengths.toDF("node", "strength"))
-    by_chance = F.col("of_source") * F.col("of_target") / overall(weights, F.sum("weight"))
-    is_worthwhile = (F.col("gain") > 0) & (F.col("source") != F.col("target"))
-    offer = F.struct("gain", _preference("target", "of_target"), "target")
+        edges, directions = _contenders(_as_links(edges), cliques, nodes), [_ENDS]
+    product = F.col("of_source.strength") * F.col("of_target.strength")
+    gain = F.col("weight") - product / overall(nodes, F.sum("strength"))
+
+    def offer(to: str, of: str) -> Column:
+        preference = _preference(of, f"of_{of}.strength", f"of_{of}.lot").alias("partner")
+        return F.struct(F.col(to).alias("source"), F.struct("gain", preference).alias("offer"))
+
+    described = nodes.select("node", F.struct("strength", "lot"))
     return (
-        _at_both_ends(links, strengths)
-        .withColumn("gain", F.col("weight") - by_chance)
+        _at_both_ends(edges.where("source != target"), described)
+        .withColumn("gain", gain)
+        .where(F.col("gain") > 0)
+        .select(F.inline(F.array(*[offer(*direction) for direction in directions])))
+        .unionByName(nodes.select(F.col("node").alias("source")), allowMissingColumns=True)
         .groupBy("source")
-        .agg(F.max(F.when(is_worthwhile, offer))["target"].alias("target"))
+        .agg(F.max("offer")["partner"]["node"].alias("target"))
     )
 
 
-def _contenders(links: DataFrame, cliques: DataFrame, strengths: DataFrame) -> DataFrame:
+def _contenders(links: DataFrame, cliques: DataFrame, nodes: DataFrame) -> DataFrame:
     """All links that could be a node's best, with their whole weight.
 
     A clique links two nodes by the product of their ``members`` in it. Each node's largest clique
@@ -158,9 +197,10 @@ def _contenders(links: DataFrame, cliques: DataFrame, strengths: DataFrame) -> D
     )
 
     # Two of each kind, since the weakest of all also needs a partner.
-    kind = Window.partitionBy("clique", "members").orderBy(_preference("node", "strength").desc())
+    preference = _preference("node", "strength", "lot")
+    kind = Window.partitionBy("clique", "members").orderBy(preference.desc())
     weakest = (
-        enrich(cliques, Lookup(strengths, ("node",)))
+        enrich(cliques, Lookup(nodes, ("node",)))
         .withColumn("place", F.row_number().over(kind))
         .where("place <= 2")
         .groupBy("clique")

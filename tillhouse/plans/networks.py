@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import folded
 from tillhouse.operators.graphs import both_ways, communities, connected_components
 from tillhouse.operators.lookups import HotKeys, Lookup, enrich, group_totals
+from tillhouse.operators.shaping import numbered
 from tillhouse.plans.baskets import ORDINARY_BASKET, Baskets, pairs_in_baskets
 from tillhouse.sources.scratch import Latest, materialize
 
@@ -135,16 +136,20 @@ def _neighbours_with_hubs(links: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def purchase_network(baskets: Baskets) -> tuple[DataFrame, DataFrame]:
-    """All joint purchases between product keys: two are linked by the baskets that hold both.
+def purchase_network(baskets: Baskets) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Products, and all their joint purchases: two are linked by the baskets that hold both.
 
+    Each product is a ``node``, a number in the order of the keys and a fraction of their size.
     Ordinary baskets are spelled out as links in both directions, and oversized ones stay cliques.
     """
+    products = numbered(baskets.products.drop("support").orderBy("product_key"), "node")
+    nodes = products.select("product", "node")
     pairs, memberships = _pairs_and_hubs(baskets)
-    named = enrich(materialize(pairs), *[baskets.details(e, f"key_{e}", f"n_{e}") for e in "ab"])
-    members = enrich(memberships, baskets.details("product", "node", "support"))
+    ends = [Lookup(nodes.toDF(end, f"node_{end}"), (end,)) for end in "ab"]
+    links = both_ways(enrich(materialize(pairs), *ends), "node_a", "node_b", "count")
+    members = enrich(memberships, Lookup(nodes, ("product",)))
     cliques = members.selectExpr("hub AS clique", "basket_size AS clique_size", "node")
-    return materialize(both_ways(named, "key_a", "key_b", "count")), materialize(cliques)
+    return products.drop("product"), materialize(links), materialize(cliques)
 
 
 def product_communities(sales: DataFrame) -> DataFrame:
@@ -154,9 +159,10 @@ def product_communities(sales: DataFrame) -> DataFrame:
     its own. ``cohesion`` is the share of a product's link weight that stays inside its group, null
     if it has no links.
     """
-    baskets = Baskets.of(sales)
-    links, cliques = purchase_network(baskets)
-    grouped = materialize(communities(links, cliques))
+    products, links, cliques = purchase_network(Baskets.of(sales))
+    # Ties are settled by the keys, since the numbers depend on how the rows were partitioned.
+    lots = materialize(products.select("node", F.xxhash64("product_key").alias("lot")))
+    grouped = materialize(communities(links, cliques, lots))
     of_links = enrich(
         links,
         Lookup(grouped.toDF("source", "community"), ("source",)),
@@ -169,9 +175,12 @@ def product_communities(sales: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg((F.sum("inside") / F.sum("weight")).alias("cohesion"))
     )
-    names = group_totals(grouped, ["community"], first=F.min("node"), size=F.count("*"))
-    members = enrich(grouped, names).join(cohesion, "node")
-    return baskets.products.join(members, F.col("product_key") == F.col("node"), "left").select(
+    keyed = materialize(products.join(grouped, "node", "left"))
+    names = keyed.groupBy("community").agg(
+        F.min("product_key").alias("first"), F.count("*").alias("size")
+    )
+    members = enrich(keyed, Lookup(names, ("community",), "left")).join(cohesion, "node", "left")
+    return members.select(
         "product_key",
         F.coalesce("first", "product_key").alias("community_key"),
         F.coalesce("size", F.lit(1)).alias("community_size"),
