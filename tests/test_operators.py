@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from support import arrow_table, assert_same_table, settings_of, tuples_of
 
-from tillhouse.operators import ranking, shaping
+from tillhouse.operators import codes, ranking, shaping
 from tillhouse.operators.graphs import communities, connected_components
 from tillhouse.operators.lookups import Lookup, enrich, fits_broadcast, group_totals, unseen
 from tillhouse.operators.sampling import stratified_sample
@@ -177,6 +177,16 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == sorted([[-1], sorted(names[:2000]), sorted(names[2000:])])
 
 
+def test_lookups_by_codes_equal_joins_even_if_codes_collide(as_if_large, monkeypatch):
+    spark, keys, real = as_if_large, ["x", "y", "lost", None], codes._code
+    pairs = [(n, a, b) for n in range(2) for a in keys for b in keys]
+    rows = table(spark, pairs, n="int", a="string", b="string")
+    labels = table(spark, [("x", 1), ("y", 2), (None, 3)], key="string", label="int")
+    lookups = [Lookup(labels.toDF(key, f"of_{key}"), (key,), "left") for key in "ab"]
+    monkeypatch.setattr(codes, "_code", lambda key, seed: real(key if seed else key[:1], seed))
+    assert_same_table(codes.enrich_by_codes(rows, lookups), enrich(rows, *lookups).drop("a", "b"))
+
+
 def test_communities_find_planted_groups_despite_a_hub(spark):
     dice = random.Random(0)
     pairs = [

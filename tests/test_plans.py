@@ -84,6 +84,14 @@ def test_hot_keys_are_salted_only_when_a_dimension_is_shuffled(as_if_large, data
     assert not is_salted(reshaping.wide_sales(data.star))
 
 
+def test_the_wide_table_shuffles_no_hashed_key_with_its_sales(as_if_large, data):
+    plan = nodes(reshaping.wide_sales(data.star))
+    shuffled = [columns(node) for node in plan if node.nodeName() == "Exchange"]
+    sales = [names for names in shuffled if "source_sale_id" in names]
+    assert sales
+    assert {name for names in sales for name in names if name.endswith("_key")} == {"date_key"}
+
+
 def test_the_blocks_of_a_large_group_are_never_broadcast(spark):
     pairs = pairs_by_blocks(spark.range(100_000), [], "id", F.lit(1500))
     assert not any("Broadcast" in name for name in names(pairs))

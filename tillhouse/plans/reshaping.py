@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import fingerprint
 from tillhouse.functions.money import total
 from tillhouse.model import CUSTOMER, PRODUCT, STORE, SUPPLIER, Entity
+from tillhouse.operators.codes import enrich_by_codes
 from tillhouse.operators.lookups import HotKeys, columns_of, enrich
 from tillhouse.operators.shaping import stack_labelled
 from tillhouse.plans.marts import MARTS, PAID
@@ -28,7 +29,11 @@ def wide_sales(star: Star) -> DataFrame:
         (star.stores, "store_key", "store_name", "store_city", "store_country"),
         (star.suppliers, "supplier_key", "supplier_name", "supplier_country"),
     ]
-    wide = enrich(star.sales, *[columns_of(*columns, how="left") for columns in shown])
+    day, customer, seller, product, store, supplier = (
+        columns_of(*columns, how="left") for columns in shown
+    )
+    named = enrich_by_codes(star.sales, [customer], [product, supplier], [seller, store])
+    wide = enrich(named, day, hot_keys=HotKeys(star.sales))
     looked_up = [name for _, _, *names in shown for name in names]
     return wide.select("source_sale_id", *looked_up, "sale_quantity", PAID)
 
