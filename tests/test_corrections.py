@@ -43,6 +43,29 @@ def test_erasing_leaves_no_trace_and_is_final(spark, store):
         assert spark.read.parquet(str(store.root / "_previous" / name)).isEmpty()
 
 
+def test_erasing_joins_hardly_any_sale_of_those_who_stay(as_if_large, store, monkeypatch):
+    sales = [sale(2018 if n < 50 else 2024, customer_key=f"c{n}") for n in range(2000)]
+    increments.copy_star(star_of(as_if_large, wh_sales=sales, wh_dates=DATES), store)
+    real, joined = corrections.enrich, []
+
+    def counted(rows, *lookups):
+        if "sale_total_price" in rows.columns:
+            joined.append(rows.count())
+        return real(rows, *lookups)
+
+    monkeypatch.setattr(corrections, "enrich", counted)
+    corrections.erase_inactive_customers(store)
+    assert 50 <= sum(joined) < 150
+    expected = [(corrections.ANONYMOUS,)] * 50 + [(f"c{n}",) for n in range(50, 2000)]
+    assert tuples_of(store.read(model.FACT_TABLE), "customer_key") == sorted(expected)
+
+
+def test_a_stored_key_takes_its_space_once_however_often_it_recurs(spark, store):
+    key = F.sha2(F.pmod(F.xxhash64("id"), 40_000).cast("string"), 256)
+    store.write("keys", spark.range(300_000, numPartitions=1).select(key.alias("key")))
+    assert sum(store.file_sizes("keys").values()) < 40_000 * 64
+
+
 def test_orphans_get_placeholders_once(spark, store):
     star = star_of(
         spark,

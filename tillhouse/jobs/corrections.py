@@ -16,6 +16,7 @@ from tillhouse.concurrency import side_by_side
 from tillhouse.functions.dates import calendar_parts, key_date
 from tillhouse.jobs.warehouse import build_reports
 from tillhouse.model import CUSTOMER, DATE_TABLE, DIMENSION_KEYS, FACT_TABLE, PRODUCT, SUPPLIER
+from tillhouse.operators.bloom import split_by_keys
 from tillhouse.operators.lookups import Lookup, enrich, overall, unseen
 from tillhouse.operators.shaping import conform, stack_labelled
 from tillhouse.plans.marts import build_marts
@@ -45,20 +46,18 @@ def erase_inactive_customers(store: ParquetStore, retention_days: int = 730) ->
     ``sales_made_anonymous``.
     """
     star, key = Star(store.read_with_batch), CUSTOMER.key
+    dated = enrich(star.sales.select(key, "date_key"), sale_dates(star, how="left"))
     seen = (
-        enrich(star.sales.select(key, "date_key"), sale_dates(star, how="left"))
-        .select(key, "sale_date", F.lit(1).alias("sales"))
+        dated.select(key, "sale_date", F.lit(1).alias("sales"))
         .unionByName(star.customers.select(key), allowMissingColumns=True)
         .groupBy(key)
         .agg(F.max("sale_date").alias("last_sale"), F.count("sales").alias("sales"))
     )
-    cutoff = F.date_sub(overall(seen, F.max("last_sale")), retention_days)
+    cutoff = F.date_sub(overall(dated, F.max("sale_date")), retention_days)
     is_active = F.coalesce(F.col("last_sale") > cutoff, cutoff.isNull())
     with temporarily(seen.where(~is_active & (F.col(key) != ANONYMOUS))) as erased:
         customers, sales = erased.agg(F.count("*"), F.sum("sales")).first()
-        marked = Lookup(erased.select(key, F.lit(ANONYMOUS).alias("instead")), (key,), "left")
-        purged = enrich(star.sales, marked).withColumn(key, F.coalesce("instead", key))
-        store.swap_in(FACT_TABLE, purged.drop("instead"), keep_previous=False)
+        store.swap_in(FACT_TABLE, _made_anonymous(star.sales, erased), keep_previous=False)
 
         # The anonymous row now serves sales of any batch, so no withdrawal may take it along.
         own_batch = F.when(F.col(key) != ANONYMOUS, F.col(BATCH))
@@ -72,6 +71,15 @@ def erase_inactive_customers(store: ParquetStore, retention_days: int = 730) ->
     return figures
 
 
+def _made_anonymous(sales: DataFrame, erased: DataFrame) -> DataFrame:
+    """Only sales that may be an erased customer's are shuffled; the rest keep their order."""
+    key = CUSTOMER.key
+    affected, untouched = split_by_keys(sales, erased, key)
+    marked = Lookup(erased.select(key, F.lit(ANONYMOUS).alias("instead")), (key,), "left")
+    purged = enrich(affected, marked).withColumn(key, F.coalesce("instead", key))
+    return untouched.unionByName(purged.drop("instead"))
+
+
 def _placeholders(star: Star, name: str) -> DataFrame:
     """A row for each key in use that a dimension lacks, with the little that is known of it."""
     key, stored = DIMENSION_KEYS[name], star.table(name)

@@ -15,16 +15,24 @@ from pyspark.sql import functions as F
 
 _BITS_PER_KEY, _PROBES = 12, 4
 _BLOCK_WORDS = 16
+_MOST_BYTES = 32 << 20
 
 
 def possibly_among(
-    rows: DataFrame, keys: DataFrame, key: str, most_bytes: int = 32 << 20
+    rows: DataFrame, keys: DataFrame, key: str, most_bytes: int = _MOST_BYTES
 ) -> DataFrame:
     """All ``rows`` whose ``key`` is in ``keys``, and about one in a hundred of the others.
 
     ``keys`` is read twice. The filter that is broadcast has at most ``most_bytes`` of bits; with
     more keys than fit, it lets more of the other rows through, and still loses none.
     """
+    return split_by_keys(rows, keys, key, most_bytes)[0]
+
+
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, key: str, most_bytes: int = _MOST_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are ``possibly_among`` the keys, and all others. Neither part is shuffled."""
     block_bits = 64 * _BLOCK_WORDS
     blocks = max(1, ceil(min(keys.count() * _BITS_PER_KEY, 8 * most_bytes) / block_bits))
     lot = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)).alias("_lot")
@@ -35,4 +43,8 @@ def possibly_among(
     words = [F.bit_or(F.when(word == n, mask).otherwise(0)) for n in range(_BLOCK_WORDS)]
     bloom = keys.select(lot).groupBy(block.alias("_block")).agg(F.array(*words).alias("_words"))
     passes = (block == F.col("_block")) & (F.get("_words", word).bitwiseAND(mask) == mask)
-    return rows.select("*", lot).join(F.broadcast(bloom), passes, "semi").drop("_lot")
+    possible, others = (
+        rows.select("*", lot).join(F.broadcast(bloom), passes, how).drop("_lot")
+        for how in ("semi", "anti")
+    )
+    return possible, others

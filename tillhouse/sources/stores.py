@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 BATCH = "_batch"
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+# What the dictionaries of all text columns of a file may take together while it is written.
+_DICTIONARY_BYTES = 64 << 20
 
 
 class TableStore(Protocol):
@@ -281,6 +283,19 @@ def _move_files(source: SharedPath, target: SharedPath, files: Sequence[str]) ->
     side_by_side(source.spark, lambda file: (source / file).move_to(target / file), files)
 
 
+def _compact_encoding(rows: DataFrame, sort_by: Sequence[str]) -> dict[str, str]:
+    """Options that keep hashed keys small, which Snappy cannot compress and Zstandard halves.
+
+    By default Parquet also gives up a column's dictionary at some 15,000 such keys. Sorted files
+    keep that limit: they are read by single pages, and each read needs the whole dictionary.
+    """
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    texts = sum(kind == "string" for _, kind in rows.dtypes)
+    if sort_by or not texts:
+        return {"compression": codec}
+    return {"compression": codec, "parquet.dictionary.page.size": str(_DICTIONARY_BYTES // texts)}
+
+
 def _save(
     rows: DataFrame,
     folder: SharedPath,
@@ -294,7 +309,8 @@ def _save(
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    writer = rows.write.mode(mode).options(partitionOverwriteMode="static", **options)
+    options = {"partitionOverwriteMode": "static", **_compact_encoding(rows, sort_by), **options}
+    writer = rows.write.mode(mode).options(**options)
     writer.partitionBy(*partition_by).parquet(str(folder))
 
 
