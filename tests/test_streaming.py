@@ -220,6 +220,21 @@ def test_a_keyed_table_reads_pages_for_more_keys_than_one_scan_takes(spark, stor
     assert tuples_of(some, "id") == [(n,) for n in range(35)]
 
 
+def test_landing_files_are_not_listed_by_a_task_each(spark, store, tmp_path):
+    spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    files = 3 * max(32, spark.sparkContext.defaultParallelism)
+    for number in range(files):
+        (tmp_path / f"{number}.csv").write_text(csv_text([{"id": number}]))
+    stream = ingest.feed_to_star(f"{tmp_path}/*.csv", store)
+    stream.awaitTermination()
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(stream.runId)))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < files
+    assert tuples_of(store.read(model.FACT_TABLE), "source_sale_id") == [(n,) for n in range(files)]
+
+
 def test_landing_files_reach_the_star_once_despite_a_crash(store, tmp_path):
     def land(name: str, customers: str, columns=model.FEED_COLUMNS) -> None:
         sales = [{"customer_first_name": who, "sale_date": "1/2/2025"} for who in customers]

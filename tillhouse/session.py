@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tillhouse.sources.splits import list_in_few_tasks
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,14 +24,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def create_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; the master and its resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        # Spark would start a task for each path, which takes longer than listing the path does.
-        spark.conf.set(_LISTING_TASKS, max(32, 2 * spark.sparkContext.defaultParallelism))
+    list_in_few_tasks(spark)
     return spark

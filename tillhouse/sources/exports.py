@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import FEED_COLUMNS
 from tillhouse.sources.records import CsvFiles, fields_of
+from tillhouse.sources.splits import list_in_few_tasks
 
 # Quotes are doubled inside quotes, and a backslash is an ordinary character.
 _DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
@@ -28,6 +29,7 @@ def read_csv(
     ``positional`` skips that check. Without ``multi_line``, quoted fields cannot span lines, but
     Spark can split a large file between tasks.
     """
+    list_in_few_tasks(spark)
     options = {"header": True, "multiLine": multi_line, "enforceSchema": positional}
     return spark.read.options(**_DIALECT, **options).csv(pattern)
 

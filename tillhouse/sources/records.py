@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.splits import reader_in_parts
+from tillhouse.sources.splits import list_in_few_tasks, reader_in_parts
 
 PART_BYTES = 16 << 20
 
@@ -61,6 +61,7 @@ class CsvFiles:
     ):
         self.spark, self._large = spark, None
         self._small = spark.range(0).selectExpr("'' AS file", "'' AS content")
+        list_in_few_tasks(spark)
         try:
             listing = spark.read.format("binaryFile").load(list(patterns))
         except AnalysisException as error:

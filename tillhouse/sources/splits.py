@@ -1,10 +1,21 @@
-"""Reading files in parts of a chosen size, without changing the caller's session."""
+"""How files are dealt out to the tasks that list and read them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrameReader, SparkSession
 
 _FILES = "spark.sql.files"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def list_in_few_tasks(spark: SparkSession) -> None:
+    """Bound the tasks that list paths by the cluster's size, unless the session sets their number.
+
+    Spark would start a task for each path, which takes longer than listing the path does and sends
+    back ten times as much. The setting stays, since a stream lists again for every batch.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(32, 2 * spark.sparkContext.defaultParallelism))
 
 
 def reader_in_parts(spark: SparkSession, part_bytes: int, *, packed: bool) -> DataFrameReader:

@@ -19,6 +19,7 @@ from tillhouse.plans.star import fact, typed_sales
 from tillhouse.sources.exports import Refusals, accepted_records
 from tillhouse.sources.records import CsvFiles, only_this_file
 from tillhouse.sources.scratch import temporarily
+from tillhouse.sources.splits import list_in_few_tasks
 from tillhouse.sources.stores import ParquetStore
 from tillhouse.streaming.sinks import start
 
@@ -38,6 +39,7 @@ def feed_to_star(
     name only once it is complete, as a file is read just once.
     """
     spark = store.spark
+    list_in_few_tasks(spark)
 
     def write_batch(landed: DataFrame, batch_id: int) -> None:
         batch, refusals = f"feed-{batch_id}", Refusals(spark)
