@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from support import (
     assert_same_table,
@@ -132,6 +133,13 @@ def test_repeat_purchases_are_calibrated_on_a_short_history(spark, days_between_
     assert metrics["mean_probability"] == pytest.approx(metrics["share_returned"], abs=0.1)
 
 
+def test_repeat_purchases_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    purchases = [(str(n), "p", day, 1.0) for n in range(20) for day in range(0, 800, 50 + 30 * n)]
+    chances = tuples_of(predict_repeat_purchases(small_star(spark, purchases)).rows, "probability")
+    assert len(chances) == 20 and all(0 < chance < 1 for (chance,) in chances)
+
+
 def test_test_figures_are_stored(spark, store):
     Evaluated(spark.range(1), {"accuracy": 0.5, "untested": None}).reported("model", store)
     assert tuples_of(store.read("model_metrics")) == [(0.5, None)]

@@ -9,7 +9,6 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,8 +107,10 @@ def predict_repeat_purchases(star: Star, horizon: int = 180) -> Evaluated:
     size, returned, soon = training.agg(F.count("*"), *outcomes).first()
     if 0 < returned < size:
         model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(training)
-        of_returning = vector_to_array("probability")[1]
-        scored = model.transform(held_out).withColumn("probability", of_returning)
+        # The model refers to the session, which cannot be sent to tasks once it has observed a
+        # query. So they get only its coefficients.
+        terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
+        scored = held_out.withColumn("probability", 1 / (1 + F.exp(-sum(terms) - model.intercept)))
     else:
         # All behaved alike, so only this is assumed: the odds halve with each silent horizon.
         silent_horizons = F.col("silence") * _DAYS_PER_YEAR / horizon
