@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import cProfile
 import hashlib
+import json
+import pstats
 import random
+import string
 import zlib
 from itertools import accumulate
 
@@ -15,7 +19,7 @@ import zstandard
 from corpora import ODD_TEXTS, documents, prose
 from pyspark.sql import functions as F
 from support import settings_of, tuples_of
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, models, normalizers, pre_tokenizers
 
 from tillhouse.llm import queries, token_files
 from tillhouse.llm.token_files import read_token_files, write_token_files
@@ -89,6 +93,61 @@ def test_forgetting_words_changes_nothing():
         assert len(token_files._word_ids(WORDS, 2, 16).words) <= 16
 
 
+def test_new_words_are_encoded_without_a_python_call_each():
+    texts = [" ".join(f"Word{n}," for n in range(at, at + 500)) for at in range(0, 20_000, 500)]
+    token_files._serialized(pa.array(["loaded"]), WORDS, 2, 2, most_words=50_000)
+    with cProfile.Profile() as profile:
+        found = token_files._serialized(pa.array(texts), WORDS, 2, 2, most_words=50_000)
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == encoded(WORDS, texts)
+    assert pstats.Stats(profile).total_calls < 20_000 // 4
+
+
+@pytest.mark.parametrize("id_bytes", [2, 4])
+def test_new_known_and_tokenless_words_keep_their_places(id_bytes):
+    odd = [text or "" for text in ODD_TEXTS]
+    for texts in ([""], ["\u00a0"], odd, odd[::-1], ["\u2003 one \u00a0\u00a0 fresh \x85"]):
+        found = token_files._serialized(pa.array(texts), WORDS, id_bytes, 2, most_words=1000)
+        ids = [np.frombuffer(of_text, f"<u{id_bytes}").tolist() for of_text in found]
+        assert ids == encoded(WORDS, texts)
+
+
+def test_punctuation_makes_no_new_words():
+    texts = ['so so, so. (so) "so" so-so']
+    found = token_files._serialized(pa.array(texts), WORDS, 2, 2, most_words=64)
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == encoded(WORDS, texts)
+    remembered = token_files._word_ids(WORDS, 2, 64).words.to_pylist()
+    assert sorted(remembered) == [b'"', b"(", b")", b",", b"-", b".", b"so"]
+
+
+@pytest.mark.parametrize("change", [None, "Whitespace", "WhitespaceSplit", "NFD", "added"])
+def test_texts_are_cut_only_where_the_tokenizer_cuts(tmp_path, change):
+    library, path = Tokenizer.from_file(WORDS), str(tmp_path / "tokenizer.json")
+    if change in ("Whitespace", "WhitespaceSplit"):
+        library.pre_tokenizer = getattr(pre_tokenizers, change)()
+    if change == "NFD":
+        library.normalizer = normalizers.NFD()
+    if change == "added":
+        library.add_special_tokens(["[end]"])
+        library.add_tokens(["a\u037e", "sd", AddedToken("tt", single_word=True)])
+    library.save(path)
+    pieces = [*string.punctuation, *"astdJ7 \n\x1c\xa0éÿßİ漢\u0301\u030c\u0338\u037e" * 3]
+    pieces += ["'s", "'RE", "'ll", "[end]", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+    dice = random.Random(5)
+    texts = ["".join(dice.choices(pieces, k=dice.randrange(40))) for _ in range(3000)]
+    found = token_files._serialized(pa.array(["skipped", *texts])[1:], path, 2, 2, most_words=1000)
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == encoded(path, texts)
+
+
+def test_a_vocabulary_with_gaps_between_its_ids(tmp_path):
+    library = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
+    library.pre_tokenizer = pre_tokenizers.Whitespace()
+    description, path = json.loads(library.to_str()), tmp_path / "gaps.json"
+    description["model"]["vocab"] = {"?": 0, "a": 3, "b": 4, "c": 5}
+    path.write_text(json.dumps(description))
+    found = token_files._serialized(pa.array(["a b,c", "b d"]), str(path), 2, 2, most_words=16)
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == [[3, 4, 0, 5, 2], [4, 0, 2]]
+
+
 def test_no_documents_and_no_overwriting(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), WORDS, 2)
     assert read_token_files(spark, str(tmp_path)).count() == 0

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import string
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -50,7 +51,14 @@ from tillhouse.llm.tasks import (
     whole_text,
     word_hashes,
 )
-from tillhouse.llm.vocabularies import encode_all, encode_words, family, largest_id, load_tokenizer
+from tillhouse.llm.vocabularies import (
+    WordEncoder,
+    encode_all,
+    family,
+    largest_id,
+    load_tokenizer,
+    parting_marks,
+)
 from tillhouse.operators.lookups import Lookup, enrich
 from tillhouse.sources.folders import SharedPath
 
@@ -173,7 +181,7 @@ class _WordIds:
     """The serialized ids of the words that a worker has met, in about 40 bytes per word."""
 
     def __init__(self, tokenizer: str, id_bytes: int, most_words: int):
-        self._tokenizer, self._id_bytes = load_tokenizer(tokenizer), id_bytes
+        self._encoder, self._id_bytes = WordEncoder(tokenizer), id_bytes
         self._most_words = most_words
         self.words, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
         # The hashes of the words in ascending order, and the place of each one's word.
@@ -189,11 +197,18 @@ class _WordIds:
         if len(self.words):
             is_new = pc.not_equal(self.words.take(places), words).to_numpy(zero_copy_only=False)
         new = words.filter(is_new)
-        encoded = encode_words(self._tokenizer, new.to_pylist())
-        new_ids = pa.array((_pack(ids, self._id_bytes) for ids in encoded), pa.binary())
+        new_ids = self._encode(new)
         found = pa.concat_arrays([self._ids.take(places[~is_new]), new_ids])
         self._remember(new, new_ids, hashes[is_new], slots[is_new])
-        return found.take(np.argsort(np.r_[by_hash[~is_new], by_hash[is_new]]))
+        in_found = np.empty_like(by_hash)
+        in_found[np.r_[by_hash[~is_new], by_hash[is_new]]] = np.arange(len(found))
+        return found.take(in_found)
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        encoded = self._encoder.encode(words.cast(pa.string()))
+        ids = encoded.flatten().to_numpy().astype(f"<u{self._id_bytes}")
+        ends = np.cumsum(encoded.value_lengths().to_numpy()) * self._id_bytes
+        return _binary_column(ids, ends).cast(pa.binary())
 
     def _remember(self, words: pa.Array, ids: pa.Array, hashes: np.ndarray, slots: np.ndarray):
         """Frequent words tend to come early, so when it is full the latest are the first to go."""
@@ -217,6 +232,24 @@ def _pack(ids: list[int], id_bytes: int) -> bytes:
     return array("H" if id_bytes == 2 else "I", ids).tobytes()
 
 
+def _binary_column(content: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ``content`` as one value up to each of the ``ends``."""
+    buffers = [None, pa.py_buffer(np.r_[0, ends].astype(np.int64)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), buffers)
+
+
+def _set_apart(texts: pa.Array, marks: bytes) -> pa.Array:
+    """Put a space where a letter meets a mark, so that ``so,`` and ``(so)`` are no new words."""
+    letters = string.ascii_letters.encode()
+    kind_of = bytes((byte in letters) + 2 * (byte in marks) for byte in range(256))
+    content = b"".join(texts.cast(pa.large_binary()).to_pylist())
+    kinds = np.frombuffer(content.translate(kind_of), np.uint8)
+    cuts = np.flatnonzero(kinds[:-1] + kinds[1:] == 3) + 1
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    spaced = np.insert(np.frombuffer(content, np.uint8), cuts, ord(" "))
+    return _binary_column(spaced, ends + np.searchsorted(cuts, ends))
+
+
 def _serialized(
     texts: pa.Array, tokenizer: str, id_bytes: int, end_id: int, most_words: int
 ) -> list[bytes]:
@@ -225,7 +258,7 @@ def _serialized(
     if family(tokenizer) != "words":
         encoded = encode_all(load_tokenizer(tokenizer), texts.to_pylist())
         return [_pack(ids, id_bytes) + end for ids in encoded]
-    split = split_words(texts, None)
+    split = split_words(_set_apart(texts, parting_marks(tokenizer)), None)
     in_order = _word_ids(tokenizer, id_bytes, most_words).ids_of(split.vocabulary).take(split.codes)
     joined = pc.binary_join(list_column(in_order, split.counts), b"")
     return [ids + end for ids in joined.to_pylist()]

@@ -9,23 +9,28 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import unicodedata
-from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache, partial
-from itertools import accumulate, pairwise
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tillhouse.llm.tasks import kept_while_used
+from tillhouse.llm.tasks import kept_while_used, list_column
 
 # The characters with Unicode's White_Space property.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # The split pattern of lower-casing BPE vocabularies with word ends, which discards white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The letters of ASCII and the accented ones of Latin-1.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 # What sentencepiece writes for a space, and reads as one.
 _PIECE_SPACE = "\u2581"
 _WORDWISE_NORMALIZERS = (
@@ -71,19 +76,59 @@ def encode_all(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:
     return ids
 
 
-def encode_words(tokenizer: Tokenizer, words: Sequence[bytes]) -> Iterator[list[int]]:
-    """The ids of each word, for a tokenizer that drops white space.
+class WordEncoder:
+    """Encodes words, for a tokenizer that drops white space.
 
-    Most of the cost of a short text is that of the call, so many words go in as one text, and the
-    offsets of the tokens tell them apart again.
+    Most of the cost of a short text is that of the call, so many words go in as one text. Offsets
+    are costly to track, so the ids tell the words apart again: plain letters end in a token that
+    is marked as a word's end, and any other word is followed by a line break as a special token.
     """
-    for start in range(0, len(words), 256):
-        some = [word.decode() for word in words[start : start + 256]]
-        encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
-        ids, token_starts = encoding.ids, [begin for begin, _ in encoding.offsets]
-        word_starts = accumulate((len(word) + 1 for word in some), initial=0)
-        cuts = [bisect_left(token_starts, begin) for begin in word_starts]
-        yield from (ids[first:last] for first, last in pairwise(cuts))
+
+    def __init__(self, path: str):
+        self._tokenizer = load_tokenizer(path, ("\n",))
+        self._word_ends = _word_ends(self._tokenizer)
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        is_letters = pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$")
+        plain = is_letters.to_numpy(zero_copy_only=False) & (len(self._word_ends) > 0)
+        spelled = words.to_numpy(zero_copy_only=False)
+        encoded = [self._by_word_ends(spelled[plain]), self._by_breaks(spelled[~plain])]
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(~plain, kind="stable")))
+
+    def _by_word_ends(self, words: np.ndarray) -> pa.ListArray:
+        ids = self._in_a_row(words, " ")
+        ends = np.flatnonzero(np.isin(ids, self._word_ends))
+        # Every word ends in such a token, so if the numbers agree, none has a second one.
+        if len(ends) != len(words):
+            return self._by_breaks(words)
+        return list_column(ids, np.diff(ends, prepend=-1))
+
+    def _by_breaks(self, words: np.ndarray) -> pa.ListArray:
+        ids = self._in_a_row(words, "\n")
+        is_break = ids == self._tokenizer.token_to_id("\n")
+        # In a vocabulary with gaps between its ids, the break may have been given that of a token.
+        if is_break.sum() != len(words):
+            return pa.array(encode_all(self._tokenizer, list(words)), pa.list_(pa.uint32()))
+        return list_column(ids[~is_break], np.diff(np.flatnonzero(is_break), prepend=-1) - 1)
+
+    def _in_a_row(self, words: np.ndarray, after: str) -> np.ndarray:
+        texts = (after.join(words[at : at + 256]) + after for at in range(0, len(words), 256))
+        encoded = (encode_all(self._tokenizer, [text])[0] for text in texts)
+        return np.fromiter(chain.from_iterable(encoded), np.uint32)
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """The ids that are marked as a word's end; none, unless plain letters always end in one."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    vocabulary = tokenizer.get_vocab() if suffix else {}
+    ends = {number for token, number in vocabulary.items() if token.endswith(suffix)}
+    probes = encode_all(tokenizer, [letter * n for letter in _PLAIN_LETTERS for n in (1, 2)])
+    reliable = all(ids and ids[-1] in ends for ids in probes) and all(
+        any(char.isascii() and not char.isalpha() for char in special)
+        for special in special_strings(tokenizer)
+    )
+    return np.array(list(ends) if reliable else [], np.uint32)
 
 
 def _stages(description: dict | None, key: str) -> list[dict]:
@@ -112,6 +157,17 @@ def family(path: str) -> str:
     return "words" if drops_spaces and by_word else "other"
 
 
+@lru_cache(maxsize=4)
+def parting_marks(path: str) -> bytes:
+    """The punctuation that a ``words`` tokenizer never joins with an ASCII letter next to it."""
+    description = json.loads(Path(path).read_text(encoding="utf-8"))
+    if _stages(description["pre_tokenizer"], "pretokenizers")[0]["type"] == "WhitespaceSplit":
+        return b""
+    added = "".join(token["content"] for token in description["added_tokens"])
+    joining = "'_" + unicodedata.normalize("NFD", added)
+    return "".join(mark for mark in string.punctuation if mark not in joining).encode()
+
+
 def _byte_level_splitter(specials: Sequence[str]) -> Callable[[str], list[str]]:
     """The pre-tokens of byte-level BPE.
 
